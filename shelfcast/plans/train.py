@@ -62,21 +62,23 @@ def publish_leak_free_features(warehouse: Warehouse, features: DataFrame) -> Dat
     return table.read()
 
 
-def train_leak_free(warehouse: Warehouse) -> DataFrame:
+def train_leak_free(warehouse: Warehouse, output: str | None = None) -> DataFrame:
     """Train the linear model on the stored past-only predictors, and publish its test predictions.
 
     Scoring uses the model as read back, so the predictions are those that the saved file gives.
     """
-    split, folder = _stored_split(warehouse), warehouse.new_model_folder("leak_free_linear")
+    split = _stored_split(warehouse)
+    folder = output or warehouse.new_model_folder("leak_free_linear")
     LinearModel.fit(split.train, PAST_PREDICTORS).save(warehouse.spark, folder)
     model = LinearModel.load(warehouse.spark, folder)
     scored = split.test.withColumn("prediction", model.prediction())
     return _publish_predictions(warehouse, LINEAR_PREDICTIONS, scored, folder)
 
 
-def train_boosted_trees(warehouse: Warehouse) -> DataFrame:
+def train_boosted_trees(warehouse: Warehouse, output: str | None = None) -> DataFrame:
     """Train boosted trees on the stored past-only predictors and publish their test predictions."""
-    split, folder = _stored_split(warehouse), warehouse.new_model_folder("boosted_trees")
+    split = _stored_split(warehouse)
+    folder = output or warehouse.new_model_folder("boosted_trees")
     model = fit_boosted_trees(require_rows(split.train, "the training set"))
     model.save(f"{folder}/model")
     return _publish_predictions(warehouse, BOOSTED_PREDICTIONS, model.transform(split.test), folder)

@@ -34,8 +34,11 @@ REGISTRY = TableSpec(
 def load_registry(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Read the ``features`` list of a TOML, JSON or YAML file as revision 1.
 
-    Without a path, this is the registry that ships with the package.
+    Without a path, this is the registry that ships with the package. A path ending in ``.parquet``
+    is a table of entries, which may hold several revisions.
     """
+    if path and path.endswith(".parquet"):
+        return spark.read.schema(REGISTRY.schema).parquet(path)
     if path is None:
         document = tomllib.loads(resources.files(__package__).joinpath("registry.toml").read_text())
     else:

@@ -1,5 +1,7 @@
 """Ready-made jobs over a dataset folder, each a function of ``(spark, data_dir)``.
 
 Every job starts from the folder's input tables and builds what it needs on the way. Tables that it
-publishes go to a temporary warehouse in the shared checkpoint folder.
+publishes go to a temporary warehouse in the shared checkpoint folder, so the input is only read.
+Reports, audits of the layers and models also accept the folder of a built warehouse, and then
+start from its stored tables.
 """

@@ -18,7 +18,7 @@ from shelfcast.quality.contracts import BLOCKING_POLICIES, INVARIANTS, RAW_CHECK
 from shelfcast.queries.inputs import layers, warehouse_with_features
 from shelfcast.schemas import DAILY_SALES, FEATURES, GRAIN, PRODUCTS, STAGING
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.sources.dataset import read_raw_lines, read_table, warehouse_over
+from shelfcast.sources.dataset import read_table, warehouse_over
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
@@ -91,7 +91,7 @@ def custom_raw_contracts(
     spark: SparkSession, data_dir: str, checks: Sequence[Check] = RAW_CHECKS
 ) -> DataFrame:
     """Run a list of one's own checks on the raw table, month by month of loading."""
-    raw = read_raw_lines(spark, data_dir).withColumn("load_month", month_of("loaded_at"))
+    raw = layers(spark, data_dir).raw.withColumn("load_month", month_of("loaded_at"))
     return run_checks(raw, checks, by=["load_month"]).drop("check_no", "message")
 
 
@@ -119,7 +119,7 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the earliest-loaded copy of each raw line, with its provenance and number of copies."""
-    return earliest_copies(read_raw_lines(spark, data_dir))
+    return earliest_copies(layers(spark, data_dir).raw)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for each load how many of its lines reach staging and why the others do not."""
-    return audits.staging_drops(read_raw_lines(spark, data_dir))
+    return audits.staging_drops(layers(spark, data_dir).raw)
 
 
 def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how recent each country's newest sale is and how many of its lines come late."""
-    return audits.freshness(read_raw_lines(spark, data_dir))
+    return audits.freshness(layers(spark, data_dir).raw)
 
 
 def allowed_country_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of source files that deliver the same lines."""
-    return audits.file_overlaps(read_raw_lines(spark, data_dir))
+    return audits.file_overlaps(layers(spark, data_dir).raw)
 
 
 def product_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The layers of a dataset, computed from its raw lines as far as a job needs them."""
+"""The layers that a job reads: computed from a dataset's raw lines, or stored in a warehouse."""
 
 from functools import cached_property
 
@@ -51,8 +51,22 @@ class Layers:
         return product_features(self.fact, self.products)
 
 
+class StoredLayers(Layers):
+    """The published layers of a built warehouse, so that a job does not compute them again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.raw.read())
+        self.staged = self.cleaned = warehouse.staging.read().drop("staged_at")
+        self.fact = self.totals = warehouse.daily_sales.read()
+        self.products = warehouse.products.read(working_columns=True)
+        self.features = warehouse.features.read()
+
+
 def layers(spark: SparkSession, data_dir: str) -> Layers:
-    """The unstored layers over a dataset's raw lines."""
+    """The layers of a dataset folder, or of a built warehouse if that is what the folder holds."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.features.exists():
+        return StoredLayers(warehouse)
     return Layers(read_raw_lines(spark, data_dir))
 
 

@@ -65,4 +65,4 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
-            raise FileExistsError(self.qualified)
+            raise FileExistsError(f"{self.qualified} already exists")
