@@ -1,5 +1,7 @@
 """Arithmetic that behaves the same whether or not the session runs in ANSI mode."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -17,6 +19,22 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def cents(column: str) -> Column:
+    """An amount of at most two decimal places as a whole number of hundredths."""
+    return F.expr(f"bigint(`{column}` * 100L)")
+
+
+def rounded_quotient(hundredths: Column, divisor: Column, places: int) -> Column:
+    """A number given in ``hundredths`` over a whole ``divisor``, as a decimal; null if that is 0.
+
+    Rounds once, half away from zero. Decimal division would round twice and takes far longer.
+    """
+    steps, divisor = hundredths * 10 ** (places - 2), divisor.cast("bigint")
+    half = F.when(steps < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
+    rounded = F.call_function("div", 2 * steps + half, F.nullifzero(2 * divisor))
+    return rounded * Decimal(1).scaleb(-places)
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null unless ``whole`` is above 0."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))

@@ -9,35 +9,37 @@ from pyspark.sql import functions as F
 from shelfcast.models.design import PAST_PREDICTORS, TARGET, number_sql
 from shelfcast.models.split import SEED
 
+_RECENT_LEVEL = "log1p(greatest(mean_prev_7, 0))"
+
 
 def fit_boosted_trees(
-    train: DataFrame, trees: int = 8, depth: int = 5, step_size: float = 0.5
+    train: DataFrame, trees: int = 8, depth: int = 4, step_size: float = 0.3
 ) -> PipelineModel:
     """Fit a model that adds a ``prediction`` of at least 0 to rows of the leak-free features.
 
-    The trees learn the logarithm of the quantity. On that scale a rare bulk order cannot dominate
-    the splits, and the result estimates a typical day, which is what lowers the absolute error.
+    The trees learn by what factor a day departs from its series' recent mean, so their few splits
+    are not spent on telling big sellers from small ones. On that logarithmic scale a rare bulk
+    order cannot dominate, and the result is a typical day, which lowers the absolute error.
     Preparation and the way back to units are stages of the model, so they are saved with it.
     """
     inputs = {f"_{name}": number_sql(name) for name in PAST_PREDICTORS}
     inputs |= {"_weekday": "weekday(sale_date)", "_month": "month(sale_date)"}
     prepared = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
+    in_units = f"greatest(expm1({_RECENT_LEVEL} + _expected_lift), 0D) AS prediction"
     stages = [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
         VectorAssembler(inputCols=list(inputs), outputCol="_features"),
         GBTRegressor(
             featuresCol="_features",
-            labelCol="_log_quantity",
-            predictionCol="_log_prediction",
+            labelCol="_lift",
+            predictionCol="_expected_lift",
             maxIter=trees,
             maxDepth=depth,
             stepSize=step_size,
-            minInstancesPerNode=20,
+            minInstancesPerNode=50,
             seed=SEED,
         ),
-        SQLTransformer(
-            statement="SELECT *, greatest(expm1(_log_prediction), 0D) AS prediction FROM __THIS__"
-        ),
+        SQLTransformer(statement=f"SELECT *, {in_units} FROM __THIS__"),
     ]
-    labelled = train.withColumn("_log_quantity", F.log1p(F.greatest(TARGET, F.lit(0))))
-    return Pipeline(stages=stages).fit(labelled)
+    lift = F.expr(f"log1p(greatest({TARGET}, 0)) - {_RECENT_LEVEL}")
+    return Pipeline(stages=stages).fit(train.withColumn("_lift", lift))

@@ -1,7 +1,7 @@
-"""Least-squares models from one aggregation.
+"""Least-squares models from aggregates.
 
 All that a linear fit needs from its rows are their means and covariances. Spark computes those
-like any other aggregate, so one scan serves a fit per country, per period or per penalty alike,
+like any other aggregate, so the same scans serve a fit per country, per period or per penalty,
 and a group's size does not matter. Only a matrix of predictors by predictors is left to solve.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import EmptyInputError
 from shelfcast.models.design import TARGET, number_sql
+from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.filesystem import Location
 
 # Directions in which standardised predictors vary less than this are taken for collinearity.
@@ -37,10 +38,8 @@ class Moments:
         size = len(row["means"])
         if not row["rows"]:
             return cls(0, np.zeros(size), np.zeros((size, size)))
-        # Merging partial results leaves a constant column a trace of variance; remove it.
-        varies = np.not_equal(row["least"], row["greatest"])
-        covariance = symmetric_matrix(row["covariances"], size) * np.outer(varies, varies)
-        return cls(int(row["rows"]), np.where(varies, row["means"], row["least"]), covariance)
+        covariance = symmetric_matrix(row["products"], size) / row["rows"]
+        return cls(row["rows"], np.array(row["means"]), covariance)
 
     def __add__(self, other: Self) -> Self:
         """The moments of both sets of rows together."""
@@ -117,23 +116,31 @@ class LinearModel:
 
 
 def aggregate_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The moments of ``columns`` per group of ``by``, as rows for ``Moments.from_row``."""
+    """The moments of ``columns`` per group of ``by``, as rows for ``Moments.from_row``.
+
+    The first scan finds the means and the second sums products of deviations, so ``rows`` should
+    come from stored files. Plain sums stay within generated code, which dozens of ``covar_pop``
+    calls do not, and centring first loses no digits. A constant column deviates by exactly 0.
+    """
     values = [f"_x{index}" for index in range(len(columns))]
-    numbers = (f"{number_sql(name)} AS {value}" for name, value in zip(columns, values))
-    pairs = combinations_with_replacement(values, 2)
-    aggregates = {
-        "means": [f"avg({x})" for x in values],
-        "least": [f"min({x})" for x in values],
-        "greatest": [f"max({x})" for x in values],
-        "covariances": [f"covar_pop({x}, {y})" for x, y in pairs],
-    }
-    return (
-        rows.selectExpr(*by, *numbers)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in aggregates.items()),
-        )
+    numbers = rows.selectExpr(*by, *(f"{number_sql(c)} AS {x}" for c, x in zip(columns, values)))
+    means = ", ".join(f"if(min({x}) = max({x}), min({x}), avg({x}))" for x in values)
+    centres = numbers.groupBy(*by).agg(F.expr(f"array({means}) AS centre"))
+    if by:
+        numbers = join_lookup(numbers, centres, by, "inner")
+    else:
+        numbers = numbers.withColumn("centre", F.lit(centres.first().centre).cast("array<double>"))
+
+    deviations = numbers.selectExpr(
+        *by,
+        *(f"centre[{index}] AS {x}_mean" for index, x in enumerate(values)),
+        *(f"{x} - centre[{index}] AS {x}" for index, x in enumerate(values)),
+    )
+    products = (f"sum({x} * {y})" for x, y in combinations_with_replacement(values, 2))
+    return deviations.groupBy(*by).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"array({', '.join(f'max({x}_mean)' for x in values)}) AS means"),
+        F.expr(f"array({', '.join(products)}) AS products"),
     )
 
 

@@ -1,6 +1,6 @@
 """Comparing models on held-out rows: against naive forecasts, over time, by country, by penalty.
 
-More folds, countries or penalties cost no further scans: one fits them all and one scores them.
+More folds, countries or penalties cost no further scans: all are fitted and scored together.
 """
 
 from collections.abc import Iterator, Mapping, Sequence

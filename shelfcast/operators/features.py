@@ -4,10 +4,10 @@ The windows here run over fact rows, never over invoice lines. A series has at m
 calendar day, so the busiest product is no harder to window than a steady slow one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import strict_cast
+from shelfcast.functions.numbers import cents, rounded_quotient, strict_cast
 from shelfcast.schemas import (
     BIGINT,
     DOUBLE,
@@ -44,8 +44,7 @@ LEAK_FREE_FEATURES = TableSpec(
 
 def avg_unit_price() -> Column:
     """A fact row's revenue per unit, to 4 places; null when its quantity is 0."""
-    # The extra places keep the division's own rounding away from the fourth decimal.
-    quotient = F.expr("try_divide(cast(total_revenue AS decimal(16,6)), total_quantity)")
+    quotient = rounded_quotient(cents("total_revenue"), F.col("total_quantity"), UNIT_PRICE.scale)
     return strict_cast(quotient, UNIT_PRICE, "avg_unit_price")
 
 
@@ -64,12 +63,11 @@ def derive_features(days: DataFrame) -> DataFrame:
     seven calendar days, see ``calendar_means``.
     """
     recent = Window.partitionBy(*SERIES).orderBy("sale_date").rowsBetween(1 - ROLLING_ROWS, 0)
-    exact_quantity = F.col("total_quantity").cast(MONEY)
-    return days.withColumns(
+    return _with_frame_sums(days, recent).withColumns(
         {
             "avg_unit_price": avg_unit_price(),
-            "rolling_7d_quantity": F.avg(exact_quantity).over(recent).cast(MONEY),
-            "rolling_7d_revenue": F.avg("total_revenue").over(recent).cast(MONEY),
+            "rolling_7d_quantity": _mean("frame_quantity", F.col("frame_rows")),
+            "rolling_7d_revenue": _mean("frame_revenue", F.col("frame_rows")),
             "days_since_first_seen": F.datediff("sale_date", "first_seen"),
         }
     )
@@ -77,17 +75,30 @@ def derive_features(days: DataFrame) -> DataFrame:
 
 def calendar_means(fact: DataFrame) -> DataFrame:
     """Mean quantity and revenue over the seven days up to each fact row; idle days count as 0."""
-    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("sale_date"))
-    week = by_day.rangeBetween(1 - WEEK_DAYS, 0)
-    quantity = F.sum("total_quantity").over(week).cast("decimal(18,0)")
-    return fact.select(
+    week = Window.partitionBy(*SERIES).orderBy("day_no").rangeBetween(1 - WEEK_DAYS, 0)
+    return _with_frame_sums(fact.withColumn("day_no", F.unix_date("sale_date")), week).select(
         *GRAIN,
-        F.count("*").over(week).cast("int").alias("active_days"),
-        (quantity / WEEK_DAYS).cast(MONEY).alias("mean_7d_quantity"),
-        (F.sum("total_revenue").over(week) / WEEK_DAYS).cast(MONEY).alias("mean_7d_revenue"),
+        F.col("frame_rows").cast("int").alias("active_days"),
+        _mean("frame_quantity", F.lit(WEEK_DAYS)).alias("mean_7d_quantity"),
+        _mean("frame_revenue", F.lit(WEEK_DAYS)).alias("mean_7d_revenue"),
     )
 
 
+def _with_frame_sums(fact: DataFrame, frame: WindowSpec) -> DataFrame:
+    """Add the frame's row count, and its quantity and revenue in hundredths."""
+    return fact.withColumns(
+        {
+            "frame_rows": F.count("*").over(frame),
+            "frame_quantity": F.sum(cents("total_quantity")).over(frame),
+            "frame_revenue": F.sum(cents("total_revenue")).over(frame),
+        }
+    )
+
+
+def _mean(frame_sum: str, count: Column) -> Column:
+    return rounded_quotient(F.col(frame_sum), count, MONEY.scale).cast(MONEY)
+
+
 def country_reach(fact: DataFrame) -> DataFrame:
     """Per product and trading day: countries reached so far, that day, and only later."""
     entered = F.col("sale_date") == F.min("sale_date").over(Window.partitionBy(*SERIES))

@@ -21,7 +21,8 @@ from shelfcast.sources.warehouse import Warehouse
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's design matrix, split into training and test rows at one date."""
-    split = _unstored_split(spark, data_dir)
+    source = layers(spark, data_dir)
+    split = split_by_time(source.features, dates=sale_dates(source.totals))
     return as_numbers(split.rows, [TARGET, *BASELINE_PREDICTORS]).select(
         *GRAIN,
         "split",
@@ -54,7 +55,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline linear model and show its coefficients."""
-    model = LinearModel.fit(_unstored_split(spark, data_dir).train, BASELINE_PREDICTORS)
+    model = LinearModel.fit(_baseline_split(spark, data_dir).train, BASELINE_PREDICTORS)
     terms = zip(["intercept", *model.predictors], [model.intercept, *model.coefficients])
     rows = ((number, *term, model.n_train) for number, term in enumerate(terms))
     return small_frame(spark, rows, "term_no int, term string, coefficient double, n_train bigint")
@@ -161,12 +162,6 @@ def seasonal_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecasts(layers(spark, data_dir).totals)
 
 
-def _unstored_split(spark: SparkSession, data_dir: str) -> Split:
-    """For jobs that read the features once. The dates come straight from the lines."""
-    source = layers(spark, data_dir)
-    return split_by_time(source.features, dates=sale_dates(source.totals))
-
-
 def _baseline_split(spark: SparkSession, data_dir: str) -> Split:
     return split_by_time(materialize(layers(spark, data_dir).features))
 
