@@ -18,12 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.analytics.series import last_sale_date, period_totals
 from shelfcast.functions.calendar import week_of
+from shelfcast.models import metrics
+from shelfcast.models.design import TARGET
 from shelfcast.schemas import SERIES
+from shelfcast.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 365.25 / 7
 MAX_HARMONICS = 3
@@ -54,15 +57,57 @@ def seasonal_forecasts(fact: DataFrame, horizon_weeks: int = 8, level: float = 0
     expected demand as ``forecast``, and ``lower`` and ``upper``, which are meant to enclose the
     week's demand with probability ``level``.
     """
-    weeks_ago = F.datediff(F.trunc(last_sale_date(fact), "week"), "period") / 7
+    last_week = F.trunc(last_sale_date(fact), "week")
+    return _forecast(_weeks_with_rows(fact), last_week, horizon_weeks, level)
+
+
+def seasonal_backtest(fact: DataFrame, horizon_weeks: int = 8, level: float = 0.95) -> DataFrame:
+    """Forecast the fact's last weeks from those before them, and score the result per horizon.
+
+    ``mean_mae`` and ``mean_rmse`` are the errors of each series' plain mean, the bar to clear.
+    ``coverage`` is the share of series whose demand lay within the interval, to hold against
+    ``level``. Series that begin within the held-out weeks cannot be forecast and are not scored.
+    """
+    weekly = materialize(_weeks_with_rows(fact))
+    origin = F.date_sub(F.lit(weekly.agg(F.max("week_start")).first()[0]), 7 * horizon_weeks)
+    known = weekly.where(F.col("week_start") <= origin)
+    held_out = weekly.where(F.col("week_start") > origin)
+    sold = known.groupBy(*SERIES).agg(F.sum("demand").alias("sold"))
+
+    forecast, mean = F.col("forecast"), F.col("sold") / F.col("history_weeks")
+    return (
+        _forecast(known, origin, horizon_weeks, level)
+        .join(sold, list(SERIES))
+        .join(held_out, [*SERIES, "week_start"], "left")
+        .withColumn(TARGET, F.coalesce("demand", F.lit(0)))
+        .groupBy("horizon", "week_start")
+        .agg(
+            F.count("*").alias("series"),
+            F.avg(metrics.error(forecast)).alias("bias"),
+            metrics.mae(forecast).alias("mae"),
+            metrics.rmse(forecast).alias("rmse"),
+            metrics.mae(mean).alias("mean_mae"),
+            metrics.rmse(mean).alias("mean_rmse"),
+            F.expr(f"avg(double({TARGET} BETWEEN lower AND upper)) AS coverage"),
+        )
+    )
+
+
+def _weeks_with_rows(fact: DataFrame) -> DataFrame:
+    return period_totals(fact, SERIES, week_of("sale_date")).selectExpr(
+        *SERIES, "period AS week_start", "greatest(quantity, 0) AS demand"
+    )
+
+
+def _forecast(weekly: DataFrame, last_week: Column, horizon_weeks: int, level: float) -> DataFrame:
+    weeks_ago = F.datediff(last_week, "week_start") / 7
     series = (
-        period_totals(fact, SERIES, week_of("sale_date"))
-        .withColumn("ago", weeks_ago.cast("int"))
+        weekly.withColumn("ago", weeks_ago.cast("int"))
         .groupBy(*SERIES)
         .agg(
-            F.max(F.date_add("period", 7 * F.col("ago"))).alias("last_week"),
+            F.max(F.date_add("week_start", 7 * F.col("ago"))).alias("last_week"),
             (F.max("ago") + 1).alias("history_weeks"),
-            F.collect_list(F.struct("ago", "quantity")).alias("sales"),
+            F.collect_list(F.struct("ago", "demand")).alias("sales"),
         )
     )
     fitted = series.sortWithinPartitions("history_weeks").mapInArrow(
@@ -92,9 +137,9 @@ def _forecast_batches(
             rows = batch.filter(lengths == weeks)
             sales, owners = rows["sales"].flatten(), rows["sales"].value_parent_indices()
             demand = np.zeros((weeks, len(rows)))
-            demand[weeks - 1 - sales.field("ago").to_numpy(), owners] = sales.field("quantity")
+            demand[weeks - 1 - sales.field("ago").to_numpy(), owners] = sales.field("demand")
 
-            names, harmonics, bands = _choose(np.sqrt(demand.clip(0)), horizon, level)
+            names, harmonics, bands = _choose(np.sqrt(demand), horizon, level)
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * horizon
             rows = rows.drop_columns("sales").append_column("model", pa.array(names))
             rows = rows.append_column("harmonics", pa.array(harmonics, pa.int32()))

@@ -68,15 +68,27 @@ def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [astuple(sizes)], ", ".join(f"{name} bigint" for name in vars(sizes)))
 
 
-def late_data_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all layers, append the late batch to raw, rebuild, and return the new features."""
+def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers and list every column with its type, constraints, rows and nulls."""
     warehouse = warehouse_over(spark, data_dir)
     build.build_all(warehouse)
-    load(warehouse, validate_text_rows(read_table(spark, data_dir, "source_rows")), LoadMode.APPEND)
+    return warehouse.catalog()
+
+
+def late_data_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, append the late batch to raw, rebuild, and return the new features."""
+    warehouse = _built_before_late_batch(spark, data_dir)
     build.build_all(warehouse)
     return warehouse.features.read()
 
 
+def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of ``late_data_rebuild``, recomputing only what the late batch touches."""
+    warehouse = _built_before_late_batch(spark, data_dir)
+    refresh.refresh(warehouse)
+    return warehouse.features.read()
+
+
 def files_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered files to a checked warehouse and an evaluated model, and sum it up."""
     summary = run_everything(
@@ -148,6 +160,18 @@ def refresh_changed_features(
     return refresh.upsert_features(warehouse, increment.cleaned)
 
 
+def _built_before_late_batch(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse whose layers are built, and whose raw table has since got the late batch."""
+    warehouse = warehouse_over(spark, data_dir)
+    _, batch = side_by_side(
+        spark,
+        lambda: build.build_all(warehouse),
+        lambda: validate_text_rows(read_table(spark, data_dir, "source_rows")),
+    )
+    load(warehouse, batch, LoadMode.APPEND)
+    return warehouse
+
+
 def _summarize(table: Table, first: str, last: str) -> DataFrame:
     return table.read().agg(
         F.lit(table.name.split(".")[-1]).alias("table_name"),

@@ -8,7 +8,7 @@ from shelfcast.models import clusters, diagnostics, forecasts, validation
 from shelfcast.models.design import BASELINE_PREDICTORS, PAST_PREDICTORS, TARGET, as_numbers
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.quantile import fit_quantile, pinball_loss
-from shelfcast.models.seasonal import seasonal_forecasts
+from shelfcast.models.seasonal import seasonal_backtest, seasonal_forecasts
 from shelfcast.models.split import Split, sale_dates, split_at_random, split_by_time
 from shelfcast.operators import features
 from shelfcast.plans import train
@@ -162,6 +162,11 @@ def seasonal_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecasts(layers(spark, data_dir).totals)
 
 
+def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the seasonal forecasts and their intervals on the last eight weeks, held out."""
+    return seasonal_backtest(layers(spark, data_dir).totals)
+
+
 def _baseline_split(spark: SparkSession, data_dir: str) -> Split:
     return split_by_time(materialize(layers(spark, data_dir).features))
 

@@ -2,9 +2,10 @@
 
 import uuid
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.sources.filesystem import Location
@@ -49,11 +50,32 @@ class Warehouse:
             table.create()
 
     def register_views(self) -> None:
-        """Make the layers' current rows available to ``spark.sql``, as ``dim_product`` and so on."""
+        """Offer the layers' current rows to ``spark.sql``, as ``dim_product`` and so on."""
         for table in self.layers:
             table.read().createOrReplaceTempView(table.name.split(".")[-1])
 
+    def catalog(self) -> DataFrame:
+        """One row per column of the layers: its declaration, and its table's rows and its nulls."""
+        return reduce(DataFrame.unionByName, map(_describe_columns, self.layers))
+
     def new_model_folder(self, model_name: str) -> str:
         """An unused path for one training run's output. Paths sort by their time."""
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/models/{model_name}/{run}"
+
+
+def _describe_columns(table: Table) -> DataFrame:
+    columns = ", ".join(
+        f"""struct(
+            '{table.name}' AS table_name,
+            {position} AS position,
+            '{field.name}' AS column_name,
+            '{field.dataType.simpleString()}' AS data_type,
+            {not field.nullable} AS is_required,
+            {field.name in table.spec.key} AS is_key,
+            count(*) AS row_count,
+            count(*) - count({field.name}) AS null_count
+        )"""
+        for position, field in enumerate(table.spec.fields, start=1)
+    )
+    return table.read().selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")

@@ -84,9 +84,10 @@ def test_safe_mode_accepts_only_targets_without_rows(spark, data):
     assert "already has" in filled[-1]
 
 
-def test_late_batch_gives_the_features_of_all_lines(spark, data):
+@pytest.mark.parametrize("job", [building.late_data_rebuild, building.late_data_refresh])
+def test_late_batch_gives_the_features_of_all_lines(spark, data, job):
     expected = data.with_raw_lines(data.table("appended_raw_lines")).rows("features")
-    assert_same_rows(building.late_data_rebuild(spark, data.path), expected)
+    assert_same_rows(job(spark, data.path), expected)
 
 
 def test_whole_run_agrees_with_its_stages(spark, data):

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from shelfcast.errors import BlockedByContractsError, EmptyInputError
 from shelfcast.plans import build, refresh
 from shelfcast.plans.train import train_baseline
-from shelfcast.queries import reporting
+from shelfcast.queries import building, reporting
 from shelfcast.queries.inputs import Layers
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import odd_lines, write_dataset
@@ -45,6 +45,21 @@ def test_a_failed_stage_keeps_its_old_tables_and_stops_the_later_ones(spark, war
     assert warehouse.staging.read().select("staged_at").distinct().count() == 1
 
 
+def test_the_catalog_lists_every_column_with_its_nulls(spark, odd_data):
+    catalog = sorted(building.layer_catalog(spark, odd_data.path).collect())
+    products = odd_data.frame("products")
+    rows, undescribed = len(products), products.description.isna().sum()
+
+    assert len(catalog) == 11 + 11 + 9 + 5 + 12
+    assert [row[1:] for row in catalog if row.table_name == "marts.dim_product"] == [
+        (1, "stock_code", "string", True, True, rows, 0),
+        (2, "description", "string", False, False, rows, undescribed),
+        (3, "first_seen", "date", True, False, rows, 0),
+        (4, "last_seen", "date", True, False, rows, 0),
+        (5, "distinct_countries", "int", True, False, rows, 0),
+    ]
+
+
 def test_resume_runs_only_the_stages_that_are_behind(spark, warehouse):
     warehouse.raw.append(raw_frame(spark, [line()]))
     build.build_staging(warehouse)
