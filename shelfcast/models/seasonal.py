@@ -168,7 +168,7 @@ def _choose(roots: np.ndarray, horizon: int, level: float) -> tuple[list, list,
             np.copyto(kept, new, where=better)
     names = [candidates[number][0].name for number in chosen]
     harmonics = [candidates[number][1] for number in chosen]
-    return names, harmonics, _bands(shocks, centre, widening, level)
+    return names, harmonics, _bands(roots.mean(axis=0), shocks, centre.clip(0), widening, level)
 
 
 def _fit(roots: np.ndarray, errors: _Errors, harmonics: int, horizon: int) -> tuple:
@@ -199,11 +199,14 @@ def _fit(roots: np.ndarray, errors: _Errors, harmonics: int, horizon: int) -> tu
     return aicc, shocks, centre, unbiased * np.sqrt(np.cumsum(echoes**2))[:, None]
 
 
-def _bands(shocks: np.ndarray, centre: np.ndarray, widening: np.ndarray, level: float) -> tuple:
+def _bands(
+    usual: np.ndarray, shocks: np.ndarray, centre: np.ndarray, widening: np.ndarray, level: float
+) -> tuple:
     """Back to units: the expected demand and its interval.
 
-    Sparse demand has a long upper tail, so the upper bound is the wider of the normal one and the
-    one that the series' own errors show.
+    The mean of a square is the squared mean plus the variance. That variance fades as a series
+    sinks below its ``usual`` level, so one that has died out is forecast at 0. Sparse demand has a
+    long upper tail, so the upper bound is the wider of the normal one and the observed one.
     """
     tail = (1 + level) / 2
     deviation = np.sqrt(np.mean(shocks**2, axis=0))
@@ -212,6 +215,6 @@ def _bands(shocks: np.ndarray, centre: np.ndarray, widening: np.ndarray, level:
     normal = NormalDist().inv_cdf(tail) * np.maximum(deviation, floor)
     observed = np.quantile(shocks, tail, axis=0, method="higher")
     lower = (centre - widening * normal).clip(0) ** 2
-    expected = centre.clip(0) ** 2 + deviation**2
-    upper = (centre.clip(0) + widening * np.maximum(normal, observed)) ** 2
+    expected = centre**2 + deviation**2 * np.minimum(centre / np.maximum(usual, 1e-12), 1)
+    upper = (centre + widening * np.maximum(normal, observed)) ** 2
     return expected, lower, np.maximum(upper, expected)

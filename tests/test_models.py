@@ -19,7 +19,7 @@ from shelfcast.models.diagnostics import correlations, drift
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.metrics import regression_metrics
 from shelfcast.models.quantile import fit_quantile
-from shelfcast.models.seasonal import seasonal_forecasts
+from shelfcast.models.seasonal import seasonal_backtest, seasonal_forecasts
 from shelfcast.models.validation import backtest
 from shelfcast.plans import train
 from shelfcast.queries.inputs import Layers
@@ -192,3 +192,21 @@ def test_seasonal_forecasts_follow_the_season_and_cover_held_out_weeks(spark):
     assert (result.harmonics[~is_wave] == 0).mean() > 0.6
     assert abs(result.forecast - actual).mean() < 0.85 * abs(year_before - actual).mean()
     assert 0.91 <= ((result.lower <= actual) & (actual <= result.upper)).mean() <= 0.99
+
+
+def test_a_series_that_died_out_is_forecast_near_zero(spark):
+    rows = [fact_row(7 * week, 40 + week % 3) for week in range(20)] + [fact_row(7 * 45, 1, code="B")]
+    forecasts = seasonal_forecasts(fact_frame(spark, rows)).where("stock_code = 'A1'")
+    assert forecasts.agg(F.max("forecast")).first()[0] < 0.01
+
+
+def test_the_seasonal_backtest_never_sees_the_weeks_that_it_scores(spark):
+    rows = [fact_row(7 * week, 4) for week in range(12)]
+    rows += [fact_row(7 * 12, 100), fact_row(7 * 13, 9, code="too new")]
+    assert_same_rows(
+        seasonal_backtest(fact_frame(spark, rows), horizon_weeks=2),
+        [
+            (1, day(7 * 12), 1, -96.0, 96.0, 96.0, 96.0, 96.0, 0.0),
+            (2, day(7 * 13), 1, 4.0, 4.0, 4.0, 4.0, 4.0, 0.0),
+        ],
+    )
