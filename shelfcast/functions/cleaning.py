@@ -34,7 +34,10 @@ def is_stock_item(stock_code: Column, fee_codes: tuple[str, ...] = FEE_CODES) ->
 
 def clean_description(description: Column) -> Column:
     """Trim outer spaces, then turn each run of ASCII white space into one space."""
-    return F.regexp_replace(F.trim(description), r"\s+", " ")
+    text = F.trim(description)
+    # Nearly all descriptions are tidy, and finding that out costs half as much as rewriting them.
+    is_tidy = text.rlike(r"\A[^\t-\r]*+\z") & ~text.contains("  ")
+    return F.when(is_tidy, text).otherwise(F.regexp_replace(text, r"\s+", " "))
 
 
 def clean_country(country: Column) -> Column:

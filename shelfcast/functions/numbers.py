@@ -4,35 +4,35 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType
 
 
-def strict_cast(value: Column, data_type: DataType, name: str) -> Column:
-    """``value`` as the column ``name`` of ``data_type``; one that does not fit fails the job."""
-    problem = f"{name} does not fit {data_type.simpleString()}"
-    failure = F.when(value.isNotNull(), F.raise_error(problem))
-    return F.coalesce(value.try_cast(data_type), failure).alias(name)
+def strict_cast(value: str, data_type: DataType, name: str) -> Column:
+    """The SQL ``value`` as the column ``name`` of ``data_type``; a misfit fails the job."""
+    target = data_type.simpleString()
+    failure = f"if(({value}) IS NULL, NULL, raise_error('{name} does not fit {target}'))"
+    return F.expr(f"coalesce(try_cast({value} AS {target}), {failure}) AS {name}")
 
 
-def sum_where(condition: Column, value: Column) -> Column:
-    """The sum of ``value`` over a group's rows that meet ``condition``; 0 if there are none."""
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
-
-
-def cents(column: str) -> Column:
-    """An amount of at most two decimal places as a whole number of hundredths."""
-    return F.expr(f"bigint(`{column}` * 100L)")
+def cents(column: str) -> str:
+    """SQL for an amount of at most two decimal places as a whole number of hundredths."""
+    return f"bigint(`{column}` * 100L)"
 
 
-def rounded_quotient(hundredths: Column, divisor: Column, places: int) -> Column:
-    """A number given in ``hundredths`` over a whole ``divisor``, as a decimal; null if that is 0.
+def rounded_quotient(hundredths: str, divisor: str, data_type: DecimalType, name: str) -> Column:
+    """A number of ``hundredths`` over a whole ``divisor``, both in SQL; null if that is 0.
 
     Rounds once, half away from zero. Decimal division would round twice and takes far longer.
     """
-    steps, divisor = hundredths * 10 ** (places - 2), divisor.cast("bigint")
-    half = F.when(steps < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    rounded = F.call_function("div", 2 * steps + half, F.nullifzero(2 * divisor))
-    return rounded * Decimal(1).scaleb(-places)
+    steps, divisor = f"{hundredths} * {10 ** (data_type.scale - 2)}L", f"bigint({divisor})"
+    half = f"if({steps} < 0, -abs({divisor}), abs({divisor}))"
+    rounded = f"(2 * {steps} + {half}) DIV nullif(2 * {divisor}, 0)"
+    return strict_cast(f"({rounded}) * {Decimal(1).scaleb(-data_type.scale):f}", data_type, name)
+
+
+def sum_where(condition: Column, value: Column) -> Column:
+    """The sum of ``value`` over a group's rows that meet ``condition``; 0 if there are none."""
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -44,43 +44,59 @@ LEAK_FREE_FEATURES = TableSpec(
 
 def avg_unit_price() -> Column:
     """A fact row's revenue per unit, to 4 places; null when its quantity is 0."""
-    quotient = rounded_quotient(cents("total_revenue"), F.col("total_quantity"), UNIT_PRICE.scale)
-    return strict_cast(quotient, UNIT_PRICE, "avg_unit_price")
+    return rounded_quotient(cents("total_revenue"), "total_quantity", UNIT_PRICE, "avg_unit_price")
 
 
-def product_features(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """One feature row per fact row: unit price, rolling means, product age and reach."""
-    attributes = products.select("stock_code", "first_seen", "distinct_countries")
-    # One shuffle by product serves the join, the series window and any later window by product.
-    days = fact.repartition("stock_code").join(attributes, "stock_code")
-    return derive_features(days).select(*FEATURES.columns)
+def product_features(fact: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """One feature row per fact row: unit price, rolling means, product age and reach.
+
+    Age and reach come from the dimension ``products``. Without one they are read off the fact,
+    which must then hold each product's whole history.
+    """
+    # One shuffle by product serves the series window, the join and any later window by product.
+    days = with_series_features(fact.repartition("stock_code"))
+    if products is None:
+        product = Window.partitionBy("stock_code")
+        days = days.withColumns(
+            {
+                "first_seen": F.min("sale_date").over(product),
+                "distinct_countries": F.expr("count_if(frame_rows = 1)").over(product).cast("int"),
+            }
+        )
+    else:
+        attributes = products.select("stock_code", "first_seen", "distinct_countries")
+        days = days.join(attributes, "stock_code")
+    return with_product_age(days).selectExpr(*FEATURES.columns)
 
 
-def derive_features(days: DataFrame) -> DataFrame:
-    """Add the derived features to fact rows that already carry their product's ``first_seen``.
+def with_series_features(fact: DataFrame) -> DataFrame:
+    """Add the unit price and the rolling means, which need nothing but the row's own series.
 
-    The rolling means cover a series' last seven rows, however far apart their dates lie. For
-    seven calendar days, see ``calendar_means``.
+    The means cover a series' last seven rows, however far apart their dates lie. For seven
+    calendar days, see ``calendar_means``.
     """
     recent = Window.partitionBy(*SERIES).orderBy("sale_date").rowsBetween(1 - ROLLING_ROWS, 0)
-    return _with_frame_sums(days, recent).withColumns(
-        {
-            "avg_unit_price": avg_unit_price(),
-            "rolling_7d_quantity": _mean("frame_quantity", F.col("frame_rows")),
-            "rolling_7d_revenue": _mean("frame_revenue", F.col("frame_rows")),
-            "days_since_first_seen": F.datediff("sale_date", "first_seen"),
-        }
+    return _with_frame_sums(fact, recent).select(
+        "*",
+        avg_unit_price(),
+        rounded_quotient("frame_quantity", "frame_rows", MONEY, "rolling_7d_quantity"),
+        rounded_quotient("frame_revenue", "frame_rows", MONEY, "rolling_7d_revenue"),
     )
 
 
+def with_product_age(days: DataFrame) -> DataFrame:
+    """Add ``days_since_first_seen`` to rows that carry their product's ``first_seen``."""
+    return days.withColumn("days_since_first_seen", F.datediff("sale_date", "first_seen"))
+
+
 def calendar_means(fact: DataFrame) -> DataFrame:
     """Mean quantity and revenue over the seven days up to each fact row; idle days count as 0."""
     week = Window.partitionBy(*SERIES).orderBy("day_no").rangeBetween(1 - WEEK_DAYS, 0)
     return _with_frame_sums(fact.withColumn("day_no", F.unix_date("sale_date")), week).select(
         *GRAIN,
         F.col("frame_rows").cast("int").alias("active_days"),
-        _mean("frame_quantity", F.lit(WEEK_DAYS)).alias("mean_7d_quantity"),
-        _mean("frame_revenue", F.lit(WEEK_DAYS)).alias("mean_7d_revenue"),
+        rounded_quotient("frame_quantity", str(WEEK_DAYS), MONEY, "mean_7d_quantity"),
+        rounded_quotient("frame_revenue", str(WEEK_DAYS), MONEY, "mean_7d_revenue"),
     )
 
 
@@ -89,16 +105,12 @@ def _with_frame_sums(fact: DataFrame, frame: WindowSpec) -> DataFrame:
     return fact.withColumns(
         {
             "frame_rows": F.count("*").over(frame),
-            "frame_quantity": F.sum(cents("total_quantity")).over(frame),
-            "frame_revenue": F.sum(cents("total_revenue")).over(frame),
+            "frame_quantity": F.expr(f"sum({cents('total_quantity')})").over(frame),
+            "frame_revenue": F.expr(f"sum({cents('total_revenue')})").over(frame),
         }
     )
 
 
-def _mean(frame_sum: str, count: Column) -> Column:
-    return rounded_quotient(F.col(frame_sum), count, MONEY.scale).cast(MONEY)
-
-
 def country_reach(fact: DataFrame) -> DataFrame:
     """Per product and trading day: countries reached so far, that day, and only later."""
     entered = F.col("sale_date") == F.min("sale_date").over(Window.partitionBy(*SERIES))

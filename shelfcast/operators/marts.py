@@ -43,7 +43,7 @@ def total_by_day(figures: DataFrame) -> DataFrame:
     measures = _SUMS | _INVOICE_COUNTS if "invoices" in figures.columns else _SUMS
     fields = [field for field in DAILY_SALES.fields if field.name in measures]
     return figures.groupBy(*GRAIN).agg(
-        *(strict_cast(F.expr(measures[f.name]), f.dataType, f.name) for f in fields)
+        *(strict_cast(measures[field.name], field.dataType, field.name) for field in fields)
     )
 
 

@@ -47,8 +47,8 @@ class Layers:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The feature table."""
-        return product_features(self.fact, self.products)
+        """The feature table, from the fact alone so that the lines are read only once."""
+        return product_features(self.fact)
 
 
 class StoredLayers(Layers):

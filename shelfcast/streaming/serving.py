@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfcast.operators.features import ROLLING_ROWS, derive_features
+from shelfcast.operators.features import ROLLING_ROWS, with_product_age, with_series_features
 from shelfcast.schemas import DAILY_SALES, DATE, FEATURES, SERIES, TableSpec, optional
 from shelfcast.sources.table import Progress
 from shelfcast.sources.warehouse import Warehouse
@@ -77,4 +77,5 @@ def advance_series(served: DataFrame, changed_days: DataFrame) -> DataFrame:
             }
         )
     )
-    return derive_features(days).where("recency = 1").select(*LATEST_FEATURES.schema.names)
+    newest = with_series_features(days).where("recency = 1")
+    return with_product_age(newest).select(*LATEST_FEATURES.schema.names)

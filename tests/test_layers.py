@@ -6,11 +6,13 @@ from decimal import Decimal as D
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfcast.operators.features import leak_free_features
+from shelfcast.operators.features import leak_free_features, product_features
 from shelfcast.quality.contracts import check_tables
 from shelfcast.queries.inputs import Layers
 from shelfcast.schemas import DAILY_SALES, PRODUCTS, REQUIRED_COLUMNS, STAGING
 from shelfcast.session import overridden
+from tests.support.compare import assert_same_rows
+from tests.support.datasets import odd_lines
 from tests.support.rows import day, line, raw_frame
 
 PADDED = line(description=" RED  MUG ", quantity=2, price="1.0025", country=" Norland ")
@@ -96,6 +98,11 @@ def test_unit_price_and_age(build):
     ]
 
 
+def test_age_and_reach_are_the_same_from_the_dimension_and_from_the_fact(build):
+    layers = build(odd_lines(200))
+    assert_same_rows(product_features(layers.fact), product_features(layers.fact, layers.products))
+
+
 def test_rolling_means_count_rows_not_days(build):
     days = [0, 1, 2, 9, 10, 19, 20, 30]
     lines = [line(invoice_date=str(day(d)), quantity=-n, price="0.01") for n, d in enumerate(days, 1)]
