@@ -35,6 +35,21 @@ def stage_lines(raw: DataFrame, fee_codes: tuple[str, ...] = cleaning.FEE_CODES)
     return clean_lines(complete_lines(raw).dropDuplicates(), fee_codes)
 
 
+def unseen_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct ``lines`` that are not among the ``earlier`` ones, nulls matching.
+
+    One aggregation over both does the work of two deduplications and a join.
+    """
+    return (
+        lines.withColumn("seen", F.lit(False))
+        .unionByName(earlier.withColumn("seen", F.lit(True)))
+        .groupBy(*lines.columns)
+        .agg(F.bool_or("seen").alias("seen"))
+        .where("NOT seen")
+        .drop("seen")
+    )
+
+
 def stock_items(staged: DataFrame) -> DataFrame:
     """The staged lines that concern products rather than fees."""
     return staged.where("is_stock_item")

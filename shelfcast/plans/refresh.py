@@ -6,6 +6,7 @@ to, the stage falls back to its full build.
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shelfcast.operators.changes import UNCHANGED, compare_states
 from shelfcast.operators.features import product_features
 from shelfcast.operators.joins import keep_keys
 from shelfcast.operators.marts import daily_sales, merge_dimensions, product_dimension
-from shelfcast.operators.staging import clean_lines, complete_lines, stock_items
+from shelfcast.operators.staging import clean_lines, complete_lines, stock_items, unseen_lines
 from shelfcast.plans import build
 from shelfcast.schemas import GRAIN
 from shelfcast.session import side_by_side
@@ -50,9 +51,9 @@ def merge_staging(warehouse: Warehouse) -> int:
         return build.build_staging(warehouse)
 
     lines = complete_lines(increment)
-    earlier = complete_lines(_within_dates(raw.read(merged), lines, "invoice_date"))
-    seen = keep_keys(earlier, lines.select("invoice")).distinct()
-    staged = clean_lines(lines.distinct().subtract(seen)).withColumn("staged_at", audit_time())
+    same_days = complete_lines(raw.read_around(_days_of(lines), merged))
+    new_lines = unseen_lines(lines, keep_keys(same_days, lines.select("invoice")))
+    staged = clean_lines(new_lines).withColumn("staged_at", audit_time())
     added = staging.append(staged, {raw.name: latest.number})
     log.info("%s: %d new lines merged", staging.name, added)
     return added
@@ -68,7 +69,8 @@ def refresh_marts(warehouse: Warehouse) -> None:
     if new_lines is None:
         build.build_marts(warehouse)
     else:
-        upsert_marts(warehouse, staging.read(latest), new_lines, {staging.name: latest.number})
+        same_days = staging.read_around(_days_of(new_lines), latest)
+        upsert_marts(warehouse, same_days, new_lines, {staging.name: latest.number})
 
 
 def refresh_features(warehouse: Warehouse) -> None:
@@ -87,7 +89,7 @@ def refresh_features(warehouse: Warehouse) -> None:
 def upsert_marts(
     warehouse: Warehouse, lines: DataFrame, new_lines: DataFrame, progress: Progress | None = None
 ) -> None:
-    """Take ``new_lines`` into both marts. ``lines`` are all staged lines, the new ones included."""
+    """Take ``new_lines`` into both marts. ``lines`` hold all staged lines of their days."""
     side_by_side(
         warehouse.spark,
         lambda: upsert_daily_sales(warehouse.daily_sales, lines, new_lines, progress),
@@ -104,14 +106,8 @@ def upsert_daily_sales(
     lines in several loads. Returns the number of rows written.
     """
     sale_date = day_of("invoice_date")
-    touched = materialize(
-        stock_items(new_lines).withColumn("sale_date", sale_date).select(*GRAIN).distinct()
-    )
-    affected = (
-        _within_dates(lines, touched, "sale_date")
-        .withColumn("sale_date", sale_date)
-        .join(touched, list(GRAIN), "left_semi")
-    )
+    touched = stock_items(new_lines).withColumn("sale_date", sale_date).select(*GRAIN)
+    affected = keep_keys(lines.withColumn("sale_date", sale_date), touched)
     written = fact.upsert(daily_sales(affected), progress)
     log.info("%s: %d rows upserted", fact.name, written)
     return written
@@ -162,11 +158,6 @@ def _staged_since(staging: Table, marts: list[Version | None], latest: Version)
     return staging.appended_between(min(taken, key=lambda version: version.number), latest)
 
 
-def _within_dates(lines: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow ``lines`` to the days that ``wanted`` spans, by a filter that lets Parquet skip."""
-    bounds = (F.min(day_of(column)), F.date_add(F.max(day_of(column)), 1))
-    start, end = wanted.agg(*(bound.cast("string") for bound in bounds)).first()
-    time = F.col("invoice_date")
-    return lines.where(
-        (time >= F.lit(start).cast("timestamp_ntz")) & (time < F.lit(end).cast("timestamp_ntz"))
-    )
+def _days_of(lines: DataFrame) -> list[date]:
+    """The days on which ``lines`` were invoiced. The calendar bounds this list."""
+    return [day for (day,) in lines.select(day_of("invoice_date")).distinct().collect()]

@@ -46,6 +46,8 @@ GRAIN = ("stock_code", "sale_date", "country")
 SERIES = ("stock_code", "country")
 LOAD = ("source_file", "loaded_at")
 
+STORED_DAY = "stored_day"
+
 
 def required(name: str, data_type: DataType) -> StructField:
     """A column that refuses nulls."""
@@ -68,6 +70,8 @@ class TableSpec:
         check_key: whether each write is checked for repeated keys.
         working_fields: columns stored beside the others so that a row can be updated without
             going back to its history. Readers see them only on request.
+        dated_by: a timestamp column whose day is stored as well and orders the rows of each file.
+            Spark lets Parquet skip rows by a date, but not by a timestamp without zone.
     """
 
     name: str
@@ -75,16 +79,22 @@ class TableSpec:
     key: tuple[str, ...] = ()
     check_key: bool = False
     working_fields: tuple[StructField, ...] = ()
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         """Names of the visible columns, in table order."""
         return [field.name for field in self.fields]
 
+    @property
+    def hidden_fields(self) -> list[StructField]:
+        """The stored columns that are not visible."""
+        return [*self.working_fields, *([optional(STORED_DAY, DATE)] if self.dated_by else [])]
+
     @property
     def schema(self) -> StructType:
         """All stored columns."""
-        return StructType([*self.fields, *self.working_fields])
+        return StructType([*self.fields, *self.hidden_fields])
 
 
 RAW = TableSpec(
@@ -103,6 +113,7 @@ RAW = TableSpec(
         required("loaded_at", TIMESTAMP),
     ),
     working_fields=(optional("delivery_id", BIGINT),),
+    dated_by="invoice_date",
 )
 
 LOAD_LOG = TableSpec(
@@ -145,6 +156,7 @@ STAGING = TableSpec(
         required("is_stock_item", BOOLEAN),
         required("staged_at", TIMESTAMP),
     ),
+    dated_by="invoice_date",
 )
 
 DAILY_SALES = TableSpec(

@@ -14,8 +14,10 @@ A table expects one writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import ConcurrentWriteError
-from shelfcast.schemas import TableSpec
+from shelfcast.functions.calendar import day_of
+from shelfcast.schemas import STORED_DAY, TableSpec
 from shelfcast.session import small_frame
 from shelfcast.sources.constraints import write_checked
 from shelfcast.sources.filesystem import Location
@@ -31,6 +34,9 @@ from shelfcast.sources.filesystem import Location
 # Upserts are merged with each other once a read would have to combine more than this many.
 MAX_UPSERT_FOLDERS = 16
 
+# Scattered days are read as this many date ranges at most, which then take in days between them.
+_MAX_DATE_RANGES = 32
+
 Progress = Mapping[str, int]
 
 
@@ -92,6 +98,21 @@ class Table:
             rows = rows.withMetadata(column, notes)
         return rows.selectExpr(*(self.spec.schema.names if working_columns else self.spec.columns))
 
+    def read_around(self, days: Collection[date], version: Version | None = None) -> DataFrame:
+        """All rows of ``days``, and few others: Parquet skips the rest without decoding it.
+
+        For tables that are ``dated_by`` a column. Adopted files store no day and are read whole.
+        """
+        ranges = (
+            f"{STORED_DAY} >= DATE '{first}' AND {STORED_DAY} <= DATE '{last}'"
+            for first, last in _date_ranges(days)
+        )
+        return (
+            self.read(version, working_columns=True)
+            .where(" OR ".join([f"{STORED_DAY} IS NULL", *ranges]))
+            .selectExpr(*self.spec.columns)
+        )
+
     def is_empty(self) -> bool:
         """Whether the table is absent or without rows."""
         version = self.version()
@@ -110,9 +131,9 @@ class Table:
         folders = [*version.folders, *version.upserts]
         if not folders:
             return list(self.spec.fields) if version.number else []
-        working = {field.name for field in self.spec.working_fields}
+        hidden = {field.name for field in self.spec.hidden_fields}
         stored: StructType = self.spark.read.parquet(self._resolve(folders[-1])).schema
-        return [field for field in stored if field.name not in working]
+        return [field for field in stored if field.name not in hidden]
 
     def unused_folders(self) -> list[str]:
         """Data folders of failed writes and older versions, for a retention job to clear."""
@@ -133,6 +154,9 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` under the table's constraints without publishing them."""
+        if self.spec.dated_by:
+            rows = rows.withColumn(STORED_DAY, day_of(self.spec.dated_by))
+            rows = rows.sortWithinPartitions(STORED_DAY)
         folder = uuid.uuid4().hex
         return Draft(folder, write_checked(rows, self.spec, self._resolve(folder)))
 
@@ -219,3 +243,13 @@ class Table:
             .where("_age = 1")
             .drop("_turn", "_age")
         )
+
+
+def _date_ranges(days: Collection[date]) -> Iterable[tuple[date, date]]:
+    """Ranges that cover ``days`` and leave out the widest gaps between them."""
+    ordered = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(ordered) if (after - before).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DATE_RANGES - 1])
+    firsts = [*ordered[:1], *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), *ordered[-1:]]
+    return zip(firsts, lasts, strict=True)

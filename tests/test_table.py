@@ -1,12 +1,13 @@
 """Publishing, constraints and working space."""
 
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.errors import ConcurrentWriteError, ConstraintError, ShelfcastError
-from shelfcast.schemas import INT, TEXT, TableSpec, optional, required
+from shelfcast.schemas import INT, TEXT, TIMESTAMP, TableSpec, optional, required
 from shelfcast.session import overridden, side_by_side, small_frame
 from shelfcast.sources import table as table_module
 from shelfcast.sources.scratch import materialize, shared_folder
@@ -91,6 +92,27 @@ def test_the_latest_upsert_wins_through_merging_and_compaction(table, stock, mon
     assert (table.version().upserts, table.version().progress) == ([], {"input": 1})
 
 
+def test_reading_around_days_misses_none_and_filters_in_the_scan(spark, warehouse, tmp_path, capsys):
+    table = warehouse.table(TableSpec("test.log", (optional("at", TIMESTAMP),), dated_by="at"))
+    hours = spark.range(24 * 400).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') at")
+    table.append(hours)
+
+    def days_read(*numbers):
+        days = [date(2024, 1, 1) + timedelta(number) for number in numbers]
+        return [(row.at.date() - date(2024, 1, 1)).days for row in table.read_around(days).collect()]
+
+    assert days_read() == []
+    assert sorted(days_read(300, 5, 6)) == [5] * 24 + [6] * 24 + [300] * 24
+    scattered = {*range(0, 100, 2), 399}
+    assert scattered <= set(days_read(*scattered)) <= {*range(99), 399}
+    table.read_around([date(2024, 2, 1)]).explain("formatted")
+    assert "GreaterThanOrEqual(stored_day,2024-02-01)" in capsys.readouterr().out
+
+    hours.limit(1).write.parquet(str(tmp_path / "outside"))
+    table.adopt(str(tmp_path / "outside"))
+    assert days_read(0) == [0] * 25
+
+
 def test_a_second_writer_does_not_overwrite_the_first(warehouse, table, stock):
     class Overtaken(Table):
         def draft(self, rows):
