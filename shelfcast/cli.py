@@ -17,6 +17,7 @@ from shelfcast.quality.registry import lint_entries, load_registry
 from shelfcast.queries import building, checking, loading, modelling, reporting, streams
 from shelfcast.schemas import DAILY_SALES, PRODUCTS, RAW, STAGING
 from shelfcast.session import build_session
+from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import lines, serving
 from shelfcast.streaming.files import stream_files
@@ -69,8 +70,15 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> bool:
     """load a CSV or XLSX file, or a folder of them, into the raw table"""
-    warehouse = Warehouse(spark, args.warehouse)
-    result = ingest(warehouse, args.source, args.mode, all_or_nothing=args.all_or_nothing)
+    result = ingest(
+        Warehouse(spark, args.warehouse),
+        args.source,
+        args.mode,
+        options=_read_options(args),
+        all_or_nothing=args.all_or_nothing,
+    )
+    for skipped in result.report.where("reason IS NOT NULL").toLocalIterator():
+        log.warning("%s %s: %s", skipped.status, skipped.path, skipped.reason)
     return result.files_loaded > 0 or result.files_skipped == 0
 
 
@@ -145,8 +153,14 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """ingest, build, check and train in one go"""
-    entries = load_registry(spark, args.registry)
-    summary = run_everything(spark, args.source, args.warehouse, mode=args.mode, registry=entries)
+    summary = run_everything(
+        spark,
+        args.source,
+        args.warehouse,
+        mode=args.mode,
+        options=_read_options(args),
+        registry=load_registry(spark, args.registry),
+    )
     log.info("%s", summary)
 
 
@@ -154,7 +168,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """keep a table current from a folder of arriving files or Parquet raw lines"""
     warehouse = Warehouse(spark, args.warehouse)
     if args.job == "files":
-        query = stream_files(args.folder, warehouse, args.interval)
+        query = stream_files(args.folder, warehouse, args.interval, options=_read_options(args))
     else:
         arriving = lines.read_line_stream(spark, args.folder)
         query = _LINE_STREAMS[args.job](arriving, warehouse, args.interval)
@@ -172,6 +186,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.folder), args.output)
 
 
+def _read_options(args: Arguments) -> ReadOptions:
+    return ReadOptions(time_formats=tuple(args.time_format or ()))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -191,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": ["files", *_LINE_STREAMS]},
         "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.SAFE},
         "--all-or-nothing": {"action": "store_true", "help": "load nothing if any file is refused"},
+        "--time-format": {"action": "append", "help": "also accept times like 'M/d/yyyy H:mm'"},
         "--gate": {"choices": contracts.BLOCKING_POLICIES, "help": "contracts that must pass first"},
         "--resume": {"action": "store_true", "help": "skip the stages that are up to date"},
         "--suite": {"choices": _SUITES, "default": "contracts"},
@@ -209,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(name, **arguments.get(name, {}))
 
     add(_init, "warehouse")
-    add(_ingest, "warehouse", "source", "--mode", "--all-or-nothing")
+    add(_ingest, "warehouse", "source", "--mode", "--all-or-nothing", "--time-format")
     add(_staging, "warehouse")
     add(_marts, "warehouse")
     add(_features, "warehouse", "--gate")
@@ -220,8 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_audit, "staging", "fact", "dimension")
     add(_validate_registry, "warehouse", "--registry", "--publish")
     add(_train, "warehouse", "--model", "--output")
-    add(_run, "warehouse", "source", "--mode", "--registry")
-    add(_stream, "warehouse", "job", "folder", "--interval")
+    add(_run, "warehouse", "source", "--mode", "--time-format", "--registry")
+    add(_stream, "warehouse", "job", "folder", "--interval", "--time-format")
     add(_sql, "warehouse", "statement", "--output")
     add(_query, "folder", "name", "--output")
     return parser

@@ -4,6 +4,8 @@ Spark's casts forgive too much (``1e3`` as a price, a day without a time), so ea
 the spelling first and leaves only range and calendar to the cast. All give null for bad text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,4 +60,16 @@ def parse_invoice_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_AND_TIME), text.try_cast(TIMESTAMP))
 
 
+def standard_time_text(column: str, formats: Sequence[str]) -> Column:
+    """Respell times written in one of the datetime patterns ``formats``; other text stays.
+
+    They are read as UTC, so that no hour goes missing to the session's daylight saving time.
+    """
+    in_utc = F.concat(F.trim(column), F.lit(" Z"))
+    instants = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats)
+    epoch = F.lit("1970-01-01").cast(TIMESTAMP)
+    times = (F.timestamp_add("second", F.unix_seconds(instant), epoch) for instant in instants)
+    return F.coalesce(*(time.cast("string") for time in times), column)
+
+
 PARSERS = {"quantity": parse_quantity, "invoice_date": parse_invoice_date, "price": parse_price}

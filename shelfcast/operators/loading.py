@@ -1,5 +1,8 @@
 """Typing of decoded text rows, and the verdict on each file that they came from."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +18,27 @@ def is_bad_value(column: str) -> Column:
     return text.isNotNull() & PARSERS[column](text).isNull()
 
 
-def first_bad_value() -> Column:
-    """A sentence naming a text row's first bad value; null if it has none."""
-    return F.coalesce(
-        *(
-            F.when(is_bad_value(name), F.format_string(f"bad value in {name}: '%s'", name))
-            for name in PARSERS
-        )
-    )
+def has_bad_value() -> Column:
+    """Whether any value of a text row is bad."""
+    return reduce(operator.or_, map(is_bad_value, PARSERS))
 
 
 def type_rows(text_rows: DataFrame) -> DataFrame:
-    """Type the business columns, and add ``bad_value``, which is null on rows that typed cleanly.
+    """Type the business columns, and add ``bad_value``: a sentence on a row's first one, or null.
 
     Markers for missing values become null in every business column. Other text is left as it is.
     """
-    texts = {name: without_markers(name) for name in BUSINESS_COLUMNS}
-    values = {name: parse(texts[name]) for name, parse in PARSERS.items()}
-    return text_rows.withColumns({**texts, **values, "bad_value": first_bad_value()})
+    texts = text_rows.withColumns({name: without_markers(name) for name in BUSINESS_COLUMNS})
+    parsed = texts.withColumns({f"_{name}": parse(F.col(name)) for name, parse in PARSERS.items()})
+    complaints = (
+        F.when(
+            F.expr(f"{name} IS NOT NULL AND _{name} IS NULL"),
+            F.format_string(f"bad value in {name}: '%s'", name),
+        )
+        for name in PARSERS
+    )
+    values = (f"_{name} AS {name}" if name in PARSERS else f"`{name}`" for name in texts.columns)
+    return parsed.withColumn("bad_value", F.coalesce(*complaints)).selectExpr(*values, "bad_value")
 
 
 def file_verdicts(typed: DataFrame, file_column: str, problem: Column) -> DataFrame:

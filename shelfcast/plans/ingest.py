@@ -14,10 +14,10 @@ from shelfcast.operators.loading import (
     REFUSED,
     UNSUPPORTED,
     file_verdicts,
-    first_bad_value,
+    has_bad_value,
     type_rows,
 )
-from shelfcast.session import side_by_side
+from shelfcast.session import overridden, side_by_side
 from shelfcast.sources import landing
 from shelfcast.sources.deliveries import delivery_id_of, file_name_of
 from shelfcast.sources.filesystem import Location
@@ -77,7 +77,8 @@ def ingest(
         raise FileNotFoundError(f"nothing to load at {source}")
     files = landing.scan_files(spark, source)
     readable = landing.with_small_content(files, options)
-    batch = validate_files(readable, landing.listed_paths(files), options)
+    with overridden(spark, landing.SCAN_SETTINGS):
+        batch = validate_files(readable, landing.listed_paths(files), options)
     return load(warehouse, batch, mode, all_or_nothing=all_or_nothing)
 
 
@@ -101,8 +102,8 @@ def validate_files(files: DataFrame, paths: DataFrame, options: ReadOptions) ->
             F.nvl2("status", "reason", unread_reason).alias("reason"),
         )
     )
-    origins = _loaded(report).selectExpr("path", "delivery_id", "file_name AS source_file")
-    return Batch(typed.where("source_sheet IS NOT NULL").join(origins, "path"), report)
+    records = typed.where("source_sheet IS NOT NULL")
+    return Batch(records.join(_refused(report).select("path"), "path", "left_anti"), report)
 
 
 def validate_text_rows(text_rows: DataFrame) -> Batch:
@@ -113,8 +114,8 @@ def validate_text_rows(text_rows: DataFrame) -> Batch:
         .withColumnRenamed("source_file", "file_name")
         .selectExpr("cast(NULL AS string) AS path", "cast(NULL AS bigint) AS delivery_id", "*")
     )
-    accepted = _loaded(report).selectExpr("file_name AS source_file")
-    return Batch(typed.join(accepted, "source_file", "left_semi"), report)
+    refused = _refused(report).selectExpr("file_name AS source_file")
+    return Batch(typed.join(refused, "source_file", "left_anti"), report)
 
 
 def load(
@@ -168,19 +169,20 @@ def load_with_quarantine(warehouse: Warehouse, text_rows: DataFrame) -> tuple[in
     stamped = text_rows.withColumn("loaded_at", audit_time())
     if "row_id" not in text_rows.columns:
         stamped = stamped.withColumn("row_id", F.lit(None).cast("bigint"))
-    is_clean = first_bad_value().isNull()
+    is_bad = has_bad_value()
     good, bad = side_by_side(
         warehouse.spark,
-        lambda: warehouse.raw.draft(type_rows(stamped.where(is_clean))),
-        lambda: warehouse.quarantine.draft(stamped.where(~is_clean)),
+        lambda: warehouse.raw.draft(type_rows(stamped.where(~is_bad))),
+        lambda: warehouse.quarantine.draft(stamped.where(is_bad)),
     )
     set_aside, loaded = warehouse.quarantine.append(bad), warehouse.raw.append(good)
     log.info("%s: %d rows loaded, %d quarantined", warehouse.raw.name, loaded, set_aside)
     return loaded, set_aside
 
 
-def _loaded(report: DataFrame) -> DataFrame:
-    return report.where(F.col("status") == LOADED)
+def _refused(report: DataFrame) -> DataFrame:
+    """Written out on their own, these are usually few enough for Spark to broadcast them."""
+    return materialize(report.where(F.col("status") == REFUSED).select("path", "file_name"))
 
 
 def _check_target(warehouse: Warehouse, mode: LoadMode) -> None:

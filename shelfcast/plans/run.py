@@ -10,6 +10,7 @@ from shelfcast.plans.train import train_baseline
 from shelfcast.plans.verify import registry_passes, run_contracts
 from shelfcast.quality.registry import load_registry
 from shelfcast.session import side_by_side
+from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -39,6 +40,7 @@ def run_everything(
     warehouse_folder: str,
     *,
     mode: str = LoadMode.SAFE,
+    options: ReadOptions | None = None,
     registry: DataFrame | None = None,
 ) -> RunSummary:
     """Ingest, build, check and train.
@@ -48,7 +50,7 @@ def run_everything(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     entries = load_registry(spark) if registry is None else registry
-    loaded = ingest(warehouse, landing_folder, mode)
+    loaded = ingest(warehouse, landing_folder, mode, options=options)
     sizes = build_all(warehouse)
     contracts, registry_passed, evaluation = side_by_side(
         spark,

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfcast.functions.parsing import standard_time_text
 from shelfcast.schemas import BUSINESS_COLUMNS
-from shelfcast.session import small_frame
+from shelfcast.session import shuffle_partitions, small_frame
 from shelfcast.sources.csv_files import read_records, split_at_records
+from shelfcast.sources.deliveries import delivery_id_of, file_name_of
 from shelfcast.sources.task_files import open_file
 from shelfcast.sources.workbooks import DAMAGE, Workbook
 
@@ -39,11 +41,20 @@ SOURCE_HEADERS = {
 CSV_SHEET = "csv"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark packs files into tasks as if opening one cost 4 MiB of Parquet. Next to decoding, it costs
+# far less, and the default would start a task for every few dozen small files.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
+
+_ORIGIN = {"path": pa.string(), "delivery_id": pa.int64(), "source_file": pa.string()}
 _RECORD_SCHEMA = pa.schema(
-    [(name, pa.string()) for name in ("path", "fault", "source_sheet", *BUSINESS_COLUMNS)]
+    _ORIGIN | dict.fromkeys(("fault", "source_sheet", *BUSINESS_COLUMNS), pa.string())
 )
+_PIECE_COLUMNS = ["path", "length", "content", "start", "end"]
 _RECORDS_PER_BATCH = 10_000
 
+# A byte of a compressed workbook is about as much work as this many bytes of CSV.
+_WORKBOOK_DENSITY = 16
+
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -52,12 +63,16 @@ class ReadOptions:
     Attributes:
         suffixes: the file types to load, out of ``.csv`` and ``.xlsx``; others are unsupported.
         headers: source header names, and the business column that each stands for.
-        piece_bytes: a larger CSV file is read in pieces of about this size, side by side.
+        time_formats: Spark datetime patterns, such as ``M/d/yyyy H:mm``, in which invoice times
+            are accepted besides ``yyyy-MM-dd HH:mm:ss``. The first that fits counts.
+        piece_bytes: a larger CSV file is read in pieces of about this size, side by side, and a
+            workbook in pieces that take about as long.
     """
 
     suffixes: tuple[str, ...] = (".csv", ".xlsx")
     headers: Mapping[str, str] = field(default_factory=SOURCE_HEADERS.copy)
-    piece_bytes: int = 64 << 20
+    time_formats: tuple[str, ...] = ()
+    piece_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if not self.suffixes or not set(self.suffixes) <= {".csv", ".xlsx"}:
@@ -91,30 +106,51 @@ def with_small_content(files: DataFrame, options: ReadOptions) -> DataFrame:
 def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
     """Decode the supported ones among ``files``, the result of ``with_small_content``.
 
-    Gives one row per record, with ``path``, ``source_sheet`` and the business columns as text.
-    Each piece of a file also closes with one row without a sheet, whose ``fault`` says why the
-    piece could not be read to its end, or is null if it could.
+    Gives one row per record: ``path``, ``delivery_id``, the provenance columns, and the business
+    columns as text. Each piece of a file also closes with one row without a sheet, whose ``fault``
+    says why the piece could not be read to its end, or is null if it could.
     """
-    supported = files.where(has_suffix(*options.suffixes))
-    splittable = (F.col("length") > options.piece_bytes) & has_suffix(".csv")
-    pieces = supported.where(~splittable).withColumns({"start": F.lit(0), "end": F.col("length")})
-    large = supported.where(splittable).select("path", "length")
-    if not large.isEmpty():
-        parts = split_at_records(large, options.piece_bytes)
-        pieces = pieces.unionByName(parts, allowMissingColumns=True)
     headers = dict(options.headers)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for piece in batch.to_struct_array()
-            for record in _decode_piece(headers=headers, **piece.as_py())
-        )
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_RECORD_SCHEMA)
-
-    return pieces.mapInArrow(decode, from_arrow_schema(_RECORD_SCHEMA))
+        for batch in batches:
+            records = (
+                (number, *record)
+                for number, piece in enumerate(batch.select(_PIECE_COLUMNS).to_struct_array())
+                for record in _decode_piece(headers=headers, **piece.as_py())
+            )
+            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+                numbers, *values = zip(*chunk)
+                origins = batch.select(list(_ORIGIN)).take(pa.array(numbers))
+                yield pa.record_batch([*origins.columns, *values], schema=_RECORD_SCHEMA)
+
+    return (
+        _cut_into_pieces(files.where(has_suffix(*options.suffixes)), options.piece_bytes)
+        .withColumns({"delivery_id": delivery_id_of("path"), "source_file": file_name_of("path")})
+        .mapInArrow(decode, from_arrow_schema(_RECORD_SCHEMA))
+        .withColumn("invoice_date", standard_time_text("invoice_date", options.time_formats))
+    )
+
+
+def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """One row per ``start`` and ``end`` to decode. A small file is one piece and is not shuffled."""
+    workbook_bytes, is_csv = max(piece_bytes // _WORKBOOK_DENSITY, 1), has_suffix(".csv")
+    is_large = F.col("length") > F.when(is_csv, piece_bytes).otherwise(workbook_bytes)
+    whole = files.where(F.col("content").isNotNull() & ~is_large).withColumns(
+        {"start": F.lit(0), "end": F.col("length")}
+    )
+    large = files.where(is_large).select("path", "length")
+    if large.isEmpty():
+        return whole
+
+    workbook_pieces = (
+        large.where(~is_csv)
+        .selectExpr("*", f"explode(sequence(0L, length - 1, {workbook_bytes}L)) AS start")
+        .withColumn("end", F.least(F.col("start") + workbook_bytes, "length"))
+        .repartition(shuffle_partitions(files.sparkSession))
+    )
+    parts = workbook_pieces.unionByName(split_at_records(large.where(is_csv), piece_bytes))
+    return parts.unionByName(whole, allowMissingColumns=True)
 
 
 def _decode_piece(
@@ -127,10 +163,10 @@ def _decode_piece(
             if path.lower().endswith(".csv"):
                 sheets = [(CSV_SHEET, _csv_values(stream, length, start, end, headers))]
             else:
-                workbook = Workbook(stream)
-                sheets = ((name, _sheet_values(rows, headers)) for name, rows in workbook.sheets())
+                share = Workbook(stream).sheets(start / length, end / length)
+                sheets = ((name, _sheet_values(rows, headers)) for name, rows in share)
             for sheet, records in sheets:
-                prefix = (path, None, sheet)
+                prefix = (None, sheet)
                 yield from (prefix + values for values in records)
         except UnicodeDecodeError:
             fault = "the text is not valid UTF-8"
@@ -138,7 +174,7 @@ def _decode_piece(
             fault = str(error)
         except DAMAGE as error:
             fault = f"the workbook is unreadable: {error}"
-    yield (path, fault, None, *[None] * len(BUSINESS_COLUMNS))
+    yield (fault, None, *[None] * len(BUSINESS_COLUMNS))
 
 
 def _csv_values(

@@ -1,7 +1,8 @@
 """XLSX sheets as rows of text, streamed from the archive's XML inside a task.
 
-A workbook is compressed and cannot be split, but the format caps a sheet at about a million rows,
-so large loads consist of many workbooks and spread over tasks by file.
+Compressed sheets can only be read from their start, but inflating them is about a hundred times
+faster than parsing them. Tasks that share a large workbook therefore each inflate their way to
+their own share of the rows and parse only that.
 """
 
 import posixpath
@@ -11,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import lru_cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -32,6 +34,10 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAY_ZERO_1904 = datetime(1904, 1, 1)
 
+_BLOCK_BYTES = 1 << 16
+_THROUGH_LAST_ROW = re.compile(rb"(?s).*</(?:\w+:)?row>")
+_UNPARSED_SECTIONS = ((b"<![CDATA[", b"]]>"), (b"<!--", b"-->"), (b"<?", b"?>"))
+
 Cells = dict[int, str]
 
 
@@ -48,15 +54,50 @@ class Workbook:
             for options in self._book.iterfind("{*}workbookPr")
         )
         self._day_zero = _DAY_ZERO_1904 if counts_from_1904 else _DAY_ZERO
+        # Column letters, prices and invoice times recur from row to row.
+        self._column_of = lru_cache(_column_number)
+        self._text_for = lru_cache(maxsize=1 << 14)(self._value_text)
+
+    def sheets(self, start: float = 0, end: float = 1) -> Iterator[tuple[str, Iterator[Cells]]]:
+        """Each sheet's name and its non-empty rows, as texts by column number.
 
-    def sheets(self) -> Iterator[tuple[str, Iterator[Cells]]]:
-        """Each sheet's name and its non-empty rows, as texts by column number."""
+        ``start`` and ``end`` select a share of the workbook. Adjoining shares have no row in
+        common and miss none, except that every sheet begins with its first row, the header.
+        """
         links = self._parse("xl/_rels/workbook.xml.rels")
-        parts = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]) for link in links}
+        paths = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"]) for link in links}
+        parts = []
         for sheet in self._book.iterfind("{*}sheets/{*}sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-            part = self._archive.getinfo(posixpath.normpath(parts[attributes["id"]])[1:])
-            yield attributes["name"], filter(None, map(self._cells, self._each(part.filename, "row")))
+            path = posixpath.normpath(paths[attributes["id"]])
+            parts.append((attributes["name"], self._archive.getinfo(path[1:])))
+
+        total_bytes = sum(part.file_size for _, part in parts)
+        first, last = int(start * total_bytes), int(end * total_bytes)
+        for name, part in parts:
+            if first <= part.file_size and last >= 0:
+                yield name, self._rows(part, first, last)
+            first, last = first - part.file_size, last - part.file_size
+
+    def _rows(self, part: zipfile.ZipInfo, first: int, last: int) -> Iterator[Cells]:
+        """A sheet's header, and the rows of the blocks that begin in a range of its bytes."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser, position, header = ElementTree.XMLParser(target=builder), 0, None
+        for block in _blocks_of_rows(self._archive.open(part)):
+            if position > last:
+                return
+            is_wanted, position = first <= position < last, position + len(block)
+            if is_wanted or header is None or position == part.file_size:
+                parser.feed(block)
+                for table in document.iterfind("*/{*}sheetData"):
+                    rows = filter(None, map(self._cells, table))
+                    if header is None and (header := next(rows, None)):
+                        yield header
+                    if is_wanted:
+                        yield from rows
+                    table.clear()
+        parser.close()
 
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
@@ -84,15 +125,15 @@ class Workbook:
 
     def _cells(self, row: Element) -> Cells:
         namespace = row.tag.removesuffix("row")
+        value_tag, inline_tag = namespace + "v", namespace + "is"
         cells, column = {}, 0
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = _column_number(letters) if letters else column + 1
+            column = self._column_of(cell.get("r", "").rstrip("0123456789")) or column + 1
             kind = cell.get("t", "n")
             if kind == "inlineStr":
-                cells[column] = "".join(map(_text_of, cell.findall(namespace + "is")))
-            elif value := cell.findtext(namespace + "v"):
-                cells[column] = self._value_text(value, kind, cell.get("s", "0"))
+                cells[column] = "".join(map(_text_of, cell.findall(inline_tag)))
+            elif value := cell.findtext(value_tag):
+                cells[column] = self._text_for(value, kind, cell.get("s", "0"))
         return cells
 
     def _value_text(self, value: str, kind: str, style: str) -> str:
@@ -112,6 +153,18 @@ class Workbook:
         return f"{Decimal(repr(float(value) + 0.0)).normalize():f}"
 
 
+def _blocks_of_rows(xml: BinaryIO) -> Iterator[bytes]:
+    """Cut a sheet's XML after the ends of rows, at the same places for every reader."""
+    pending = b""
+    while more := xml.read(_BLOCK_BYTES):
+        pending += more
+        found = _THROUGH_LAST_ROW.match(pending)
+        if found and all(found[0].rfind(a) <= found[0].rfind(b) for a, b in _UNPARSED_SECTIONS):
+            yield found[0]
+            pending = pending[found.end() :]
+    yield pending
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.calendar import audit_time
 from shelfcast.plans.ingest import validate_files
+from shelfcast.session import overridden
 from shelfcast.sources import landing
 from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.table import Progress
@@ -48,7 +49,8 @@ def stream_files(
         warehouse.raw.append(batch.rows.withColumn("loaded_at", loaded_at), progress)
 
     readable = landing.with_small_content(arrivals, options)
-    return start_stream(readable, warehouse.raw, load_batch, interval)
+    with overridden(spark, landing.SCAN_SETTINGS):
+        return start_stream(readable, warehouse.raw, load_batch, interval)
 
 
 def _unlogged_empty_files(warehouse: Warehouse, folder: str) -> DataFrame:

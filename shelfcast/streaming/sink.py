@@ -13,15 +13,18 @@ from shelfcast.session import overridden
 from shelfcast.sources.table import Progress, Table
 
 # Lines may be repeated or corrected years later, so no state ever expires. RocksDB keeps it on
-# disk instead of the executors' heap, and the changelog uploads only what a batch changed.
+# disk instead of the executors' heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A changelog shortens the commits of a running stream, which takes snapshots in the background. A
+# stream that only catches up stops before it gets to them, and each restart would replay it all.
+_CHANGELOG = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 BatchWriter = Callable[[DataFrame, Progress], object]
 
 
@@ -54,7 +57,8 @@ def start_stream(
 
     table.create()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    defaults = STATE_DEFAULTS | _CHANGELOG if interval else STATE_DEFAULTS
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with overridden(spark, unset):
         return (
             rows.writeStream.outputMode("update")

@@ -4,6 +4,7 @@ import io
 import random
 from datetime import datetime
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -13,7 +14,7 @@ from shelfcast import Warehouse
 from shelfcast.errors import RefusedLoadError, TableNotEmptyError
 from shelfcast.plans.ingest import ingest, load_with_quarantine
 from shelfcast.schemas import BUSINESS_COLUMNS
-from shelfcast.sources import landing
+from shelfcast.sources import landing, workbooks
 from shelfcast.sources.csv_files import read_records, split_at_records
 from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.workbooks import Workbook
@@ -158,6 +159,21 @@ def test_own_header_names(warehouse, tmp_path):
     assert ingest(warehouse, folder, options=ReadOptions(headers=headers)).rows_loaded == 1
 
 
+def test_own_time_formats(warehouse, tmp_path):
+    times = {
+        " 3/10/2024 2:30 ": datetime(2024, 3, 10, 2, 30),
+        "31.12.1969": datetime(1969, 12, 31),
+        "2024-03-01 09:00:00": datetime(2024, 3, 1, 9),
+    }
+    files = {
+        "good.csv": csv_bytes(record(invoice_date=text) for text in times),
+        "bad.csv": csv_bytes([record(invoice_date="2/30/2024 9:00")]),
+    }
+    options = ReadOptions(time_formats=("M/d/yyyy H:mm", "dd.MM.yyyy"))
+    assert ingest(warehouse, place(tmp_path / "in", files), options=options).files_skipped == 1
+    assert {row.invoice_date for row in warehouse.raw.read().collect()} == set(times.values())
+
+
 def test_quarantine_takes_exactly_the_rows_that_raw_does_not(spark, warehouse):
     rows = text_frame(spark, [text_row(), text_row(price=" x ", country="NA"), text_row(price="NA")])
     assert load_with_quarantine(warehouse, rows) == (2, 1)
@@ -183,6 +199,39 @@ def test_pieces_of_a_large_file_hold_exactly_its_records(spark, tmp_path):
         assert in_pieces == list(read_records(io.BytesIO(content), 0, len(content)))
 
 
+@pytest.mark.parametrize("shares", [1, 2, 7, 500])
+def test_shares_of_a_workbook_hold_exactly_its_rows(monkeypatch, shares):
+    monkeypatch.setattr(workbooks, "_BLOCK_BYTES", 90)
+    tricky = RawCell('t="inlineStr"><!-- </row> --><is><t><![CDATA[</row>' + "x" * 99 + "]]></t></is>")
+    sheets = {
+        "Long": [[], [], ["n", "note"], *([n, tricky if n % 9 == 0 else "a"] for n in range(60))],
+        "Empty": [],
+        "Short": [["m"], [60]],
+    }
+    content, found = workbook_bytes(sheets), []
+    for start, end in pairwise(range(shares + 1)):
+        for name, rows in Workbook(io.BytesIO(content)).sheets(start / shares, end / shares):
+            header, *data = list(rows) or [None]
+            found += [(name, header[1], cells[1]) for cells in data]
+    assert found == [*(("Long", "n", str(n)) for n in range(60)), ("Short", "m", "60")]
+
+
+def test_a_large_workbook_is_loaded_by_several_tasks(warehouse, tmp_path):
+    rows = [record(quantity=n) for n in range(3000)]
+    files = {
+        "big.xlsx": workbook_bytes({"A": [HEADER, *rows[:2000]], "B": [HEADER, *rows[2000:]]}),
+        "bad.xlsx": workbook_bytes({"A": [HEADER, *rows, [RawCell("><unclosed>")]]}),
+    }
+    folder, options = place(tmp_path / "in", files), ReadOptions(piece_bytes=100_000)
+    readable = landing.with_small_content(landing.scan_files(warehouse.spark, folder), options)
+    records = landing.decode_files(readable, options).where("source_file = 'big.xlsx'")
+    assert records.dropna(subset="invoice").selectExpr("spark_partition_id()").distinct().count() > 1
+
+    assert ingest(warehouse, folder, options=options).files_skipped == 1
+    loaded = warehouse.raw.read().select("quantity", "source_sheet").collect()
+    assert sorted(loaded) == [(n, "A" if n < 2000 else "B") for n in range(3000)]
+
+
 @given(st.lists(st.lists(st.text(st.sampled_from('a ,"\\\n\ré\0')), min_size=2, max_size=4)))
 def test_any_records_survive_writing_and_reading(records):
     content = csv_bytes(records, ending="\r\n")
