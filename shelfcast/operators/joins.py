@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ranking import in_ranges
 from shelfcast.sources.scratch import materialize
 
 
@@ -29,8 +30,9 @@ def join_as_of(
 
     Ties go to the candidate that is greatest in its other columns, in their order. ``match`` is
     null where there is none, and null keys match nothing. No pairs are formed: both sides are
-    reduced to one row per key and instant, and the latest candidate is carried forward first
-    within each hour and then from hour to hour, so no window grows with a key's row count.
+    reduced to one timeline with a row per key and instant, which is cut into task-sized ranges.
+    The latest candidate is carried forward within each range and then from range to range, so a
+    busy key spreads over as many tasks as it needs.
     """
     events = materialize(events)
     asked = events.select(*keys, time).dropna()
@@ -38,26 +40,27 @@ def join_as_of(
     offered = keep_keys(candidates.dropna(subset=[time]), asked.select(*keys)).select(
         *keys, time, F.struct(time, *details).alias("match")
     )
-    timeline = materialize(
+    instants = (
         offered.unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, time)
         .agg(F.max("match").alias("match"), F.bool_or(F.col("match").isNull()).alias("asked"))
-        .withColumn("hour", F.expr(f"unix_date(date(`{time}`)) * 24 + hour(`{time}`)"))
     )
+    timeline, stretch = in_ranges(instants, [*keys, time]), [*keys, "_range"]
 
     latest = F.last("match", ignorenulls=True)
-    earlier_hours = (
-        Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = (
+        Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        timeline.groupBy(*keys, "hour")
+        timeline.groupBy(*stretch)
         .agg(F.max("match").alias("match"))
-        .select(*keys, "hour", latest.over(earlier_hours).alias("carried"))
+        .select(*stretch, latest.over(earlier_ranges).alias("carried"))
+        .where("carried IS NOT NULL")
     )
     matches = (
-        timeline.withColumn("match", latest.over(Window.partitionBy(*keys, "hour").orderBy(time)))
+        timeline.withColumn("match", latest.over(Window.partitionBy(*stretch).orderBy(time)))
         .where("asked")
-        .join(carried, [*keys, "hour"])
+        .join(carried, stretch, "left")
         .select(*keys, time, F.coalesce("match", "carried").alias("match"))
     )
     return events.join(matches, [*keys, time], "left")

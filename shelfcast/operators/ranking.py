@@ -10,6 +10,14 @@ from shelfcast.session import small_frame
 from shelfcast.sources.scratch import materialize
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut ``rows`` into task-sized ranges of ``order``, numbered in that order as ``_range``.
+
+    The ranges are written out, so that a retried task cannot draw other boundaries.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -17,11 +25,9 @@ def running_totals(
 
     Also returns the grand totals. ``order`` must leave no ties and no amount may be null. Rows are
     cut into ranges of the order and summed within each; one row of subtotals per range gives the
-    offsets. The ranges are written out, so a retried task cannot draw other boundaries.
+    offsets.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = in_ranges(rows, order)
     subtotals = ranged.groupBy("_range").agg(
         *(F.sum(amount).alias(f"_before_{name}") for name, amount in amounts.items())
     )

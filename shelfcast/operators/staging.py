@@ -26,7 +26,7 @@ def clean_lines(lines: DataFrame, fee_codes: tuple[str, ...] = cleaning.FEE_CODE
 
 
 def stage_lines(raw: DataFrame, fee_codes: tuple[str, ...] = cleaning.FEE_CODES) -> DataFrame:
-    """Drop incomplete and repeated lines, then clean the rest. Works on streams too.
+    """Drop incomplete and repeated lines, then clean the rest.
 
     Repeats are judged before cleaning: two lines that were keyed differently are two lines, even
     if they look alike afterwards. Copies collapse before the shuffle, so a line that was loaded

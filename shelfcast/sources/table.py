@@ -92,8 +92,8 @@ class Table:
         version = version or self.version()
         rows = self._scan(version.folders)
         if version.upserts:
-            newer = self._newest(version.upserts)
-            rows = rows.join(newer, list(self.spec.key), "left_anti").unionByName(newer)
+            untouched = rows.join(self._scan(version.upserts), list(self.spec.key), "left_anti")
+            rows = untouched.unionByName(self._newest(version.upserts))
         for column, notes in version.column_notes.items():
             rows = rows.withMetadata(column, notes)
         return rows.selectExpr(*(self.spec.schema.names if working_columns else self.spec.columns))

@@ -13,13 +13,12 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.calendar import audit_time, week_of
 from shelfcast.functions.numbers import sum_where
 from shelfcast.operators.marts import line_figures, summarize_products, total_by_day
-from shelfcast.operators.staging import clean_lines, complete_lines, stage_lines, stock_items
+from shelfcast.operators.staging import clean_lines, complete_lines, stock_items
 from shelfcast.quality.audits import load_quality
 from shelfcast.schemas import (
     BIGINT,
     BOOLEAN,
     DATE,
-    GRAIN,
     LOAD,
     RAW,
     TEXT,
@@ -29,6 +28,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.sources.table import Progress
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming.dedup import first_arrivals
 from shelfcast.streaming.sink import start_stream
 
 LOAD_CHECKS = TableSpec(
@@ -77,7 +77,7 @@ def stream_staging(
     def append(batch: DataFrame, progress: Progress) -> None:
         warehouse.staging.append(batch.withColumn("staged_at", audit_time()), progress)
 
-    return start_stream(stage_lines(lines), warehouse.staging, append, interval)
+    return start_stream(staged_stream(lines), warehouse.staging, append, interval)
 
 
 def stream_daily_sales(
@@ -111,7 +111,12 @@ def stream_sliding_demand(
 ) -> StreamingQuery:
     """Upsert the four-week windows that each batch changes."""
     table = warehouse.table(SLIDING_DEMAND)
-    return start_stream(sliding_demand(stage_lines(lines)), table, table.upsert, interval)
+    return start_stream(sliding_demand(staged_stream(lines)), table, table.upsert, interval)
+
+
+def staged_stream(lines: DataFrame) -> DataFrame:
+    """The staging rows of a stream of raw lines."""
+    return clean_lines(first_arrivals(complete_lines(lines)))
 
 
 def running_daily_sales(lines: DataFrame) -> DataFrame:
@@ -120,12 +125,10 @@ def running_daily_sales(lines: DataFrame) -> DataFrame:
     A stream cannot count distinct values, and a set of invoices per key would grow with a best
     seller's day. Instead the first line of each invoice and key also emits a row that counts 1.
     """
-    sales = line_figures(stage_lines(lines)).withColumn("invoices", F.lit(0))
-    first_lines = (
-        line_figures(clean_lines(complete_lines(lines)))
-        .select(*GRAIN, "invoice", "is_return")
-        .dropDuplicates()
-        .withColumns({"units": F.lit(0), "amount": F.lit(0), "invoices": F.lit(1)})
+    sales = line_figures(staged_stream(lines)).withColumn("invoices", F.lit(0))
+    invoices = line_figures(clean_lines(complete_lines(lines))).drop("units", "amount")
+    first_lines = first_arrivals(invoices).withColumns(
+        {"units": F.lit(0), "amount": F.lit(0), "invoices": F.lit(1)}
     )
     return total_by_day(sales.unionByName(first_lines))
 

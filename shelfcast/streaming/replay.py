@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.session import overridden
 from shelfcast.sources.deliveries import land_deliveries
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.files import stream_files
@@ -13,6 +14,10 @@ from shelfcast.streaming.lines import read_line_stream
 
 PERIODS = 3
 
+# Spark gives each start of a stream its own Python workers and compiled code, for the sake of
+# artifacts added to its session. These streams use none, so their restarts can share both.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 LineStream = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 
@@ -26,7 +31,9 @@ def replay_lines(
     """
     for lines in _by_period(raw, "loaded_at", periods):
         lines.write.mode("append").parquet(folder)
-        stream(read_line_stream(warehouse.spark, folder), warehouse).awaitTermination()
+        with overridden(warehouse.spark, _SHARED_WORKERS):
+            query = stream(read_line_stream(warehouse.spark, folder), warehouse)
+        query.awaitTermination()
 
 
 def replay_deliveries(
@@ -35,7 +42,9 @@ def replay_deliveries(
     """Land ``deliveries`` in ``folder`` by arrival time, running the file stream after each lot."""
     for arrived in _by_period(deliveries, "arrived_at", periods):
         land_deliveries(arrived, folder)
-        stream_files(folder, warehouse).awaitTermination()
+        with overridden(warehouse.spark, _SHARED_WORKERS):
+            query = stream_files(folder, warehouse)
+        query.awaitTermination()
 
 
 def _by_period(rows: DataFrame, column: str, periods: int) -> Iterator[DataFrame]:

@@ -11,12 +11,7 @@ from shelfcast.operators.joins import join_as_of
 from shelfcast.operators.ranking import running_totals
 from shelfcast.session import overridden, small_frame
 from tests.support.compare import assert_same_rows
-
-# Makes small inputs take the paths of large ones.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support.settings import AS_IF_LARGE
 
 
 def test_as_of_join_finds_the_latest_candidate(spark):

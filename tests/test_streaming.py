@@ -21,7 +21,9 @@ def feed(spark, warehouse, tmp_path):
     def run(stream, *batches):
         for lines in batches:
             raw_frame(spark, lines).coalesce(1).write.mode("append").parquet(folder)
-        stream(line_streams.read_line_stream(spark, folder, 1), warehouse).awaitTermination()
+        query = stream(line_streams.read_line_stream(spark, folder, 1), warehouse)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -51,6 +53,29 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(
     assert sorted(row.quantity for row in warehouse.staging.read().collect()) == [1, 2, 3]
 
 
+def test_copies_are_collapsed_before_they_reach_the_state(spark, warehouse, feed):
+    hot, rare = line(description=None), line(description="")
+    query = feed(line_streams.stream_staging, [hot] * 5000 + [rare])
+    [state] = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert warehouse.staging.read().count() == 2
+
+
+def test_a_running_stream_and_a_catch_up_go_on_from_each_other(spark, warehouse, feed, tmp_path):
+    folder, lines = str(tmp_path / "lines"), [line(quantity=n) for n in range(3)]
+    feed(line_streams.stream_daily_sales, lines[:1])
+    arriving = line_streams.read_line_stream(spark, folder)
+    running = line_streams.stream_daily_sales(arriving, warehouse, "100 milliseconds")
+    try:
+        raw_frame(spark, lines[:2]).write.mode("append").parquet(folder)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert warehouse.daily_sales.read().first().total_quantity == 1
+    feed(line_streams.stream_daily_sales, lines)
+    assert_same_rows(warehouse.daily_sales.read(), Layers(raw_frame(spark, lines)).fact)
+
+
 def test_an_invoice_over_several_batches_counts_and_rounds_once(spark, warehouse, feed):
     lines = [line(description=text, price="0.004") for text in "ABC"]
     feed(line_streams.stream_daily_sales, lines[:1], lines[:2], lines[2:])
