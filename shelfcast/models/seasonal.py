@@ -12,7 +12,6 @@ share their design matrices, so a task fits a whole batch of them with a few mat
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -42,6 +41,26 @@ class _Errors(NamedTuple):
     ar: float
     ma: float
 
+    def shocks(self, values: np.ndarray) -> np.ndarray:
+        """The one-step surprises ``e`` of each column, taken as ``u``."""
+        shocks = values.copy()
+        shocks[1:] -= self.ar * values[:-1]
+        if self.ma:
+            for week in range(1, len(shocks)):
+                shocks[week] += self.ma * shocks[week - 1]
+        return shocks
+
+
+class _Fit(NamedTuple):
+    """One model fitted to many series: its score, errors, forecasts and their error growth."""
+
+    model: str
+    harmonics: int
+    aicc: np.ndarray
+    shocks: np.ndarray
+    centre: np.ndarray
+    widening: np.ndarray
+
 
 _ERROR_MODELS = (
     _Errors("ARIMA(0,0,0)", 0.0, 0.0),
@@ -151,52 +170,48 @@ def _forecast_batches(
 def _choose(roots: np.ndarray, horizon: int, level: float) -> tuple[list, list, tuple]:
     """Fit all candidates to series of one length, one per column, and keep the best for each."""
     weeks, count = roots.shape
-    candidates = list(
-        product(
-            _ERROR_MODELS if weeks >= _MIN_WEEKS_FOR_DYNAMICS else _ERROR_MODELS[:1],
-            range(MAX_HARMONICS + 1 if weeks >= _MIN_WEEKS_FOR_SEASON else 1),
-        )
-    )
-    least, chosen = np.full(count, np.inf), np.zeros(count, dtype=int)
-    shocks = np.zeros((weeks, count))
+    names, harmonics = np.empty(count, dtype=object), np.zeros(count, dtype=int)
+    least, shocks = np.full(count, np.inf), np.zeros((weeks, count))
     centre, widening = np.zeros((horizon, count)), np.zeros((horizon, count))
-    for number, (errors, harmonics) in enumerate(candidates):
-        score, *outcome = _fit(roots, errors, harmonics, horizon)
-        better = score < least
-        least[better], chosen[better] = score[better], number
-        for kept, new in zip((shocks, centre, widening), outcome, strict=True):
+    for fit in _candidates(roots, horizon):
+        better = fit.aicc < least
+        for kept, new in zip((names, harmonics, least, shocks, centre, widening), fit, strict=True):
             np.copyto(kept, new, where=better)
-    names = [candidates[number][0].name for number in chosen]
-    harmonics = [candidates[number][1] for number in chosen]
-    return names, harmonics, _bands(roots.mean(axis=0), shocks, centre.clip(0), widening, level)
+    bands = _bands(roots.mean(axis=0), shocks, centre.clip(0), widening, level)
+    return names.tolist(), harmonics.tolist(), bands
 
 
-def _fit(roots: np.ndarray, errors: _Errors, harmonics: int, horizon: int) -> tuple:
-    """Conditional least squares. Gives AICc, one-step errors, forecasts and their error growth."""
+def _candidates(roots: np.ndarray, horizon: int) -> Iterator[_Fit]:
+    """Fit each model that the series are long enough for, by conditional least squares."""
     weeks = len(roots)
-    angles = np.outer(np.arange(weeks + horizon), np.arange(1, harmonics + 1))
-    angles = angles * (2 * np.pi / WEEKS_PER_YEAR)
-    design = np.column_stack([np.ones(weeks + horizon), np.sin(angles), np.cos(angles)])
-    past, future = design[:weeks], design[weeks:]
-
-    # Row t of ``memory`` predicts the error of week t from the errors of the weeks before it.
-    lag = np.subtract.outer(np.arange(weeks + 1), np.arange(weeks)) - 1
-    fading = (errors.ar - errors.ma) * errors.ma ** np.arange(weeks)
-    memory = np.where(lag >= 0, fading[lag.clip(0)], 0.0)
-    surprise = np.eye(weeks) - memory[:-1]
-
-    wave = np.linalg.pinv(surprise @ past) @ surprise @ roots
-    residuals = roots - past @ wave
-    shocks = surprise @ residuals
-    carry_on = errors.ar ** np.arange(horizon)
-    centre = future @ wave + np.outer(carry_on, memory[-1] @ residuals)
-    echoes = np.append(1.0, (errors.ar - errors.ma) * carry_on[:-1])
-
-    parameters = design.shape[1] + (errors.ar != 0)
-    variance = np.maximum(np.mean(shocks**2, axis=0), 1e-12)
-    aicc = weeks * np.log(variance) + 2 * (parameters + 1) * weeks / max(weeks - parameters - 2, 1)
-    unbiased = np.sqrt((weeks + parameters) / max(weeks - parameters, 1))
-    return aicc, shocks, centre, unbiased * np.sqrt(np.cumsum(echoes**2))[:, None]
+    most_harmonics = MAX_HARMONICS if weeks >= _MIN_WEEKS_FOR_SEASON else 0
+    angle = np.arange(weeks + horizon) * (2 * np.pi / WEEKS_PER_YEAR)
+    waves = (wave(k * angle) for k in range(1, most_harmonics + 1) for wave in (np.sin, np.cos))
+    design = np.column_stack([np.ones_like(angle), *waves])
+
+    for errors in _ERROR_MODELS if weeks >= _MIN_WEEKS_FOR_DYNAMICS else _ERROR_MODELS[:1]:
+        root_shocks, design_shocks = errors.shocks(roots), errors.shocks(design[:weeks])
+        carry_on = errors.ar ** np.arange(horizon)
+        echoes = np.append(1.0, (errors.ar - errors.ma) * carry_on[:-1])
+        for harmonics in range(most_harmonics + 1):
+            terms = 1 + 2 * harmonics
+            weights = np.linalg.pinv(design_shocks[:, :terms]) @ root_shocks
+            shocks = root_shocks - design_shocks[:, :terms] @ weights
+            season = design[weeks - 1 :, :terms] @ weights
+            next_error = errors.ar * (roots[-1] - season[0]) - errors.ma * shocks[-1]
+
+            parameters = terms + (errors.ar != 0)
+            variance = np.maximum(np.mean(shocks**2, axis=0), 1e-12)
+            penalty = 2 * (parameters + 1) * weeks / max(weeks - parameters - 2, 1)
+            unbiased = (weeks + parameters) / max(weeks - parameters, 1)
+            yield _Fit(
+                errors.name,
+                harmonics,
+                aicc=weeks * np.log(variance) + penalty,
+                shocks=shocks,
+                centre=season[1:] + np.outer(carry_on, next_error),
+                widening=np.sqrt(unbiased * np.cumsum(echoes**2))[:, None],
+            )
 
 
 def _bands(
