@@ -1,5 +1,7 @@
 """The shape of each product's demand: how regular, how seasonal, how spiky, how price-driven."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,22 +67,52 @@ def reorder_points(daily: DataFrame, lead_days: int = 14, service_percent: int =
     Every run of ``lead_days`` days in ``daily_demand`` is one lead time. The point is their exact
     quantile, so it assumes no distribution. A product younger than the lead time has none.
     """
-    product = Window.partitionBy("stock_code")
-    by_date = product.orderBy("sale_date")
+    return _points_for(_lead_time_demand(daily, lead_days), service_percent)
+
+
+def reorder_backtest(
+    daily: DataFrame, cutoff: date, lead_days: int = 14, service_percent: int = 95
+) -> DataFrame:
+    """Set reorder points from the days before ``cutoff`` and try them on the lead times after it.
+
+    ``service_level`` is the share of those that the stock lasted through, and ``mean_shortfall``
+    and ``mean_surplus`` are the units missing and left at their end. Only products with a whole
+    lead time on both sides have a row.
+    """
+    windows = _lead_time_demand(daily, lead_days).where("demand IS NOT NULL")
+    points = _points_for(windows.where(F.col("sale_date") < cutoff), service_percent)
+    return (
+        windows.where(F.date_sub("sale_date", lead_days - 1) >= cutoff)
+        .join(points, "stock_code")
+        .groupBy("stock_code", "reorder_point")
+        .agg(
+            F.expr("int(count(*)) AS test_windows"),
+            F.expr("avg(double(demand <= reorder_point)) AS service_level"),
+            F.expr("avg(greatest(demand - reorder_point, 0)) AS mean_shortfall"),
+            F.expr("avg(greatest(reorder_point - demand, 0)) AS mean_surplus"),
+        )
+    )
+
+
+def _lead_time_demand(daily: DataFrame, lead_days: int) -> DataFrame:
+    """The ``demand`` of the lead time that ends on each day; null until one has passed."""
+    by_date = Window.partitionBy("stock_code").orderBy("sale_date")
     sold_so_far = F.sum(F.greatest("quantity", F.lit(0))).over(
         by_date.rowsBetween(Window.unboundedPreceding, 0)
     )
-    lead_demand = F.when(
+    demand = F.when(
         F.row_number().over(by_date) >= lead_days,
         F.col("sold") - F.lag("sold", lead_days, 0).over(by_date),
     )
-    # One row per distinct demand, so that the second sort is over few rows.
-    levels = (
-        daily.withColumn("sold", sold_so_far)
-        .select("stock_code", lead_demand.alias("demand"))
-        .groupBy("stock_code", "demand")
-        .agg(F.count("demand").alias("windows"))
+    return daily.withColumn("sold", sold_so_far).select(
+        "stock_code", "sale_date", demand.alias("demand")
     )
+
+
+def _points_for(lead_times: DataFrame, service_percent: int) -> DataFrame:
+    product = Window.partitionBy("stock_code")
+    # One row per distinct demand, so that the second sort is over few rows.
+    levels = lead_times.groupBy("stock_code", "demand").agg(F.count("demand").alias("windows"))
     below = F.sum("windows").over(product.orderBy("demand")) - F.col("windows")
     beyond_point = 100 * below >= service_percent * F.sum("windows").over(product)
     windows, stockouts = F.sum("windows"), sum_where(F.col("stockout"), F.col("windows"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_of
 from shelfcast.functions.numbers import share
-from shelfcast.schemas import MONEY_TOTAL
+from shelfcast.schemas import MONEY_TOTAL, SERIES
 from shelfcast.session import shuffle_partitions
 
 _MEASURES = ("quantity", "revenue", "return_quantity")
@@ -22,6 +22,13 @@ def last_sale_date(fact: DataFrame) -> Column:
     return fact.select(F.max("sale_date")).scalar()
 
 
+def with_next_day(fact: DataFrame) -> DataFrame:
+    """The fact, and for each series a row without figures on the day after the fact's last."""
+    next_day = F.date_add(last_sale_date(fact), 1)
+    coming = fact.select(*SERIES).distinct().withColumn("sale_date", next_day)
+    return fact.unionByName(coming, allowMissingColumns=True)
+
+
 def period_totals(fact: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
     """``quantity``, ``revenue`` and ``return_quantity`` per key and ``period`` that has rows.
 

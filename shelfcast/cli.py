@@ -151,6 +151,11 @@ def _train(spark: SparkSession, args: Arguments) -> None:
         _FORECAST_MODELS[args.model](warehouse, args.output)
 
 
+def _forecast(spark: SparkSession, args: Arguments) -> None:
+    """refit the leak-free model on all history and publish the coming day's forecast"""
+    train.forecast_next_day(Warehouse(spark, args.warehouse), args.output)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """ingest, build, check and train in one go"""
     summary = run_everything(
@@ -239,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_audit, "staging", "fact", "dimension")
     add(_validate_registry, "warehouse", "--registry", "--publish")
     add(_train, "warehouse", "--model", "--output")
+    add(_forecast, "warehouse", "--output")
     add(_run, "warehouse", "source", "--mode", "--time-format", "--registry")
     add(_stream, "warehouse", "job", "folder", "--interval", "--time-format")
     add(_sql, "warehouse", "statement", "--output")

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import EmptyInputError
 from shelfcast.schemas import GRAIN
 
 TRAIN, TEST = "train", "test"
@@ -54,6 +55,14 @@ def cutoff_date(dates: Sequence[date], train_share: Fraction = TRAIN_SHARE) -> d
     return dates[max(1, int(len(dates) * train_share))] if len(dates) > 1 else None
 
 
+def first_held_out_date(rows: DataFrame) -> date:
+    """The cutoff for jobs that have no random fallback. A single date is held out as a whole."""
+    dates = sale_dates(rows)
+    if not dates:
+        raise EmptyInputError("there are no sale dates to hold out")
+    return cutoff_date(dates) or dates[0]
+
+
 def split_by_time(
     rows: DataFrame, train_share: Fraction = TRAIN_SHARE, dates: Sequence[date] | None = None
 ) -> Split:

@@ -91,9 +91,13 @@ def publish_marts(
     return sizes
 
 
-def build_features(warehouse: Warehouse, *, gate: str | None = None) -> int:
+def build_features(
+    warehouse: Warehouse, *, gate: str | None = None, target: Table | None = None
+) -> int:
     """Rebuild the features from the stored marts and return their row count.
 
+    They replace the warehouse's own feature table, unless ``target`` is another one.
+
     Raises:
         BlockedByContractsError: if ``gate`` names a policy under which a contract fails.
     """
@@ -101,10 +105,11 @@ def build_features(warehouse: Warehouse, *, gate: str | None = None) -> int:
         enforce_contracts(warehouse, gate)
     sources = {mart: mart.version() for mart in (warehouse.daily_sales, warehouse.products)}
     fact, products = (require_rows(mart.read(at), mart.name) for mart, at in sources.items())
-    warehouse.features.create()
+    target = target or warehouse.features
+    target.create()
     progress = {mart.name: at.number for mart, at in sources.items()}
-    rows = warehouse.features.replace(product_features(fact, products), progress)
-    log.info("%s: %d rows", warehouse.features.name, rows)
+    rows = target.replace(product_features(fact, products), progress)
+    log.info("%s: %d rows", target.name, rows)
     return rows
 
 

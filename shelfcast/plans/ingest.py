@@ -1,8 +1,9 @@
 """Loading into the raw table. A file is loaded entirely or not at all, and a load appears at once."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ class Batch:
     rows: DataFrame
     report: DataFrame
 
+    def accepted_only(self) -> Self:
+        """The batch as if its refused and unsupported files had never been delivered."""
+        return replace(self, report=self.report.where(F.col("status") == LOADED))
+
 
 @dataclass(frozen=True)
 class LoadResult:

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.analytics.series import with_next_day
 from shelfcast.models.baseline import Baseline, fit_and_evaluate
 from shelfcast.models.boosting import fit_boosted_trees
 from shelfcast.models.design import BASELINE_PREDICTORS, PAST_PREDICTORS, TARGET
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.metrics import regression_metrics
 from shelfcast.models.split import Split, split_by_time
-from shelfcast.operators.features import LEAK_FREE_FEATURES, leak_free_features
+from shelfcast.operators.features import LEAK_FREE_FEATURES, leak_free_features, product_features
 from shelfcast.plans.build import require_rows
 from shelfcast.schemas import DOUBLE, FEATURES, GRAIN, INT, TableSpec, required
 from shelfcast.sources.filesystem import Location
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,14 @@ _PREDICTION_FIELDS = (
 )
 LINEAR_PREDICTIONS = TableSpec("forecasts.leak_free_linear", _PREDICTION_FIELDS, key=GRAIN)
 BOOSTED_PREDICTIONS = TableSpec("forecasts.boosted_trees", _PREDICTION_FIELDS, key=GRAIN)
+NEXT_DAY_PREDICTIONS = TableSpec(
+    "forecasts.next_day",
+    (
+        *(field for field in LEAK_FREE_FEATURES.fields if field.name != TARGET),
+        required("prediction", DOUBLE),
+    ),
+    key=GRAIN,
+)
 
 
 def train_baseline(
@@ -84,6 +94,27 @@ def train_boosted_trees(warehouse: Warehouse, output: str | None = None) -> Data
     return _publish_predictions(warehouse, BOOSTED_PREDICTIONS, model.transform(split.test), folder)
 
 
+def forecast_next_day(warehouse: Warehouse, output: str | None = None) -> DataFrame:
+    """Refit the leak-free linear model on the whole stored fact and publish the coming day.
+
+    Each series gets its predictors and a ``prediction`` of at least 0. The fact has no idle days,
+    so that is the quantity to expect if the series trades at all. The coming day passes through
+    the same feature code as the history, which keeps training and serving from drifting apart.
+    """
+    fact = require_rows(warehouse.daily_sales.read(), warehouse.daily_sales.name)
+    days = materialize(leak_free_features(product_features(with_next_day(fact))))
+    is_coming = F.col(TARGET).isNull()
+    model = LinearModel.fit(days.where(~is_coming), PAST_PREDICTORS)
+    folder = output or warehouse.new_model_folder("next_day")
+    model.save(warehouse.spark, folder)
+
+    table = warehouse.table(NEXT_DAY_PREDICTIONS)
+    prediction = F.greatest(model.prediction(), F.lit(0.0))
+    series = table.replace(days.where(is_coming).withColumn("prediction", prediction))
+    log.info("%s: %d series, model in %s", table.name, series, folder)
+    return table.read()
+
+
 def _stored_split(warehouse: Warehouse) -> Split:
     table = warehouse.table(LEAK_FREE_FEATURES)
     return split_by_time(require_rows(table.read(), table.name))

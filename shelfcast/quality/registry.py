@@ -112,6 +112,20 @@ def profile_entries(entries: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def compare_risks(entries: DataFrame, dependence: DataFrame) -> DataFrame:
+    """Set the result of ``future_dependence`` against the risk that ``entries`` declare.
+
+    A feature ``is_understated`` if it uses later days although no risk, or ``none``, is declared.
+    Of several entries with one name the last counts.
+    """
+    declared = entries.groupBy(F.col("name").alias("feature")).agg(
+        F.max_by("leakage_risk", "entry_id").alias("declared_risk")
+    )
+    return dependence.join(declared, "feature", "left").withColumn(
+        "is_understated", F.expr("changed_rows > 0 AND coalesce(declared_risk, 'none') = 'none'")
+    )
+
+
 def _is_among(names: Sequence[str]) -> Column:
     return F.coalesce(F.col("name").isin(list(names)), F.lit(False))
 

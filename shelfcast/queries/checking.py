@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import BlockedByContractsError, ConstraintError
 from shelfcast.functions.calendar import audit_time, month_of
-from shelfcast.operators.features import product_features
+from shelfcast.models.split import first_held_out_date
+from shelfcast.operators.features import product_features, with_past_predictors
 from shelfcast.operators.marts import daily_totals
 from shelfcast.operators.staging import earliest_copies
 from shelfcast.plans import build, verify
-from shelfcast.quality import audits, registry
+from shelfcast.quality import audits, hindsight, registry
 from shelfcast.quality.checks import Check, run_checks
 from shelfcast.quality.contracts import BLOCKING_POLICIES, INVARIANTS, RAW_CHECKS, check_tables
 from shelfcast.queries.inputs import layers, warehouse_with_features
@@ -51,14 +52,13 @@ def gated_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_marts(spark, data_dir)
     results, outcomes = verify.run_contracts(warehouse), []
     for policy in BLOCKING_POLICIES:
-        warehouse.features = Table(spark, f"{warehouse.root}/{policy}", FEATURES)
+        target = Table(spark, f"{warehouse.root}/{policy}", FEATURES)
         try:
             blocking, warnings = [], verify.apply_policy(results, policy)
-            build.build_features(warehouse)
+            build.build_features(warehouse, target=target)
         except BlockedByContractsError as blocked:
             blocking, warnings = blocked.blocking_failures, blocked.warnings
-        stored = warehouse.features
-        outcomes.append((policy, blocking, warnings, stored.exists(), stored.read().count()))
+        outcomes.append((policy, blocking, warnings, target.exists(), target.read().count()))
     return small_frame(
         spark,
         outcomes,
@@ -142,6 +142,11 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.freshness(layers(spark, data_dir).raw)
 
 
+def weekly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per country how much of each week's lines has arrived, from earlier delays."""
+    return hindsight.weekly_completeness(layers(spark, data_dir).raw)
+
+
 def allowed_country_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the staged countries with the list of allowed ones, in both directions."""
     allowed = read_table(spark, data_dir, "allowed_countries")
@@ -184,6 +189,16 @@ def registered_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.profile_entries(entries, warehouse.features.read())
 
 
+def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure which features use days after their own, and hold that against the registry."""
+    fact = materialize(layers(spark, data_dir).fact)
+    dependence = hindsight.future_dependence(
+        fact, lambda days: with_past_predictors(product_features(days)), first_held_out_date(fact)
+    )
+    entries = registry.current_revision(read_table(spark, data_dir, "registry_entries"))
+    return registry.compare_risks(entries, dependence)
+
+
 def _archive(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {layer: read_table(spark, data_dir, export) for layer, export in _ARCHIVE.items()}
 

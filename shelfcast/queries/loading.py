@@ -73,8 +73,8 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows, per file and sheet, what the table holds after each attempt.
     """
     warehouse, batch = _filled_warehouse_and_batch(spark, data_dir)
-    first = _try_replace(warehouse, batch, attempt=1, all_or_nothing=True)
-    return first.unionByName(_try_replace(warehouse, batch, attempt=2, all_or_nothing=False))
+    first = _try_replace(warehouse, batch, attempt=1)
+    return first.unionByName(_try_replace(warehouse, batch.accepted_only(), attempt=2))
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +126,10 @@ def _try_safe_load(warehouse: Warehouse, batch: Batch) -> tuple:
     return refusal is None, rows_before, rows_loaded, *after, refusal
 
 
-def _try_replace(
-    warehouse: Warehouse, batch: Batch, *, attempt: int, all_or_nothing: bool
-) -> DataFrame:
+def _try_replace(warehouse: Warehouse, batch: Batch, attempt: int) -> DataFrame:
     succeeded = True
     try:
-        load(warehouse, batch, LoadMode.REPLACE, all_or_nothing=all_or_nothing)
+        load(warehouse, batch, LoadMode.REPLACE, all_or_nothing=True)
     except RefusedLoadError as error:
         log.warning("the old rows stay: %s", error)
         succeeded = False

@@ -103,6 +103,13 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_boosted_trees(_with_past_predictors(spark, data_dir))
 
 
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the leak-free model on all history and publish each series' coming day."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.daily_sales.replace(layers(spark, data_dir).fact)
+    return train.forecast_next_day(warehouse)
+
+
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three naive forecasts on the held-out dates: the bar that a model must clear."""
     return validation.naive_errors(_leak_free_split(spark, data_dir))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.analytics import demand, products, returns, sales, series, sketches
+from shelfcast.models.split import first_held_out_date
 from shelfcast.operators import features
 from shelfcast.queries.inputs import layers
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -43,6 +45,12 @@ def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.reorder_points(dense_daily_demand(spark, data_dir))
 
 
+def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try reorder points from the training dates on the held-out ones: what service they give."""
+    fact = materialize(layers(spark, data_dir).totals)
+    return demand.reorder_backtest(series.daily_demand(fact), first_held_out_date(fact))
+
+
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days, such as bulk orders and write-offs, that lie far from their series' usual level."""
     return demand.demand_spikes(layers(spark, data_dir).totals)

@@ -1,6 +1,7 @@
 """The modelling jobs and the estimates, against brute-force NumPy and pandas versions."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,23 @@ def test_leak_free_predictions(spark, data):
     assert_same_rows(modelling.leak_free_forecast(spark, data.path), expected)
 
 
+def test_next_day_forecast(spark, data):
+    history = data.frame("features").sort_values("sale_date")
+    coming = history.sale_date.max() + timedelta(1)
+    rows = []
+    for (code, country), days in history.groupby(["stock_code", "country"]):
+        last, prices = days.iloc[-1], [None, *days.avg_unit_price.dropna()]
+        idle = (coming - last.sale_date).days
+        recent = days[TARGET][days.sale_date >= coming - timedelta(28)].sum()
+        past = last[TARGET], idle, days[TARGET].tail(7).mean(), recent, prices[-1]
+        product = last.distinct_countries, last.days_since_first_seen + idle
+        rows.append((code, coming, country, *past, *product))
+    expected = pd.DataFrame(rows, columns=[*GRAIN, *PAST_PREDICTORS])
+    predictions = predict(data.frame("leak_free_features"), expected, PAST_PREDICTORS)
+    expected["prediction"] = predictions.clip(0)
+    assert_same_rows(modelling.next_day_forecast(spark, data.path), expected.itertuples(index=False))
+
+
 def test_evaluation_and_report(spark, data):
     rows = data.frame("features")
     train, test = split_frame(rows)

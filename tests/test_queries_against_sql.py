@@ -31,6 +31,7 @@ STATEMENTS = {
     checking.duplicate_keys: "repeated_keys",
     checking.staging_drop_audit: "staging_drops",
     checking.freshness_check: "country_freshness",
+    checking.weekly_completeness: "arrived_shares",
     checking.allowed_country_check: "country_usage",
     checking.reconcile_layers: "layer_reconciliation",
     checking.overlapping_files: "file_overlaps",
@@ -45,6 +46,7 @@ STATEMENTS = {
     reporting.demand_frequency_classes: "frequency_classes",
     reporting.weekday_seasonality: "weekday_indexes",
     reporting.reorder_points: "reorder_points",
+    reporting.reorder_point_backtest: "reorder_service_levels",
     reporting.demand_spikes: "demand_spikes",
     reporting.price_elasticity: "price_elasticity",
     reporting.monthly_revenue_trend: "monthly_revenue",
