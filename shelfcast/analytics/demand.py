@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import share, sum_where
@@ -67,7 +67,17 @@ def reorder_points(daily: DataFrame, lead_days: int = 14, service_percent: int =
     Every run of ``lead_days`` days in ``daily_demand`` is one lead time. The point is their exact
     quantile, so it assumes no distribution. A product younger than the lead time has none.
     """
-    return _points_for(_lead_time_demand(daily, lead_days), service_percent)
+    windows, stockouts = F.sum("windows"), sum_where(F.col("stockout"), F.col("windows"))
+    return (
+        _demand_levels(daily, lead_days, service_percent, windows=F.lit(True))
+        .groupBy("stock_code")
+        .agg(
+            windows.cast("int").alias("window_count"),
+            share(F.sum(F.col("demand") * F.col("windows")), windows).alias("mean_demand"),
+            F.max("reorder_point").alias("reorder_point"),
+            F.when(windows > 0, stockouts.cast("int")).alias("stockout_windows"),
+        )
+    )
 
 
 def reorder_backtest(
@@ -79,52 +89,54 @@ def reorder_backtest(
     and ``mean_surplus`` are the units missing and left at their end. Only products with a whole
     lead time on both sides have a row.
     """
-    windows = _lead_time_demand(daily, lead_days).where("demand IS NOT NULL")
-    points = _points_for(windows.where(F.col("sale_date") < cutoff), service_percent)
+    ends_before = F.col("sale_date") < cutoff
+    starts_after = F.date_sub("sale_date", lead_days - 1) >= cutoff
+    outcomes = {
+        "service_level": "int(NOT stockout)",
+        "mean_shortfall": "greatest(demand - reorder_point, 0)",
+        "mean_surplus": "greatest(reorder_point - demand, 0)",
+    }
     return (
-        windows.where(F.date_sub("sale_date", lead_days - 1) >= cutoff)
-        .join(points, "stock_code")
+        _demand_levels(daily, lead_days, service_percent, windows=ends_before, tests=starts_after)
+        .where("tests > 0 AND reorder_point IS NOT NULL")
         .groupBy("stock_code", "reorder_point")
         .agg(
-            F.expr("int(count(*)) AS test_windows"),
-            F.expr("avg(double(demand <= reorder_point)) AS service_level"),
-            F.expr("avg(greatest(demand - reorder_point, 0)) AS mean_shortfall"),
-            F.expr("avg(greatest(reorder_point - demand, 0)) AS mean_surplus"),
+            F.sum("tests").cast("int").alias("test_windows"),
+            *(F.expr(f"sum(tests * {x}) / sum(tests) AS {name}") for name, x in outcomes.items()),
         )
     )
 
 
-def _lead_time_demand(daily: DataFrame, lead_days: int) -> DataFrame:
-    """The ``demand`` of the lead time that ends on each day; null until one has passed."""
-    by_date = Window.partitionBy("stock_code").orderBy("sale_date")
+def _demand_levels(
+    daily: DataFrame, lead_days: int, service_percent: int, **counted: Column
+) -> DataFrame:
+    """Per product and distinct ``demand`` over a lead time, how often it occurred.
+
+    Each of ``counted`` counts the lead times whose last day meets its condition. The count called
+    ``windows`` sets the ``reorder_point``, and a ``stockout`` is a demand beyond that.
+    """
+    product = Window.partitionBy("stock_code")
+    by_date = product.orderBy("sale_date")
     sold_so_far = F.sum(F.greatest("quantity", F.lit(0))).over(
         by_date.rowsBetween(Window.unboundedPreceding, 0)
     )
-    demand = F.when(
+    lead_demand = F.when(
         F.row_number().over(by_date) >= lead_days,
         F.col("sold") - F.lag("sold", lead_days, 0).over(by_date),
     )
-    return daily.withColumn("sold", sold_so_far).select(
-        "stock_code", "sale_date", demand.alias("demand")
+    demand = F.col("demand")
+    levels = (
+        daily.withColumn("sold", sold_so_far)
+        .withColumn("demand", lead_demand)
+        .groupBy("stock_code", "demand")
+        .agg(*(F.count(F.when(counts, demand)).alias(name) for name, counts in counted.items()))
     )
-
-
-def _points_for(lead_times: DataFrame, service_percent: int) -> DataFrame:
-    product = Window.partitionBy("stock_code")
-    # One row per distinct demand, so that the second sort is over few rows.
-    levels = lead_times.groupBy("stock_code", "demand").agg(F.count("demand").alias("windows"))
     below = F.sum("windows").over(product.orderBy("demand")) - F.col("windows")
-    beyond_point = 100 * below >= service_percent * F.sum("windows").over(product)
-    windows, stockouts = F.sum("windows"), sum_where(F.col("stockout"), F.col("windows"))
+    must_be_met = 100 * below < service_percent * F.sum("windows").over(product)
     return (
-        levels.withColumn("stockout", beyond_point)
-        .groupBy("stock_code")
-        .agg(
-            windows.cast("int").alias("window_count"),
-            share(F.sum(F.col("demand") * F.col("windows")), windows).alias("mean_demand"),
-            F.max(F.when(~F.col("stockout"), F.col("demand"))).alias("reorder_point"),
-            F.when(windows > 0, stockouts.cast("int")).alias("stockout_windows"),
-        )
+        levels.withColumn("to_meet", F.when(must_be_met, demand))
+        .withColumn("reorder_point", F.max("to_meet").over(product))
+        .withColumn("stockout", demand > F.col("reorder_point"))
     )
 
 

@@ -1,6 +1,9 @@
 """Small files and folders on any file system that the session's Hadoop settings can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -28,21 +31,25 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
     def make_temporary_child(self, prefix: str) -> str:
         """Create a new folder in this one, to be removed when the application ends."""
-        child = Location(self._spark, f"{self.qualified}/{prefix}-{uuid.uuid4().hex}")
-        child.make_folder()
+        child = self._make_child(prefix)
         self._files.deleteOnExit(child._path)
         return child.qualified
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[str]:
+        """Create a new folder in this one, and remove it when the block ends."""
+        child = self._make_child(prefix)
+        try:
+            yield child.qualified
+        finally:
+            self._files.delete(child._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -66,3 +73,8 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.qualified} already exists")
+
+    def _make_child(self, prefix: str) -> Self:
+        child = type(self)(self._spark, f"{self.qualified}/{prefix}-{uuid.uuid4().hex}")
+        child.make_folder()
+        return child

@@ -8,6 +8,7 @@ from shelfcast.plans.ingest import validate_files
 from shelfcast.session import overridden
 from shelfcast.sources import landing
 from shelfcast.sources.landing import ReadOptions
+from shelfcast.sources.scratch import short_lived_results
 from shelfcast.sources.table import Progress
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.sink import has_taken, start_stream
@@ -36,6 +37,7 @@ def stream_files(
         .load(folder)
     )
 
+    @short_lived_results(spark)
     def load_batch(files: DataFrame, progress: Progress) -> None:
         files.persist()
         try:

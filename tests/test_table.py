@@ -10,7 +10,8 @@ from shelfcast.errors import ConcurrentWriteError, ConstraintError, ShelfcastErr
 from shelfcast.schemas import INT, TEXT, TIMESTAMP, TableSpec, optional, required
 from shelfcast.session import overridden, side_by_side, small_frame
 from shelfcast.sources import table as table_module
-from shelfcast.sources.scratch import materialize, shared_folder
+from shelfcast.sources.filesystem import Location
+from shelfcast.sources.scratch import materialize, shared_folder, short_lived_results
 from shelfcast.sources.table import Table
 
 SPEC = TableSpec("test.stock", (required("code", TEXT), optional("units", INT)), ("code",), True)
@@ -129,6 +130,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_removes_its_own_results_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with short_lived_results(spark):
+        [inside, *_] = materialize(before).inputFiles()
+        assert Location(spark, inside).exists()
+    assert not Location(spark, inside).exists()
+    assert before.count() == materialize(before).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ShelfcastError, match="spark.checkpoint.dir"):
