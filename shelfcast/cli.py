@@ -215,14 +215,14 @@ def _parser() -> argparse.ArgumentParser:
         "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.SAFE},
         "--all-or-nothing": {"action": "store_true", "help": "load nothing if any file is refused"},
         "--time-format": {"action": "append", "help": "also accept times like 'M/d/yyyy H:mm'"},
-        "--gate": {"choices": contracts.BLOCKING_POLICIES, "help": "contracts that must pass first"},
+        "--gate": {"choices": contracts.BLOCKING_POLICIES, "help": "which contracts must pass"},
         "--resume": {"action": "store_true", "help": "skip the stages that are up to date"},
         "--suite": {"choices": _SUITES, "default": "contracts"},
-        "--registry": {"help": "a TOML, JSON, YAML or Parquet registry instead of the built-in one"},
+        "--registry": {"help": "your own registry, as TOML, JSON, YAML or Parquet"},
         "--publish": {"action": "store_true", "help": "store the registry if it passes"},
         "--model": {"choices": ["baseline", *_FORECAST_MODELS], "default": "baseline"},
         "--output": {"help": "a new folder for the result"},
-        "--interval": {"help": "keep running, such as every '1 minute', instead of catching up once"},
+        "--interval": {"help": "keep running, such as every '1 minute', after catching up"},
     }
 
     def add(command: Command, *names: str) -> None:

@@ -135,7 +135,7 @@ class Baseline:
 def fit_and_evaluate(
     features: DataFrame, predictors: Sequence[str] = BASELINE_PREDICTORS
 ) -> Baseline:
-    """Fit on the earlier dates of a stored feature table and judge the fit on the later ones."""
+    """Fit on the earlier dates of a stored feature table and score the fit on the later ones."""
     split = split_by_time(features)
     model, profile = side_by_side(
         features.sparkSession,

@@ -7,7 +7,7 @@ calendar day, so the busiest product is no harder to window than a steady slow o
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import cents, rounded_quotient, strict_cast
+from shelfcast.functions.numbers import cents, rounded_quotient
 from shelfcast.schemas import (
     BIGINT,
     DOUBLE,

@@ -85,9 +85,10 @@ def publish_marts(
         lambda: fact.draft(daily_sales(staged)),
         lambda: products.draft(product_dimension(staged)),
     )
-    sizes = {mart.name: mart.replace(rows, progress) for mart, rows in zip((fact, products), drafts)}
-    for name, rows in sizes.items():
-        log.info("%s: %d rows", name, rows)
+    sizes = {}
+    for mart, draft in zip((fact, products), drafts, strict=True):
+        sizes[mart.name] = mart.replace(draft, progress)
+        log.info("%s: %d rows", mart.name, draft.row_count)
     return sizes
 
 

@@ -1,4 +1,4 @@
-"""Loading into the raw table. A file is loaded entirely or not at all, and a load appears at once."""
+"""Loading into the raw table. A file loads entirely or not at all, and a load appears at once."""
 
 import logging
 from dataclasses import dataclass, replace
@@ -39,7 +39,7 @@ class LoadMode(StrEnum):
 
 @dataclass(frozen=True)
 class Batch:
-    """Validated input, ready to load: the accepted files' ``rows`` and a ``report`` on all files."""
+    """Validated input: the accepted files' ``rows`` and a ``report`` on all files."""
 
     rows: DataFrame
     report: DataFrame
@@ -88,7 +88,7 @@ def ingest(
 
 
 def validate_files(files: DataFrame, paths: DataFrame, options: ReadOptions) -> Batch:
-    """Decode and type ``files`` once, then judge each of ``paths``, which includes empty files."""
+    """Decode and type ``files`` once, then report on all ``paths``, empty files included."""
     typed = materialize(type_rows(landing.decode_files(files, options)))
     verdicts = file_verdicts(typed, "path", F.coalesce("fault", "bad_value"))
     supported = landing.has_suffix(*options.suffixes)
@@ -112,7 +112,7 @@ def validate_files(files: DataFrame, paths: DataFrame, options: ReadOptions) ->
 
 
 def validate_text_rows(text_rows: DataFrame) -> Batch:
-    """Type rows that were decoded elsewhere, and judge each ``source_file`` among them."""
+    """Type rows that were decoded elsewhere, and report on each ``source_file`` among them."""
     typed = type_rows(text_rows)
     report = materialize(
         file_verdicts(typed, "source_file", F.col("bad_value"))
@@ -148,20 +148,20 @@ def load(
     if files_skipped and (all_or_nothing or (mode is LoadMode.REPLACE and not files_loaded)):
         raise RefusedLoadError(f"{files_skipped} file(s) cannot be loaded, such as {example}")
 
-    raw, loaded_at = warehouse.raw, audit_time()
+    raw, load_log, loaded_at = warehouse.raw, warehouse.load_log, audit_time()
     raw.create()
     rows_removed = raw.read().count() if mode is LoadMode.REPLACE else 0
     rows, entries = side_by_side(
         warehouse.spark,
         lambda: raw.draft(batch.rows.withColumn("loaded_at", loaded_at)),
-        lambda: warehouse.load_log.draft(batch.report.withColumn("loaded_at", loaded_at)),
+        lambda: load_log.draft(batch.report.withColumn("loaded_at", loaded_at)),
     )
     rows_loaded = raw.replace(rows) if mode is LoadMode.REPLACE else raw.append(rows)
-    warehouse.load_log.append(entries)
+    load_log.append(entries)
 
     log.info("%s: %d rows loaded, %d removed", raw.name, rows_loaded, rows_removed)
     if files_skipped:
-        log.warning("%d file(s) skipped, see %s; %s", files_skipped, warehouse.load_log.name, example)
+        log.warning("%d file(s) skipped, see %s; %s", files_skipped, load_log.name, example)
     return LoadResult(rows_loaded, rows_removed, files_loaded, files_skipped, batch.report)
 
 

@@ -41,7 +41,7 @@ def enforce_contracts(warehouse: Warehouse, policy: str) -> list[int]:
 
 
 def apply_policy(results: list[Row], policy: str) -> list[int]:
-    """Judge contract results that are already at hand, as ``enforce_contracts`` does."""
+    """Gate on contract results that are already at hand, as ``enforce_contracts`` does."""
     failed = [row for row in results if not row.passed]
     blocking = [row.check_no for row in failed if row.check_name in BLOCKING_POLICIES[policy]]
     warnings = [row.check_no for row in failed if row.check_no not in blocking]
@@ -62,7 +62,7 @@ def registry_passes(warehouse: Warehouse, entries: DataFrame) -> bool:
     if verdict is None or verdict.passed:
         log.info("every registered feature is a column of %s", warehouse.features.name)
         return True
-    log.warning("%d registered feature(s) missing: %s", verdict.missing_count, verdict.missing_names)
+    log.warning("%d feature(s) are no column: %s", verdict.missing_count, verdict.missing_names)
     return False
 
 

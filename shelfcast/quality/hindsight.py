@@ -56,10 +56,9 @@ def weekly_completeness(raw: DataFrame) -> DataFrame:
 
     # Going from the longest delay down, a week's lines join a running total at the week's age and
     # leave it at their delay. The total then holds what comparable weeks knew before that delay.
+    join_and_leave = "stack(2, age, week, lines, delay, NULL, -lines) AS (weeks, week_start, move)"
     moves = (
-        cells.selectExpr(
-            "country", "stack(2, age, week, lines, delay, NULL, -lines) AS (weeks, week_start, move)"
-        )
+        cells.selectExpr("country", join_and_leave)
         .groupBy("country", "weeks", "week_start")
         .agg(F.sum("move").alias("move"))
     )

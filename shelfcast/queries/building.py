@@ -102,7 +102,8 @@ def files_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         [astuple(summary)],
         "files_loaded bigint, files_skipped bigint, raw_rows bigint, staging_rows bigint, "
         "fact_rows bigint, product_rows bigint, feature_rows bigint, contracts_passed int, "
-        "registry_passed boolean, n_train bigint, n_test bigint, mae double, rmse double, r2 double",
+        "registry_passed boolean, n_train bigint, n_test bigint, "
+        "mae double, rmse double, r2 double",
     )
 
 

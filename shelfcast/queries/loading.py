@@ -92,8 +92,10 @@ def quarantine_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, text_rows = Warehouse.temporary(spark), read_table(spark, data_dir, "source_rows")
     load_with_quarantine(warehouse, text_rows)
     file_sizes = text_rows.groupBy("source_file").agg(F.count("*").alias("file_rows"))
-    cells = join_lookup(bad_cells(warehouse.quarantine.read()), file_sizes, ["source_file"], "inner")
-    return cells.select("row_id", "column_name", *PROVENANCE_COLUMNS, "bad_text", "file_rows")
+    cells = bad_cells(warehouse.quarantine.read())
+    return join_lookup(cells, file_sizes, ["source_file"], "inner").select(
+        "row_id", "column_name", *PROVENANCE_COLUMNS, "bad_text", "file_rows"
+    )
 
 
 def _late_batch(spark: SparkSession, data_dir: str) -> Batch:

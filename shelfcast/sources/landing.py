@@ -133,7 +133,7 @@ def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
 
 
 def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """One row per ``start`` and ``end`` to decode. A small file is one piece and is not shuffled."""
+    """One row per ``start`` and ``end`` to decode. Small files stay whole and unshuffled."""
     workbook_bytes, is_csv = max(piece_bytes // _WORKBOOK_DENSITY, 1), has_suffix(".csv")
     is_large = F.col("length") > F.when(is_csv, piece_bytes).otherwise(workbook_bytes)
     whole = files.where(F.col("content").isNotNull() & ~is_large).withColumns(

@@ -98,8 +98,9 @@ def odd_lines(count: int = 2400, seed: int = 7) -> list[dict]:
         line(stock_code="RIVALS", description="Ａ"),
         line(stock_code="RIVALS", description="\U0001f600", loaded_at="2024-12-15"),
         line(stock_code="SKIPPED HOUR", invoice_date="2024-03-10 02:30"),
-        *(line(stock_code=f"K{n * 5 % 9}", description=f"N{n + s}") for n in range(9) for s in (0, 1)),
     ]
+    for n in range(9):
+        lines += [line(stock_code=f"K{n * 5 % 9}", description=f"N{name}") for name in (n, n + 1)]
     late = {"source_file": "again.xlsx", "source_sheet": "Old", "loaded_at": datetime(2024, 12, 9)}
     lines += [row | late for row in dice.sample(lines, count // 10)]
     lines += [line(stock_code="HOT", source_file=f"{n % 5}.csv") for n in range(len(lines) // 2)]

@@ -1,12 +1,15 @@
-"""Made-up CSV and XLSX deliveries."""
+"""Made-up CSV and XLSX deliveries, and a naive reader of plain workbooks."""
 
 import csv
 import io
 import zipfile
-from datetime import datetime
+from datetime import datetime, timedelta
 from string import ascii_uppercase
+from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
+import numpy as np
+
 from shelfcast.sources.landing import SOURCE_HEADERS
 
 HEADER = list(SOURCE_HEADERS)
@@ -52,7 +55,8 @@ def workbook_bytes(sheets: dict[str, list], *, shared_strings=True, date1904=Fal
 
     def row(number: int, values) -> str:
         present = ((a, v) for a, v in zip(ascii_uppercase, values) if v is not None)
-        return "<row>" + "".join(f'<c r="{a}{number}" {content(v)}</c>' for a, v in present) + "</row>"
+        cells = "".join(f'<c r="{a}{number}" {content(v)}</c>' for a, v in present)
+        return f"<row>{cells}</row>"
 
     parts, names, links = {}, "", ""
     for number, (name, rows) in enumerate(sheets.items(), start=1):
@@ -84,5 +88,37 @@ def workbook_bytes(sheets: dict[str, list], *, shared_strings=True, date1904=Fal
     return buffer.getvalue()
 
 
+def read_workbook_naively(content: bytes) -> dict[str, list[dict[str, str]]]:
+    """Each sheet's rows as texts by column letter. Any cell with a style is taken for a date."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(part: str, tag: str) -> list:
+        if f"xl/{part}" not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
+
+    def text_in(node) -> str:
+        return getattr(node, "data", "") + "".join(map(text_in, node.childNodes))
+
+    def value(cell) -> str:
+        kind, text = cell.getAttribute("t"), text_in(cell)
+        if kind:
+            return strings[int(text)] if kind == "s" else text
+        if cell.getAttribute("s"):
+            return str(datetime(1899, 12, 30) + timedelta(seconds=round(float(text) * 86400)))
+        return np.format_float_positional(float(text), trim="-")
+
+    strings = [text_in(item) for item in elements("sharedStrings.xml", "si")]
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    return {
+        sheet.getAttribute("name"): [
+            {cell.getAttribute("r")[0]: value(cell) for cell in row.childNodes}
+            for row in elements(parts[sheet.getAttribute("r:id")], "row")
+        ]
+        for sheet in elements("workbook.xml", "sheet")
+    }
+
+
 def _text(value: str) -> str:
     return '<t xml:space="preserve">' + escape(value, {"\r": "&#13;"}) + "</t>"

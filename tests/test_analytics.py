@@ -21,7 +21,8 @@ def test_demand_exactly_on_a_cut_off_counts_as_beyond_it(spark):
     variable = [fact_row(7 * week, n, code="cv 0.7") for week, n in ((31, 3), (32, 17))]
     others = [fact_row(7 * 32, 1, code="one week"), fact_row(0, -1, code="never")]
     weekly = series.weekly_demand(fact_frame(spark, rare + variable + others))
-    assert dict(demand.frequency_classes(weekly).select("stock_code", "demand_class").collect()) == {
+    classes = demand.frequency_classes(weekly).select("stock_code", "demand_class")
+    assert dict(classes.collect()) == {
         "25 of 33 weeks": "intermittent",
         "cv 0.7": "erratic",
         "one week": "smooth",
@@ -49,7 +50,7 @@ def test_the_reorder_point_lets_one_window_in_twenty_run_out(spark):
 
 
 def test_frequent_products_stand_out_among_more_products_than_are_tracked(spark):
-    code = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    code = "if(id % 100 = 0, 'one percent', if(id % 250 = 1, 'rare', string(id)))"
     lines = spark.range(0, 200_000, 1, 8).selectExpr(
         f"{code} AS stock_code", "'Norland' AS country", "true AS is_stock_item"
     )

@@ -23,12 +23,19 @@ def export(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", ["marts", "features", "build-all", "refresh", "train", "quality", "validate-registry"]
+    "command", "marts features build-all refresh train forecast quality validate-registry".split()
 )
 def test_commands_fail_on_an_empty_warehouse(run, command):
     assert run(command) == 1
 
 
+def test_a_refused_file_is_named_and_loads_with_its_time_format(run, export, caplog):
+    export.write_bytes(csv_bytes([record(invoice_date="3/1/2024 9:00")]))
+    assert run("ingest", export) == 1
+    assert f"refused file:{export}: bad value in invoice_date" in caplog.text
+    assert run("ingest", export, "--time-format", "M/d/yyyy H:mm") == 0
+
+
 def test_a_file_that_cannot_be_loaded_fails(run, tmp_path):
     (tmp_path / "notes.txt").write_text("x")
     assert run("ingest", tmp_path / "notes.txt") == 1
@@ -49,7 +56,10 @@ def test_a_warehouse_from_first_load_to_refresh(spark, run, export, tmp_path, ca
     assert run("quality") == 1
     assert run("sql", "FROM product_daily_features SELECT 1", "--output", tmp_path / "ones") == 0
     assert run("query", "calendar_7d_means", "--output", tmp_path / "means") == 0
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("ones", "means")] == [11, 11]
+    for name in ("ones", "means"):
+        assert spark.read.parquet(str(tmp_path / name)).count() == 11
+    assert run("forecast") == 0
+    assert "forecasts.next_day: 1 series" in caplog.text
 
 
 def test_everything_in_one_command(run, export, caplog):

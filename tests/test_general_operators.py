@@ -21,7 +21,8 @@ def test_as_of_join_finds_the_latest_candidate(spark):
     def rows(count, keys):
         return [(dice.choice(keys), dice.choice(times), dice.randrange(3)) for _ in range(count)]
 
-    events, candidates = rows(200, ["hot", "rare", "new", None]), rows(50, ["hot"] * 8 + ["rare", None])
+    events = rows(200, ["hot", "rare", "new", None])
+    candidates = rows(50, ["hot"] * 8 + ["rare", None])
     schema = "key string, at timestamp_ntz, detail int"
     with overridden(spark, AS_IF_LARGE):
         frames = (small_frame(spark, side, schema) for side in (events, candidates))

@@ -37,19 +37,17 @@ def test_only_the_full_history_country_count_leaks(spark, data):
     changed["distinct_countries"] = int((reach_then != train.distinct_countries).sum())
     risks = {name: risk for _, name, _, _, risk, *_ in sorted(data.rows("feature_catalogue"))}
 
-    assert_same_rows(
-        checking.feature_leakage_audit(spark, data.path),
-        [
-            (name, len(train), count, risks.get(name), count > 0 and risks.get(name) in (None, "none"))
-            for name, count in changed.items()
-        ],
-    )
+    expected = []
+    for name, count in changed.items():
+        risk = risks.get(name)
+        expected.append((name, len(train), count, risk, count > 0 and risk in (None, "none")))
+    assert_same_rows(checking.feature_leakage_audit(spark, data.path), expected)
 
 
 def test_steady_trade_with_steady_delays_is_estimated_at_its_true_level(spark):
     delays, weeks = [0] * 5 + [1] * 3 + [3] * 2, 8
     lines = [
-        line(quantity=n, invoice_date=str(day(7 * week)), loaded_at=str(day(7 * (week + delay) + 5)))
+        line(quantity=n, invoice_date=str(day(7 * week)), loaded_at=str(day(7 * (week + delay))))
         for week in range(weeks)
         for n, delay in enumerate(delays)
         if week + delay < weeks

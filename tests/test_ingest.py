@@ -47,10 +47,10 @@ LOADABLE = {
     "literal.csv": (with_description(b' 9" \\N\\ A\rB '), [described(' 9" \\N\\ A\rB ')]),
     "long_note.csv": (with_description(b"x" * 300_000), [described("x" * 300_000)]),
     "sub folder/nested.csv": (GOOD, [TYPED]),
-    "shared.xlsx": (workbook_bytes({"A": [HEADER, record()], "B": [HEADER, record()]}), [TYPED] * 2),
+    "shared.xlsx": (workbook_bytes(dict.fromkeys("AB", [HEADER, record()])), [TYPED] * 2),
     "inline.XLSX": (workbook_bytes({"A": [HEADER, record()]}, shared_strings=False), [TYPED]),
     "numbers.xlsx": (
-        workbook_bytes({"A": [HEADER, [1001, "A1", None, 2.0, TYPED[4], 2.5, 7.0, "Norland", "x"]]}),
+        workbook_bytes({"A": [HEADER, [1001, "A1", None, 2.0, TYPED[4], 2.5, 7.0, TYPED[7], "x"]]}),
         [("1001", "A1", None, *TYPED[3:6], "7", "Norland")],
     ),
     "always_renamed.xlsx": (workbook_bytes({"A": [["invoice", *HEADER[1:]], record()]}), [TYPED]),
@@ -175,15 +175,17 @@ def test_own_time_formats(warehouse, tmp_path):
 
 
 def test_quarantine_takes_exactly_the_rows_that_raw_does_not(spark, warehouse):
-    rows = text_frame(spark, [text_row(), text_row(price=" x ", country="NA"), text_row(price="NA")])
-    assert load_with_quarantine(warehouse, rows) == (2, 1)
-    assert warehouse.quarantine.read().select("row_id", "price", "country").first() == (1, " x ", "NA")
+    rows = [text_row(), text_row(price=" x ", country="NA"), text_row(price="NA")]
+    assert load_with_quarantine(warehouse, text_frame(spark, rows)) == (2, 1)
+    set_aside = warehouse.quarantine.read().select("row_id", "price", "country")
+    assert set_aside.first() == (1, " x ", "NA")
     assert {row.price for row in warehouse.raw.read().collect()} == {Decimal("2.5"), None}
 
 
 def test_pieces_of_a_large_file_hold_exactly_its_records(spark, tmp_path):
     dice = random.Random(1)
-    fields = ["a", "", '9" x', '"q"', '"a\nb"', '"\n"', '"""\n"",\n"', '",\n\n\n\n\n\n\n\n\n,"', "é"]
+    fields = ["a", "", '9" x', '"q"', '"a\nb"', '"\n"', '"""\n"",\n"']
+    fields += ['",\n\n\n\n\n\n\n\n\n,"', "é"]
     files = {
         f"{number}.csv": "".join(
             ",".join(dice.choices(fields, k=3)) + dice.choice(["\n", "\r\n"]) for _ in range(60)
@@ -202,7 +204,8 @@ def test_pieces_of_a_large_file_hold_exactly_its_records(spark, tmp_path):
 @pytest.mark.parametrize("shares", [1, 2, 7, 500])
 def test_shares_of_a_workbook_hold_exactly_its_rows(monkeypatch, shares):
     monkeypatch.setattr(workbooks, "_BLOCK_BYTES", 90)
-    tricky = RawCell('t="inlineStr"><!-- </row> --><is><t><![CDATA[</row>' + "x" * 99 + "]]></t></is>")
+    false_row_ends = "<!-- </row> --><![CDATA[</row>" + "x" * 99 + "]]>"
+    tricky = RawCell(f't="inlineStr"><is><t>{false_row_ends}</t></is>')
     sheets = {
         "Long": [[], [], ["n", "note"], *([n, tricky if n % 9 == 0 else "a"] for n in range(60))],
         "Empty": [],
@@ -225,7 +228,8 @@ def test_a_large_workbook_is_loaded_by_several_tasks(warehouse, tmp_path):
     folder, options = place(tmp_path / "in", files), ReadOptions(piece_bytes=100_000)
     readable = landing.with_small_content(landing.scan_files(warehouse.spark, folder), options)
     records = landing.decode_files(readable, options).where("source_file = 'big.xlsx'")
-    assert records.dropna(subset="invoice").selectExpr("spark_partition_id()").distinct().count() > 1
+    tasks = records.dropna(subset="invoice").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 1
 
     assert ingest(warehouse, folder, options=options).files_skipped == 1
     loaded = warehouse.raw.read().select("quantity", "source_sheet").collect()

@@ -21,7 +21,9 @@ EDGE_LINES = [
     PADDED | {"source_file": "again.csv"},
     line(quantity=2, price="1.0025", customer_id="7"),
     line(invoice="1002", description=None, invoice_date="2024-03-01 23:59", price="0.995"),
-    line(invoice="C3", description="V2", quantity=-1, invoice_date="2024-03-01 10:00", price="1.005"),
+    line(
+        invoice="C3", description="V2", quantity=-1, invoice_date="2024-03-01 10:00", price="1.005"
+    ),
     line(invoice="C4", description=None, quantity=-3, invoice_date="2024-03-05", country="Sudland"),
     line(invoice="c5", stock_code="a1", description=None, quantity=-4, price="1"),
     line(stock_code=" post ", price="-5", customer_id="0"),
@@ -104,8 +106,8 @@ def test_age_and_reach_are_the_same_from_the_dimension_and_from_the_fact(build):
 
 
 def test_rolling_means_count_rows_not_days(build):
-    days = [0, 1, 2, 9, 10, 19, 20, 30]
-    lines = [line(invoice_date=str(day(d)), quantity=-n, price="0.01") for n, d in enumerate(days, 1)]
+    days = enumerate([0, 1, 2, 9, 10, 19, 20, 30], start=1)
+    lines = [line(invoice_date=str(day(d)), quantity=-n, price="0.01") for n, d in days]
     rows = sorted(build(lines).features.collect())
     assert [-row.rolling_7d_quantity for row in rows] == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5]
     assert [-100 * row.rolling_7d_revenue for row in rows] == [1, 2, 2, 3, 3, 4, 4, 5]

@@ -1,6 +1,7 @@
 """The jobs that start from delivered files or a late batch."""
 
 import io
+import zipfile
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from shelfcast.schemas import BUSINESS_COLUMNS
 from shelfcast.sources.landing import SOURCE_HEADERS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import delivered_lines, write_dataset
+from tests.support.files import read_workbook_naively
 from tests.support.fits import errors_of, predict, split_frame
 
 
@@ -71,6 +73,27 @@ def test_csv_files_load_as_pandas_reads_them(spark, given_data, tmp_path):
     assert_same_rows(loading.ingest_csv_files(spark, given_data.path), expected)
 
 
+def test_workbooks_load_as_a_naive_reader_reads_them(spark, given_data, tmp_path):
+    decoded = []
+    for number, name, _, content in given_data.database.sql("FROM landing_files").fetchall():
+        try:
+            records = []
+            for sheet, (header, *rows) in read_workbook_naively(content).items():
+                letters = {SOURCE_HEADERS.get(text, text): at for at, text in header.items()}
+                for cells in rows:
+                    values = [cells.get(letters[column]) for column in BUSINESS_COLUMNS]
+                    records.append((str(number), f"{name}/{sheet}", *values))
+        except (zipfile.BadZipFile, KeyError):
+            continue
+        if name.lower().endswith(".xlsx"):
+            decoded += records
+    typed = write_dataset(tmp_path, source_rows=[(n, *row) for n, row in enumerate(decoded)])
+
+    expected = [(*row[:8], *row[9].split("/")) for row in typed.rows("accepted_source_rows")]
+    assert expected
+    assert_same_rows(loading.ingest_workbooks(spark, given_data.path), expected)
+
+
 def test_safe_mode_accepts_only_targets_without_rows(spark, data):
     batch = data.frame("accepted_source_rows")
     loaded = (True, 0, len(batch), len(batch), batch.source_file.nunique(), None)
@@ -91,7 +114,8 @@ def test_late_batch_gives_the_features_of_all_lines(spark, data, job):
 
 
 def test_whole_run_agrees_with_its_stages(spark, data):
-    raw = loading.ingest_csv_files(spark, data.path).union(loading.ingest_workbooks(spark, data.path))
+    from_csv = loading.ingest_csv_files(spark, data.path)
+    raw = from_csv.union(loading.ingest_workbooks(spark, data.path))
     loaded = data.with_raw_lines(raw.toArrow())
     train, test = split_frame(loaded.frame("features"))
     sizes = loaded.frame("layer_sizes").drop(columns="dropped_rows").iloc[0].to_dict()

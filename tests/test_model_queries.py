@@ -62,7 +62,8 @@ def test_next_day_forecast(spark, data):
     expected = pd.DataFrame(rows, columns=[*GRAIN, *PAST_PREDICTORS])
     predictions = predict(data.frame("leak_free_features"), expected, PAST_PREDICTORS)
     expected["prediction"] = predictions.clip(0)
-    assert_same_rows(modelling.next_day_forecast(spark, data.path), expected.itertuples(index=False))
+    forecast = modelling.next_day_forecast(spark, data.path)
+    assert_same_rows(forecast, expected.itertuples(index=False))
 
 
 def test_evaluation_and_report(spark, data):
@@ -135,8 +136,9 @@ def test_penalty_search(spark, data):
     for number, penalty in enumerate([0.0, 0.01, 0.1, 1.0, 10.0], start=1):
         gram = standard.T @ standard / len(y) + penalty * np.eye(7)
         weights = np.linalg.solve(gram, standard.T @ y / len(y)) / x.std(0)
+        weights = np.append(y.mean() - x.mean(0) @ weights, weights)
         rmses = [
-            errors_of(side, y.mean() + (matrix(side, PAST_PREDICTORS)[:, 1:] - x.mean(0)) @ weights)[1]
+            errors_of(side, matrix(side, PAST_PREDICTORS) @ weights)[1]
             for side in (fit, validation)
         ]
         results.append((number, penalty, len(fit), len(validation), *rmses))

@@ -130,7 +130,9 @@ def test_saved_trees_give_the_published_predictions(spark, warehouse, tmp_path):
     assert set(json.loads((tmp_path / "out/metrics.json").read_text())) == {"mae", "rmse", "r2"}
 
 
-@pytest.mark.parametrize(("dates", "folds"), [(1, []), (2, [(5, 1, 1)]), (3, [(2, 1, 1), (5, 2, 1)])])
+@pytest.mark.parametrize(
+    ("dates", "folds"), [(1, []), (2, [(5, 1, 1)]), (3, [(2, 1, 1), (5, 2, 1)])]
+)
 def test_backtest_leaves_out_folds_without_dates(spark, dates, folds):
     rows = fact_frame(spark, [fact_row(n, n) for n in range(dates)])
     result = backtest(rows, {"only": ["total_revenue"]})
@@ -195,7 +197,8 @@ def test_seasonal_forecasts_follow_the_season_and_cover_held_out_weeks(spark):
 
 
 def test_a_series_that_died_out_is_forecast_near_zero(spark):
-    rows = [fact_row(7 * week, 40 + week % 3) for week in range(20)] + [fact_row(7 * 45, 1, code="B")]
+    rows = [fact_row(7 * week, 40 + week % 3) for week in range(20)]
+    rows.append(fact_row(7 * 45, 1, code="B"))
     forecasts = seasonal_forecasts(fact_frame(spark, rows)).where("stock_code = 'A1'")
     assert forecasts.agg(F.max("forecast")).first()[0] < 0.01
 

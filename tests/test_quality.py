@@ -32,7 +32,8 @@ def test_each_kind_counts_its_own_way(spark):
     rows = [("a", 1), ("a", 1), ("a", -1), ("b", None), (None, 2), (None, 3)]
     results = results_for(spark, rows)
     assert [row.violations for row in results] == [0, 3, 1, 3, 4, 2, 1]
-    assert [row.message for row in results[:3]] == ["6 rows", "code: 2 NULLs; units: 1 NULLs", "1 of 6"]
+    messages = [row.message for row in results[:3]]
+    assert messages == ["6 rows", "code: 2 NULLs; units: 1 NULLs", "1 of 6"]
 
 
 def test_an_empty_table_fails_only_the_check_for_rows(spark):
@@ -43,7 +44,7 @@ def test_an_empty_table_fails_only_the_check_for_rows(spark):
 
 def test_an_unbuilt_warehouse_fails_both_row_counts(warehouse):
     failed = [row for row in verify.run_contracts(warehouse) if not row.passed]
-    assert {row.check_no: row.message for row in failed} == {1: "table is empty", 6: "table is empty"}
+    assert {row.check_no: row.message for row in failed} == dict.fromkeys([1, 6], "table is empty")
 
 
 def test_the_shipped_registry_is_clean_and_complete(spark):

@@ -44,7 +44,7 @@ def crash_on_publish(patch, table: Table, *, published: bool):
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(
     spark, warehouse, feed, monkeypatch, published
 ):
-    first, second, third = [line()], [line(), line(quantity=2)], [line(quantity=2), line(quantity=3)]
+    first, second, third = ([line(quantity=n) for n in batch] for batch in ([1], [1, 2], [2, 3]))
     feed(line_streams.stream_staging, first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         crash_on_publish(patch, warehouse.staging, published=published)

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from shelfcast.errors import ConcurrentWriteError, ConstraintError, ShelfcastError
@@ -66,10 +67,22 @@ def test_a_write_that_dies_halfway_shows_nothing(spark, table, stock, write):
     assert held(table) == [("a", 1)]
 
 
+def test_tasks_that_die_and_are_retried_write_and_count_each_row_once(spark, table):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("string(id) AS code", "id AS units")
+    assert table.append(rows.mapInArrow(die_at_first_attempt, rows.schema)) == 50_000
+    assert table.read().count() == 50_000
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_every_broken_constraint_is_named(spark, table, stock, ansi):
     rows = stock(("a", 2**31), ("a", -(2**31)), ("a", None), (None, 1), (None, 2**40))
-    with overridden(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(ConstraintError) as info:
+    settings = {"spark.sql.ansi.enabled": ansi}
+    with overridden(spark, settings), pytest.raises(ConstraintError) as info:
         table.replace(rows)
     assert sorted(info.value.violations) == [
         ("code", "not_null", 2),
@@ -93,14 +106,15 @@ def test_the_latest_upsert_wins_through_merging_and_compaction(table, stock, mon
     assert (table.version().upserts, table.version().progress) == ([], {"input": 1})
 
 
-def test_reading_around_days_misses_none_and_filters_in_the_scan(spark, warehouse, tmp_path, capsys):
+def test_reading_around_days_filters_in_the_scan(spark, warehouse, tmp_path, capsys):
     table = warehouse.table(TableSpec("test.log", (optional("at", TIMESTAMP),), dated_by="at"))
-    hours = spark.range(24 * 400).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') at")
+    hour = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') AS at"
+    hours, start = spark.range(24 * 400).selectExpr(hour), date(2024, 1, 1)
     table.append(hours)
 
     def days_read(*numbers):
-        days = [date(2024, 1, 1) + timedelta(number) for number in numbers]
-        return [(row.at.date() - date(2024, 1, 1)).days for row in table.read_around(days).collect()]
+        days = [start + timedelta(number) for number in numbers]
+        return [(row.at.date() - start).days for row in table.read_around(days).collect()]
 
     assert days_read() == []
     assert sorted(days_read(300, 5, 6)) == [5] * 24 + [6] * 24 + [300] * 24
