@@ -1,4 +1,4 @@
-"""Incremental upkeep of the layers: the same rows as a full build, for the price of the change.
+"""Incremental upkeep of the layers: the rows of a full build, recomputing only what changed.
 
 ``refresh`` follows the input versions that each table recorded, so it can be run again after any
 failure, and running it twice changes nothing. Where an input was replaced rather than appended

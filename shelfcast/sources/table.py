@@ -15,7 +15,7 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -34,8 +34,9 @@ from shelfcast.sources.filesystem import Location
 # Upserts are merged with each other once a read would have to combine more than this many.
 MAX_UPSERT_FOLDERS = 16
 
-# Scattered days are read as this many date ranges at most, which then take in days between them.
+# Scattered days are read as a few date ranges. A short gap costs more to skip than to read.
 _MAX_DATE_RANGES = 32
+_SHORT_GAP = timedelta(days=7)
 
 Progress = Mapping[str, int]
 
@@ -99,7 +100,7 @@ class Table:
         return rows.selectExpr(*(self.spec.schema.names if working_columns else self.spec.columns))
 
     def read_around(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        """All rows of ``days``, and few others: Parquet skips the rest without decoding it.
+        """All rows of ``days`` and of some days between them. Parquet skips the longer gaps.
 
         For tables that are ``dated_by`` a column. Adopted files store no day and are read whole.
         """
@@ -248,7 +249,7 @@ class Table:
 def _date_ranges(days: Collection[date]) -> Iterable[tuple[date, date]]:
     """Ranges that cover ``days`` and leave out the widest gaps between them."""
     ordered = sorted(days)
-    gaps = [(before, after) for before, after in pairwise(ordered) if (after - before).days > 1]
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > _SHORT_GAP]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DATE_RANGES - 1])
     firsts = [*ordered[:1], *(after for _, after in widest)]
     lasts = [*(before for before, _ in widest), *ordered[-1:]]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import overridden
+from shelfcast.session import overridden, shuffle_partitions
 from shelfcast.sources.deliveries import land_deliveries
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.files import stream_files
 from shelfcast.streaming.lines import read_line_stream
 
 PERIODS = 3
+LINES_PER_STATE_STORE = 1_000_000
 
 # Spark gives each start of a stream its own Python workers and compiled code, for the sake of
 # artifacts added to its session. These streams use none, so their restarts can share both.
@@ -28,11 +29,17 @@ def replay_lines(
 
     The stream works off each period and stops, and the next one restarts it from its checkpoint.
     Afterwards it can be started on the same folder to go on with live data.
+
+    Spark keeps one state store per shuffle partition for good and never merges idle ones. A short
+    history therefore gets fewer than the session's partitions, down to one per core.
     """
+    spark = warehouse.spark
+    needed = max(raw.count() // LINES_PER_STATE_STORE, spark.sparkContext.defaultParallelism)
+    stores = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
     for lines in _by_period(raw, "loaded_at", periods):
         lines.write.mode("append").parquet(folder)
-        with overridden(warehouse.spark, _SHARED_WORKERS):
-            query = stream(read_line_stream(warehouse.spark, folder), warehouse)
+        with overridden(spark, _SHARED_WORKERS | stores):
+            query = stream(read_line_stream(spark, folder), warehouse)
         query.awaitTermination()
 
 

@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.queries.inputs import Layers
+from shelfcast.session import overridden
 from shelfcast.sources.table import Table
 from shelfcast.streaming import lines as line_streams
 from shelfcast.streaming.files import stream_files
+from shelfcast.streaming.replay import replay_lines
 from shelfcast.streaming.serving import LATEST_FEATURES, stream_latest_features
 from tests.support.compare import assert_same_rows
 from tests.support.files import csv_bytes, record
@@ -76,6 +78,18 @@ def test_a_running_stream_and_a_catch_up_go_on_from_each_other(spark, warehouse,
     assert_same_rows(warehouse.daily_sales.read(), Layers(raw_frame(spark, lines)).fact)
 
 
+def test_a_short_backfill_gets_few_stores_and_leaves_the_session_alone(spark, warehouse, tmp_path):
+    raw = raw_frame(spark, [line(quantity=n, loaded_at=str(day(n))) for n in range(3)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        settings = spark.conf.getAll
+        replay_lines(raw, line_streams.stream_staging, warehouse, str(tmp_path / "lines"))
+        assert spark.conf.getAll == settings
+
+    checkpoint = tmp_path / "warehouse/staging/stg_online_retail/checkpoint"
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == warehouse.staging.read().count() == 3
+
+
 def test_an_invoice_over_several_batches_counts_and_rounds_once(spark, warehouse, feed):
     lines = [line(description=text, price="0.004") for text in "ABC"]
     feed(line_streams.stream_daily_sales, lines[:1], lines[:2], lines[2:])

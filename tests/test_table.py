@@ -120,6 +120,8 @@ def test_reading_around_days_filters_in_the_scan(spark, warehouse, tmp_path, cap
     assert sorted(days_read(300, 5, 6)) == [5] * 24 + [6] * 24 + [300] * 24
     scattered = {*range(0, 100, 2), 399}
     assert scattered <= set(days_read(*scattered)) <= {*range(99), 399}
+    more_than_the_ranges = set(range(0, 400, 10))
+    assert more_than_the_ranges < set(days_read(*more_than_the_ranges)) < set(range(400))
     table.read_around([date(2024, 2, 1)]).explain("formatted")
     assert "GreaterThanOrEqual(stored_day,2024-02-01)" in capsys.readouterr().out
 
