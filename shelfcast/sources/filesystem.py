@@ -50,14 +50,18 @@ class Location:
         finally:
             self._files.delete(child._path, True)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replace one.
 
