@@ -105,8 +105,8 @@ def fit_mixture(
     The weights of domains without any tokens go to the others in proportion. Text of a domain that
     has no weight keeps the rate ``scale``, and so does everything if there is nothing to mix. The
     fit ends when no domain misses its target by more than ``tolerance`` of all targets together.
-    Targets that ``max_rate`` or vague posteriors put out of reach get the nearest fit found in
-    ``max_steps``, and a warning.
+    Targets that ``max_rate`` or vague posteriors put out of reach get the nearest fit, once
+    steps no longer help or after ``max_steps``, and a warning.
     """
     if not set(weights) <= set(classifier.domains) or min([scale, *weights.values()]) < 0:
         raise ValueError("weights must name the classifier's domains, and nothing may be negative")
@@ -122,14 +122,16 @@ def fit_mixture(
 
     descent = Descent(min(scale, max_rate), max_rate)
     expected = ahead = descent.start * tokens
-    while np.abs(expected - targets)[mixed].max(initial=0) > tolerance * targets.sum():
-        if len(descent.steps) == max_steps:
+    slack, progress = tolerance * targets.sum(), math.inf
+    while np.abs(expected - targets)[mixed].max(initial=0) > slack:
+        if progress < slack / 100 or len(descent.steps) == max_steps:
             log.warning("mixed to %s tokens instead of %s", expected[mixed], targets[mixed])
             break
         # Dividing each miss by its domain's tokens makes 1 the right step length.
         step = np.divide(ahead - targets, tokens, where=mixed, out=np.zeros(width))
         descent = replace(descent, steps=(*descent.steps, step))
-        expected, ahead = _domain_tokens(members, descent, width)
+        stepped_from, (expected, ahead) = ahead, _domain_tokens(members, descent, width)
+        progress = np.abs(expected - stepped_from).max()
 
     def by_domain(amounts: np.ndarray) -> dict[str, float]:
         return {classifier.domains[i]: float(amounts[i]) for i in np.flatnonzero(mixed)}
