@@ -18,12 +18,12 @@ from shelfcast.operators.loading import (
     has_bad_value,
     type_rows,
 )
-from shelfcast.session import overridden, side_by_side
+from shelfcast.session import side_by_side
 from shelfcast.sources import landing
-from shelfcast.sources.deliveries import delivery_id_of, file_name_of
-from shelfcast.sources.filesystem import Location
+from shelfcast.sources.deliveries import with_origin
 from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.task_files import list_files
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,25 +70,19 @@ def ingest(
 ) -> LoadResult:
     """Load a CSV or XLSX file, or every file below a folder, into the raw table.
 
-    Files whose names begin with a dot or an underscore count as unfinished and are not looked at.
-    See ``load`` for the modes.
+    Every file gets a row in the report, whatever its name. See ``load`` for the modes.
 
     Raises:
         FileNotFoundError: if there is nothing at ``source``.
     """
-    spark, options = warehouse.spark, options or ReadOptions()
     _check_target(warehouse, LoadMode(mode))
-    if not Location(spark, source).exists():
-        raise FileNotFoundError(f"nothing to load at {source}")
-    files = landing.scan_files(spark, source)
-    readable = landing.with_small_content(files, options)
-    with overridden(spark, landing.SCAN_SETTINGS):
-        batch = validate_files(readable, landing.listed_paths(files), options)
+    batch = validate_files(list_files(warehouse.spark, source), options or ReadOptions())
     return load(warehouse, batch, mode, all_or_nothing=all_or_nothing)
 
 
-def validate_files(files: DataFrame, paths: DataFrame, options: ReadOptions) -> Batch:
-    """Decode and type ``files`` once, then report on all ``paths``, empty files included."""
+def validate_files(files: DataFrame, options: ReadOptions) -> Batch:
+    """Decode and type ``files`` (``path``, ``length``) once, and report on each of them."""
+    files = with_origin(files, options.deliveries)
     typed = materialize(type_rows(landing.decode_files(files, options)))
     verdicts = file_verdicts(typed, "path", F.coalesce("fault", "bad_value"))
     supported = landing.has_suffix(*options.suffixes)
@@ -97,10 +91,10 @@ def validate_files(files: DataFrame, paths: DataFrame, options: ReadOptions) ->
         f"only {' and '.join(options.suffixes)} files are loaded"
     )
     report = materialize(
-        paths.join(verdicts, "path", "left").select(
+        files.join(verdicts, "path", "left").select(
             "path",
-            delivery_id_of("path").alias("delivery_id"),
-            file_name_of("path").alias("file_name"),
+            "delivery_id",
+            "file_name",
             F.coalesce("status", unread_status).alias("status"),
             F.coalesce("sheets_loaded", F.lit(0)).alias("sheets_loaded"),
             F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
@@ -145,8 +139,10 @@ def load(
         F.count_if(~is_loaded),
         F.min(F.concat("file_name", F.lit(": "), "reason")),
     ).first()
-    if files_skipped and (all_or_nothing or (mode is LoadMode.REPLACE and not files_loaded)):
+    if files_skipped and all_or_nothing:
         raise RefusedLoadError(f"{files_skipped} file(s) cannot be loaded, such as {example}")
+    if mode is LoadMode.REPLACE and not files_loaded:
+        raise RefusedLoadError(f"nothing to replace the rows with; {example or 'no file was found'}")
 
     raw, load_log, loaded_at = warehouse.raw, warehouse.load_log, audit_time()
     raw.create()

@@ -91,10 +91,12 @@ def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered files to a checked warehouse and an evaluated model, and sum it up."""
+    folder, options = landing_folder(spark, data_dir)
     summary = run_everything(
         spark,
-        landing_folder(spark, data_dir),
+        folder,
         scratch_folder(spark, "warehouse"),
+        options=options,
         registry=read_table(spark, data_dir, "registry_entries"),
     )
     return small_frame(

@@ -10,6 +10,7 @@ from shelfcast.operators.staging import clean_lines, complete_lines, stage_lines
 from shelfcast.plans.build import build_features, publish_marts
 from shelfcast.sources.dataset import read_raw_lines, read_table
 from shelfcast.sources.deliveries import land_deliveries
+from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.warehouse import Warehouse
 
@@ -78,8 +79,8 @@ def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """A temporary folder that holds the dataset's deliveries as files."""
-    folder = scratch_folder(spark, "landing")
-    land_deliveries(read_table(spark, data_dir, "landing_files"), folder)
-    return folder
+def landing_folder(spark: SparkSession, data_dir: str) -> tuple[str, ReadOptions]:
+    """A temporary folder that holds the dataset's deliveries as files, and how to read it."""
+    folder, deliveries = scratch_folder(spark, "landing"), read_table(spark, data_dir, "landing_files")
+    land_deliveries(deliveries, folder)
+    return folder, ReadOptions(deliveries=deliveries)

@@ -1,6 +1,7 @@
 """Getting delivered files and decoded rows into the raw table."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from shelfcast.queries.inputs import landing_folder
 from shelfcast.schemas import PROVENANCE_COLUMNS
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources.dataset import read_raw_lines, read_table, warehouse_over
-from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries and report what happened to each."""
-    return ingest(Warehouse.temporary(spark), landing_folder(spark, data_dir)).report.drop("path")
+    folder, options = landing_folder(spark, data_dir)
+    return ingest(Warehouse.temporary(spark), folder, options=options).report.drop("path")
 
 
 def load_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def _late_batch(spark: SparkSession, data_dir: str) -> Batch:
 
 def _ingest_only(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    ingest(warehouse, landing_folder(spark, data_dir), options=ReadOptions(suffixes=(suffix,)))
+    folder, options = landing_folder(spark, data_dir)
+    ingest(warehouse, folder, options=replace(options, suffixes=(suffix,)))
     return warehouse.raw.read().drop("loaded_at")
 
 

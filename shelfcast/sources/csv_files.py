@@ -1,17 +1,18 @@
-"""CSV files as records of text, and large ones as pieces that tasks can read independently.
+"""CSV files as columns of text, and large ones as pieces that tasks can read independently.
 
 Spark's CSV reader binds several files by position, replaces invalid UTF-8 silently, and reads a
-file with quoted line breaks in a single task. Deliveries need the opposite on all three counts.
+file with quoted line breaks in a single task. Deliveries need the opposite on all three counts, so
+Arrow's reader cuts the fields.
 """
 
 import codecs
-import csv
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,10 +25,10 @@ _QUOTED = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|' + _QUOTED + rb")*+")
 _FIRST_RECORD = re.compile(rb'(?:[^"\n]++|' + _QUOTED + rb")*+\n")
 
-# Only LF and CRLF end a record, but the csv module also stops at a lone CR. It is shown a
-# character that valid UTF-8 cannot hold instead.
-_LONE_CR = re.compile(r"\r(?!\n)")
-_LONE_CR_STAND_IN = "\ud800"
+# Only LF and CRLF end a record, but Arrow also stops at a lone CR. It is shown an escape sequence
+# instead, and so is the escape character itself.
+_LONE_CR = re.compile(rb"\r(?!\n)")
+_ESCAPE, _ESCAPED_ESCAPE, _ESCAPED_CR = b"\x1b", b"\x1be", b"\x1br"
 
 _PROBE_SCHEMA = pa.schema(
     [
@@ -42,34 +43,71 @@ _PROBE_SCHEMA = pa.schema(
 )
 
 
-def read_records(stream: BinaryIO, start: int, end: int) -> Iterator[list[str]]:
-    """The records between two record boundaries, without the empty lines.
+def read_header(stream: BinaryIO) -> list[str]:
+    """The fields of a file's first record, after which the stream then stands."""
+    record = stream.readline().removeprefix(codecs.BOM_UTF8)
+    while record in (b"\n", b"\r\n"):
+        record = stream.readline()
+    lines = [record]
+    while not _ALL_QUOTES_CLOSED.fullmatch(record) and (line := stream.readline()):
+        lines.append(line)
+        record = b'"' + line
+    if not record:
+        return []
+    text = _checked(b"".join(lines))
+    width = re.sub(_QUOTED, b"", text).count(b",") + 1
+    return [column[0].as_py() for column in _columns(text, width, range(width))]
+
+
+def read_columns(records: bytes, width: int, wanted: Sequence[int]) -> list[pa.Array]:
+    """The ``wanted`` fields of whole records. Empty lines are skipped, and short records filled up.
 
     Raises:
-        ValueError: on invalid UTF-8 or a quoted field that is never closed.
+        ValueError: on invalid UTF-8, a quoted field that is never closed, or a record of more than
+            ``width`` fields.
     """
-    lone_cr_seen = False
-
-    def lines() -> Iterator[str]:
-        nonlocal lone_cr_seen
-        position = stream.seek(start)
-        while position < end and (line := stream.readline()):
-            text = line.decode("utf-8" if position else "utf-8-sig")
-            position += len(line)
-            if "\r" in text and _LONE_CR.search(text):
-                text, lone_cr_seen = _LONE_CR.sub(_LONE_CR_STAND_IN, text), True
-            yield text
-
-    csv.field_size_limit(2**31 - 1)
-    record: list[str] = []
-    # The extra empty line comes back as an empty record, unless an open quote swallows it.
-    for record in csv.reader(chain(lines(), ["\n"])):
-        if record and lone_cr_seen:
-            yield [value.replace(_LONE_CR_STAND_IN, "\r") for value in record]
-        elif record:
-            yield record
-    if record:
+    return _columns(_checked(records), width, wanted)
+
+
+def _checked(records: bytes) -> bytes:
+    records.decode()
+    if not _ALL_QUOTES_CLOSED.fullmatch(records):
         raise ValueError("a quoted field is never closed")
+    escaped = _LONE_CR.sub(_ESCAPED_CR, records.replace(_ESCAPE, _ESCAPED_ESCAPE))
+    # The first line break keeps Arrow from taking a leading U+FEFF for a byte order mark.
+    return b"\n" + escaped + b"\n"
+
+
+def _columns(text: bytes, width: int, wanted: Sequence[int]) -> list[pa.Array]:
+    """Arrow hands back the records of another width, which then go through it once more."""
+    names, irregular = [str(number) for number in range(width)], []
+
+    def set_aside(record: csv.InvalidRow) -> str:
+        irregular.append(record)
+        return "skip"
+
+    def parse(text: bytes) -> pa.Table:
+        return csv.read_csv(
+            pa.BufferReader(text),
+            csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False),
+            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            csv.ConvertOptions(
+                column_types=dict.fromkeys(names, pa.string()),
+                include_columns=[names[number] for number in wanted],
+            ),
+        )
+
+    tables = [parse(text)]
+    if any(record.actual_columns > width for record in irregular):
+        raise ValueError("a record has more fields than the header")
+    if irregular:
+        filled = (f"\n{record.text}{',' * (width - record.actual_columns)}" for record in irregular)
+        tables.append(parse("".join(filled).encode()))
+    columns = [column.combine_chunks() for column in pa.concat_tables(tables).columns]
+    for escaped, plain in ((_ESCAPED_CR, b"\r"), (_ESCAPED_ESCAPE, _ESCAPE)):
+        if escaped in text:
+            columns = [pc.replace_substring(column, escaped, plain) for column in columns]
+    return columns
 
 
 def split_at_records(files: DataFrame, piece_bytes: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Deliveries that arrive as rows of bytes, and their place in a landing folder.
 
-A landed file is called ``delivery~<id>~<name>``. The stamp keeps two deliveries of one name
-apart, and the loader takes it off again. Files without it load under their plain name.
+A landed file is called ``delivery~<id>`` plus its suffix. Its delivered name stays in the table of
+deliveries, so that name may be of any length, hold any character and come twice.
 """
 
 import re
@@ -9,14 +9,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.task_files import resolve
 
-_STAMPED = r"(?s)/delivery~(-?[0-9]+)~([^/]*)\z"
-_UNSAFE_IN_PATHS = re.compile(r"[\x00-\x1f%+/:\\*?\[\]{}]")
+_SUFFIX = r"\.[A-Za-z0-9]{1,16}"
+_LANDED = rf"/delivery~(-?[0-9]+)(?:{_SUFFIX})?\z"
+_DRAFT = r"/\.delivery~-?[0-9]+~[0-9]+\.draft\z"
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> int:
@@ -34,11 +35,11 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> int:
         attempt = TaskContext.get().taskAttemptId()
         for batch in batches:
             for delivery_id, name, content in zip(*batch.columns):
-                draft = f"{base}/.{delivery_id}-{attempt}.draft"
+                draft = f"{base}/.delivery~{delivery_id}~{attempt}.draft"
                 with files.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                safe = _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", name.as_py())
-                files.move(draft, f"{base}/delivery~{delivery_id}~{safe}")
+                suffix = re.search(rf"(?:{_SUFFIX})?\Z", name.as_py())[0]
+                files.move(draft, f"{base}/delivery~{delivery_id}{suffix}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     counts = deliveries.select("delivery_id", "file_name", "content").mapInArrow(
@@ -47,12 +48,23 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> int:
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
-def delivery_id_of(path: str) -> Column:
-    """The delivery that a landed file came from; null for a file without a stamp."""
-    return F.regexp_extract(path, _STAMPED, 1).try_cast("bigint")
+def with_origin(files: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Add to each ``path`` its ``delivery_id``, if it has one, and its ``file_name``.
 
-
-def file_name_of(path: str) -> Column:
-    """The base name under which a file was delivered."""
-    stamped = F.when(F.col(path).rlike(_STAMPED), F.regexp_extract(path, _STAMPED, 2))
-    return F.coalesce(F.try_url_decode(stamped), F.substring_index(path, "/", -1))
+    That is the name in ``deliveries``, or else the file's own. The drafts that a lost landing task
+    left behind are no deliveries and get no row.
+    """
+    named = files.where(~F.col("path").rlike(_DRAFT)).withColumns(
+        {
+            "delivery_id": F.regexp_extract("path", _LANDED, 1).try_cast("bigint"),
+            "file_name": F.substring_index("path", "/", -1),
+        }
+    )
+    if deliveries is None:
+        return named
+    names = deliveries.selectExpr("delivery_id", "file_name AS delivered_as")
+    return (
+        named.join(names, "delivery_id", "left")
+        .withColumn("file_name", F.coalesce("delivered_as", "file_name"))
+        .drop("delivered_as")
+    )

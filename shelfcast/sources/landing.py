@@ -1,28 +1,23 @@
 """Read a landing folder of CSV and XLSX files as rows of text.
 
-Python only cuts bytes into fields and binds them to the header. Typing, validation and the verdict
+Tasks only cut bytes into fields and bind them to the header. Typing, validation and the verdict
 on each file are Spark's work, in ``operators.loading``.
 """
 
-import csv
 import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
-from operator import itemgetter
-from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.functions.parsing import standard_time_text
 from shelfcast.schemas import BUSINESS_COLUMNS
-from shelfcast.session import shuffle_partitions, small_frame
-from shelfcast.sources.csv_files import read_records, split_at_records
-from shelfcast.sources.deliveries import delivery_id_of, file_name_of
+from shelfcast.session import shuffle_partitions
+from shelfcast.sources.csv_files import read_columns, read_header, split_at_records
 from shelfcast.sources.task_files import open_file
 from shelfcast.sources.workbooks import DAMAGE, Workbook
 
@@ -39,21 +34,19 @@ SOURCE_HEADERS = {
 }
 
 CSV_SHEET = "csv"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark packs files into tasks as if opening one cost 4 MiB of Parquet. Next to decoding, it costs
-# far less, and the default would start a task for every few dozen small files.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
 
 _ORIGIN = {"path": pa.string(), "delivery_id": pa.int64(), "source_file": pa.string()}
 _RECORD_SCHEMA = pa.schema(
     _ORIGIN | dict.fromkeys(("fault", "source_sheet", *BUSINESS_COLUMNS), pa.string())
 )
-_PIECE_COLUMNS = ["path", "length", "content", "start", "end"]
-_RECORDS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 
 # A byte of a compressed workbook is about as much work as this many bytes of CSV.
 _WORKBOOK_DENSITY = 16
+# Each share of a workbook reads its string table, so a bound on the shares keeps the work linear.
+_MOST_WORKBOOK_SHARES = 8
+
+Sheets = Iterator[tuple[str, Sequence[pa.Array]]]
 
 
 @dataclass(frozen=True)
@@ -66,13 +59,15 @@ class ReadOptions:
         time_formats: Spark datetime patterns, such as ``M/d/yyyy H:mm``, in which invoice times
             are accepted besides ``yyyy-MM-dd HH:mm:ss``. The first that fits counts.
         piece_bytes: a larger CSV file is read in pieces of about this size, side by side, and a
-            workbook in pieces that take about as long.
+            workbook in a few shares.
+        deliveries: the ``delivery_id`` and ``file_name`` of the files that ``land_deliveries`` wrote.
     """
 
     suffixes: tuple[str, ...] = (".csv", ".xlsx")
     headers: Mapping[str, str] = field(default_factory=SOURCE_HEADERS.copy)
     time_formats: tuple[str, ...] = ()
     piece_bytes: int = 16 << 20
+    deliveries: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if not self.suffixes or not set(self.suffixes) <= {".csv", ".xlsx"}:
@@ -84,27 +79,8 @@ def has_suffix(*suffixes: str) -> Column:
     return F.regexp_extract(F.lower("path"), r"\.[^./]*\z", 0).isin(*suffixes)
 
 
-def scan_files(spark: SparkSession, source: str) -> DataFrame:
-    """The non-empty files at or below ``source``. Bytes are read only where they are used."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-
-
-def listed_paths(files: DataFrame) -> DataFrame:
-    """Every ``path`` that a scan found, including the zero-byte files for which it has no row."""
-    paths = ((unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles())
-    return small_frame(files.sparkSession, paths, "path string")
-
-
-def with_small_content(files: DataFrame, options: ReadOptions) -> DataFrame:
-    """Keep the ``content`` of small files only. Tasks stream the large ones from storage."""
-    is_small = F.col("length") <= options.piece_bytes
-    small = files.where(is_small).select("path", "length", "content")
-    large = files.where(~is_small).select("path", "length")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
-    """Decode the supported ones among ``files``, the result of ``with_small_content``.
+    """Decode the supported ones among ``files``: ``path``, ``length`` and their ``with_origin``.
 
     Gives one row per record: ``path``, ``delivery_id``, the provenance columns, and the business
     columns as text. Each piece of a file also closes with one row without a sheet, whose ``fault``
@@ -113,92 +89,88 @@ def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
     headers = dict(options.headers)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (
-                (number, *record)
-                for number, piece in enumerate(batch.select(_PIECE_COLUMNS).to_struct_array())
-                for record in _decode_piece(headers=headers, **piece.as_py())
-            )
-            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-                numbers, *values = zip(*chunk)
-                origins = batch.select(list(_ORIGIN)).take(pa.array(numbers))
-                yield pa.record_batch([*origins.columns, *values], schema=_RECORD_SCHEMA)
-
+        parts, rows = [], 0
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            for part in _decode_piece(piece, headers):
+                parts.append(part)
+                rows += len(part)
+                if rows >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(parts)
+                    parts, rows = [], 0
+        if parts:
+            yield pa.concat_batches(parts)
+
+    readable = files.where(has_suffix(*options.suffixes) & (F.col("length") > 0))
     return (
-        _cut_into_pieces(files.where(has_suffix(*options.suffixes)), options.piece_bytes)
-        .withColumns({"delivery_id": delivery_id_of("path"), "source_file": file_name_of("path")})
+        _cut_into_pieces(readable.withColumnRenamed("file_name", "source_file"), options.piece_bytes)
+        .repartition(shuffle_partitions(files.sparkSession))
         .mapInArrow(decode, from_arrow_schema(_RECORD_SCHEMA))
         .withColumn("invoice_date", standard_time_text("invoice_date", options.time_formats))
     )
 
 
 def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """One row per ``start`` and ``end`` to decode. Small files stay whole and unshuffled."""
-    workbook_bytes, is_csv = max(piece_bytes // _WORKBOOK_DENSITY, 1), has_suffix(".csv")
-    is_large = F.col("length") > F.when(is_csv, piece_bytes).otherwise(workbook_bytes)
-    whole = files.where(F.col("content").isNotNull() & ~is_large).withColumns(
-        {"start": F.lit(0), "end": F.col("length")}
+    """One row per ``start`` and ``end`` to decode."""
+    length, is_csv = F.col("length"), has_suffix(".csv")
+    share = F.greatest(F.lit(piece_bytes // _WORKBOOK_DENSITY), F.ceil(length / _MOST_WORKBOOK_SHARES))
+    step, is_large_csv = F.when(is_csv, length).otherwise(share), is_csv & (length > piece_bytes)
+    pieces = (
+        files.where(~is_large_csv)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+        .withColumn("end", F.least(F.col("start") + step, length))
     )
-    large = files.where(is_large).select("path", "length")
+    large = files.where(is_large_csv)
     if large.isEmpty():
-        return whole
-
-    workbook_pieces = (
-        large.where(~is_csv)
-        .selectExpr("*", f"explode(sequence(0L, length - 1, {workbook_bytes}L)) AS start")
-        .withColumn("end", F.least(F.col("start") + workbook_bytes, "length"))
-        .repartition(shuffle_partitions(files.sparkSession))
-    )
-    parts = workbook_pieces.unionByName(split_at_records(large.where(is_csv), piece_bytes))
-    return parts.unionByName(whole, allowMissingColumns=True)
+        return pieces
+    return pieces.unionByName(large.join(split_at_records(large, piece_bytes), ["path", "length"]))
 
 
-def _decode_piece(
-    path: str, length: int, content: bytes | None, start: int, end: int, headers: Mapping[str, str]
-) -> Iterator[tuple]:
+def _decode_piece(piece: Mapping, headers: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """Faults of the file end up in the closing row. Storage errors fail the task, to be retried."""
-    fault = None
-    with open_file(path) if content is None else io.BytesIO(content) as stream:
-        try:
-            if path.lower().endswith(".csv"):
-                sheets = [(CSV_SHEET, _csv_values(stream, length, start, end, headers))]
-            else:
-                share = Workbook(stream).sheets(start / length, end / length)
-                sheets = ((name, _sheet_values(rows, headers)) for name, rows in share)
-            for sheet, records in sheets:
-                prefix = (None, sheet)
-                yield from (prefix + values for values in records)
-        except UnicodeDecodeError:
-            fault = "the text is not valid UTF-8"
-        except (ValueError, csv.Error) as error:
-            fault = str(error)
-        except DAMAGE as error:
-            fault = f"the workbook is unreadable: {error}"
-    yield (fault, None, *[None] * len(BUSINESS_COLUMNS))
-
-
-def _csv_values(
-    stream: BinaryIO, length: int, start: int, end: int, headers: Mapping[str, str]
-) -> Iterator[tuple]:
-    names = next(read_records(stream, 0, length), [])
-    header_end = stream.tell()
+
+    def records(sheet: str | None, values: Sequence[pa.Array], fault: str | None = None):
+        alike = (*(piece[name] for name in _ORIGIN), fault, sheet)
+        labels = map(pa.scalar, alike, _RECORD_SCHEMA.types)
+        columns = [*(pa.repeat(label, len(values[0])) for label in labels), *values]
+        return pa.record_batch(columns, schema=_RECORD_SCHEMA)
+
+    fault, read = None, _csv_sheet if piece["path"].lower().endswith(".csv") else _workbook_sheets
+    try:
+        for sheet, values in read(piece, headers):
+            yield records(sheet, values)
+    except UnicodeDecodeError:
+        fault = "the text is not valid UTF-8"
+    except ValueError as error:
+        fault = str(error)
+    except (FileNotFoundError, PermissionError) as error:
+        fault = f"the file cannot be opened: {error}"
+    yield records(None, [pa.nulls(1, pa.string())] * len(BUSINESS_COLUMNS), fault)
+
+
+def _csv_sheet(piece: Mapping, headers: Mapping[str, str]) -> Sheets:
+    with open_file(piece["path"]) as stream:
+        names = read_header(stream)
+        start = stream.seek(max(piece["start"], stream.tell()))
+        records = stream.read(max(piece["end"] - start, 0))
     # A CSV file is in source style or not as a whole; its invoice column tells which.
     if any(headers.get(name) == "invoice" for name in names):
         names = [headers.get(name, name) for name in names]
-    business_values = itemgetter(*_positions(enumerate(names)))
-    for record in read_records(stream, max(start, header_end), end):
-        missing = len(names) - len(record)
-        if missing < 0:
-            raise ValueError("a record has more fields than the header")
-        yield business_values(record + [None] * missing if missing else record)
-
-
-def _sheet_values(rows: Iterator[dict[int, str]], headers: Mapping[str, str]) -> Iterator[tuple]:
-    names = {column: headers.get(name, name) for column, name in next(rows, {}).items()}
-    columns = None
-    for cells in rows:
-        columns = columns or _positions(names.items())
-        yield tuple(map(cells.get, columns))
+    yield CSV_SHEET, read_columns(records, len(names), _positions(enumerate(names)))
+
+
+def _workbook_sheets(piece: Mapping, headers: Mapping[str, str]) -> Sheets:
+    # With the bytes in memory, no error that follows can be one of the storage.
+    with open_file(piece["path"]) as stream:
+        content = io.BytesIO(stream.read())
+    share = piece["start"] / piece["length"], piece["end"] / piece["length"]
+    try:
+        for sheet, rows in Workbook(content).sheets(*share):
+            names = {column: headers.get(name, name) for column, name in next(rows, {}).items()}
+            while block := list(islice(rows, _ROWS_PER_BATCH)):
+                columns = ([cells.get(at) for cells in block] for at in _positions(names.items()))
+                yield sheet, [pa.array(column, pa.string()) for column in columns]
+    except DAMAGE as error:
+        raise ValueError(f"the workbook is unreadable: {error}") from error
 
 
 def _positions(header: Iterable[tuple[int, str]]) -> Sequence[int]:

@@ -1,11 +1,24 @@
-"""File access from inside a Python task, where Hadoop's file systems are out of reach."""
+"""Delivered files, as Python tasks reach them: through Arrow, since Hadoop is out of their reach.
+
+Listing and reading take this one route whatever a file's name or size. Spark's own listing passes
+over empty files and names such as ``_export.csv``, and reads ``sales[1].csv`` as a pattern.
+"""
 
 import io
+from collections.abc import Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.errors import ShelfcastError
+from shelfcast.session import shuffle_partitions, small_frame
+from shelfcast.sources.filesystem import Location
+from shelfcast.sources.scratch import materialize
 
 _BUFFER_BYTES = 1 << 20
+_ENTRIES = "path string, length bigint, is_folder boolean"
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
@@ -22,3 +35,48 @@ def open_file(path: str) -> BinaryIO:
     """Open a file for buffered reading at any position."""
     files, inner = resolve(path)
     return io.BufferedReader(files.open_input_file(inner), _BUFFER_BYTES)
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``path`` and ``length`` of every file at or below ``source``, as they are right now.
+
+    Tasks do the listing, those of the subfolders side by side.
+
+    Raises:
+        FileNotFoundError: if there is nothing at ``source``.
+        ShelfcastError: if Arrow cannot reach its storage.
+    """
+    root = Location(spark, source).qualified
+    try:
+        files, inner = resolve(root)
+        found = files.get_file_info(inner)
+    except (OSError, ValueError) as error:
+        raise ShelfcastError(f"PyArrow cannot reach {root}: {error}") from error
+    if found.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"nothing to load at {source}")
+
+    top = _opened(small_frame(spark, [(root, found.size, not found.is_file)], _ENTRIES), False)
+    entries = _opened(top.repartition(shuffle_partitions(spark)), True)
+    return materialize(entries.where("NOT is_folder").select("path", "length"))
+
+
+def _opened(entries: DataFrame, recursive: bool) -> DataFrame:
+    """``entries`` with the content of each folder in its place."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~is_folder)
+            for folder in batch["path"].filter(is_folder).to_pylist():
+                files, inner = resolve(folder)
+                rows = [
+                    {
+                        "path": f"{folder.rstrip('/')}/{entry.path.removeprefix(inner).lstrip('/')}",
+                        "length": entry.size or 0,
+                        "is_folder": entry.type == fs.FileType.Directory,
+                    }
+                    for entry in files.get_file_info(fs.FileSelector(inner, recursive=recursive))
+                ]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    return entries.mapInArrow(open_folders, _ENTRIES)

@@ -5,8 +5,10 @@ faster than parsing them. Tasks that share a large workbook therefore each infla
 their own share of the rows and parse only that.
 """
 
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,10 +19,13 @@ from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# What a damaged or foreign archive can raise while it is read.
+# What a damaged or foreign archive can raise while it is read from memory.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    OSError,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,

@@ -1,18 +1,25 @@
 """Watching a landing folder and loading each arriving file exactly once."""
 
-from pyspark.sql import DataFrame
+import time
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.calendar import audit_time
 from shelfcast.plans.ingest import validate_files
-from shelfcast.session import overridden
-from shelfcast.sources import landing
+from shelfcast.sources.deliveries import with_origin
+from shelfcast.sources.filesystem import Location
 from shelfcast.sources.landing import ReadOptions
-from shelfcast.sources.scratch import short_lived_results
+from shelfcast.sources.scratch import materialize, short_lived_results
 from shelfcast.sources.table import Progress
+from shelfcast.sources.task_files import list_files
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.sink import has_taken, start_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stream_files(
     folder: str,
@@ -21,42 +28,62 @@ def stream_files(
     *,
     options: ReadOptions | None = None,
     files_per_batch: int = 10_000,
+    sweep_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Append every new CSV or XLSX file below ``folder`` to the raw table.
 
     Files are validated as in a batch load. Those that cannot be loaded go into the load log and do
-    not stop the stream. A file must appear whole, by a rename, and never change afterwards.
+    not stop the stream. A file must get its suffix only once it is whole, and never change.
+
+    Spark's file source shows neither empty files nor names such as ``_export.csv``. A sweep takes
+    those in when the stream starts, and again with the first batch after each ``sweep_after``.
     """
     spark, options = warehouse.spark, options or ReadOptions()
+    root = Location(spark, folder).qualified
+    _sweep(warehouse, root, options)
+    swept_at = time.monotonic()
+
+    def load_batch(files: DataFrame, progress: Progress) -> None:
+        nonlocal swept_at
+        if time.monotonic() - swept_at >= sweep_after.total_seconds():
+            _sweep(warehouse, root, options)
+            swept_at = time.monotonic()
+        batch, loaded_at = validate_files(materialize(files), options), audit_time()
+        if not has_taken(warehouse.load_log, progress):
+            warehouse.load_log.append(batch.report.withColumn("loaded_at", loaded_at), progress)
+        warehouse.raw.append(batch.rows.withColumn("loaded_at", loaded_at), progress)
+
     arrivals = (
         spark.readStream.format("binaryFile")
-        .schema(landing.FILE_SCHEMA)
+        .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         # Spark would pass over files that were last modified a week before the newest one.
         .option("maxFileAge", "36500d")
         .load(folder)
+        .select("path", "length")
     )
+    return start_stream(arrivals.where(~_is_swept(root)), warehouse.raw, load_batch, interval)
 
-    @short_lived_results(spark)
-    def load_batch(files: DataFrame, progress: Progress) -> None:
-        files.persist()
-        try:
-            paths = _unlogged_empty_files(warehouse, folder).unionByName(files.select("path"))
-            batch = validate_files(files, paths, options)
-        finally:
-            files.unpersist()
-        loaded_at = audit_time()
-        if not has_taken(warehouse.load_log, progress):
-            warehouse.load_log.append(batch.report.withColumn("loaded_at", loaded_at), progress)
-        warehouse.raw.append(batch.rows.withColumn("loaded_at", loaded_at), progress)
 
-    readable = landing.with_small_content(arrivals, options)
-    with overridden(spark, landing.SCAN_SETTINGS):
-        return start_stream(readable, warehouse.raw, load_batch, interval)
+def _is_swept(root: str) -> Column:
+    below = F.substr("path", F.lit(len(root.rstrip("/")) + 1))
+    return (F.col("length") == 0) | below.rlike(r"/[._]|\._COPYING_(/|\z)")
+
 
+def _sweep(warehouse: Warehouse, root: str, options: ReadOptions) -> None:
+    """Load or report the files that the stream cannot see, each once.
 
-def _unlogged_empty_files(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Zero-byte files start a batch but have no row in it, so they are found by listing."""
-    files = landing.scan_files(warehouse.spark, folder)
-    known = files.select("path").unionByName(warehouse.load_log.read().select("path"))
-    return landing.listed_paths(files).join(known, "path", "left_anti")
+    With their rows, the raw table records the version of the load log that lists them. A sweep that
+    died before that is thus repeated, without logging its files twice.
+    """
+    raw, load_log, swept = warehouse.raw, warehouse.load_log, f"sweep {root}"
+    with short_lived_results(warehouse.spark):
+        done = load_log.read(load_log.version(raw.version().progress.get(swept, 0)))
+        files = list_files(warehouse.spark, root).where(_is_swept(root))
+        files = files.join(done, "path", "left_anti")
+        if with_origin(files, None).isEmpty():
+            return
+        batch, loaded_at = validate_files(files, options), audit_time()
+        entries = batch.report.join(load_log.read(), "path", "left_anti")
+        load_log.append(entries.withColumn("loaded_at", loaded_at))
+        raw.append(batch.rows.withColumn("loaded_at", loaded_at), {swept: load_log.version().number})

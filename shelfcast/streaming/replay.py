@@ -1,19 +1,19 @@
 """Backfilling a stream with history, period by period, in the order in which it arrived."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import overridden, shuffle_partitions
+from shelfcast.session import overridden
 from shelfcast.sources.deliveries import land_deliveries
+from shelfcast.sources.landing import ReadOptions
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.files import stream_files
 from shelfcast.streaming.lines import read_line_stream
 
 PERIODS = 3
-LINES_PER_STATE_STORE = 1_000_000
 
 # Spark gives each start of a stream its own Python workers and compiled code, for the sake of
 # artifacts added to its session. These streams use none, so their restarts can share both.
@@ -29,16 +29,11 @@ def replay_lines(
 
     The stream works off each period and stops, and the next one restarts it from its checkpoint.
     Afterwards it can be started on the same folder to go on with live data.
-
-    Spark keeps one state store per shuffle partition for good and never merges idle ones. A short
-    history therefore gets fewer than the session's partitions, down to one per core.
     """
     spark = warehouse.spark
-    needed = max(raw.count() // LINES_PER_STATE_STORE, spark.sparkContext.defaultParallelism)
-    stores = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
-    for lines in _by_period(raw, "loaded_at", periods):
+    for lines in _by_period(raw, "loaded_at", raw.columns, periods):
         lines.write.mode("append").parquet(folder)
-        with overridden(spark, _SHARED_WORKERS | stores):
+        with overridden(spark, _SHARED_WORKERS):
             query = stream(read_line_stream(spark, folder), warehouse)
         query.awaitTermination()
 
@@ -47,21 +42,29 @@ def replay_deliveries(
     deliveries: DataFrame, warehouse: Warehouse, folder: str, periods: int = PERIODS
 ) -> None:
     """Land ``deliveries`` in ``folder`` by arrival time, running the file stream after each lot."""
-    for arrived in _by_period(deliveries, "arrived_at", periods):
+    options = ReadOptions(deliveries=deliveries)
+    for arrived in _by_period(deliveries, "arrived_at", ["delivery_id"], periods):
         land_deliveries(arrived, folder)
         with overridden(warehouse.spark, _SHARED_WORKERS):
-            query = stream_files(folder, warehouse)
+            query = stream_files(folder, warehouse, options=options)
         query.awaitTermination()
 
 
-def _by_period(rows: DataFrame, column: str, periods: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into equally long spans of a time column that is never null."""
+def _by_period(
+    rows: DataFrame, column: str, identity: Sequence[str], periods: int
+) -> Iterator[DataFrame]:
+    """Cut ``rows`` into equally long spans of a time column that is never null.
+
+    Rows that all share one instant, as those of one load do, are cut by a hash of ``identity``.
+    """
     time = F.col(column)
     first, last = rows.agg(F.min(time), F.max(time)).first()
-    if first != last:
-        for period in range(1, periods):
+    for period in range(1, periods):
+        if first == last:
+            is_early = F.pmod(F.xxhash64(*identity), F.lit(periods)) < period
+        else:
             end = first + (last - first) * period / periods
             is_early = time < F.lit(end.isoformat()).cast("timestamp_ntz")
-            yield rows.where(is_early)
-            rows = rows.where(~is_early)
+        yield rows.where(is_early)
+        rows = rows.where(~is_early)
     yield rows

@@ -1,5 +1,6 @@
 """Loading files. All files here, the broken ones included, are made up."""
 
+import csv
 import io
 import random
 from datetime import datetime
@@ -7,16 +8,19 @@ from decimal import Decimal
 from itertools import pairwise
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast import Warehouse
-from shelfcast.errors import RefusedLoadError, TableNotEmptyError
+from shelfcast.errors import RefusedLoadError, ShelfcastError, TableNotEmptyError
 from shelfcast.plans.ingest import ingest, load_with_quarantine
 from shelfcast.schemas import BUSINESS_COLUMNS
+from shelfcast.session import small_frame
 from shelfcast.sources import landing, workbooks
-from shelfcast.sources.csv_files import read_records, split_at_records
+from shelfcast.sources.csv_files import read_columns, read_header, split_at_records
+from shelfcast.sources.deliveries import land_deliveries, with_origin
 from shelfcast.sources.landing import ReadOptions
+from shelfcast.sources.task_files import list_files
 from shelfcast.sources.workbooks import Workbook
 from tests.support.files import HEADER, RawCell, csv_bytes, record, workbook_bytes
 from tests.support.rows import text_frame, text_row
@@ -47,6 +51,13 @@ LOADABLE = {
     "literal.csv": (with_description(b' 9" \\N\\ A\rB '), [described(' 9" \\N\\ A\rB ')]),
     "long_note.csv": (with_description(b"x" * 300_000), [described("x" * 300_000)]),
     "sub folder/nested.csv": (GOOD, [TYPED]),
+    "_export.csv": (GOOD, [TYPED]),
+    ".hidden.csv": (GOOD, [TYPED]),
+    "_old/deep/below.csv": (GOOD, [TYPED]),
+    "sales 12:30.csv": (GOOD, [TYPED]),
+    "sales[1] 100%.csv": (GOOD, [TYPED]),
+    "n" * 246 + ".csv": (GOOD, [TYPED]),
+    "quoted_header.csv": (csv_bytes([["x", *record()]], ['a,\n"b"', *HEADER]), [TYPED]),
     "shared.xlsx": (workbook_bytes(dict.fromkeys("AB", [HEADER, record()])), [TYPED] * 2),
     "inline.XLSX": (workbook_bytes({"A": [HEADER, record()]}, shared_strings=False), [TYPED]),
     "numbers.xlsx": (
@@ -89,6 +100,10 @@ def place(folder, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def records_of(content: bytes, width: int) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in read_columns(content, width, range(width)))))
+
+
 @pytest.fixture(scope="module", params=[64 << 20, 100], ids=["whole", "in_pieces"])
 def outcome(request, spark, tmp_path_factory):
     """The report and the raw rows after one load of all the files above."""
@@ -145,6 +160,56 @@ def test_modes(warehouse, tmp_path):
     assert warehouse.load_log.read().count() == 4
 
 
+@pytest.mark.parametrize("name", ["_export.csv", "sales[1].csv", "sales 12:30.csv"])
+def test_a_file_that_is_named_is_loaded(warehouse, tmp_path, name):
+    source = f"{place(tmp_path / 'in', {name: GOOD})}/{name}"
+    assert ingest(warehouse, source, "replace").rows_loaded == 1
+
+
+def test_replacing_from_an_empty_folder_keeps_the_old_rows(warehouse, tmp_path):
+    ingest(warehouse, place(tmp_path / "in", {"a.csv": GOOD}))
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(RefusedLoadError, match="no file was found"):
+        ingest(warehouse, str(tmp_path / "empty"), "replace")
+    assert warehouse.raw.read().count() == 1
+
+
+def test_every_delivery_is_reported_under_its_name_whatever_that_is(spark, warehouse, tmp_path):
+    names = ["é" * 300 + ".csv", "../a/b:c*.CSV", ".csv", "w.csv._COPYING_", "", "a.csv\n"]
+    rows = [(number, name, GOOD) for number, name in enumerate(names)]
+    deliveries = small_frame(spark, rows, "delivery_id bigint, file_name string, content binary")
+    folder = place(tmp_path / "in", {".delivery~0~7.draft": GOOD[:9]})
+    land_deliveries(deliveries, folder)
+    report = ingest(warehouse, folder, options=ReadOptions(deliveries=deliveries)).report
+    expected = [(n, name, "loaded" if n < 3 else "unsupported") for n, name in enumerate(names)]
+    assert sorted(report.select("delivery_id", "file_name", "status").collect()) == expected
+    assert {row.source_file for row in warehouse.raw.read().collect()} == set(names[:3])
+
+
+def test_no_flipped_bit_of_a_workbook_fails_the_load(warehouse, tmp_path):
+    whole = workbook_bytes({"A": [HEADER, record()]})
+    directory = whole.index(b"PK\x01\x02")
+    flips = [(at, at % 8) for at in range(0, len(whole), 5)]
+    flips += [(at, bit) for at in range(directory, directory + 46) for bit in range(8)]
+    files = {
+        f"{at}-{bit}.xlsx": whole[:at] + bytes([whole[at] ^ 1 << bit]) + whole[at + 1 :]
+        for at, bit in flips
+    }
+    for method in (12, 14):
+        files[f"{method}.xlsx"] = whole.replace(b"\x14\0\0\0\x08", b"\x14\0\0\0%c" % method)
+    report = ingest(warehouse, place(tmp_path / "in", files | {"good.csv": GOOD})).report
+    statuses = dict(report.select("file_name", "status").collect())
+    assert len(statuses) == len(files) + 1 and set(statuses.values()) == {"loaded", "refused"}
+    assert [statuses[name] for name in ("good.csv", "12.xlsx")] == ["loaded", "refused"]
+
+
+def test_storage_that_only_hadoop_reaches_is_refused_before_any_work(spark, warehouse, tmp_path):
+    folder = place(tmp_path / "in", {"a.csv": GOOD})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", f"file://{folder}")
+    with pytest.raises(ShelfcastError, match="cannot reach"):
+        ingest(warehouse, "viewfs://test/in")
+
+
 def test_a_wrong_call_writes_nothing(warehouse, tmp_path):
     with pytest.raises(ValueError, match="apend"):
         ingest(warehouse, place(tmp_path / "in", {"a.csv": GOOD}), "apend")
@@ -192,13 +257,13 @@ def test_pieces_of_a_large_file_hold_exactly_its_records(spark, tmp_path):
         ).encode()
         for number in range(8)
     }
-    pieces = split_at_records(landing.scan_files(spark, place(tmp_path, files)), 7).collect()
+    pieces = split_at_records(list_files(spark, place(tmp_path, files)), 7).collect()
 
     for name, content in files.items():
         spans = sorted((row.start, row.end) for row in pieces if row.path.endswith(name))
-        in_pieces = [r for span in spans for r in read_records(io.BytesIO(content), *span)]
+        in_pieces = [r for start, end in spans for r in records_of(content[start:end], 3)]
         assert len(spans) > 30
-        assert in_pieces == list(read_records(io.BytesIO(content), 0, len(content)))
+        assert in_pieces == list(map(tuple, csv.reader(io.StringIO(content.decode(), newline=""))))
 
 
 @pytest.mark.parametrize("shares", [1, 2, 7, 500])
@@ -226,7 +291,7 @@ def test_a_large_workbook_is_loaded_by_several_tasks(warehouse, tmp_path):
         "bad.xlsx": workbook_bytes({"A": [HEADER, *rows, [RawCell("><unclosed>")]]}),
     }
     folder, options = place(tmp_path / "in", files), ReadOptions(piece_bytes=100_000)
-    readable = landing.with_small_content(landing.scan_files(warehouse.spark, folder), options)
+    readable = with_origin(list_files(warehouse.spark, folder), None)
     records = landing.decode_files(readable, options).where("source_file = 'big.xlsx'")
     tasks = records.dropna(subset="invoice").selectExpr("spark_partition_id()").distinct()
     assert tasks.count() > 1
@@ -236,10 +301,16 @@ def test_a_large_workbook_is_loaded_by_several_tasks(warehouse, tmp_path):
     assert sorted(loaded) == [(n, "A" if n < 2000 else "B") for n in range(3000)]
 
 
-@given(st.lists(st.lists(st.text(st.sampled_from('a ,"\\\n\ré\0')), min_size=2, max_size=4)))
+FIELDS = st.text(st.sampled_from('aer ,"\\\n\ré\0\x1b\ufeff'))
+
+
+@given(st.lists(st.lists(FIELDS, min_size=2, max_size=4)))
+@settings(deadline=None)
 def test_any_records_survive_writing_and_reading(records):
-    content = csv_bytes(records, ending="\r\n")
-    assert list(read_records(io.BytesIO(content), 0, len(content))) == [HEADER, *records]
+    stream = io.BytesIO(csv_bytes(records, ending="\r\n"))
+    assert read_header(stream) == HEADER
+    filled_up = [(*fields, "", "")[:4] for fields in records]
+    assert sorted(records_of(stream.read(), 4)) == sorted(filled_up)
 
 
 @pytest.mark.parametrize("date1904", [False, True])

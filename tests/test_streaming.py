@@ -1,5 +1,7 @@
 """Crashes, repeated batches and late lines in the streams."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -78,16 +80,17 @@ def test_a_running_stream_and_a_catch_up_go_on_from_each_other(spark, warehouse,
     assert_same_rows(warehouse.daily_sales.read(), Layers(raw_frame(spark, lines)).fact)
 
 
-def test_a_short_backfill_gets_few_stores_and_leaves_the_session_alone(spark, warehouse, tmp_path):
-    raw = raw_frame(spark, [line(quantity=n, loaded_at=str(day(n))) for n in range(3)])
-    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+def test_a_backfill_of_one_load_restarts_twice_with_the_sessions_stores(spark, warehouse, tmp_path):
+    raw = raw_frame(spark, [line(quantity=n) for n in range(30)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "11"}):
         settings = spark.conf.getAll
-        replay_lines(raw, line_streams.stream_staging, warehouse, str(tmp_path / "lines"))
+        replay_lines(raw, line_streams.stream_load_checks, warehouse, str(tmp_path / "lines"))
         assert spark.conf.getAll == settings
 
-    checkpoint = tmp_path / "warehouse/staging/stg_online_retail/checkpoint"
-    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert len(list(checkpoint.glob("commits/[0-9]*"))) == warehouse.staging.read().count() == 3
+    checkpoint = tmp_path / "warehouse/raw/load_checks/checkpoint"
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 11
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert warehouse.table(line_streams.LOAD_CHECKS).read().first().line_count == 30
 
 
 def test_an_invoice_over_several_batches_counts_and_rounds_once(spark, warehouse, feed):
@@ -134,3 +137,21 @@ def test_each_file_is_loaded_and_logged_once_despite_a_crash(warehouse, tmp_path
         ("notes.txt", "unsupported"),
         ("only empty.csv", "refused"),
     ]
+
+
+def test_files_that_sparks_source_hides_are_swept_in_once(warehouse, tmp_path, monkeypatch):
+    folder, good = tmp_path / "landing", csv_bytes([record()])
+    (folder / "_old").mkdir(parents=True)
+    names = ["_a.csv", ".b.csv", "_old/c.csv", "_d=1.csv", "e 12:30[1].csv", "f.csv._COPYING_"]
+    for name in names:
+        (folder / name).write_bytes(good)
+    (folder / "damaged.xlsx").write_bytes(good)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        crash_on_publish(patch, warehouse.raw, published=False)
+        stream_files(str(folder), warehouse)
+    stream_files(str(folder), warehouse, sweep_after=timedelta(0)).awaitTermination()
+
+    loaded = sorted(row.source_file for row in warehouse.raw.read().collect())
+    assert loaded == sorted(name.split("/")[-1] for name in names[:-1])
+    assert warehouse.load_log.read().count() == len(names) + 1
