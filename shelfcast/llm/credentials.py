@@ -85,7 +85,8 @@ PARTS = (
         "private_key",
         SECRET,
         CERTAIN,
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{1,31}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+"
+        r"(?:-----END [A-Z ]{1,31}-----)?",
         alone=True,
         markers=["PRIVATE KEY"],
     ),
@@ -216,7 +217,8 @@ def _occurrences(text: Column, part: Part, order: int) -> Column:
     )
     if not part.markers:
         return found
-    return F.when(reduce(operator.or_, map(text.contains, part.markers)), found).otherwise(F.array())
+    marked = reduce(operator.or_, map(text.contains, part.markers))
+    return F.when(marked, found).otherwise(F.array())
 
 
 def _in_scopes(candidates: Column) -> Column:
@@ -256,7 +258,7 @@ def _interval_join(candidates: Column, role: str, reach: int) -> Column:
         def gap(other: Column) -> Column:
             return F.greatest(other["start"] - part["end"], part["start"] - other["end"], F.lit(0))
 
-        near = F.filter(sides, lambda other: (other["scope"] == part["scope"]) & (gap(other) <= reach))
+        near = F.filter(sides, lambda one: (one["scope"] == part["scope"]) & (gap(one) <= reach))
         by_gap = F.transform(near, lambda other: F.struct(gap(other), other.alias("part")))
         return F.array_min(by_gap)["part"]
 

@@ -100,7 +100,9 @@ def _grow(examples: pd.DataFrame, flagged: np.ndarray) -> list[Condition]:
     return conditions
 
 
-def _best_split(name: str, values: np.ndarray, flagged: np.ndarray) -> tuple[float, Condition | None]:
+def _best_split(
+    name: str, values: np.ndarray, flagged: np.ndarray
+) -> tuple[float, Condition | None]:
     """The threshold on one statistic with the highest FOIL gain, and that gain."""
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:

@@ -1,11 +1,11 @@
 """A naive Bayes classifier over hashed words that gives each text a posterior over domains."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
@@ -26,29 +26,23 @@ class DomainClassifier:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
-    def membership(self, spark: SparkSession) -> Column:
-        """A struct of the ``n_tokens`` (words) in the column ``text`` and their ``posterior``.
+    def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives each text's number of tokens (words) and its posterior.
 
         The words of a text are far from independent, so n words count as the evidence of the root
         of n. Short and mixed texts thus belong to several domains. An empty one gets the priors.
         """
         shared, log_priors = spark.sparkContext.broadcast(self.log_likelihoods), self.log_priors
 
-        def classify(texts: pa.Array) -> pa.Array:
+        def classify(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words = Words(texts, lower=True)
             features = _features(words)
             evidence = np.column_stack([words.sum_by_text(row[features]) for row in shared.value])
             logits = log_priors + evidence / np.sqrt(np.maximum(words.counts, 1))[:, None]
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            posteriors = (odds / odds.sum(axis=1, keepdims=True)).ravel()
-            lists = arrays.lists(posteriors, len(log_priors) * np.arange(len(texts) + 1))
-            return pa.StructArray.from_arrays([words.counts, lists], ["n_tokens", "posterior"])
+            return words.counts, odds / odds.sum(axis=1, keepdims=True)
 
-        @F.arrow_udf("n_tokens long, posterior array<double>")
-        def domain_membership(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([classify(texts[chunk]) for chunk in arrays.chunks(texts)])
-
-        return domain_membership(whole_text())
+        return classify
 
 
 def fit_domains(

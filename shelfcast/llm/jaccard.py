@@ -70,10 +70,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     """Group the documents that chains of similar texts connect.
 
     Returns a row for every input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id in
-    its group) and ``n_links`` (the other rows that it is similar to). A null or wordless text has no
-    shingles and links with nothing. Repeated rows link with each other. A row without an id links
-    like any other, and a group of only such rows has a null ``component_id``. Other input columns
-    are ignored.
+    its group) and ``n_links`` (the other rows that it is similar to). A null or wordless text has
+    no shingles and links with nothing. Repeated rows link with each other. A row without an id
+    links like any other, and a group of only such rows has a null ``component_id``. Other input
+    columns are ignored.
     """
     return _groups(docs, similarity).selectExpr(
         "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"
@@ -137,9 +137,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     leaders = placed.groupBy("root").agg(F.min("first")["key"].alias("leader"))
-    return members.join(
-        join_lookup(placed, leaders, ["root"], "inner"), "signature", "left"
-    ).selectExpr("key", "size", "coalesce(n_links, 0) AS n_links", "coalesce(leader, key) AS leader")
+    led = join_lookup(placed, leaders, ["root"], "inner")
+    return members.join(led, "signature", "left").selectExpr(
+        "key", "size", "coalesce(n_links, 0) AS n_links", "coalesce(leader, key) AS leader"
+    )
 
 
 def _screened_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +201,7 @@ def _in_shared_columns(entries: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set, the ``prefix`` columns that other prefixes hold too; the busiest is its ``anchor``."""
+    """Per set, the ``prefix`` columns that other prefixes hold; the busiest is its ``anchor``."""
     entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     from_commonest = Window.partitionBy("set_id").orderBy(F.desc("rows"), "shingle")
     prefixes = materialize_and_release(
@@ -222,7 +223,9 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set once for every tile, from block ``low`` to block ``high``, in which it may link."""
     prefixes = _prefixes(sets, similarity)
-    load = F.greatest(F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_entries)
+    load = F.greatest(
+        F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_entries
+    )
     blocks = materialize(prefixes.groupBy("anchor").agg(F.ceil(load).alias("blocks")))
 
     entries = prefixes.select("set_id", "size", "anchor", F.explode("prefix").alias("shingle"))

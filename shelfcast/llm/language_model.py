@@ -198,7 +198,8 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     tokens, types = _dense(totals, n_units)
 
     common = vocabulary.where(F.col("count") >= int(tokens.sum()) / shape.broadcast_words)
-    common = common.where("unit > 0").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = common.where("unit > 0").toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     counts, units = common["count"].to_numpy(), common["unit"].to_numpy().copy()
     own = np.arange(min(shape.word_units, len(common)))
     for amounts, moving in ((tokens, counts[own]), (types, 1)):
@@ -256,9 +257,14 @@ def _count_words(texts: DataFrame, shape: ModelShape) -> DataFrame:
 
 
 def _count_grams(
-    texts: DataFrame, shape: ModelShape, lexicon: Broadcast, symbols: np.ndarray, base: int, order: int
+    texts: DataFrame,
+    shape: ModelShape,
+    lexicon: Broadcast,
+    symbols: np.ndarray,
+    base: int,
+    order: int,
 ) -> DataFrame:
-    """The ``count`` of each ``gram``, with every word replaced by its unit's entry of ``symbols``."""
+    """The ``count`` of each ``gram``, with each word as its unit's entry of ``symbols``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokenized(batches, shape):

@@ -108,7 +108,7 @@ def _detections(words: Column, signatures: Sequence[Signature]) -> Column:
                 F.array(match["start"], -match["end"], -rule["priority"]).alias("order"),
                 F.struct(
                     *(match[field].alias(field) for field in ("start", "end")),
-                    *(rule[field].alias(field) for field in ("rule", "label", "priority", "pinned")),
+                    *(rule[name].alias(name) for name in ("rule", "label", "priority", "pinned")),
                 ).alias("detection"),
             ),
         )

@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import arrays
 from shelfcast.llm.corpus import uniform_draw, whole_text
 from shelfcast.llm.domains import DomainClassifier
 from shelfcast.sources.scratch import materialize
@@ -61,34 +62,26 @@ class Mixture:
         rate of the prior. Other input columns are ignored.
         """
         domains = list(self.classifier.domains)
-        posterior = F.slice("membership.posterior", 1, len(domains))
+        posterior = F.slice("member.posterior", 1, len(domains))
         return self._drawn(docs, seed).select(
             "document.doc_id",
-            "membership.n_tokens",
+            "member.n_tokens",
             F.map_from_arrays(F.lit(domains), posterior).alias("posterior"),
-            "rate",
+            "member.rate",
             "copies",
         )
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Each row of ``docs``, with all its columns, as many times as ``rates`` gives it copies."""
+        """Each row of ``docs``, with all its columns, as often as ``rates`` gives it copies."""
         rows = F.array_repeat("document", F.col("copies").cast("int"))
         return self._drawn(docs, seed).select(F.inline(rows))
 
     def _drawn(self, docs: DataFrame, seed: int) -> DataFrame:
-        descent, width = self.descent, len(self.classifier.log_priors)
-
-        @F.arrow_udf("double")
-        def fitted_rate(membership: pa.Array) -> pa.Array:
-            return pa.array(descent.replay(_matrix(membership.field("posterior"), width))[0])
-
-        membership = self.classifier.membership(docs.sparkSession)
-        draw = uniform_draw("doc_id", whole_text(), F.lit(seed))
-        return (
-            docs.select(F.struct("*").alias("document"), membership.alias("membership"), draw.alias("draw"))
-            .withColumn("rate", fitted_rate("membership"))
-            .withColumn("copies", F.floor(F.col("rate") + F.col("draw")))
-        )
+        return docs.select(
+            F.struct("*").alias("document"),
+            _membership(docs.sparkSession, self.classifier, self.descent).alias("member"),
+            uniform_draw("doc_id", whole_text(), F.lit(seed)).alias("draw"),
+        ).withColumn("copies", F.floor(F.col("member.rate") + F.col("draw")))
 
 
 def fit_mixture(
@@ -110,9 +103,10 @@ def fit_mixture(
     """
     if not set(weights) <= set(classifier.domains) or min([scale, *weights.values()]) < 0:
         raise ValueError("weights must name the classifier's domains, and nothing may be negative")
-    members = materialize(docs.select(classifier.membership(docs.sparkSession).alias("member")))
-    members, width = members.select("member.*"), len(classifier.log_priors)
-    tokens, _ = _domain_tokens(members, Descent(1.0, max_rate), width)
+    unmixed, width = Descent(1.0, max_rate), len(classifier.log_priors)
+    member = _membership(docs.sparkSession, classifier, unmixed).alias("member")
+    members = materialize(docs.select(member).select("member.n_tokens", "member.posterior"))
+    tokens, _ = _domain_tokens(members, unmixed, width)
 
     shares = np.array([weights.get(domain, np.nan) for domain in classifier.domains] + [np.nan])
     mixed = (tokens > 0) & ~np.isnan(shares)
@@ -139,13 +133,30 @@ def fit_mixture(
     return Mixture(classifier, descent, by_domain(targets), by_domain(expected))
 
 
+def _membership(spark: SparkSession, classifier: DomainClassifier, descent: Descent) -> Column:
+    """A struct of each text's ``n_tokens``, ``posterior`` and ``rate``."""
+    classify = classifier.for_tasks(spark)
+
+    def of_chunk(texts: pa.Array) -> pa.Array:
+        n_tokens, posteriors = classify(texts)
+        lists = arrays.lists(posteriors.ravel(), posteriors.shape[1] * np.arange(len(texts) + 1))
+        columns = {"n_tokens": n_tokens, "posterior": lists, "rate": descent.replay(posteriors)[0]}
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf("n_tokens long, posterior array<double>, rate double")
+    def membership(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_chunk(texts[chunk]) for chunk in arrays.chunks(texts)])
+
+    return membership(whole_text())
+
+
 def _domain_tokens(members: DataFrame, descent: Descent, width: int) -> np.ndarray:
     """The expected tokens of each domain, at the current rates and at the rates ahead."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, width))
         for batch in batches:
-            posteriors = _matrix(batch["posterior"], width)
+            posteriors = batch["posterior"].flatten().to_numpy().reshape(-1, width)
             sums += (descent.replay(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
         yield pa.record_batch({"cell": np.arange(sums.size), "tokens": sums.ravel()})
 
@@ -154,7 +165,3 @@ def _domain_tokens(members: DataFrame, descent: Descent, width: int) -> np.ndarr
     for cell, tokens in sums.collect():
         totals.flat[cell] = tokens
     return totals
-
-
-def _matrix(posteriors: pa.Array, width: int) -> np.ndarray:
-    return posteriors.flatten().to_numpy().reshape(-1, width)

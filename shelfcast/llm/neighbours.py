@@ -68,7 +68,7 @@ class VectorIndex:
         return int(np.quantile(distances, recall, method="higher")) if len(distances) else BITS
 
     def brute_force(self, few_queries: DataFrame, k: int) -> DataFrame:
-        """The exact result of ``search`` in one scan, for usable queries that are few enough to collect."""
+        """Exact neighbours in one scan, for usable queries few enough to collect."""
         asked, rotation = few_queries.select("vec_id", "embedding").toArrow(), self.rotation
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,14 +119,15 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return (
-        vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        vectors.where(F.col("vec_id").isNotNull() & finite)
+        .where(F.exists("embedding", lambda x: x != 0))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
     )
 
 
 def _in_cells(rows: DataFrame, dealt: tuple[str, int], repeated: tuple[str, int]):
-    """Deal ``rows`` along one side of the grid of shards and blocks, and repeat them along the other."""
+    """Deal ``rows`` along one side of the grid of cells, and repeat them along the other."""
     (own, parts), (other, copies) = dealt, repeated
     return (
         rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))

@@ -186,6 +186,7 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
         texts = arrays.byte_strings(data, ends[arrays.offsets_of(counts)])
         if not model.adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     return decode_chunk

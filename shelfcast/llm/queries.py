@@ -102,7 +102,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    verdict = ["base_failed", "kept", "rejected_by"]
+    return judge_quality(docs, rules).select("doc_id", *counts, *verdict)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

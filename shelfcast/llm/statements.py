@@ -10,7 +10,8 @@ WITH RECURSIVE texts AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 3, 1))
     ]) AS shingle
     FROM texts
     WHERE len(words) > 0
@@ -60,7 +61,8 @@ counted AS (
     SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT
+        *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 )
 SELECT

@@ -202,7 +202,7 @@ def _count_buckets(
 def _bucket_runs(
     batches: Iterator[pa.RecordBatch], bucket_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Rows sorted by bucket, as runs of whole buckets (true) or parts of too large a one (false)."""
+    """Rows sorted by bucket, as runs of whole buckets (true) or parts of a large one (false)."""
     held, too_large = [], None
     for batch in batches:
         for chunk in arrays.chunks(batch["packed"], min(arrays.CHUNK_BYTES, bucket_bytes)):

@@ -56,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero ``weights`` and their sorted ``features``; the hash ranges bound their number."""
+    """The non-zero ``weights`` and their ``features``; the hash ranges bound their number."""
 
     features: np.ndarray
     weights: np.ndarray

@@ -29,8 +29,8 @@ class Splitter:
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text`` with the best total score; ties go to the longer last piece."""
-        children, failures, outputs, step = self._children, self._failures, self._outputs, self._step
-        state, best, last = 0, [0.0], [""]
+        children, failures, outputs = self._children, self._failures, self._outputs
+        step, state, best, last = self._step, 0, [0.0], [""]
         for character in text:
             while state and character not in children[state]:
                 state = failures[state]

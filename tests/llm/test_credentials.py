@@ -51,7 +51,8 @@ def base_spans(text) -> list[str]:
 
 def test_weak_parts_are_reported_only_with_their_partners(spark):
     rows = scan_secrets(documents(spark, enumerate(KINDS))).collect()
-    assert {r.doc_id: [span.kind for span in r.spans] for r in rows} == dict(enumerate(KINDS.values()))
+    found = {row.doc_id: [span.kind for span in row.spans] for row in rows}
+    assert found == dict(enumerate(KINDS.values()))
 
 
 def test_each_secret_is_linked_to_its_nearest_parts(spark):
@@ -74,7 +75,8 @@ def test_the_report_matches_plain_regular_expressions(spark, corpus, tmp_path):
     for doc_id, text in rows:
         spans = base_spans(text)
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in _BASE]
-        expected.append((doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), spans))
+        digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, spans))
     listed = [
         (*row[:5], [s for s in row.spans.split(",") if s.split(":")[0] in queries.BASE_SECRETS])
         for row in report

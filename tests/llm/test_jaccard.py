@@ -43,7 +43,7 @@ def all_pairs_join(rows, similarity) -> list[tuple]:
 
 
 def crowded_rows() -> list[tuple]:
-    """Near copies around the threshold, exact copies, a chain, shared boilerplate and short texts."""
+    """Near copies around the threshold, exact copies, a chain, boilerplate and short texts."""
     chance, texts = random.Random(3), []
     for _ in range(90):
         words = prose(1, 120).split()

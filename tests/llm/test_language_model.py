@@ -55,7 +55,8 @@ def test_the_corpus_scores_are_exact_and_beat_unigrams_on_held_out_texts(spark,
 def test_odd_rows_and_words_that_are_not_broadcast(spark, trained):
     rows = [*((n, prose(n, 200, "ab")) for n in range(60)), *ODD_ROWS]
     training = rows[5:] if trained else []
-    scored = fit_class_model(documents(spark, training), SMALL).score(documents(spark, rows)).collect()
+    model = fit_class_model(documents(spark, training), SMALL)
+    scored = model.score(documents(spark, rows)).collect()
     found, expected = [row[:4] for row in scored], unigram_rows([t for _, t in training], rows)
     # Two texts share their id and length, so only the score can pair them up.
     assert_same_rows(sorted(found, key=itemgetter(3)), sorted(expected, key=itemgetter(3)))
@@ -72,7 +73,8 @@ def test_a_score_is_the_product_of_transitions_and_emissions_that_each_sum_to_on
     history, expected = (0, 0), 0.0
     for word in ["c", "unknown", "a"]:
         peers = sum(counts[other] + 0.1 for other in counts if classes[other] == classes[word])
-        expected += model.transitions[*history, classes[word]] + math.log10((counts[word] + 0.1) / peers)
+        expected += model.transitions[*history, classes[word]]
+        expected += math.log10((counts[word] + 0.1) / peers)
         history = (history[1], classes[word])
     [row] = model.score(documents(spark, [(1, "C unknown a")])).collect()
     assert row.score == pytest.approx(expected + model.transitions[*history, 0])
@@ -86,5 +88,6 @@ def test_exchange_recovers_the_classes_of_a_made_up_grammar(spark):
         text = [0, *(chance.choice(group) for group in groups * 2), 0]
         bigrams.update(zip(text, text[1:]))
     rows = [(*pair, count) for pair, count in bigrams.items()]
-    classes = exchange_classes(small_frame(spark, rows, "left int, right int, count long"), 31, 4, 8)
+    table = small_frame(spark, rows, "left int, right int, count long")
+    classes = exchange_classes(table, n_words=31, n_classes=4, passes=8)
     assert sorted(sorted(set(classes[list(group)])) for group in groups) == [[1], [2], [3]]

@@ -46,7 +46,8 @@ def base_report(doc_id, text) -> tuple:
         if words[at : at + len(rule.pattern.split())] == rule.pattern.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def test_statements_get_the_most_specific_label(spark):

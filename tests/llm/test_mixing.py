@@ -37,7 +37,8 @@ def test_expected_tokens_meet_the_targets(docs, classifier, weights):
     rows = mixture.rates(docs).collect()
     total = 2 * sum(row.n_tokens for row in rows)
     for domain, weight in zip(LETTERS, weights):
-        assert expected_tokens(rows, domain) / total == pytest.approx(weight / sum(weights), abs=2e-4)
+        share = expected_tokens(rows, domain) / total
+        assert share == pytest.approx(weight / sum(weights), abs=2e-4)
     assert len(rows) == docs.count()
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
     assert all(0.05 < row.posterior["hot"] < 0.95 for row in rows if row.doc_id == 300)

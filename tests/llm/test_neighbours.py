@@ -55,7 +55,8 @@ def test_recall_holds_for_long_vectors_of_unequal_norms_in_many_shards(spark):
     frame = vectors_of(spark, vectors.items())
     index = build_index(frame, sample_rows=500)
     sharded = VectorIndex(index.rows, index.size, index.rotation, shard_rows=400, block_rows=30)
-    assert recall_of(sharded.search(frame.where("vec_id % 20 = 0"), 10).collect(), vectors, 10) >= 0.9
+    found = sharded.search(frame.where("vec_id % 20 = 0"), 10).collect()
+    assert recall_of(found, vectors, 10) >= 0.9
 
 
 def test_odd_vectors_ties_and_a_radius_that_finds_too_few(spark):

@@ -27,7 +27,8 @@ ROWS = [*enumerate(TEXTS), *ODD_ROWS]
 
 @pytest.fixture
 def proto():
-    return ModelProto.FromString(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL).read_bytes())
+    path = Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
+    return ModelProto.FromString(path.read_bytes())
 
 
 def saved(spark, proto, folder):
@@ -46,7 +47,8 @@ def test_bpe_ids_are_the_librarys(spark, proto):
 
 
 def test_the_ids_of_the_corpus_are_the_librarys(spark, corpus, proto):
-    assert_same_rows(queries.token_ids(spark, corpus.path), library_rows(proto, corpus.texts.items()))
+    encoded = queries.token_ids(spark, corpus.path)
+    assert_same_rows(encoded, library_rows(proto, corpus.texts.items()))
 
 
 def test_unigram_ids_are_the_librarys(spark, proto, tmp_path):

@@ -23,7 +23,8 @@ def test_every_stage_does_its_part(spark, tmp_path):
     toxic = {n: f"zork {prose(n, 60, 'klm')} zork" for n in range(300, 360)}
     planted = {400: clean[7] + " more", 401: f"{prose(401, 30)} password=made-up-for-the-test"}
     docs = documents(spark, [*(clean | toxic | planted).items(), *ODD_ROWS])
-    docs = docs.withColumn("lang", F.expr("if(doc_id BETWEEN 0 AND 299, elt(int(doc_id % 2) + 1, 'de', 'en'), NULL)"))
+    language = "if(doc_id BETWEEN 0 AND 299, if(doc_id % 2 = 0, 'de', 'en'), NULL)"
+    docs = docs.withColumn("lang", F.expr(language))
     folder = write_tables(docs, [(n, int(n in toxic)) for n in range(20, 350)], tmp_path)
 
     results = []
@@ -34,7 +35,8 @@ def test_every_stage_does_its_part(spark, tmp_path):
         [(row.doc_id, row.text) for row in result.collect()] for result in results[:-1]
     )
     assert set(polite) == {*(clean | planted).items(), *ODD_ROWS}
-    assert len(distinct) == len(set(distinct)) and set(polite) - set(distinct) == {(400, planted[400])}
+    assert len(distinct) == len(set(distinct))
+    assert set(polite) - set(distinct) == {(400, planted[400])}
     assert set(masked) - set(distinct) == {(401, f"{prose(401, 30)} <redacted>")}
     assert set(mixed) < set(masked) and len(set(mixed)) < len(mixed)
     decoded = pieces.decode(results[-1], pieces.load_model(spark, queries.PIECE_MODEL)).collect()
@@ -42,7 +44,8 @@ def test_every_stage_does_its_part(spark, tmp_path):
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(documents(spark, []), [], tmp_path)).collect() == []
+    folder = write_tables(documents(spark, []), [], tmp_path)
+    assert corpus_pipeline.run(spark, folder).collect() == []
 
 
 @pytest.mark.parametrize("job", [queries.license_report, queries.secret_report])

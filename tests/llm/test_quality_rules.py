@@ -28,9 +28,11 @@ def plain_statistics(doc_id, text) -> tuple:
 
 def test_statistics_of_odd_rows_and_no_rules_without_labels(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = ["a\n\n \n \na\na\r\na \na", "x x x x", "a b c A b c <#>", half, half + " " + prose(2, 3)]
+    texts = ["a\n\n \n \na\na\r\na \na", "x x x x", "a b c A b c <#>"]
+    texts += [half, f"{half} {prose(2, 3)}"]
     rows = [*enumerate(texts), *ODD_ROWS]
-    docs, labels = documents(spark, rows), small_frame(spark, [(3, None)], "doc_id long, quality int")
+    docs = documents(spark, rows)
+    labels = small_frame(spark, [(3, None)], "doc_id long, quality int")
     assert learn_quality_rules(docs, labels) == []
     expected = [(*row, not row[-1]) for row in (plain_statistics(*row) for row in rows)]
     assert_same_rows(judge_quality(docs, []).select(*BASE, "kept"), expected)
@@ -44,10 +46,12 @@ def test_the_verdicts_carry_the_exact_statistics(spark, corpus):
 
 
 def test_rules_reject_held_out_junk_and_keep_clean_documents(spark, large_corpus):
-    docs, labels = (queries.read_table(spark, large_corpus.path, t) for t in ("documents", "labels"))
+    docs = queries.read_table(spark, large_corpus.path, "documents")
+    labels = queries.read_table(spark, large_corpus.path, "labels")
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     tested = judge_quality(docs, rules).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(tested.where("doc_id % 2 = 1").selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    held_out = tested.where("doc_id % 2 = 1").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(held_out.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1 and len(rules) <= 12
 
 

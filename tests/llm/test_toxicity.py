@@ -20,7 +20,8 @@ def order_model(spark):
     """Only the order of two made-up words, with any word between them, tells the classes apart."""
     pairs = ("zork {} blip", "blip {} zork")
     rows = [(n, f"{prose(n, 6)} {pairs[n % 2].format(prose(-n, 1, 'xyz'))}") for n in range(600)]
-    labels = [*((n, n % 2) for n in range(600)), (900, 0), (904, None), (905, 0), (905, 0), (None, 1)]
+    labels = [(n, n % 2) for n in range(600)]
+    labels += [(900, 0), (904, None), (905, 0), (905, 0), (None, 1)]
     return fit_toxicity(documents(spark, rows + ODD_ROWS), labels_of(spark, labels))
 
 
