@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import pieces, queries
+from shelfcast.llm.__main__ import main
 from shelfcast.session import small_frame
 from shelfcast.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -48,6 +49,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_the_command_writes_a_jobs_result(spark, corpus, tmp_path):
+    main(["license_report", corpus.path, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(corpus.texts)
+
+
 @pytest.mark.parametrize("job", [queries.license_report, queries.secret_report])
 def test_the_scans_are_one_pass_in_the_jvm(spark, corpus, capsys, job):
     job(spark, corpus.path).explain()
