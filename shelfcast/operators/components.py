@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotConvergedError
 from shelfcast.operators.joins import join_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, short_lived_results
 
 MAX_PASSES = 100
 
@@ -19,13 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    edges = materialize(
-        links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
-    for _ in range(MAX_PASSES):
-        if _only_stars(edges):
-            return edges.selectExpr("high AS node", "low AS root")
-        edges = materialize(_small_star(_large_star(edges)))
+    spark = links.sparkSession
+    ordered = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    with short_lived_results(spark) as keep_result:
+        edges = materialize(ordered.distinct())
+        for _ in range(MAX_PASSES):
+            if _only_stars(edges):
+                return keep_result(edges.selectExpr("high AS node", "low AS root"))
+            with short_lived_results(spark) as keep_edges:
+                edges = keep_edges(_small_star(_large_star(edges)))
     raise NotConvergedError(f"components were still merging after {MAX_PASSES} passes")
 
 

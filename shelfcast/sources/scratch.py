@@ -7,9 +7,10 @@ before it broadcasts one side of a join.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def short_lived_results(spark: SparkSession) -> Iterator[None]:
-    """Keep what this thread materializes only until the block ends, for jobs that never end."""
+def short_lived_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what this thread materializes only until the block ends.
+
+    Gives a ``materialize`` whose results outlast the block, as if they were made before it.
+    """
+    outside = copy_context()
     with Location(spark, shared_folder(spark)).short_lived_child("block") as folder:
         token = _block_folder.set(folder)
         try:
-            yield
+            yield partial(outside.run, materialize)
         finally:
             _block_folder.reset(token)
 
