@@ -69,6 +69,8 @@ def _assign(points: DataFrame, clusters: int) -> DataFrame:
         model = KMeans(
             k=clusters, predictionCol="cluster_id", maxIter=_MAX_STEPS, tol=1e-9, seed=SEED + start
         ).fit(points)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise NotConvergedError(f"the centres were still moving after {_MAX_STEPS} steps")
         if all(model.summary.clusterSizes):
             return model.transform(points)
     raise NotConvergedError(f"no start out of {_MAX_STARTS} filled all {clusters} clusters")

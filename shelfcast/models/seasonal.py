@@ -30,8 +30,15 @@ from shelfcast.sources.scratch import materialize
 WEEKS_PER_YEAR = 365.25 / 7
 MAX_HARMONICS = 3
 
-_MIN_WEEKS_FOR_SEASON = 52
-_MIN_WEEKS_FOR_DYNAMICS = 10
+
+class MinimumWeeks(NamedTuple):
+    """The history that a series needs for yearly terms, and for errors that carry over.
+
+    Below ``dynamics`` its interval is also at least as wide as that of a Poisson count.
+    """
+
+    season: int = 52
+    dynamics: int = 10
 
 
 class _Errors(NamedTuple):
@@ -69,7 +76,12 @@ _ERROR_MODELS = (
 )
 
 
-def seasonal_forecasts(fact: DataFrame, horizon_weeks: int = 8, level: float = 0.95) -> DataFrame:
+def seasonal_forecasts(
+    fact: DataFrame,
+    horizon_weeks: int = 8,
+    level: float = 0.95,
+    needed: MinimumWeeks = MinimumWeeks(),
+) -> DataFrame:
     """Forecast the weeks after the fact's last one, for every product and country.
 
     One row per series and ``horizon``: the chosen ``model`` with its number of ``harmonics``, the
@@ -77,10 +89,15 @@ def seasonal_forecasts(fact: DataFrame, horizon_weeks: int = 8, level: float = 0
     week's demand with probability ``level``.
     """
     last_week = F.trunc(last_sale_date(fact), "week")
-    return _forecast(_weeks_with_rows(fact), last_week, horizon_weeks, level)
+    return _forecast(_weeks_with_rows(fact), last_week, horizon_weeks, level, needed)
 
 
-def seasonal_backtest(fact: DataFrame, horizon_weeks: int = 8, level: float = 0.95) -> DataFrame:
+def seasonal_backtest(
+    fact: DataFrame,
+    horizon_weeks: int = 8,
+    level: float = 0.95,
+    needed: MinimumWeeks = MinimumWeeks(),
+) -> DataFrame:
     """Forecast the fact's last weeks from those before them, and score the result per horizon.
 
     ``mean_mae`` and ``mean_rmse`` are the errors of each series' plain mean, the bar to clear.
@@ -95,7 +112,7 @@ def seasonal_backtest(fact: DataFrame, horizon_weeks: int = 8, level: float = 0.
 
     forecast, mean = F.col("forecast"), F.col("sold") / F.col("history_weeks")
     return (
-        _forecast(known, origin, horizon_weeks, level)
+        _forecast(known, origin, horizon_weeks, level, needed)
         .join(sold, list(SERIES))
         .join(held_out, [*SERIES, "week_start"], "left")
         .withColumn(TARGET, F.coalesce("demand", F.lit(0)))
@@ -118,7 +135,9 @@ def _weeks_with_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def _forecast(weekly: DataFrame, last_week: Column, horizon_weeks: int, level: float) -> DataFrame:
+def _forecast(
+    weekly: DataFrame, last_week: Column, horizon_weeks: int, level: float, needed: MinimumWeeks
+) -> DataFrame:
     weeks_ago = F.datediff(last_week, "week_start") / 7
     series = (
         weekly.withColumn("ago", weeks_ago.cast("int"))
@@ -130,7 +149,7 @@ def _forecast(weekly: DataFrame, last_week: Column, horizon_weeks: int, level: f
         )
     )
     fitted = series.sortWithinPartitions("history_weeks").mapInArrow(
-        partial(_forecast_batches, horizon=horizon_weeks, level=level),
+        partial(_forecast_batches, horizon=horizon_weeks, level=level, needed=needed),
         "stock_code string, country string, last_week date, history_weeks int, model string, "
         "harmonics int, forecast array<double>, lower array<double>, upper array<double>",
     )
@@ -148,7 +167,7 @@ def _forecast(weekly: DataFrame, last_week: Column, horizon_weeks: int, level: f
 
 
 def _forecast_batches(
-    batches: Iterator[pa.RecordBatch], horizon: int, level: float
+    batches: Iterator[pa.RecordBatch], horizon: int, level: float, needed: MinimumWeeks
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["history_weeks"].to_numpy()
@@ -158,7 +177,7 @@ def _forecast_batches(
             demand = np.zeros((weeks, len(rows)))
             demand[weeks - 1 - sales.field("ago").to_numpy(), owners] = sales.field("demand")
 
-            names, harmonics, bands = _choose(np.sqrt(demand), horizon, level)
+            names, harmonics, bands = _choose(np.sqrt(demand), horizon, level, needed)
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * horizon
             rows = rows.drop_columns("sales").append_column("model", pa.array(names))
             rows = rows.append_column("harmonics", pa.array(harmonics, pa.int32()))
@@ -167,29 +186,33 @@ def _forecast_batches(
             yield rows
 
 
-def _choose(roots: np.ndarray, horizon: int, level: float) -> tuple[list, list, tuple]:
+def _choose(
+    roots: np.ndarray, horizon: int, level: float, needed: MinimumWeeks
+) -> tuple[list, list, tuple]:
     """Fit all candidates to series of one length, one per column, and keep the best for each."""
     weeks, count = roots.shape
     names, harmonics = np.empty(count, dtype=object), np.zeros(count, dtype=int)
     least, shocks = np.full(count, np.inf), np.zeros((weeks, count))
     centre, widening = np.zeros((horizon, count)), np.zeros((horizon, count))
-    for fit in _candidates(roots, horizon):
+    for fit in _candidates(roots, horizon, needed):
         better = fit.aicc < least
         for kept, new in zip((names, harmonics, least, shocks, centre, widening), fit, strict=True):
             np.copyto(kept, new, where=better)
-    bands = _bands(roots.mean(axis=0), shocks, centre.clip(0), widening, level)
+    # The root of a Poisson count varies by about 1/2, which is all there is to go by at first.
+    floor = 0.5 if weeks < needed.dynamics else 0.0
+    bands = _bands(roots.mean(axis=0), shocks, centre.clip(0), widening, level, floor)
     return names.tolist(), harmonics.tolist(), bands
 
 
-def _candidates(roots: np.ndarray, horizon: int) -> Iterator[_Fit]:
+def _candidates(roots: np.ndarray, horizon: int, needed: MinimumWeeks) -> Iterator[_Fit]:
     """Fit each model that the series are long enough for, by conditional least squares."""
     weeks = len(roots)
-    most_harmonics = MAX_HARMONICS if weeks >= _MIN_WEEKS_FOR_SEASON else 0
+    most_harmonics = MAX_HARMONICS if weeks >= needed.season else 0
     angle = np.arange(weeks + horizon) * (2 * np.pi / WEEKS_PER_YEAR)
     waves = (wave(k * angle) for k in range(1, most_harmonics + 1) for wave in (np.sin, np.cos))
     design = np.column_stack([np.ones_like(angle), *waves])
 
-    for errors in _ERROR_MODELS if weeks >= _MIN_WEEKS_FOR_DYNAMICS else _ERROR_MODELS[:1]:
+    for errors in _ERROR_MODELS if weeks >= needed.dynamics else _ERROR_MODELS[:1]:
         root_shocks, design_shocks = errors.shocks(roots), errors.shocks(design[:weeks])
         carry_on = errors.ar ** np.arange(horizon)
         echoes = np.append(1.0, (errors.ar - errors.ma) * carry_on[:-1])
@@ -215,7 +238,12 @@ def _candidates(roots: np.ndarray, horizon: int) -> Iterator[_Fit]:
 
 
 def _bands(
-    usual: np.ndarray, shocks: np.ndarray, centre: np.ndarray, widening: np.ndarray, level: float
+    usual: np.ndarray,
+    shocks: np.ndarray,
+    centre: np.ndarray,
+    widening: np.ndarray,
+    level: float,
+    floor: float,
 ) -> tuple:
     """Back to units: the expected demand and its interval.
 
@@ -225,8 +253,6 @@ def _bands(
     """
     tail = (1 + level) / 2
     deviation = np.sqrt(np.mean(shocks**2, axis=0))
-    # The root of a Poisson count varies by about 1/2, which is all there is to go by at first.
-    floor = 0.5 if len(shocks) < _MIN_WEEKS_FOR_DYNAMICS else 0.0
     normal = NormalDist().inv_cdf(tail) * np.maximum(deviation, floor)
     observed = np.quantile(shocks, tail, axis=0, method="higher")
     lower = (centre - widening * normal).clip(0) ** 2
