@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import day_of, days_between, month_of
 from shelfcast.functions.cleaning import is_complete, is_return
 from shelfcast.functions.numbers import sum_where
+from shelfcast.operators.pairs import count_pairs
 from shelfcast.operators.staging import earliest_copies
 from shelfcast.schemas import BUSINESS_COLUMNS, LOAD, MONEY_TOTAL
-from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 MAX_AGE_DAYS = 14
 MAX_DELAY_DAYS = 14
 
 _EXACT_TOTAL = "decimal(28,4)"
-_FILES_PER_BLOCK = 256
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -175,40 +174,15 @@ def product_join_faults(fact: DataFrame, products: DataFrame) -> DataFrame:
 def file_overlaps(raw: DataFrame) -> DataFrame:
     """The pairs of source files that share lines, with the distinct lines of each and of both.
 
-    Lines are never paired. They are counted by the set of files that they occur in, and only the
-    distinct sets are expanded, so a million lines common to ten files cost 45 rows. A set of k
-    files puts k(k-1)/2 rows into the answer, so it is always tiny next to the answer itself.
+    Lines are never paired: a million lines that the same ten files hold cost 45 rows.
     """
-    file_sets = materialize(
-        raw.groupBy(*BUSINESS_COLUMNS)
-        .agg(F.sort_array(F.collect_set("source_file")).alias("files"))
-        .groupBy("files")
-        .agg(F.count("*").alias("lines"))
-    )
-    sizes = (
-        file_sets.select(F.explode("files").alias("file"), "lines")
-        .groupBy("file")
-        .agg(F.sum("lines"))
-    )
+    line = F.struct(*BUSINESS_COLUMNS).alias("group")
+    members = materialize(raw.select(line, F.col("source_file").alias("item")).distinct())
+    sizes = materialize(members.groupBy("item").count())
     return (
-        _file_pairs(file_sets.where("size(files) > 1"))
-        .groupBy("file_a", "file_b")
-        .agg(F.sum("lines").alias("shared_lines"))
+        count_pairs(members)
+        .toDF("file_a", "file_b", "shared_lines")
         .join(sizes.toDF("file_a", "lines_a"), "file_a")
         .join(sizes.toDF("file_b", "lines_b"), "file_b")
         .select("file_a", "file_b", "shared_lines", "lines_a", "lines_b")
     )
-
-
-def _file_pairs(file_sets: DataFrame) -> DataFrame:
-    """Expand sets block by block, so that the pairs of a large set come from many tasks."""
-    size = _FILES_PER_BLOCK
-    return (
-        file_sets.selectExpr("*", f"explode(sequence(1, size(files), {size})) AS i")
-        .repartition(shuffle_partitions(file_sets.sparkSession))
-        .selectExpr("*", f"explode(sequence(i, size(files), {size})) AS j")
-        .selectExpr("lines", f"slice(files, i, {size}) AS a", f"slice(files, j, {size}) AS b")
-        .selectExpr("lines", "explode(a) AS file_a", "b")
-        .selectExpr("lines", "file_a", "explode(b) AS file_b")
-        .where("file_a < file_b")
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.components import connected_components
 from shelfcast.operators.joins import join_as_of
+from shelfcast.operators.pairs import count_pairs
 from shelfcast.operators.ranking import running_totals
 from shelfcast.session import overridden, small_frame
 from tests.support.compare import assert_same_rows
@@ -61,3 +62,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         roots = connected_components(small_frame(spark, links, "a int, b int")).collect()
     groups = (range(100), range(200, 300), range(301, 304))
     assert sorted(roots) == [(node, group[0]) for group in groups for node in group[1:]]
+
+
+def test_pairs_are_counted_once_although_no_row_holds_a_large_group(spark):
+    members = spark.range(1200).selectExpr(
+        "explode(array(-1, id % 400, 1000 + id, 5000 + id DIV 600)) AS group", "id AS item"
+    )
+    wrong = "groups <> 1 + int(a % 400 = b % 400) + int(a DIV 600 = b DIV 600) OR a >= b"
+    pairs = count_pairs(members, block_items=50).selectExpr("count(*)", f"count_if({wrong})")
+    assert pairs.first() == (1200 * 1199 // 2, 0)
