@@ -12,14 +12,13 @@ shuffle, whatever the number of parts in a scope or of copies of a document.
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import whole_text
-from shelfcast.llm.spans import find_matches, let, replace_spans, running
+from shelfcast.llm.spans import constant_rows, find_matches, let, replace_spans, running
 
 ROLES = SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 # Evidence of a part that is known by its shape only, by the name it is given, or beyond doubt.
@@ -44,10 +43,15 @@ class Part(NamedTuple):
     evidence: int
     pattern: str
     alone: bool = False
-    markers: Sequence[str] = ()
-    check: str | None = None
+    markers: Sequence[str] = ("",)
+    check: str = ""
 
 
+_PART_FIELDS = (
+    "order int, kind string, role string, evidence int, pattern string, alone boolean, "
+    "markers array<string>, check string"
+)
+
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SIGNS = (":", "=")
 _KEY_CHARACTER = "[A-Za-z0-9+/_.=-]"
@@ -192,33 +196,33 @@ def _candidates(text: Column, parts: Sequence[Part]) -> Column:
     leading, supporting = [], []
     for order, part in enumerate([*parts, _BREAK]):
         group = leading if part.alone or part.role == SECRET else supporting
-        group.append(_occurrences(text, part, order))
+        group.append(part._asdict() | {"order": order})
     return let(
-        F.concat(*leading),
+        _occurrences(text, leading),
         lambda found: F.when(
-            F.size(found) > 0, F.sort_array(F.concat(found, *supporting))
+            F.size(found) > 0, F.sort_array(F.concat(found, _occurrences(text, supporting)))
         ).otherwise(found),
     )
 
 
-def _occurrences(text: Column, part: Part, order: int) -> Column:
-    matches = find_matches(text, F.lit(part.pattern))
-    if part.check:
-        matches = F.filter(matches, lambda match: match["value"].rlike(part.check))
-    found = F.transform(
-        matches,
-        lambda match: F.struct(
-            match["start"].alias("start"),
-            F.lit(order).alias("order"),
-            match["end"].alias("end"),
-            *(F.lit(getattr(part, name)).alias(name) for name in ("kind", "role", "evidence")),
-            F.lit(part.alone).alias("alone"),
-        ),
-    )
-    if not part.markers:
-        return found
-    marked = reduce(operator.or_, map(text.contains, part.markers))
-    return F.when(marked, found).otherwise(F.array())
+def _occurrences(text: Column, parts: Sequence[dict]) -> Column:
+    def is_marked(part: Column) -> Column:
+        return F.exists(part["markers"], lambda marker: text.contains(marker))
+
+    def matches_of(part: Column) -> Column:
+        matches = find_matches(text, part["pattern"])
+        return F.transform(
+            F.filter(matches, lambda match: F.rlike(match["value"], part["check"])),
+            lambda match: F.struct(
+                match["start"].alias("start"),
+                part["order"].alias("order"),
+                match["end"].alias("end"),
+                *(part[name].alias(name) for name in ("kind", "role", "evidence", "alone")),
+            ),
+        )
+
+    marked = F.filter(constant_rows(parts, _PART_FIELDS), is_marked)
+    return F.flatten(F.transform(marked, matches_of))
 
 
 def _in_scopes(candidates: Column) -> Column:

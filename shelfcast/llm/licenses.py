@@ -6,7 +6,6 @@ inside another is suppressed, as "general public license" is inside "lesser gene
 license", and of two neighbours that overlap in part, the one of lower priority is.
 """
 
-import json
 import tomllib
 from collections.abc import Sequence
 from importlib import resources
@@ -16,16 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import whole_text
-from shelfcast.llm.spans import find_matches, furthest_ends, let
+from shelfcast.llm.spans import constant_rows, find_matches, furthest_ends, let
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MENTION, NAME, NOTICE, TEXT, DENIAL = range(1, 6)
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PRIORITIES = {"denial": DENIAL, "text": TEXT, "notice": NOTICE, "name": NAME, "mention": MENTION}
-_RULES_TYPE = (
-    "array<struct<rule: int, label: string, priority: int, keywords: array<string>, "
-    "pattern: string, pinned: boolean>>"
+_RULE_FIELDS = (
+    "rule int, label string, priority int, keywords array<string>, pattern string, pinned boolean"
 )
 
 
@@ -98,7 +96,7 @@ def _detections(words: Column, signatures: Sequence[Signature]) -> Column:
         rule._asdict() | {"rule": number, "pattern": f" (?:{rule.pattern})(?= )"}
         for number, rule in enumerate(signatures)
     ]
-    rules = F.from_json(F.lit(json.dumps(records)), _RULES_TYPE)
+    rules = constant_rows(records, _RULE_FIELDS)
     keywords = sorted({keyword for rule in signatures for keyword in rule.keywords})
 
     def matches_of(rule: Column, line: Column) -> Column:

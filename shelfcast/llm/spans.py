@@ -4,8 +4,9 @@ All work stays inside the row, so a scan needs no shuffle, and a text with m mat
 m log m steps beyond reading it.
 """
 
+import json
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 _PAGE = 2048
 
 
+def constant_rows(rows: Sequence[Mapping], fields: str) -> Column:
+    """Rules as one constant array of structs, so that the plan does not grow with their number."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often, or in whatever loop, it is used."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
