@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import TableSpec
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
 
 def compare_states(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
@@ -28,3 +28,18 @@ def compare_states(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
         action.alias("action"),
         F.expr(f"array_compact(array({differing})) AS changed_columns"),
     )
+
+
+def fates(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys of ``before``, each with its ``action`` and its values in ``after``, or nulls."""
+    values = F.struct(*(name for name in spec.columns if name not in spec.key))
+    action = (
+        F.when(F.col("_new").isNull(), DELETED)
+        .when(F.col("_new").eqNullSafe(F.col("_old")), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return (
+        before.select(*spec.key, values.alias("_old"))
+        .join(after.select(*spec.key, values.alias("_new")), list(spec.key), "left")
+        .select(*spec.key, "_new.*", action.alias("action"))
+    )

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import day_of
+from shelfcast.functions.cleaning import clean_country
 from shelfcast.functions.numbers import strict_cast
-from shelfcast.operators.staging import stock_items
+from shelfcast.operators.joins import keep_keys
+from shelfcast.operators.staging import invoice_days, stock_items
 from shelfcast.schemas import DAILY_SALES, GRAIN
 
 _SUMS = {
@@ -68,6 +71,18 @@ def daily_totals(staged: DataFrame) -> DataFrame:
     return total_by_day(line_figures(staged))
 
 
+def lines_of_same_days(lines: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``lines``, raw or staged, that share a fact row with the staged lines ``changed``.
+
+    Lines of other days are dropped in the scan, and the rest before anything else shuffles them.
+    """
+    key = F.struct("stock_code", day_of("invoice_date"), clean_country(F.col("country")))
+    changed = stock_items(changed)
+    same_days = lines.where(day_of("invoice_date").isin(invoice_days(changed)))
+    touched = changed.select(key.alias("_key"))
+    return keep_keys(same_days.withColumn("_key", key), touched).drop("_key")
+
+
 def product_dimension(staged: DataFrame) -> DataFrame:
     """One row per product: latest description, first and last day seen, and country reach.
 

@@ -1,9 +1,12 @@
 """From raw invoice lines to staged ones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cleaning
+from shelfcast.functions.calendar import day_of
 from shelfcast.schemas import BUSINESS_COLUMNS
 
 
@@ -50,6 +53,11 @@ def unseen_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def invoice_days(lines: DataFrame) -> list[date]:
+    """The days on which complete ``lines`` were invoiced. The calendar bounds this list."""
+    return [day for (day,) in lines.select(day_of("invoice_date")).distinct().collect()]
+
+
 def stock_items(staged: DataFrame) -> DataFrame:
     """The staged lines that concern products rather than fees."""
     return staged.where("is_stock_item")

@@ -142,7 +142,7 @@ def load(
     if files_skipped and all_or_nothing:
         raise RefusedLoadError(f"{files_skipped} file(s) cannot be loaded, such as {example}")
     if mode is LoadMode.REPLACE and not files_loaded:
-        raise RefusedLoadError(f"nothing to replace the rows with; {example or 'no file was found'}")
+        raise RefusedLoadError(f"no file can replace the old rows: {example or 'none was found'}")
 
     raw, load_log, loaded_at = warehouse.raw, warehouse.load_log, audit_time()
     raw.create()

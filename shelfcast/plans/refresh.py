@@ -6,19 +6,28 @@ to, the stage falls back to its full build.
 """
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import audit_time, day_of
+from shelfcast.functions.calendar import audit_time
 from shelfcast.operators.changes import UNCHANGED, compare_states
 from shelfcast.operators.features import product_features
 from shelfcast.operators.joins import keep_keys
-from shelfcast.operators.marts import daily_sales, merge_dimensions, product_dimension
-from shelfcast.operators.staging import clean_lines, complete_lines, stock_items, unseen_lines
+from shelfcast.operators.marts import (
+    daily_sales,
+    lines_of_same_days,
+    merge_dimensions,
+    product_dimension,
+)
+from shelfcast.operators.staging import (
+    clean_lines,
+    complete_lines,
+    invoice_days,
+    stock_items,
+    unseen_lines,
+)
 from shelfcast.plans import build
-from shelfcast.schemas import GRAIN
 from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Progress, Table, Version
@@ -46,12 +55,13 @@ def merge_staging(warehouse: Warehouse) -> int:
     if build.is_current(staging, raw):
         return 0
     merged, latest = _version_taken(staging.version(), raw), raw.version()
-    increment = None if merged is None else raw.appended_between(merged, latest)
-    if increment is None:
+    parts = None if merged is None else raw.split_since(merged, latest)
+    if parts is None:
         return build.build_staging(warehouse)
 
-    lines = complete_lines(increment)
-    same_days = complete_lines(raw.read_around(_days_of(lines), merged))
+    earlier, increment = parts
+    lines = complete_lines(raw.read(increment))
+    same_days = complete_lines(raw.read_around(invoice_days(lines), earlier))
     new_lines = unseen_lines(lines, keep_keys(same_days, lines.select("invoice")))
     staged = clean_lines(new_lines).withColumn("staged_at", audit_time())
     added = staging.append(staged, {raw.name: latest.number})
@@ -69,8 +79,9 @@ def refresh_marts(warehouse: Warehouse) -> None:
     if new_lines is None:
         build.build_marts(warehouse)
     else:
-        same_days = staging.read_around(_days_of(new_lines), latest)
-        upsert_marts(warehouse, same_days, new_lines, {staging.name: latest.number})
+        same_days = staging.read_around(invoice_days(new_lines), latest)
+        affected = lines_of_same_days(same_days, new_lines)
+        upsert_marts(warehouse, affected, new_lines, {staging.name: latest.number})
 
 
 def refresh_features(warehouse: Warehouse) -> None:
@@ -87,27 +98,25 @@ def refresh_features(warehouse: Warehouse) -> None:
 
 
 def upsert_marts(
-    warehouse: Warehouse, lines: DataFrame, new_lines: DataFrame, progress: Progress | None = None
+    warehouse: Warehouse,
+    affected: DataFrame,
+    new_lines: DataFrame,
+    progress: Progress | None = None,
 ) -> None:
-    """Take ``new_lines`` into both marts. ``lines`` hold all staged lines of their days."""
+    """Take ``new_lines`` into both marts. ``affected`` are all staged lines of their fact rows."""
     side_by_side(
         warehouse.spark,
-        lambda: upsert_daily_sales(warehouse.daily_sales, lines, new_lines, progress),
+        lambda: upsert_daily_sales(warehouse.daily_sales, affected, progress),
         lambda: upsert_products(warehouse.products, new_lines, progress),
     )
 
 
-def upsert_daily_sales(
-    fact: Table, lines: DataFrame, new_lines: DataFrame, progress: Progress | None = None
-) -> int:
-    """Recompute the fact rows that ``new_lines`` touch from all their ``lines``, and upsert them.
+def upsert_daily_sales(fact: Table, affected: DataFrame, progress: Progress | None = None) -> int:
+    """Recompute fact rows from all their staged lines, ``affected``, and upsert them.
 
     Adding to the stored figures would not do: revenue is rounded once, and an invoice may have
     lines in several loads. Returns the number of rows written.
     """
-    sale_date = day_of("invoice_date")
-    touched = stock_items(new_lines).withColumn("sale_date", sale_date).select(*GRAIN)
-    affected = keep_keys(lines.withColumn("sale_date", sale_date), touched)
     written = fact.upsert(daily_sales(affected), progress)
     log.info("%s: %d rows upserted", fact.name, written)
     return written
@@ -156,8 +165,3 @@ def _staged_since(staging: Table, marts: list[Version | None], latest: Version)
     if None in taken:
         return None
     return staging.appended_between(min(taken, key=lambda version: version.number), latest)
-
-
-def _days_of(lines: DataFrame) -> list[date]:
-    """The days on which ``lines`` were invoiced. The calendar bounds this list."""
-    return [day for (day,) in lines.select(day_of("invoice_date")).distinct().collect()]

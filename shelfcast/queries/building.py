@@ -8,11 +8,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.changes import compare_states
+from shelfcast.operators.changes import compare_states, fates
 from shelfcast.operators.features import product_features
+from shelfcast.operators.marts import lines_of_same_days
+from shelfcast.operators.staging import stage_lines
 from shelfcast.plans import build, refresh
 from shelfcast.plans.ingest import LoadMode, load, validate_text_rows
 from shelfcast.plans.run import run_everything
+from shelfcast.plans.withdraw import withdraw_files
 from shelfcast.queries.inputs import Layers, landing_folder, layers, warehouse_with_features
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources.dataset import read_raw_lines, read_table, warehouse_over
@@ -23,6 +26,7 @@ from shelfcast.sources.warehouse import Warehouse
 # Default load dates at which the incremental jobs divide history from its increments.
 FIRST_INCREMENT = date(2024, 10, 1)
 SECOND_INCREMENT = date(2024, 12, 1)
+FIRST_WITHDRAWN = date(2024, 7, 1)
 
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,7 @@ def upsert_daily_sales(
     fact = Warehouse.temporary(spark).daily_sales
     fact.replace(history.fact)
     before = fact.read()
-    refresh.upsert_daily_sales(fact, layers(spark, data_dir).staged, increment.cleaned)
+    refresh.upsert_daily_sales(fact, _affected_by(increment, read_raw_lines(spark, data_dir)))
     return compare_states(before, fact.read(), fact.spec).drop("changed_columns")
 
 
@@ -159,10 +163,29 @@ def refresh_changed_features(
         spark, lambda: fact.replace(history.fact), lambda: products.replace(history.products)
     )
     warehouse.features.replace(product_features(fact.read(), products.read()))
-    refresh.upsert_marts(warehouse, layers(spark, data_dir).staged, increment.cleaned)
+    affected = _affected_by(increment, read_raw_lines(spark, data_dir))
+    refresh.upsert_marts(warehouse, affected, increment.cleaned)
     return refresh.upsert_features(warehouse, increment.cleaned)
 
 
+def withdraw_source_files(
+    spark: SparkSession, data_dir: str, start: date = FIRST_WITHDRAWN, end: date = FIRST_INCREMENT
+) -> DataFrame:
+    """Withdraw the files first loaded in a period, and show what happened to each feature row."""
+    warehouse = warehouse_over(spark, data_dir)
+    build.build_all(warehouse)
+    features, before = warehouse.features, warehouse.features.read()
+    first_load = F.min("loaded_at").alias("loaded_at")
+    first_loads = warehouse.raw.read().groupBy("source_file").agg(first_load)
+    withdraw_files(warehouse, _loaded_between(first_loads, start, end).select("source_file"))
+    return fates(before, features.read(), features.spec)
+
+
+def _affected_by(increment: Layers, raw: DataFrame) -> DataFrame:
+    """The staged lines of the fact rows that an increment touches; no others are deduplicated."""
+    return stage_lines(lines_of_same_days(raw, increment.cleaned))
+
+
 def _built_before_late_batch(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse whose layers are built, and whose raw table has since got the late batch."""
     warehouse = warehouse_over(spark, data_dir)

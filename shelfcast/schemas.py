@@ -46,7 +46,8 @@ GRAIN = ("stock_code", "sale_date", "country")
 SERIES = ("stock_code", "country")
 LOAD = ("source_file", "loaded_at")
 
-STORED_DAY = "stored_day"
+STORED_DAY, STORED_MONTH = "stored_day", "stored_month"
+NO_MONTH = "none"
 
 
 def required(name: str, data_type: DataType) -> StructField:
@@ -70,8 +71,9 @@ class TableSpec:
         check_key: whether each write is checked for repeated keys.
         working_fields: columns stored beside the others so that a row can be updated without
             going back to its history. Readers see them only on request.
-        dated_by: a timestamp column whose day is stored as well and orders the rows of each file.
-            Spark lets Parquet skip rows by a date, but not by a timestamp without zone.
+        dated_by: a timestamp column by whose month the rows are partitioned. Its day is stored as
+            well and orders each file, since Spark lets Parquet skip rows by a date, but not by a
+            timestamp without zone.
     """
 
     name: str

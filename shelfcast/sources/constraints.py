@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConstraintError, Violation
-from shelfcast.schemas import TableSpec
+from shelfcast.schemas import NO_MONTH, STORED_DAY, STORED_MONTH, TableSpec
 
 
 def write_checked(rows: DataFrame, spec: TableSpec, path: str) -> int:
@@ -26,7 +26,7 @@ def write_checked(rows: DataFrame, spec: TableSpec, path: str) -> int:
     tally = Observation()
     observed = rows.observe(tally, F.expr("count(*) AS rows"), F.expr(f"array({counters}) AS bad"))
     casts = [f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema]
-    observed.selectExpr(*casts).write.parquet(path)
+    _write(observed.selectExpr(*casts), spec, path)
 
     figures = tally.get
     violations = [Violation(*rule, count) for rule, count in zip(conditions, figures["bad"])]
@@ -39,6 +39,15 @@ def write_checked(rows: DataFrame, spec: TableSpec, path: str) -> int:
     return figures["rows"]
 
 
+def _write(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    if not spec.dated_by:
+        rows.write.parquet(path)
+        return
+    month = F.coalesce(F.trunc(STORED_DAY, "month").cast("string"), F.lit(NO_MONTH))
+    ordered = rows.withColumn(STORED_MONTH, month).sortWithinPartitions(STORED_MONTH, STORED_DAY)
+    ordered.write.partitionBy(STORED_MONTH).parquet(path)
+
+
 def _breaking_conditions(rows: DataFrame, spec: TableSpec) -> dict[tuple[str, str], str]:
     """For each column and rule, the SQL condition under which a row breaks it."""
     given_types = dict(rows.dtypes)

@@ -60,7 +60,7 @@ class ReadOptions:
             are accepted besides ``yyyy-MM-dd HH:mm:ss``. The first that fits counts.
         piece_bytes: a larger CSV file is read in pieces of about this size, side by side, and a
             workbook in a few shares.
-        deliveries: the ``delivery_id`` and ``file_name`` of the files that ``land_deliveries`` wrote.
+        deliveries: the ``delivery_id`` and ``file_name`` of files that ``land_deliveries`` wrote.
     """
 
     suffixes: tuple[str, ...] = (".csv", ".xlsx")
@@ -102,7 +102,8 @@ def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
 
     readable = files.where(has_suffix(*options.suffixes) & (F.col("length") > 0))
     return (
-        _cut_into_pieces(readable.withColumnRenamed("file_name", "source_file"), options.piece_bytes)
+        _cut_into_pieces(readable, options.piece_bytes)
+        .withColumnRenamed("file_name", "source_file")
         .repartition(shuffle_partitions(files.sparkSession))
         .mapInArrow(decode, from_arrow_schema(_RECORD_SCHEMA))
         .withColumn("invoice_date", standard_time_text("invoice_date", options.time_formats))
@@ -112,7 +113,8 @@ def decode_files(files: DataFrame, options: ReadOptions) -> DataFrame:
 def _cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """One row per ``start`` and ``end`` to decode."""
     length, is_csv = F.col("length"), has_suffix(".csv")
-    share = F.greatest(F.lit(piece_bytes // _WORKBOOK_DENSITY), F.ceil(length / _MOST_WORKBOOK_SHARES))
+    least_share = F.lit(piece_bytes // _WORKBOOK_DENSITY)
+    share = F.greatest(least_share, F.ceil(length / _MOST_WORKBOOK_SHARES))
     step, is_large_csv = F.when(is_csv, length).otherwise(share), is_csv & (length > piece_bytes)
     pieces = (
         files.where(~is_large_csv)

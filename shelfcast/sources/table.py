@@ -5,7 +5,7 @@ an ``append`` can leave some of its files behind. Here every write goes to a fol
 and a small numbered file then says which folders make up the table. Readers follow the highest
 number, so they never see a write that failed or is still running. Nothing is ever deleted.
 
-    <layer>/<table>/data/<id>/part-*.parquet
+    <layer>/<table>/data/<id>/[stored_month=<first day>/]part-*.parquet
     <layer>/<table>/versions/<number>.json
 
 A table expects one writer at a time.
@@ -14,19 +14,20 @@ A table expects one writer at a time.
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import ConcurrentWriteError
-from shelfcast.functions.calendar import day_of
-from shelfcast.schemas import STORED_DAY, TableSpec
+from shelfcast.functions.calendar import day_of, month_of
+from shelfcast.schemas import NO_MONTH, STORED_DAY, STORED_MONTH, TableSpec
 from shelfcast.session import small_frame
 from shelfcast.sources.constraints import write_checked
 from shelfcast.sources.filesystem import Location
@@ -39,12 +40,14 @@ _MAX_DATE_RANGES = 32
 _SHORT_GAP = timedelta(days=7)
 
 Progress = Mapping[str, int]
+# The first day of each month; None stands for the rows without a date.
+Months = Collection[date | None]
 
 
 class Draft(NamedTuple):
     """Rows that are written and checked, but that no reader can see yet."""
 
-    folder: str
+    folders: list[str]
     row_count: int
 
 
@@ -58,6 +61,7 @@ class Version:
         progress: how far each input has been taken in. It is published together with the rows,
             which is what lets a restarted job go on without losing or doubling any.
         column_notes: documentation that readers get as column metadata.
+        compacted: whether it only stores the rows of the version before it in other folders.
     """
 
     number: int = 0
@@ -65,6 +69,7 @@ class Version:
     upserts: list[str] = dataclasses.field(default_factory=list)
     progress: dict[str, int] = dataclasses.field(default_factory=dict)
     column_notes: dict[str, dict[str, str]] = dataclasses.field(default_factory=dict)
+    compacted: bool = False
 
 
 class Table:
@@ -100,10 +105,12 @@ class Table:
         return rows.selectExpr(*(self.spec.schema.names if working_columns else self.spec.columns))
 
     def read_around(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        """All rows of ``days`` and of some days between them. Parquet skips the longer gaps.
+        """All rows of ``days`` and of some days between them, in a table ``dated_by`` a column.
 
-        For tables that are ``dated_by`` a column. Adopted files store no day and are read whole.
+        Only the folders of their months are opened, and Parquet skips the longer gaps within those.
+        Adopted files store no day and are read whole.
         """
+        version = _narrowed(version or self.version(), {day.replace(day=1) for day in days})
         ranges = (
             f"{STORED_DAY} >= DATE '{first}' AND {STORED_DAY} <= DATE '{last}'"
             for first, last in _date_ranges(days)
@@ -114,17 +121,55 @@ class Table:
             .selectExpr(*self.spec.columns)
         )
 
+    def read_months(self, months: Months, *, working_columns: bool = False) -> DataFrame:
+        """Exactly the rows of ``months``, in a table ``dated_by`` a column."""
+        rows = self.read(_narrowed(self.version(), months), working_columns=working_columns)
+        return rows.where(self._is_in(months))
+
+    def as_sql(self) -> str:
+        """A query over the stored files that gives the current rows, for a view in the catalog."""
+        version, columns = self.version(), ", ".join(self.spec.columns)
+        turns = [*((0, folder) for folder in version.folders), *enumerate(version.upserts, 1)]
+        if not turns:
+            nulls = (f"NULL::{f.dataType.simpleString()} AS {f.name}" for f in self.spec.fields)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        rows = " UNION ALL ".join(
+            f"SELECT {columns}, {turn} AS _turn FROM parquet.`{self._resolve(folder)}`"
+            for turn, folder in turns
+        )
+        if version.upserts:
+            newest = f"max(_turn) OVER (PARTITION BY {', '.join(self.spec.key)})"
+            rows = f"SELECT * FROM (SELECT *, {newest} AS _last FROM ({rows})) WHERE _turn = _last"
+        return f"SELECT {columns} FROM ({rows})"
+
     def is_empty(self) -> bool:
         """Whether the table is absent or without rows."""
         version = self.version()
         return not (version.folders or version.upserts) or self.read(version).isEmpty()
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows appended from one version to another; None if anything else changed."""
-        kept = len(earlier.folders)
-        if later.folders[:kept] != earlier.folders or later.upserts != earlier.upserts:
+        """The rows appended from one version to another; None if ``split_since`` cannot tell."""
+        parts = self.split_since(earlier, later)
+        return None if parts is None else self.read(parts[1])
+
+    def split_since(self, earlier: Version, later: Version) -> tuple[Version, Version] | None:
+        """``later`` as the rows that ``earlier`` had, and those appended since.
+
+        None if anything else changed, or if a compaction has mixed the appended rows with others.
+        """
+        steps = [earlier, *map(self.version, range(earlier.number + 1, later.number + 1))]
+        appended = []
+        for before, after in pairwise(steps):
+            kept = len(before.folders)
+            if after.compacted:
+                continue
+            if after.folders[:kept] != before.folders or after.upserts != before.upserts:
+                return None
+            appended += after.folders[kept:]
+        if not set(appended) <= set(later.folders):
             return None
-        return self._scan(later.folders[kept:]).selectExpr(*self.spec.columns)
+        old = [folder for folder in later.folders if folder not in appended]
+        return dataclasses.replace(later, folders=old), Version(folders=appended)
 
     def stored_fields(self) -> list[StructField]:
         """The visible columns as the stored files have them; none if the table is absent."""
@@ -140,8 +185,11 @@ class Table:
         """Data folders of failed writes and older versions, for a retention job to clear."""
         version = self.version()
         used = {*version.folders, *version.upserts}
-        names = Location(self.spark, f"{self.path}/data").children()
-        return [self._resolve(name) for name in names if name not in used]
+        unused = []
+        for write in Location(self.spark, f"{self.path}/data").children():
+            folders = self._folders_of(write)
+            unused += [f for f in folders if f not in used] if used & set(folders) else [write]
+        return list(map(self._resolve, unused))
 
     def create(self) -> None:
         """Publish the table without rows, unless it exists."""
@@ -157,22 +205,34 @@ class Table:
         """Write ``rows`` under the table's constraints without publishing them."""
         if self.spec.dated_by:
             rows = rows.withColumn(STORED_DAY, day_of(self.spec.dated_by))
-            rows = rows.sortWithinPartitions(STORED_DAY)
-        folder = uuid.uuid4().hex
-        return Draft(folder, write_checked(rows, self.spec, self._resolve(folder)))
+        write = uuid.uuid4().hex
+        row_count = write_checked(rows, self.spec, self._resolve(write))
+        return Draft(self._folders_of(write), row_count)
 
     def replace(self, rows: DataFrame | Draft, progress: Progress | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
         current = self.version()
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
-        self._publish(current, folders=[draft.folder], upserts=[], progress=dict(progress or {}))
+        self._publish(current, folders=draft.folders, upserts=[], progress=dict(progress or {}))
         return draft.row_count
 
+    def replace_months(
+        self, months: Months, rows: DataFrame, progress: Progress | None = None
+    ) -> None:
+        """Put ``rows`` in the place of those of ``months``. Other months are not rewritten."""
+        current = self.version()
+        touched = _narrowed(current, months).folders
+        adopted = Version(folders=[folder for folder in touched if _month_of(folder) is None])
+        others = self.read(adopted, working_columns=True).where(~self._is_in(months))
+        draft = self.draft(rows.unionByName(others, allowMissingColumns=True))
+        folders = [*(folder for folder in current.folders if folder not in touched), *draft.folders]
+        self._publish(current, folders=folders, progress={**current.progress, **(progress or {})})
+
     def append(self, rows: DataFrame | Draft, progress: Progress | None = None) -> int:
         """Add ``rows`` without touching the stored ones and return their number."""
         current = self.version()
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
-        folders = [*current.folders, draft.folder] if draft.row_count else current.folders
+        folders = current.folders + draft.folders if draft.row_count else current.folders
         self._publish(current, folders=folders, progress={**current.progress, **(progress or {})})
         return draft.row_count
 
@@ -186,25 +246,37 @@ class Table:
             raise ValueError(f"{self.name} has no key to upsert on")
         current = self.version()
         draft = self.draft(rows)
-        upserts = [*current.upserts, draft.folder] if draft.row_count else current.upserts
+        upserts = current.upserts + draft.folders if draft.row_count else current.upserts
         if len(upserts) > MAX_UPSERT_FOLDERS:
-            upserts = [self.draft(self._newest(upserts)).folder]
+            upserts = self.draft(self._newest(upserts)).folders
         self._publish(current, upserts=upserts, progress={**current.progress, **(progress or {})})
         return draft.row_count
 
     def compact(self) -> None:
-        """Fold the upserts into the table, so that reading it is a plain scan again."""
+        """Fold upserts and appends in, so that reading is a plain scan of one folder per month.
+
+        Without upserts, the months that have a single folder are not rewritten. Adopted files are
+        copied into the table only together with upserts.
+        """
         current = self.version()
-        if current.upserts:
-            draft = self.draft(self.read(current, working_columns=True))
-            self._publish(current, folders=[draft.folder], upserts=[])
+        own = [folder for folder in current.folders if ":" not in folder]
+        writes = Counter(map(_month_of, own))
+        stale = current.folders if current.upserts else [f for f in own if writes[_month_of(f)] > 1]
+        if stale or current.upserts:
+            rows = self.read(dataclasses.replace(current, folders=stale), working_columns=True)
+            if self.spec.dated_by:
+                rows = rows.withColumn(STORED_MONTH, month_of(STORED_DAY))
+                rows = rows.hint("rebalance", STORED_MONTH)
+            folders = [folder for folder in current.folders if folder not in stale]
+            folders += self.draft(rows).folders
+            self._publish(current, compacted=True, folders=folders, upserts=[])
 
     def annotate(self, column_notes: Mapping[str, dict[str, str]]) -> None:
         """Attach documentation to columns. No rows are rewritten, and it outlasts rebuilds."""
         self._publish(self.version(), column_notes=dict(column_notes))
 
-    def _publish(self, base: Version, **changes) -> None:
-        version = dataclasses.replace(base, number=base.number + 1, **changes)
+    def _publish(self, base: Version, compacted: bool = False, **changes) -> None:
+        version = dataclasses.replace(base, number=base.number + 1, compacted=compacted, **changes)
         try:
             self._version_file(version.number).create_text(json.dumps(dataclasses.asdict(version)))
         except FileExistsError as error:
@@ -225,7 +297,18 @@ class Table:
 
     def _resolve(self, folder: str) -> str:
         """Own folders are recorded by name, so that a warehouse can move; adopted ones by path."""
-        return folder if "/" in folder else f"{self.path}/data/{folder}"
+        return folder if ":" in folder else f"{self.path}/data/{folder}"
+
+    def _folders_of(self, write: str) -> list[str]:
+        """The folders by which a version refers to one write: its months, or else itself."""
+        if not self.spec.dated_by:
+            return [write]
+        names = Location(self.spark, self._resolve(write)).children()
+        return [f"{write}/{name}" for name in names if name.startswith(STORED_MONTH)]
+
+    def _is_in(self, months: Months) -> Column:
+        month = F.coalesce(month_of(self.spec.dated_by).cast("string"), F.lit(NO_MONTH))
+        return month.isin(_month_names(months))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -246,6 +329,22 @@ class Table:
         )
 
 
+def _month_of(folder: str) -> str | None:
+    """The month that a folder holds; None for one that may hold any, such as an adopted one."""
+    return None if ":" in folder else folder.partition(f"/{STORED_MONTH}=")[2] or None
+
+
+def _month_names(months: Months) -> set[str]:
+    return {month.isoformat() if month else NO_MONTH for month in months}
+
+
+def _narrowed(version: Version, months: Months) -> Version:
+    """``version`` with only the folders that may hold rows of ``months``."""
+    wanted = {None, *_month_names(months)}
+    folders = [folder for folder in version.folders if _month_of(folder) in wanted]
+    return dataclasses.replace(version, folders=folders)
+
+
 def _date_ranges(days: Collection[date]) -> Iterable[tuple[date, date]]:
     """Ranges that cover ``days`` and leave out the widest gaps between them."""
     ordered = sorted(days)

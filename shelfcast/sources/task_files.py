@@ -5,6 +5,7 @@ over empty files and names such as ``_export.csv``, and reads ``sales[1].csv`` a
 """
 
 import io
+import posixpath
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -71,7 +72,7 @@ def _opened(entries: DataFrame, recursive: bool) -> DataFrame:
                 files, inner = resolve(folder)
                 rows = [
                     {
-                        "path": f"{folder.rstrip('/')}/{entry.path.removeprefix(inner).lstrip('/')}",
+                        "path": posixpath.join(folder, entry.path.removeprefix(inner).lstrip("/")),
                         "length": entry.size or 0,
                         "is_folder": entry.type == fs.FileType.Directory,
                     }

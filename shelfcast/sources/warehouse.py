@@ -1,6 +1,7 @@
 """The layered set of tables that the stages read and publish."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import reduce
 from typing import Self
@@ -49,10 +50,20 @@ class Warehouse:
         for table in self.layers:
             table.create()
 
-    def register_views(self) -> None:
-        """Offer the layers' current rows to ``spark.sql``, as ``dim_product`` and so on."""
-        for table in self.layers:
-            table.read().createOrReplaceTempView(table.name.split(".")[-1])
+    def register_views(
+        self, tables: Iterable[Table] | None = None, qualified: bool = False
+    ) -> None:
+        """Offer the current rows of ``tables``, by default the layers, to ``spark.sql``.
+
+        Each becomes a temporary view such as ``dim_product``. With ``qualified`` it also becomes
+        the view ``marts.dim_product`` of the session's catalog, which lasts as long as that does.
+        """
+        for table in self.layers if tables is None else tables:
+            layer, name = table.name.split(".")
+            table.read().createOrReplaceTempView(name)
+            if qualified:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {table.as_sql()}")
 
     def catalog(self) -> DataFrame:
         """One row per column of the layers: its declaration, and its table's rows and its nulls."""
@@ -63,6 +74,10 @@ class Warehouse:
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/models/{model_name}/{run}"
 
+    def latest_model_folder(self, model_name: str) -> str:
+        """The fixed path of the newest successful training run's output."""
+        return f"{self.root}/models/{model_name}/latest"
+
 
 def _describe_columns(table: Table) -> DataFrame:
     columns = ", ".join(

@@ -1,21 +1,46 @@
-"""Dropping repeats from a stream in which one row may have a great many copies."""
+"""Dropping repeats from a stream of lines, however late they come and however many they are.
 
-from collections.abc import Iterator
+The lines seen so far are kept in a table by month instead of in the stream's state. A batch thus
+reads only the days that it touches, and its copies collapse before the shuffle, as in a batch job.
+"""
+
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from shelfcast.operators.joins import keep_keys
+from shelfcast.operators.staging import complete_lines, invoice_days, unseen_lines
+from shelfcast.schemas import BUSINESS_COLUMNS, RAW, TableSpec
+from shelfcast.sources.table import Progress, Table, Version
+from shelfcast.streaming.sink import has_taken, start_stream
+
+LineWriter = Callable[[DataFrame, DataFrame, Progress], object]
+
+
+def seen_lines(target: TableSpec) -> TableSpec:
+    """The table of the distinct uncleaned lines that the stream into ``target`` has taken."""
+    fields = tuple(field for field in RAW.fields if field.name in BUSINESS_COLUMNS)
+    return TableSpec(f"{target.name}_seen_lines", fields, dated_by=RAW.dated_by)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, however much later its copies come.
+def start_line_stream(
+    lines: DataFrame, table: Table, write: LineWriter, interval: str | None = None
+) -> StreamingQuery:
+    """Call ``write(new, earlier, progress)`` once for each batch of raw ``lines``.
 
-    In a batch job Spark collapses copies before it shuffles them. In a stream it does not, and
-    would send all copies of a row to one task, so that is done here, within each Arrow batch.
+    ``new`` are its complete lines that were never seen before, each once, and ``earlier`` hold all
+    other lines of their days. Neither are cleaned. The new lines count as seen only after ``write``
+    has published them in ``table``, so a batch that is repeated finds the same ones.
     """
-    return rows.mapInArrow(_collapse_copies, rows.schema).dropDuplicates()
+    seen = Table(table.spark, table.root, seen_lines(table.spec))
 
+    def take(batch: DataFrame, progress: Progress) -> None:
+        earlier = seen.read_around(invoice_days(batch))
+        new = seen.draft(unseen_lines(batch, keep_keys(earlier, batch.select("invoice"))))
+        if not has_taken(table, progress):
+            write(seen.read(Version(folders=new.folders)), earlier, progress)
+        seen.append(new, progress)
 
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+    table.create()
+    return start_stream(complete_lines(lines), seen, take, interval)

@@ -86,4 +86,5 @@ def _sweep(warehouse: Warehouse, root: str, options: ReadOptions) -> None:
         batch, loaded_at = validate_files(files, options), audit_time()
         entries = batch.report.join(load_log.read(), "path", "left_anti")
         load_log.append(entries.withColumn("loaded_at", loaded_at))
-        raw.append(batch.rows.withColumn("loaded_at", loaded_at), {swept: load_log.version().number})
+        progress = {swept: load_log.version().number}
+        raw.append(batch.rows.withColumn("loaded_at", loaded_at), progress)

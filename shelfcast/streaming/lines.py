@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.calendar import audit_time, week_of
 from shelfcast.functions.numbers import sum_where
-from shelfcast.operators.marts import line_figures, summarize_products, total_by_day
+from shelfcast.operators.marts import (
+    daily_sales,
+    line_figures,
+    lines_of_same_days,
+    summarize_products,
+)
 from shelfcast.operators.staging import clean_lines, complete_lines, stock_items
 from shelfcast.quality.audits import load_quality
 from shelfcast.schemas import (
@@ -26,9 +31,10 @@ from shelfcast.schemas import (
     TableSpec,
     required,
 )
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Progress
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.dedup import first_arrivals
+from shelfcast.streaming.dedup import start_line_stream
 from shelfcast.streaming.sink import start_stream
 
 LOAD_CHECKS = TableSpec(
@@ -59,14 +65,10 @@ SLIDING_DEMAND = TableSpec(
 )
 
 
-def read_line_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files of raw lines that arrive in ``folder``, as a stream."""
+def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files of raw lines that arrive in ``folder``, as a stream of bounded batches."""
     reader = spark.readStream.schema(StructType(list(RAW.fields)))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def stream_staging(
@@ -74,18 +76,21 @@ def stream_staging(
 ) -> StreamingQuery:
     """Append each complete line to staging, cleaned, the first time that it is seen."""
 
-    def append(batch: DataFrame, progress: Progress) -> None:
-        warehouse.staging.append(batch.withColumn("staged_at", audit_time()), progress)
+    def append(new: DataFrame, earlier: DataFrame, progress: Progress) -> None:
+        warehouse.staging.append(clean_lines(new).withColumn("staged_at", audit_time()), progress)
 
-    return start_stream(staged_stream(lines), warehouse.staging, append, interval)
+    return start_line_stream(lines, warehouse.staging, append, interval)
 
 
 def stream_daily_sales(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the fact rows that each batch changes."""
-    fact = warehouse.daily_sales
-    return start_stream(running_daily_sales(lines), fact, fact.upsert, interval)
+
+    def upsert(new: DataFrame, earlier: DataFrame, progress: Progress) -> None:
+        warehouse.daily_sales.upsert(changed_days(new, earlier), progress)
+
+    return start_line_stream(lines, warehouse.daily_sales, upsert, interval)
 
 
 def stream_products(
@@ -111,26 +116,20 @@ def stream_sliding_demand(
 ) -> StreamingQuery:
     """Upsert the four-week windows that each batch changes."""
     table = warehouse.table(SLIDING_DEMAND)
-    return start_stream(sliding_demand(staged_stream(lines)), table, table.upsert, interval)
 
+    def upsert(new: DataFrame, earlier: DataFrame, progress: Progress) -> None:
+        added, key = materialize(sliding_demand(clean_lines(new))), list(SLIDING_DEMAND.key)
+        parts = table.read().join(added, key, "left_semi").unionByName(added)
+        sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
+        table.upsert(parts.groupBy(*key).agg(*sums), progress)
 
-def staged_stream(lines: DataFrame) -> DataFrame:
-    """The staging rows of a stream of raw lines."""
-    return clean_lines(first_arrivals(complete_lines(lines)))
+    return start_line_stream(lines, table, upsert, interval)
 
 
-def running_daily_sales(lines: DataFrame) -> DataFrame:
-    """The fact over a stream of raw lines. Its state keeps money unrounded.
-
-    A stream cannot count distinct values, and a set of invoices per key would grow with a best
-    seller's day. Instead the first line of each invoice and key also emits a row that counts 1.
-    """
-    sales = line_figures(staged_stream(lines)).withColumn("invoices", F.lit(0))
-    invoices = line_figures(clean_lines(complete_lines(lines))).drop("units", "amount")
-    first_lines = first_arrivals(invoices).withColumns(
-        {"units": F.lit(0), "amount": F.lit(0), "invoices": F.lit(1)}
-    )
-    return total_by_day(sales.unionByName(first_lines))
+def changed_days(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The fact rows that the ``new`` lines touch, from those and the ``earlier`` ones."""
+    added = clean_lines(new)
+    return daily_sales(added.unionByName(clean_lines(lines_of_same_days(earlier, added))))
 
 
 def sliding_demand(staged: DataFrame, window_weeks: int = 4) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shelfcast.operators.features import ROLLING_ROWS, with_product_age, with_series_features
 from shelfcast.schemas import DAILY_SALES, DATE, FEATURES, SERIES, TableSpec, optional
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Progress
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.lines import running_daily_sales
-from shelfcast.streaming.sink import start_stream
+from shelfcast.streaming import lines as line_streams
+from shelfcast.streaming.dedup import start_line_stream
 
 _DAY = StructType(
     [
@@ -34,14 +35,11 @@ def stream_latest_features(
     """Upsert the newest feature rows of the products that each batch changes."""
     table = warehouse.table(LATEST_FEATURES)
 
-    def upsert(batch: DataFrame, progress: Progress) -> None:
-        changed_days = batch.select(*SERIES, *_DAY.names).persist()
-        try:
-            table.upsert(advance_series(table.read(working_columns=True), changed_days), progress)
-        finally:
-            changed_days.unpersist()
+    def upsert(new: DataFrame, earlier: DataFrame, progress: Progress) -> None:
+        days = materialize(line_streams.changed_days(new, earlier).select(*SERIES, *_DAY.names))
+        table.upsert(advance_series(table.read(working_columns=True), days), progress)
 
-    return start_stream(running_daily_sales(lines), table, upsert, interval)
+    return start_line_stream(lines, table, upsert, interval)
 
 
 def advance_series(served: DataFrame, changed_days: DataFrame) -> DataFrame:

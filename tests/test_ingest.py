@@ -169,7 +169,7 @@ def test_a_file_that_is_named_is_loaded(warehouse, tmp_path, name):
 def test_replacing_from_an_empty_folder_keeps_the_old_rows(warehouse, tmp_path):
     ingest(warehouse, place(tmp_path / "in", {"a.csv": GOOD}))
     (tmp_path / "empty").mkdir()
-    with pytest.raises(RefusedLoadError, match="no file was found"):
+    with pytest.raises(RefusedLoadError, match="none was found"):
         ingest(warehouse, str(tmp_path / "empty"), "replace")
     assert warehouse.raw.read().count() == 1
 

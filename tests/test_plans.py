@@ -7,7 +7,9 @@ import pytest
 from shelfcast.analytics import demand, series
 from shelfcast.models import forecasts
 from shelfcast.operators.features import leak_free_features, product_features
+from shelfcast.operators.marts import lines_of_same_days
 from shelfcast.operators.ranking import in_ranges
+from shelfcast.operators.staging import stage_lines
 from shelfcast.quality.checks import run_checks
 from shelfcast.quality.contracts import CONTRACTS
 from shelfcast.queries.inputs import layers
@@ -84,6 +86,14 @@ def test_filled_rows_are_never_shuffled(plan_of, fact, resample, report):
     assert plan.rindex("Generate") < plan.index("Exchange hashpartitioning")
 
 
+def test_an_increment_drops_other_days_before_any_shuffle(plan_of, source):
+    changed = materialize(source.cleaned.where("is_stock_item").limit(1))
+    plan = plan_of(stage_lines(lines_of_same_days(source.raw, changed)))
+    day = changed.first().invoice_date.date()
+    assert re.search(rf"Filter .*{day}.*\n.*FileScan .*raw_invoice_lines", plan)
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
 def test_all_contracts_of_a_table_share_one_scan(plan_of, fact):
     assert plan_of(run_checks(fact, CONTRACTS[DAILY_SALES.name])).count("FileScan") == 1
 

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from shelfcast.errors import BlockedByContractsError, EmptyInputError
 from shelfcast.plans import build, refresh
 from shelfcast.plans.train import train_baseline
+from shelfcast.plans.withdraw import withdraw_files
 from shelfcast.queries import building, reporting
 from shelfcast.queries.inputs import Layers
 from tests.support.compare import assert_same_rows
@@ -130,3 +131,53 @@ def test_an_increment_of_repeats_changes_no_row(spark, warehouse):
     assert refresh.refresh(warehouse).staging_rows == sizes.staging_rows
     assert_same_rows(warehouse.daily_sales.read(), fact)
     assert_same_rows(warehouse.products.read(), products)
+
+
+def test_withdrawn_files_leave_the_layers_of_the_remaining_rows(spark, warehouse, tmp_path):
+    kept = [line(), line(invoice_date="2024-06-01"), line(stock_code="B2", source_file="WRONG.csv")]
+    wrong = [
+        line(source_file="wrong.csv", **changes)
+        for changes in (
+            {},
+            {"invoice_date": "2024-01-05", "country": "Sudland"},
+            {"stock_code": "C3"},
+            {"invoice_date": None},
+        )
+    ]
+    warehouse.raw.append(raw_frame(spark, kept + wrong))
+    build.build_all(warehouse)
+    [june] = [folder for folder in warehouse.staging.version().folders if "2024-06" in folder]
+
+    assert withdraw_files(warehouse, ["wrong.csv", "unknown.csv"]) == len(wrong)
+    assert_same_rows(warehouse.raw.read(), raw_frame(spark, kept))
+    assert_built_from(warehouse, kept, tmp_path / "expected")
+    assert june in warehouse.staging.version().folders
+
+    before = versions(warehouse)
+    assert withdraw_files(warehouse, ["wrong.csv"]) == 0 and versions(warehouse) == before
+
+
+def test_a_withdrawal_that_died_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    warehouse.raw.append(raw_frame(spark, [line()]))
+    build.build_all(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.products, "replace", lambda *_: 1 / 0)
+        withdraw_files(warehouse, ["week.csv"])
+    withdraw_files(warehouse, ["week.csv"])
+    assert all(table.is_empty() for table in warehouse.layers)
+
+
+def test_the_withdrawal_job_reports_the_fate_of_every_feature_row(spark, data):
+    remaining = data.database.sql(
+        "SELECT * EXCLUDE (loaded_at) FROM raw_invoice_lines QUALIFY "
+        "date_trunc('quarter', min(loaded_at) OVER (PARTITION BY source_file)) <> '2024-07-01'"
+    )
+    rebuilt = data.with_raw_lines(remaining.to_arrow_table())
+    after = {row[:3]: row for row in rebuilt.rows("features")}
+    expected = [
+        (*new, "unchanged" if new == old else "updated")
+        if (new := after.get(old[:3]))
+        else (*old[:3], *[None] * 9, "deleted")
+        for old in data.rows("features")
+    ]
+    assert_same_rows(building.withdraw_source_files(spark, data.path), expected)

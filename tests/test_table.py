@@ -130,6 +130,28 @@ def test_reading_around_days_filters_in_the_scan(spark, warehouse, tmp_path, cap
     assert days_read(0) == [0] * 25
 
 
+def test_a_day_opens_its_own_month_and_compaction_rewrites_only_split_months(spark, warehouse):
+    table = warehouse.table(TableSpec("test.log", (optional("at", TIMESTAMP),), dated_by="at"))
+    days = spark.range(90).selectExpr("timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS at")
+    table.append(days)
+    first = table.version()
+    table.append(days.where("month(at) = 2"))
+    opened = table.read_around([date(2024, 2, 9)]).inputFiles()
+    assert opened and all("stored_month=2024-02-01" in path for path in opened)
+
+    before = table.version()
+    table.compact()
+    after = table.version()
+    assert held(table) == held(table, before)
+    assert len(after.folders) == 3 and len(set(after.folders) & set(first.folders)) == 2
+    unused = tuple(path.split("/data/")[-1] for path in table.unused_folders())
+    assert all(folder.startswith(unused) != (folder in after.folders) for folder in before.folders)
+
+    table.append(days.limit(1))
+    assert table.appended_between(before, table.version()).count() == 1
+    assert table.appended_between(first, table.version()) is None
+
+
 def test_a_second_writer_does_not_overwrite_the_first(warehouse, table, stock):
     class Overtaken(Table):
         def draft(self, rows):
@@ -148,11 +170,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 
 def test_a_block_removes_its_own_results_and_no_others(spark):
     before = materialize(spark.range(3))
-    with short_lived_results(spark):
+    with short_lived_results(spark) as keep:
+        kept = keep(materialize(before))
         [inside, *_] = materialize(before).inputFiles()
         assert Location(spark, inside).exists()
     assert not Location(spark, inside).exists()
-    assert before.count() == materialize(before).count() == 3
+    assert before.count() == kept.count() == materialize(before).count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
