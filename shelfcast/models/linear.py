@@ -102,9 +102,9 @@ class LinearModel:
         return cls(**json.loads(Location(spark, f"{folder}/model.json").read_text()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to ``model.json`` in ``folder``."""
+        """Write the model to ``model.json`` in ``folder``, in place of any that is there."""
         text = json.dumps(dataclasses.asdict(self), indent=2)
-        Location(spark, f"{folder}/model.json").create_text(text)
+        Location(spark, f"{folder}/model.json").write_text(text)
 
     def prediction(self) -> Column:
         """The model's value for a row, neither clipped nor rounded."""

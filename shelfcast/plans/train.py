@@ -14,15 +14,18 @@ from shelfcast.models.design import BASELINE_PREDICTORS, PAST_PREDICTORS, TARGET
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.metrics import regression_metrics
 from shelfcast.models.split import Split, split_by_time
+from shelfcast.models.trading import trade_chances
 from shelfcast.operators.features import LEAK_FREE_FEATURES, leak_free_features, product_features
 from shelfcast.plans.build import require_rows
-from shelfcast.schemas import DOUBLE, FEATURES, GRAIN, INT, TableSpec, required
+from shelfcast.schemas import DOUBLE, FEATURES, GRAIN, INT, SERIES, TableSpec, required
 from shelfcast.sources.filesystem import Location
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+EVALUATION_FILE, REPORT_FILE = "model_evaluation.json", "model_report.md"
+
 _PREDICTION_FIELDS = (
     *(field for field in FEATURES.fields if field.name in GRAIN),
     required("actual", INT),
@@ -34,6 +37,8 @@ NEXT_DAY_PREDICTIONS = TableSpec(
     "forecasts.next_day",
     (
         *(field for field in LEAK_FREE_FEATURES.fields if field.name != TARGET),
+        required("trade_chance", DOUBLE),
+        required("quantity_if_traded", DOUBLE),
         required("prediction", DOUBLE),
     ),
     key=GRAIN,
@@ -47,16 +52,18 @@ def train_baseline(
 ) -> Baseline:
     """Train and evaluate the baseline on the stored features.
 
-    Writes ``model.json``, ``model_evaluation.json`` and ``model_report.md`` to ``output``, which
-    must not hold them yet. Nothing is written if the feature table is empty.
+    Writes ``model.json``, ``model_evaluation.json`` and ``model_report.md`` to the run's own
+    folder, and then in place of those in ``output``, by default ``models/baseline/latest``. Nothing
+    is written if the feature table is empty.
     """
     spark, features = warehouse.spark, warehouse.features
     baseline = fit_and_evaluate(require_rows(features.read(), features.name), predictors)
     result = baseline.evaluation
-    output = output or warehouse.new_model_folder("baseline")
-    baseline.model.save(spark, output)
-    Location(spark, f"{output}/model_evaluation.json").create_text(result.to_json())
-    Location(spark, f"{output}/model_report.md").create_text(baseline.report_markdown())
+    output = output or warehouse.latest_model_folder("baseline")
+    for folder in (warehouse.new_model_folder("baseline"), output):
+        baseline.model.save(spark, folder)
+        Location(spark, f"{folder}/{EVALUATION_FILE}").write_text(result.to_json())
+        Location(spark, f"{folder}/{REPORT_FILE}").write_text(baseline.report_markdown())
 
     for warning in result.warning or ():
         log.warning("%s", warning)
@@ -95,11 +102,11 @@ def train_boosted_trees(warehouse: Warehouse, output: str | None = None) -> Data
 
 
 def forecast_next_day(warehouse: Warehouse, output: str | None = None) -> DataFrame:
-    """Refit the leak-free linear model on the whole stored fact and publish the coming day.
+    """Publish the demand to expect of every series on the day after the stored fact's last.
 
-    Each series gets its predictors and a ``prediction`` of at least 0. The fact has no idle days,
-    so that is the quantity to expect if the series trades at all. The coming day passes through
-    the same feature code as the history, which keeps training and serving from drifting apart.
+    The ``prediction`` is the series' ``trade_chance`` times its ``quantity_if_traded``, which the
+    leak-free linear model gives after a refit on the whole fact. The coming day passes through the
+    same feature code as the history, which keeps training and serving from drifting apart.
     """
     fact = require_rows(warehouse.daily_sales.read(), warehouse.daily_sales.name)
     days = materialize(leak_free_features(product_features(with_next_day(fact))))
@@ -109,8 +116,12 @@ def forecast_next_day(warehouse: Warehouse, output: str | None = None) -> DataFr
     model.save(warehouse.spark, folder)
 
     table = warehouse.table(NEXT_DAY_PREDICTIONS)
-    prediction = F.greatest(model.prediction(), F.lit(0.0))
-    series = table.replace(days.where(is_coming).withColumn("prediction", prediction))
+    series = table.replace(
+        days.where(is_coming)
+        .join(trade_chances(fact), list(SERIES))
+        .withColumn("quantity_if_traded", F.greatest(model.prediction(), F.lit(0.0)))
+        .withColumn("prediction", F.col("trade_chance") * F.col("quantity_if_traded"))
+    )
     log.info("%s: %d series, model in %s", table.name, series, folder)
     return table.read()
 
@@ -131,6 +142,6 @@ def _publish_predictions(
         .agg(*regression_metrics(F.col("prediction")))
         .first()
     )
-    Location(warehouse.spark, f"{folder}/metrics.json").create_text(json.dumps(errors.asDict()))
+    Location(warehouse.spark, f"{folder}/metrics.json").write_text(json.dumps(errors.asDict()))
     log.info("%s: MAE %.4f, RMSE %.4f, R2 %.4f, model in %s", spec.name, *errors, folder)
     return predictions

@@ -68,15 +68,30 @@ class Location:
         Raises:
             FileExistsError: if the name is taken.
         """
+        draft = self._draft(text)
+        if self.exists() or not self._files.rename(draft, self._path):
+            self._files.delete(draft, False)
+            raise FileExistsError(f"{self.qualified} already exists")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, or take the place of the one that is there, by a single rename."""
+        jvm = self._spark._jvm
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._files.getUri(), self._files.getConf()
+        )
+        context.rename(self._draft(text), self._path, options)
+
+    def _draft(self, text: str):
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.qualified} already exists")
+        return draft
 
     def _make_child(self, prefix: str) -> Self:
         child = type(self)(self._spark, f"{self.qualified}/{prefix}-{uuid.uuid4().hex}")
