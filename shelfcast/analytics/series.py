@@ -54,22 +54,22 @@ def daily_demand(fact: DataFrame) -> DataFrame:
     traded = period_totals(fact, ["stock_code"], F.col("sale_date")).withColumn(
         "unit_price", F.last(price, ignorenulls=True).over(so_far)
     )
-    return _fill_gaps(traded, last_sale_date(fact), step_days=1).select(
+    return _fill_gaps(traded, ["stock_code"], last_sale_date(fact), step_days=1).select(
         "stock_code", F.col("period").alias("sale_date"), *_MEASURES, "unit_price", "is_filled"
     )
 
 
-def weekly_demand(fact: DataFrame) -> DataFrame:
-    """Every product's weeks, Monday to Sunday, from its first to the fact's last.
+def weekly_demand(fact: DataFrame, keys: Sequence[str] = ("stock_code",)) -> DataFrame:
+    """Every product's (or other key's) weeks, Monday to Sunday, from its first to the fact's last.
 
     ``demand`` is the week's units, raised to 0 where write-offs exceed sales.
     """
-    so_far = Window.partitionBy("stock_code").orderBy("period")
-    traded = period_totals(fact, ["stock_code"], week_of("sale_date")).withColumn(
+    so_far = Window.partitionBy(*keys).orderBy("period")
+    traded = period_totals(fact, keys, week_of("sale_date")).withColumn(
         "first_week", F.first("period").over(so_far)
     )
-    return _fill_gaps(traded, last_sale_date(fact), step_days=7).selectExpr(
-        "stock_code",
+    return _fill_gaps(traded, keys, last_sale_date(fact), step_days=7).selectExpr(
+        *keys,
         "period AS week_start",
         "int(datediff(period, first_week) DIV 7) AS week_no",
         "greatest(quantity, 0) AS demand",
@@ -78,8 +78,10 @@ def weekly_demand(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fill_gaps(traded: DataFrame, through: Column, step_days: int) -> DataFrame:
-    following = F.lead("period").over(Window.partitionBy("stock_code").orderBy("period"))
+def _fill_gaps(
+    traded: DataFrame, keys: Sequence[str], through: Column, step_days: int
+) -> DataFrame:
+    following = F.lead("period").over(Window.partitionBy(*keys).orderBy("period"))
     gap_end = F.coalesce(F.date_sub("following", 1), through)
     is_filled = F.col("days_on") > 0
     return (

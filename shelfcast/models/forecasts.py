@@ -15,26 +15,28 @@ _TIE = 1e-9
 
 
 def exponential_smoothing(
-    weekly: DataFrame, alphas: Sequence[float] = SMOOTHING_WEIGHTS
+    weekly: DataFrame,
+    alphas: Sequence[float] = SMOOTHING_WEIGHTS,
+    keys: Sequence[str] = ("stock_code",),
 ) -> DataFrame:
-    """Next week's demand per product of ``weekly_demand``, by simple exponential smoothing.
+    """Next week's demand per series of ``weekly_demand``, by simple exponential smoothing.
 
-    Each product gets the weight with the least squared one-step errors, the smallest among equals.
+    Each series gets the weight with the least squared one-step errors, the smallest among equals.
     Its history is folded as an array of one number per calendar week.
     """
     history = F.sort_array(F.collect_list(F.struct("week_no", "demand")))["demand"]
     tied_error = F.array_min("runs.squared_error") * (1 + _TIE)
     return (
-        weekly.groupBy("stock_code")
+        weekly.groupBy(*keys)
         .agg(history.alias("history"))
         .select(
-            "stock_code",
+            *keys,
             F.size("history").alias("weeks"),
             F.transform(F.lit(sorted(alphas)), _smooth).alias("runs"),
         )
         .withColumn("best", F.filter("runs", lambda run: run.squared_error <= tied_error)[0])
         .select(
-            "stock_code",
+            *keys,
             "weeks",
             "best.alpha",
             F.col("best.level").alias("forecast"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.analytics.series import weekly_demand
-from shelfcast.models import clusters, diagnostics, forecasts, validation
+from shelfcast.models import clusters, diagnostics, forecasts, reconciliation, validation
 from shelfcast.models.design import BASELINE_PREDICTORS, PAST_PREDICTORS, TARGET, as_numbers
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.quantile import fit_quantile, pinball_loss
@@ -104,7 +104,7 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the leak-free model on all history and publish each series' coming day."""
+    """Publish each series' expected demand on the coming day, idle days included."""
     warehouse = Warehouse.temporary(spark)
     warehouse.daily_sales.replace(layers(spark, data_dir).fact)
     return train.forecast_next_day(warehouse)
@@ -148,6 +148,11 @@ def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFr
     return forecasts.exponential_smoothing(weekly_demand(layers(spark, data_dir).totals))
 
 
+def coherent_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast next week for series, products, countries and the business, so that all add up."""
+    return reconciliation.reconcile(reconciliation.base_forecasts(layers(spark, data_dir).totals))
+
+
 def intermittent_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the daily demand rate of each product and country by Croston's method."""
     return forecasts.croston(layers(spark, data_dir).totals)

@@ -48,3 +48,14 @@ def least_pinball_loss(rows: pd.DataFrame, predictors, quantile: float = 0.9) ->
         weights = np.where(shortfalls > 0, quantile, 1 - quantile) / abs(shortfalls).clip(1e-6)
         least = min(least, pinball(shortfalls, quantile))
     return least
+
+
+def smoothed(demand: list[int]) -> tuple[float, float]:
+    """The last level and the variance, 1 at least, of the best simple exponential smoothing."""
+    alphas = np.arange(1, 10) / 10
+    levels, squares = np.full(9, float(demand[0])), np.zeros(9)
+    for units in demand:
+        squares += (units - levels) ** 2
+        levels += alphas * (units - levels)
+    best = np.argmax(squares <= squares.min() * (1 + 1e-9))
+    return levels[best], max(squares[best] / max(len(demand) - 1, 1), 1)

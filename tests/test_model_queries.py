@@ -1,7 +1,9 @@
 """The modelling jobs and the estimates, against brute-force NumPy and pandas versions."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,7 @@ import pytest
 from shelfcast.models.design import BASELINE_PREDICTORS, PAST_PREDICTORS, TARGET
 from shelfcast.queries import modelling, reporting
 from shelfcast.queries.statements import statement
-from shelfcast.schemas import GRAIN
+from shelfcast.schemas import GRAIN, SERIES
 from tests.support.compare import assert_same_rows
 from tests.support.fits import (
     errors_of,
@@ -19,6 +21,7 @@ from tests.support.fits import (
     matrix,
     pinball,
     predict,
+    smoothed,
     split_frame,
 )
 
@@ -61,9 +64,33 @@ def test_next_day_forecast(spark, data):
         rows.append((code, coming, country, *past, *product))
     expected = pd.DataFrame(rows, columns=[*GRAIN, *PAST_PREDICTORS])
     predictions = predict(data.frame("leak_free_features"), expected, PAST_PREDICTORS)
-    expected["prediction"] = predictions.clip(0)
+    expected["quantity_if_traded"] = predictions.clip(0)
     forecast = modelling.next_day_forecast(spark, data.path)
-    assert_same_rows(forecast, expected.itertuples(index=False))
+    assert_same_rows(forecast.drop("trade_chance", "prediction"), expected.itertuples(index=False))
+
+
+def test_coherent_forecasts_add_up_and_no_leaf_could_move_to_a_better_value(spark, data):
+    fact = data.frame("daily_sales")
+    fact["week"] = [day.toordinal() - day.weekday() for day in fact.sale_date]
+    weeks = defaultdict(Counter)
+    for code, country, week, units in fact[[*SERIES, "week", TARGET]].itertuples(index=False):
+        for node in product((code, None), (country, None)):
+            weeks[node][week] += units
+    rows = {row[:2]: row for row in modelling.coherent_weekly_forecast(spark, data.path).collect()}
+    assert rows.keys() == weeks.keys()
+
+    slopes, sums, coming = {}, Counter(), fact.week.max() + 7
+    for node, sold in weeks.items():
+        base, variance = smoothed([max(sold[week], 0) for week in range(min(sold), coming, 7)])
+        assert rows[node].base_forecast == pytest.approx(base, abs=1e-9)
+        assert rows[node].week_start.toordinal() == coming and rows[node].forecast >= 0
+        slopes[node] = (rows[node].forecast - base) / variance
+    for leaf in (node for node in weeks if None not in node):
+        nodes = list(product((leaf[0], None), (leaf[1], None)))
+        slope = sum(map(slopes.get, nodes))
+        assert slope > -1e-9 and (rows[leaf].forecast == 0 or slope < 1e-9)
+        sums.update(dict.fromkeys(nodes, rows[leaf].forecast))
+    assert {node: row.forecast for node, row in rows.items()} == pytest.approx(dict(sums))
 
 
 def test_evaluation_and_report(spark, data):
