@@ -13,7 +13,7 @@ from shelfcast.operators.features import product_features, with_past_predictors
 from shelfcast.operators.marts import daily_totals
 from shelfcast.operators.staging import earliest_copies
 from shelfcast.plans import build, verify
-from shelfcast.quality import audits, hindsight, registry
+from shelfcast.quality import audits, hindsight, registry, tracing
 from shelfcast.quality.checks import Check, run_checks
 from shelfcast.quality.contracts import BLOCKING_POLICIES, INVARIANTS, RAW_CHECKS, check_tables
 from shelfcast.queries.inputs import layers, warehouse_with_features
@@ -159,6 +159,11 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(staged, daily_totals(staged))
 
 
+def trace_contract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each violated contract to the raw lines, files and sheets that caused it."""
+    return tracing.trace_failures(layers(spark, data_dir).raw)
+
+
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of source files that deliver the same lines."""
     return audits.file_overlaps(layers(spark, data_dir).raw)

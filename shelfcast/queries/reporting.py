@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.analytics import demand, products, returns, sales, series, sketches
+from shelfcast.analytics import baskets, demand, products, returns, sales, series, sketches
 from shelfcast.models.split import first_held_out_date
 from shelfcast.operators import features
+from shelfcast.plans.publish import publish_description_history, publish_sketches
 from shelfcast.queries.inputs import layers
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
@@ -95,9 +96,12 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each product's descriptions as versions with validity dates."""
-    history = Warehouse.temporary(spark).table(products.DESCRIPTION_HISTORY)
-    history.replace(products.description_versions(layers(spark, data_dir).cleaned))
-    return history.read()
+    return publish_description_history(Warehouse.temporary(spark), layers(spark, data_dir).cleaned)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that are often bought on one invoice, with confidence and lift."""
+    return baskets.bought_together(layers(spark, data_dir).cleaned)
 
 
 def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +117,8 @@ def link_relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct invoices, customers and products per month, per country and in total."""
-    stored = Warehouse.temporary(spark).table(sketches.MONTHLY_SKETCHES)
-    stored.replace(sketches.monthly_sketches(layers(spark, data_dir).staged))
-    return sketches.distinct_profile(stored.read())
+    stored = publish_sketches(Warehouse.temporary(spark), layers(spark, data_dir).staged)
+    return sketches.distinct_profile(stored)
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

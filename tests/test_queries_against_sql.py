@@ -34,6 +34,7 @@ STATEMENTS = {
     checking.weekly_completeness: "arrived_shares",
     checking.allowed_country_check: "country_usage",
     checking.reconcile_layers: "layer_reconciliation",
+    checking.trace_contract_failures: "offending_lines",
     checking.overlapping_files: "file_overlaps",
     checking.product_join_audit: "product_join_faults",
     checking.registry_validation: "registry_revisions",
@@ -56,6 +57,7 @@ STATEMENTS = {
     reporting.product_return_rates: "return_rates",
     reporting.match_returns_to_sales: "matched_returns",
     reporting.description_history: "description_versions",
+    reporting.products_bought_together: "product_pairs",
     reporting.dormant_products: "dormant_products",
     reporting.link_relisted_products: "relisted_groups",
     modelling.time_split: "design_matrix",
