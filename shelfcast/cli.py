@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
-from shelfcast.plans import build, train, verify
-from shelfcast.plans.ingest import LoadMode, ingest
+from shelfcast.plans import build, publish, train, verify
+from shelfcast.plans.ingest import LoadMode, ingest, load_with_quarantine
 from shelfcast.plans.refresh import refresh
 from shelfcast.plans.run import run_everything
+from shelfcast.plans.withdraw import withdraw_files
 from shelfcast.quality import contracts
 from shelfcast.quality.registry import lint_entries, load_registry
 from shelfcast.queries import building, checking, loading, modelling, reporting, streams
@@ -45,18 +46,22 @@ _SUITES = {
     "raw": {RAW.name: contracts.RAW_CHECKS},
 }
 _FORECAST_MODELS = {"leak-free": train.train_leak_free, "boosted-trees": train.train_boosted_trees}
+_SIDE_TABLES = {
+    "description-history": publish.publish_description_history,
+    "sketches": publish.publish_sketches,
+}
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], bool | None]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, by default in the active or a new session, and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        passed = args.command(SparkSession.getActiveSession() or build_session(), args)
+        passed = args.command(spark or SparkSession.getActiveSession() or build_session(), args)
     except (ShelfcastError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
@@ -82,6 +87,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> bool:
     return result.files_loaded > 0 or result.files_skipped == 0
 
 
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """load Parquet rows of decoded text, and put those with a bad value in quarantine"""
+    load_with_quarantine(Warehouse(spark, args.warehouse), spark.read.parquet(args.folder))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """remove wrongly loaded source files from the raw table and from every layer"""
+    withdraw_files(Warehouse(spark, args.warehouse), args.files)
+
+
 def _staging(spark: SparkSession, args: Arguments) -> None:
     """rebuild staging from the raw table"""
     build.build_staging(Warehouse(spark, args.warehouse))
@@ -108,9 +123,16 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     log.info("%s", refresh(Warehouse(spark, args.warehouse)))
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """rebuild the description history or the monthly sketches from staging"""
+    warehouse = Warehouse(spark, args.warehouse)
+    staged = build.require_rows(warehouse.staging.read(), warehouse.staging.name)
+    _SIDE_TABLES[args.table](warehouse, staged)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """fold upserts into the layer tables, and print the data folders that are no longer used"""
-    for table in Warehouse(spark, args.warehouse).layers:
+    """merge each table's appends and upserts, and print the folders that are no longer used"""
+    for table in publish.stored_tables(Warehouse(spark, args.warehouse)):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -152,7 +174,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
-    """refit the leak-free model on all history and publish the coming day's forecast"""
+    """publish each series' expected demand on the coming day"""
     train.forecast_next_day(Warehouse(spark, args.warehouse), args.output)
 
 
@@ -181,8 +203,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """run Spark SQL over the layer tables"""
-    Warehouse(spark, args.warehouse).register_views()
+    """run Spark SQL over the warehouse's tables"""
+    warehouse, text = Warehouse(spark, args.warehouse), args.statement.lower().replace("`", "")
+    for table in publish.stored_tables(warehouse):
+        warehouse.register_views([table], qualified=table.name in text)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -209,7 +233,9 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "the warehouse folder"},
         "source": {"help": "a CSV or XLSX file, or a folder of them"},
         "folder": {"help": "the folder to read"},
-        "statement": {"help": "SQL over dim_product, fct_daily_product_sales and so on"},
+        "statement": {"help": "SQL over marts.dim_product, or just dim_product, and so on"},
+        "files": {"nargs": "+", "help": "the names under which the files were loaded"},
+        "table": {"choices": _SIDE_TABLES},
         "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": ["files", *_LINE_STREAMS]},
         "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.SAFE},
@@ -234,11 +260,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_init, "warehouse")
     add(_ingest, "warehouse", "source", "--mode", "--all-or-nothing", "--time-format")
+    add(_quarantine, "warehouse", "folder")
+    add(_withdraw, "warehouse", "files")
     add(_staging, "warehouse")
     add(_marts, "warehouse")
     add(_features, "warehouse", "--gate")
     add(_build_all, "warehouse", "--resume", "--gate")
     add(_refresh, "warehouse")
+    add(_publish, "warehouse", "table")
     add(_compact, "warehouse")
     add(_quality, "warehouse", "--suite")
     add(_audit, "staging", "fact", "dimension")

@@ -4,9 +4,12 @@ import json
 
 import pytest
 
+from shelfcast.analytics.products import DESCRIPTION_HISTORY
+from shelfcast.analytics.sketches import MONTHLY_SKETCHES
 from shelfcast.cli import main
+from shelfcast.schemas import RAW
 from tests.support.files import csv_bytes, record
-from tests.support.rows import day
+from tests.support.rows import day, text_frame, text_row
 
 
 @pytest.fixture
@@ -62,10 +65,36 @@ def test_a_warehouse_from_first_load_to_refresh(spark, run, export, tmp_path, ca
     assert "forecasts.next_day: 1 series" in caplog.text
 
 
-def test_everything_in_one_command(run, export, caplog):
+def test_everything_in_one_command_with_a_fixed_place_for_results(run, export, tmp_path, caplog):
+    latest = tmp_path / "warehouse/models/baseline/latest"
     assert run("run", export) == 0
     assert "contracts_passed=11, registry_passed=True, n_train=8, n_test=2" in caplog.text
 
+    export.write_bytes(csv_bytes([record()]))
+    assert run("run", export, "--mode", "append") == 0
+    assert run("withdraw", export.name) == 0 and run("train") == 1
+    assert json.loads((latest / "model_evaluation.json").read_text())["n_test"] == 3
+    assert "Total rows: 11" in (latest / "model_report.md").read_text()
+
+
+def test_side_tables_are_published_and_read_by_their_qualified_names(spark, run, tmp_path):
+    def answer(statement):
+        output = tmp_path / f"answer {len(list(tmp_path.iterdir()))}"
+        assert run("sql", statement, "--output", output) == 0
+        return sorted(spark.read.parquet(str(output)).collect())
+
+    assert answer("SELECT * FROM marts.dim_product") == []
+    later = text_row(description="BLUE MUG", invoice_date="2024-04-01 09:00:00")
+    for name, rows in (("first", [text_row(), text_row(price="x")]), ("second", [later])):
+        text_frame(spark, rows).write.parquet(str(tmp_path / name))
+        assert run("quarantine", tmp_path / name) == run("refresh") == 0
+    assert run("publish", "description-history") == run("publish", "sketches") == 0
+
+    assert answer("SELECT price FROM raw.quarantine") == [("x",)]
+    assert answer("SELECT description FROM marts.dim_product") == [("BLUE MUG",)]
+    for table in (RAW, DESCRIPTION_HISTORY, MONTHLY_SKETCHES):
+        assert answer(f"SELECT count(*) AS rows FROM {table.name}") == [(2,)]
+
 
 def test_a_faulty_archive_fails_its_audit(spark, odd_data):
     names = ("staged_lines", "daily_sales", "products")

@@ -1,10 +1,12 @@
 """Crashes, repeated batches and late lines in the streams."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.plans.publish import stored_tables
 from shelfcast.queries.inputs import Layers
 from shelfcast.session import overridden
 from shelfcast.sources.table import Table
@@ -57,14 +59,38 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(
     assert sorted(row.quantity for row in warehouse.staging.read().collect()) == [1, 2, 3]
 
 
-def test_copies_are_collapsed_before_they_reach_the_state(spark, warehouse, feed):
+def test_copies_collapse_before_the_shuffle_without_state(warehouse, feed, monkeypatch, capsys):
+    draft = Table.draft
+    monkeypatch.setattr(Table, "draft", lambda table, rows: rows.explain() or draft(table, rows))
     hot, rare = line(description=None), line(description="")
     query = feed(line_streams.stream_staging, [hot] * 5000 + [rare])
-    [state] = query.lastProgress.stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+    plans = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(invoice#\d+, stock_code.*\n.*partial_", plans)
+    assert not re.search("Python|InArrow", plans) and query.lastProgress.stateOperators == []
     assert warehouse.staging.read().count() == 2
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_sliding_sums_take_a_repeated_batch_once(warehouse, feed, monkeypatch, published):
+    table, publish = warehouse.table(line_streams.SLIDING_DEMAND), Table._publish
+
+    def crash(self, *args, **changes):
+        if published or self.name != table.name:
+            publish(self, *args, **changes)
+        if self.name == table.name:
+            raise OSError("made-up power cut")
+
+    feed(line_streams.stream_sliding_demand, [line(quantity=1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "_publish", crash)
+        feed(line_streams.stream_sliding_demand, [line(quantity=1), line(quantity=2)])
+    for stored in stored_tables(warehouse):
+        stored.compact()
+    feed(line_streams.stream_sliding_demand)
+    assert table.read().select("sold_quantity", "line_count").collect() == [(3, 2)] * 4
+
+
 def test_a_running_stream_and_a_catch_up_go_on_from_each_other(spark, warehouse, feed, tmp_path):
     folder, lines = str(tmp_path / "lines"), [line(quantity=n) for n in range(3)]
     feed(line_streams.stream_daily_sales, lines[:1])
