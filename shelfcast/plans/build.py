@@ -59,7 +59,7 @@ def build_staging(warehouse: Warehouse) -> int:
     source = raw.version()
     staging.create()
     staged = stage_lines(raw.read(source)).withColumn("staged_at", audit_time())
-    kept = staging.replace(staged, {raw.name: source.number})
+    kept = staging.replace(staging.gathered(staged), {raw.name: source.number})
     loaded = raw.read(source).count()
     log.info("%s: %d raw rows, %d staged, %d dropped", staging.name, loaded, kept, loaded - kept)
     return kept

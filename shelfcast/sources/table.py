@@ -201,6 +201,16 @@ class Table:
         current = self.version()
         self._publish(current, folders=[*current.folders, Location(self.spark, path).qualified])
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by month, large months split, if the table is stored by month.
+
+        Worth it for rows in no order of time, of which every task would write a file per month.
+        """
+        if not self.spec.dated_by:
+            return rows
+        months = rows.withColumn(STORED_MONTH, month_of(self.spec.dated_by))
+        return months.hint("rebalance", STORED_MONTH)
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` under the table's constraints without publishing them."""
         if self.spec.dated_by:
@@ -264,11 +274,8 @@ class Table:
         stale = current.folders if current.upserts else [f for f in own if writes[_month_of(f)] > 1]
         if stale or current.upserts:
             rows = self.read(dataclasses.replace(current, folders=stale), working_columns=True)
-            if self.spec.dated_by:
-                rows = rows.withColumn(STORED_MONTH, month_of(STORED_DAY))
-                rows = rows.hint("rebalance", STORED_MONTH)
             folders = [folder for folder in current.folders if folder not in stale]
-            folders += self.draft(rows).folders
+            folders += self.draft(self.gathered(rows)).folders
             self._publish(current, compacted=True, folders=folders, upserts=[])
 
     def annotate(self, column_notes: Mapping[str, dict[str, str]]) -> None:
