@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm import arrays
 from shelfcast.llm.binary_codes import BITS, MultiIndex, Rotation
 from shelfcast.llm.corpus import bounded_sample
 from shelfcast.sources.scratch import materialize

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm import arrays
 from shelfcast.llm.corpus import materialize_and_release
 
 
