@@ -187,7 +187,7 @@ class Table:
         used = {*version.folders, *version.upserts}
         unused = []
         for write in Location(self.spark, f"{self.path}/data").children():
-            folders = self._folders_of(write)
+            folders = [write] if write in used else self._folders_of(write)
             unused += [f for f in folders if f not in used] if used & set(folders) else [write]
         return list(map(self._resolve, unused))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.errors import BlockedByContractsError, EmptyInputError
+from shelfcast.operators.marts import lines_of_same_days
 from shelfcast.plans import build, refresh
 from shelfcast.plans.train import train_baseline
 from shelfcast.plans.withdraw import withdraw_files
@@ -124,7 +125,8 @@ def test_an_increment_of_repeats_changes_no_row(spark, warehouse):
     fact, products = warehouse.daily_sales.read(), warehouse.products.read()
 
     staged = warehouse.staging.read()
-    assert refresh.upsert_daily_sales(warehouse.daily_sales, staged, again.staged) == 1
+    affected = lines_of_same_days(staged, again.staged)
+    assert refresh.upsert_daily_sales(warehouse.daily_sales, affected) == 1
     assert refresh.upsert_products(warehouse.products, again.staged) == 1
     assert refresh.upsert_features(warehouse, again.staged).isEmpty()
     warehouse.raw.append(again.raw)
@@ -133,6 +135,19 @@ def test_an_increment_of_repeats_changes_no_row(spark, warehouse):
     assert_same_rows(warehouse.products.read(), products)
 
 
+def test_a_refresh_after_a_compaction_stays_incremental(spark, warehouse, tmp_path, monkeypatch):
+    lines = [line(quantity=n) for n in range(3)]
+    for row in lines[:2]:
+        warehouse.raw.append(raw_frame(spark, [row]))
+    build.build_all(warehouse)
+    warehouse.raw.compact()
+    warehouse.raw.append(raw_frame(spark, lines))
+    for stage in ("build_staging", "build_marts", "build_features"):
+        monkeypatch.delattr(build, stage)
+    refresh.refresh(warehouse)
+    assert_built_from(warehouse, lines, tmp_path / "expected")
+
+
 def test_withdrawn_files_leave_the_layers_of_the_remaining_rows(spark, warehouse, tmp_path):
     kept = [line(), line(invoice_date="2024-06-01"), line(stock_code="B2", source_file="WRONG.csv")]
     wrong = [

@@ -152,6 +152,14 @@ def test_a_day_opens_its_own_month_and_compaction_rewrites_only_split_months(spa
     assert table.appended_between(first, table.version()) is None
 
 
+def test_a_folder_that_was_written_without_months_is_still_read_and_kept(spark, warehouse):
+    fields = (optional("at", TIMESTAMP),)
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01' AS at")
+    warehouse.table(TableSpec("test.log", fields)).append(rows)
+    table = warehouse.table(TableSpec("test.log", fields, dated_by="at"))
+    assert table.read_around([date(2024, 1, 1)]).count() == 1 and table.unused_folders() == []
+
+
 def test_a_second_writer_does_not_overwrite_the_first(warehouse, table, stock):
     class Overtaken(Table):
         def draft(self, rows):
