@@ -13,9 +13,13 @@ CHUNK_BYTES = 2 << 20
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs of whole texts of about ``size`` bytes; at least one run."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    return chunks_by_length(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def chunks_by_length(lengths: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut items of these ``lengths`` into runs that add up to about ``size``; at least one run."""
     cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
-    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+    for start, stop in pairwise([0, *cuts.tolist(), len(lengths)]):
         yield slice(start, stop)
 
 

@@ -85,9 +85,17 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Of rows with the same id and text one stays. Wordless texts are in no group, so they stay.
     """
-    followers = _groups(docs, similarity).where("key <> leader").select("key").distinct()
+    contested = materialize(
+        _groups(docs, similarity)
+        .groupBy("key", F.expr("key = leader").alias("leads"))
+        .count()
+        .where("count > 1 OR NOT leads")
+        .drop("count")
+    )
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("document"))
-    kept = join_lookup(rows.dropDuplicates(["key"]), followers, ["key"], "left_anti")
+    # Only the texts of repeated rows go through an aggregation.
+    repeated = join_lookup(rows, contested.where("leads"), ["key"], "left_semi")
+    kept = rows.join(contested, "key", "left_anti").unionByName(repeated.dropDuplicates(["key"]))
     return kept.select("document.*")
 
 

@@ -2,9 +2,9 @@
 
 A window's minimiser is the least of its short word grams in a fixed order, so equal windows have
 equal minimisers. Consecutive windows mostly share theirs, and travel to its bucket as one packed
-string, a super-k-mer (Li et al., "Memory Efficient Minimum Substring Partitioning", 2013). That
-shuffles about three times the text instead of once per word of a window. In the bucket the windows
-are sorted by their words, not by hashes, and equal neighbours are the repeats.
+string, a super-k-mer (Li et al., "Memory Efficient Minimum Substring Partitioning", 2013). A word
+is thus sent about three times instead of once per window, and packing halves that. In the bucket
+the windows are sorted by their words, not by hashes, and equal neighbours are the repeats.
 
 Three things keep buckets small. Frequent grams come last in the order, so a common phrase attracts
 no windows. A task sends a frequent super-k-mer twice at most, since later copies are known to
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.corpus import keyed_texts, materialize_and_release
+from shelfcast.llm.packing import Packer, learn_dictionary
 from shelfcast.llm.words import Words, gram_hashes
 from shelfcast.operators.joins import join_lookup
 
@@ -52,13 +53,17 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("width must be positive")
     texts = keyed_texts(docs)
+    dictionary = learn_dictionary(texts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _unpacked(batches, Packer(dictionary), min(arrays.CHUNK_BYTES, bucket_bytes))
+        return _count_buckets(chunks, width, bucket_bytes)
+
     counted = materialize_and_release(
-        _super_kmers(texts, width)
+        _super_kmers(texts, width, dictionary)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(
-            lambda batches: _count_buckets(batches, width, bucket_bytes), f"{_PLACE}, open binary"
-        )
+        .mapInArrow(count, f"{_PLACE}, open binary")
     )
     undecided = counted.where("open IS NOT NULL")
     recurring = undecided.groupBy("open").count().where("count > 1")
@@ -99,7 +104,7 @@ def _frequent_grams(texts: DataFrame, length: int) -> np.ndarray:
     return frequent.toArrow()["gram"].to_numpy().view(np.uint64)
 
 
-def _super_kmers(texts: DataFrame, width: int) -> DataFrame:
+def _super_kmers(texts: DataFrame, width: int, dictionary: bytes) -> DataFrame:
     """Each run of ``windows`` with one minimiser; ``packed`` is null if it is known to repeat."""
     length = min(_MINIMISER_WORDS, width)
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_grams(texts, length))
@@ -107,13 +112,13 @@ def _super_kmers(texts: DataFrame, width: int) -> DataFrame:
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_frequent = np.zeros(1 << _TABLE_BITS, bool)
         is_frequent[shared.value >> (64 - _TABLE_BITS)] = True
-        sent = _Sent()
+        sent, packer = _Sent(), Packer(dictionary)
         for batch in batches:
             for chunk in arrays.chunks(batch["text"]):
                 words = Words(batch["text"][chunk])
                 first, windows, minimisers = _minimiser_runs(words, width, length, is_frequent)
-                packed = _joined(words.strings(), first, windows + width - 1)
-                known = sent.twice_before(packed, among=(minimisers >> 63) == 1)
+                passages = _joined(words.strings(), first, windows + width - 1)
+                known = sent.twice_before(passages, among=(minimisers >> 63) == 1)
 
                 rows = words.rows[first]
                 doc_id, text_hash = batch["key"][chunk].take(rows).flatten()
@@ -125,7 +130,7 @@ def _super_kmers(texts: DataFrame, width: int) -> DataFrame:
                         "first": (first - words.offsets[rows]).astype(np.int32),
                         "windows": windows.astype(np.int32),
                         "bucket": np.where(known, anywhere, minimisers).astype(np.int32),
-                        "packed": pc.if_else(known, None, packed),
+                        "packed": packer.pack(pc.if_else(known, None, passages)),
                     }
                 )
 
@@ -138,11 +143,11 @@ class _Sent:
     def __init__(self):
         self._counts, self._bytes = Counter(), 0
 
-    def twice_before(self, packed: pa.Array, among: np.ndarray) -> np.ndarray:
+    def twice_before(self, passages: pa.Array, among: np.ndarray) -> np.ndarray:
         if self._bytes > _MOST_REMEMBERED_BYTES:
             self._counts, self._bytes = Counter(), 0
-        known = np.zeros(len(packed), bool)
-        for place, string in zip(np.flatnonzero(among), packed.filter(among).to_pylist()):
+        known = np.zeros(len(passages), bool)
+        for place, string in zip(np.flatnonzero(among), passages.filter(among).to_pylist()):
             before = self._counts[string]
             self._counts[string] += 1
             self._bytes += 0 if before else len(string)
@@ -175,16 +180,25 @@ def _joined(strings: pa.Array, first: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pc.binary_join(arrays.lists(taken, arrays.offsets_of(lengths)), b" ")
 
 
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], packer: Packer, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The super-k-mers with their words as ``passage``, about ``chunk_bytes`` at a time."""
+    for batch in batches:
+        for chunk, passages in packer.unpack(batch["packed"], chunk_bytes):
+            yield batch[chunk].drop_columns("packed").append_column("passage", passages)
+
+
 def _count_buckets(
-    batches: Iterator[pa.RecordBatch], width: int, bucket_bytes: int
+    chunks: Iterator[pa.RecordBatch], width: int, bucket_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """The runs of repeated windows, and as ``open`` each distinct window of a bucket's part."""
-    for rows, whole in _bucket_runs(batches, bucket_bytes):
+    for rows, whole in _bucket_runs(chunks, bucket_bytes):
         windows = rows["windows"].to_numpy()
         owner, place = arrays.owners(windows), arrays.ranges(rows["first"].to_numpy(), windows)
-        sent = np.flatnonzero(np.repeat(rows["packed"].is_valid().to_numpy(False), windows))
+        sent = np.flatnonzero(np.repeat(rows["passage"].is_valid().to_numpy(False), windows))
 
-        words = Words(rows["packed"])
+        words = Words(rows["passage"])
         strings, at = words.strings(), words.window_starts(width)
         repeated = np.ones(len(owner), bool)
         repeated[sent], distinct = _sort_and_count(strings, at, width)
@@ -200,21 +214,20 @@ def _count_buckets(
 
 
 def _bucket_runs(
-    batches: Iterator[pa.RecordBatch], bucket_bytes: int
+    chunks: Iterator[pa.RecordBatch], bucket_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, bool]]:
     """Rows sorted by bucket, as runs of whole buckets (true) or parts of a large one (false)."""
     held, too_large = [], None
-    for batch in batches:
-        for chunk in arrays.chunks(batch["packed"], min(arrays.CHUNK_BYTES, bucket_bytes)):
-            rows = pa.concat_batches([*held, batch[chunk]])
-            buckets = rows["bucket"].to_numpy()
-            start = 0 if too_large is None else np.searchsorted(buckets, too_large, "right")
-            stop = max(start, np.searchsorted(buckets, buckets[-1]))
-            held, runs = [rows[stop:]], [(rows[:start], False), (rows[start:stop], True)]
-            if held[0].nbytes > bucket_bytes:
-                too_large = buckets[-1]
-                runs.append((held.pop(), False))
-            yield from (run for run in runs if len(run[0]))
+    for chunk in chunks:
+        rows = pa.concat_batches([*held, chunk])
+        buckets = rows["bucket"].to_numpy()
+        start = 0 if too_large is None else np.searchsorted(buckets, too_large, "right")
+        stop = max(start, np.searchsorted(buckets, buckets[-1]))
+        held, runs = [rows[stop:]], [(rows[:start], False), (rows[start:stop], True)]
+        if held[0].nbytes > bucket_bytes:
+            too_large = buckets[-1]
+            runs.append((held.pop(), False))
+        yield from (run for run in runs if len(run[0]))
     yield from ((rows, True) for rows in held if len(rows))
 
 
