@@ -24,7 +24,8 @@ def learn_dictionary(texts: DataFrame, sample_rows: int = 8_000) -> bytes:
     """A dictionary from excerpts of at most ``sample_rows`` texts; empty if there are too few."""
     middle = F.greatest((F.length("text") - _EXCERPT_CHARACTERS) / 2, F.lit(1)).cast("int")
     excerpt = F.substring("text", middle, _EXCERPT_CHARACTERS).cast("binary")
-    sample = bounded_sample(texts, sample_rows, "key").select(excerpt).toArrow()[0].to_pylist()
+    excerpts = texts.select("key", excerpt.alias("excerpt"))
+    sample = bounded_sample(excerpts, sample_rows, "key").toArrow()["excerpt"].to_pylist()
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=64, d=6, level=1).as_bytes()
     except zstandard.ZstdError:
