@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
+# Per session and setting: the caller's own value, then that of each open block, oldest first.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over those of spark-submit, which win over the defaults."""
@@ -33,18 +38,37 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block, then put the caller's back.
+
+    Other threads of the session see them meanwhile, so jobs override only settings that change no
+    result. Blocks may overlap and end in any order; the newest one that is still open counts.
+    """
+    with ExitStack() as blocks:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            blocks.enter_context(_overridden_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _overridden_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        values = _overrides.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        values[block] = value
+        _overrides[spark, key] = values
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            *older, newest = values.values()
+            if not older:
+                del _overrides[spark, key]
+            if newest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, newest)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
