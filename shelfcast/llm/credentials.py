@@ -2,9 +2,9 @@
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an
 endpoint). Some parts are unmistakable. Others, such as a short password or a random-looking word,
-are too common to report alone. So every secret is interval-joined to the nearest identifier and
-the nearest endpoint within reach and within its scope, a paragraph or a configuration section, and
-weak parts are reported only if the joined parts carry enough evidence together.
+are too common to report alone. So every secret is interval-joined to all identifiers and endpoints
+within reach and within its scope, a paragraph or a configuration section. If it carries enough
+evidence together with the strongest of each role, it is reported, and so are all of its partners.
 
 The join merges a document's parts in the order of their positions. It forms no pairs and needs no
 shuffle, whatever the number of parts in a scope or of copies of a document.
@@ -150,11 +150,11 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 30
     ``spans`` (``kind``, ``start`` from 0 and exclusive ``end``, in code points) and
     ``credentials`` (the spans of each linked ``secret``, ``identifier`` and ``endpoint``). Spans
     are ordered by start and then as in ``parts``. Both lists are empty for a null or empty text.
-    Partners lie at most ``reach`` code points apart, and of two equally near the earlier is taken.
-    Other input columns are ignored.
+    Partners lie at most ``reach`` code points apart. ``spans`` has all partners of a linked secret,
+    and its credential names the strongest of each role: the nearest of equally strong ones, and the
+    one before it if that is as near as the one after it. Other input columns are ignored.
     """
-    found = _findings(whole_text(), parts, reach)
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return _scanned(docs, parts, reach).select("doc_id", "text.found").select("doc_id", "found.*")
 
 
 def redact_secrets(
@@ -164,30 +164,48 @@ def redact_secrets(
 
     All rows and all other columns stay as they are, and so does a null text.
     """
-    text = F.col("text").cast("string")
-    spans = _findings(whole_text(), parts, reach)["spans"]
-    return docs.withColumn("text", let(spans, lambda spans: replace_spans(text, spans, marker)))
 
+    def redact(text: Column) -> Column:
+        return replace_spans(text["value"], text["found"]["spans"], marker)
 
-def _findings(text: Column, parts: Sequence[Part], reach: int) -> Column:
-    def report(candidates: Column, credentials: Column) -> Column:
-        linked = F.flatten(
-            F.transform(credentials, lambda one: F.array(*(one[role] for role in ROLES)))
+    return _scanned(docs, parts, reach).withColumn("text", let(F.col("text"), redact))
+
+
+def _scanned(docs: DataFrame, parts: Sequence[Part], reach: int) -> DataFrame:
+    """``docs`` with ``text`` as a struct of its ``value`` and of what is ``found`` in it."""
+
+    def link(text: Column) -> Column:
+        return text.withField("found", _findings(text["found"], reach))
+
+    # Each step is a projection of its own: one expression would nest too deep for Spark's analyzer.
+    candidates = let(_candidates(whole_text(), parts), _in_scopes)
+    searched = F.struct(F.col("text").cast("string").alias("value"), candidates.alias("found"))
+    return docs.withColumn("text", searched).withColumn("text", let(F.col("text"), link))
+
+
+def _findings(candidates: Column, reach: int) -> Column:
+    def report(candidates: Column, links: Column) -> Column:
+        secrets = F.transform(links, lambda link: link[SECRET])
+        partners = F.zip_with(
+            candidates,
+            _interval_join(candidates, secrets, reach),
+            lambda part, secret: part.withField(
+                "partner", part["role"].isin(IDENTIFIER, ENDPOINT) & secret.isNotNull()
+            ),
         )
-        reported = F.concat(
-            F.filter(candidates, lambda part: part["alone"]),
-            F.filter(linked, lambda part: part.isNotNull()),
+        reported = F.filter(
+            partners, lambda part, i: part["alone"] | part["partner"] | links[i].isNotNull()
         )
+        credentials = F.filter(links, lambda link: link.isNotNull())
         return F.struct(
-            F.transform(let(F.sort_array(reported), _without_repeats), _span).alias("spans"),
+            F.transform(reported, _span).alias("spans"),
             F.transform(
                 credentials, lambda one: F.struct(*(_span(one[role]).alias(role) for role in ROLES))
             ).alias("credentials"),
         )
 
     return let(
-        let(_candidates(text, parts), _in_scopes),
-        lambda found: let(_credentials(found, reach), lambda linked: report(found, linked)),
+        candidates, lambda found: let(_links(found, reach), lambda links: report(found, links)),
     )
 
 
@@ -232,11 +250,11 @@ def _in_scopes(candidates: Column) -> Column:
     )
 
 
-def _credentials(candidates: Column, reach: int) -> Column:
-    """The secrets that have a partner and, with their partners, enough evidence."""
+def _links(candidates: Column, reach: int) -> Column:
+    """For each candidate, its credential; null unless it is a secret that its partners bear out."""
     partners = F.zip_with(
-        _interval_join(candidates, IDENTIFIER, reach),
-        _interval_join(candidates, ENDPOINT, reach),
+        _strongest_partners(candidates, IDENTIFIER, reach),
+        _strongest_partners(candidates, ENDPOINT, reach),
         lambda who, where: F.struct(who.alias(IDENTIFIER), where.alias(ENDPOINT)),
     )
 
@@ -246,17 +264,41 @@ def _credentials(candidates: Column, reach: int) -> Column:
         return (one[SECRET]["role"] == SECRET) & (support > 0) & enough
 
     joined = F.zip_with(candidates, partners, lambda part, pair: pair.withField(SECRET, part))
-    return F.filter(joined, convincing)
+    return F.transform(joined, lambda one: F.when(convincing(one), one))
 
 
-def _interval_join(candidates: Column, role: str, reach: int) -> Column:
-    """For each candidate, the nearer of the parts of ``role`` just before and just after it.
+def _strongest_partners(candidates: Column, role: str, reach: int) -> Column:
+    """For each candidate, the nearest of its strongest partners of ``role``, or null.
 
-    Null where neither shares its scope and meets its span widened by ``reach`` on both sides.
+    Each level of evidence is joined on its own, so that a nearer weak part hides no strong one.
     """
 
-    def carried_on(parts: Column) -> Column:
-        return running(parts, lambda earlier, later: F.coalesce(later, earlier))
+    def overrule(weaker: Column, level: Column) -> Column:
+        offered = F.transform(
+            candidates,
+            lambda part: F.when((part["role"] == role) & (part["evidence"] == level), part),
+        )
+        joined = _interval_join(candidates, offered, reach)
+        return F.zip_with(joined, weaker, lambda strong, weak: F.coalesce(strong, weak))
+
+    levels = F.array_distinct(F.filter(candidates, lambda part: part["role"] == role)["evidence"])
+    unpartnered = F.transform(candidates, lambda part: F.when(F.lit(False), part))
+    return F.aggregate(F.sort_array(levels), unpartnered, overrule)
+
+
+def _interval_join(candidates: Column, offered: Column, reach: int) -> Column:
+    """For each candidate, the nearest of ``offered``: the candidates, with null for those left out.
+
+    Null where none shares its scope and meets its span widened by ``reach`` on both sides.
+    """
+
+    # Parts may nest, so the one that starts last need not be the one that ends last.
+    def ends_last(earlier: Column, later: Column) -> Column:
+        further = (later["scope"] > earlier["scope"]) | (later["end"] > earlier["end"])
+        return F.when(earlier.isNull() | further, later).otherwise(earlier)
+
+    def starts_first(later: Column, earlier: Column) -> Column:
+        return F.coalesce(earlier, later)
 
     def nearer(part: Column, sides: Column) -> Column:
         def gap(other: Column) -> Column:
@@ -266,19 +308,14 @@ def _interval_join(candidates: Column, role: str, reach: int) -> Column:
         by_gap = F.transform(near, lambda other: F.struct(gap(other), other.alias("part")))
         return F.array_min(by_gap)["part"]
 
-    offered = F.transform(candidates, lambda part: F.when(part["role"] == role, part))
     neighbours = F.zip_with(
-        carried_on(offered),
-        F.reverse(carried_on(F.reverse(offered))),
+        running(offered, ends_last),
+        F.reverse(running(F.reverse(offered), starts_first)),
         lambda before, after: F.array(before, after),
     )
     return F.zip_with(candidates, neighbours, nearer)
 
 
-def _without_repeats(ordered: Column) -> Column:
-    return F.filter(ordered, lambda part, i: ~part.eqNullSafe(F.get(ordered, i - 1)))
-
-
 def _span(part: Column) -> Column:
     fields = (part[name].alias(name) for name in ("kind", "start", "end"))
     return F.when(part.isNotNull(), F.struct(*fields))

@@ -5,7 +5,7 @@ import random
 import re
 
 from shelfcast.llm import queries
-from shelfcast.llm.credentials import redact_secrets, scan_secrets
+from shelfcast.llm.credentials import CERTAIN, ROLES, SECRET, Part, redact_secrets, scan_secrets
 from tests.llm.support import CLASHING, ODD_ROWS, documents
 from tests.support.compare import assert_same_rows
 
@@ -62,6 +62,55 @@ def test_each_secret_is_linked_to_its_nearest_parts(spark):
     assert linked == [["pwd=first", "user=ann", "host=aaa"], ["pwd=second", "user=bob", "host=aaa"]]
 
 
+def test_a_nearer_weak_part_hides_no_strong_one_and_all_partners_are_redacted(spark):
+    # Made-up credentials.
+    redactions = {
+        f"aws_access_key_id = {ACCESS}\naws_secret_access_key = {RANDOM}": "aws_#\naws_secret_#",
+        f"{ACCESS} user=ann {RANDOM}": "# # #",
+        "pwd=tiny1 https://x.invalid host=db.invalid": "# # #",
+        "user=ann user=bob pwd=tiny1\n\nuser=cat": "# # #\n\nuser=cat",
+    }
+    docs = documents(spark, enumerate(redactions))
+    redacted = redact_secrets(docs, "#").select("doc_id", "text").collect()
+    assert dict(redacted) == dict(enumerate(redactions.values()))
+    [credential] = scan_secrets(docs.where("doc_id = 0")).first().credentials
+    assert (credential.secret.kind, credential.identifier.kind) == ("random_word", "access")
+
+
+def test_links_match_a_comparison_of_all_pairs(spark):
+    levels = [(role, evidence) for role in ROLES for evidence in (1, 2, 2, 3)]
+    parts = [
+        Part(letter, role, evidence, f"{letter}(?:[^{letter}]{{0,20}}!)?")
+        for letter, (role, evidence) in zip("abcdefghijkl", levels)
+    ]
+    chance, bits, reach = random.Random(2), [*"abcdefghijkl!", *["..."] * 12, ".\n\n."], 4
+    texts = ["".join(chance.choices(bits, k=60)) for _ in range(200)]
+
+    for row in scan_secrets(documents(spark, enumerate(texts)), parts, reach).collect():
+        text, spans, strongest = texts[row.doc_id], set(), {}
+        found = {(p.kind, *m.span()): p for p in parts for m in re.finditer(p.pattern, text)}
+        for secret in (span for span, part in found.items() if part.role == SECRET):
+            near = [
+                span
+                for span, part in found.items()
+                if part.role != SECRET
+                and max(span[1] - secret[2], secret[1] - span[2]) <= reach
+                and text.count("\n\n", 0, span[1]) == text.count("\n\n", 0, secret[1])
+            ]
+            support = [
+                max((found[span].evidence for span in near if found[span].role == role), default=0)
+                for role in ROLES[1:]
+            ]
+            if found[secret].evidence + sum(support) >= CERTAIN:
+                spans |= {secret, *near}
+                strongest[secret] = support
+        assert sorted(map(tuple, row.spans)) == sorted(spans)
+        assert strongest == {
+            tuple(secret): [found[tuple(span)].evidence if span else 0 for span in partners]
+            for secret, *partners in row.credentials
+        }
+
+
 def test_the_report_matches_plain_regular_expressions(spark, corpus, tmp_path):
     bits = ["Token", "api_key", "ſecret", "passwd", "=", ": ", '"', "AKIA", "0123abcd", "ABCDEFG"]
     chance, bits = random.Random(1), [*bits, "😀", " ", "\n", "user"]
