@@ -73,8 +73,9 @@ class Mixture:
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row of ``docs``, with all its columns, as often as ``rates`` gives it copies."""
-        rows = F.array_repeat("document", F.col("copies").cast("int"))
-        return self._drawn(docs, seed).select(F.inline(rows))
+        # A rate can be large, so no row may hold all the copies of its text.
+        turns = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+        return self._drawn(docs, seed).select("document", turns).select("document.*")
 
     def _drawn(self, docs: DataFrame, seed: int) -> DataFrame:
         return docs.select(
@@ -91,7 +92,7 @@ def fit_mixture(
     scale: float = 1.0,
     max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 60,
+    max_steps: int | None = None,
 ) -> Mixture:
     """Fit rates under which the domains share ``scale`` times their tokens as ``weights`` says.
 
@@ -99,10 +100,13 @@ def fit_mixture(
     has no weight keeps the rate ``scale``, and so does everything if there is nothing to mix. The
     fit ends when no domain misses its target by more than ``tolerance`` of all targets together.
     Targets that ``max_rate`` or vague posteriors put out of reach get the nearest fit, once
-    steps no longer help or after ``max_steps``, and a warning.
+    steps no longer help, and a warning. Rates and steps have no bound unless ``max_rate`` or
+    ``max_steps`` sets one.
     """
     if not set(weights) <= set(classifier.domains) or min([scale, *weights.values()]) < 0:
         raise ValueError("weights must name the classifier's domains, and nothing may be negative")
+    if tolerance <= 0 and max_steps is None:
+        raise ValueError("a fit without max_steps needs a positive tolerance to end")
     unmixed, width = Descent(1.0, max_rate), len(classifier.log_priors)
     member = _membership(docs.sparkSession, classifier, unmixed).alias("member")
     members = materialize(docs.select(member).select("member.n_tokens", "member.posterior"))

@@ -29,7 +29,6 @@ BASE_LICENSES = [
 BASE_SECRETS = ("assign", "access", "hex")
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
-MAX_REPEATS = 4
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -148,7 +147,7 @@ def language_mixture(docs: DataFrame) -> Mixture:
     """Rates for ``LANGUAGE_WEIGHTS`` at the same total, with a classifier learned from ``lang``."""
     labels = docs.select("doc_id", F.col("lang").alias("domain"))
     classifier = fit_domains(docs, labels, list(LANGUAGE_WEIGHTS))
-    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, max_rate=MAX_REPEATS)
+    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS)
 
 
 def _in_fold(fold: int, of: int) -> Column:

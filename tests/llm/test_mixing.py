@@ -1,7 +1,9 @@
 """Mixing meets its targets in expectation, with rates that are never negative."""
 
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from shelfcast.llm import queries
@@ -62,6 +64,27 @@ def test_unreachable_targets_get_the_nearest_rates_and_resampling_follows_them(d
     assert Counter(row.doc_id for row in drawn.collect()) == copies
 
 
+def test_a_scarce_language_is_repeated_until_it_has_its_share(spark):
+    letters = {"en": "ab", "de": "cd", "fr": "ef", "es": "gh"}
+    languages = ["en"] * 60 + ["de"] * 20 + ["fr"] * 19 + ["es"]
+    rows = [(n, prose(n, 400, letters[name]), name) for n, name in enumerate(languages)]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string")
+    mixture = queries.language_mixture(docs)
+    assert mixture.expected_tokens == pytest.approx(mixture.target_tokens, rel=1e-3)
+    assert mixture.resample(docs).where("lang = 'es'").count() == pytest.approx(14, abs=1)
+
+
+def test_vague_posteriors_get_as_many_steps_as_they_need(spark):
+    def classify(texts):
+        first = np.where(np.array(texts.to_pylist()) == "a", 0.57, 0.43)
+        return np.ones(len(texts), np.int64), np.column_stack([first, 1 - first, 0 * first])
+
+    vague = SimpleNamespace(domains="ab", log_priors=np.zeros(3), for_tasks=lambda _: classify)
+    docs = documents(spark, enumerate("ab")).coalesce(1)
+    mixture = fit_mixture(docs, vague, {"a": 0.53, "b": 0.47})
+    assert mixture.expected_tokens == pytest.approx(mixture.target_tokens, abs=2e-4)
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_without_labels_nothing_changes(spark, rows):
     docs = documents(spark, rows)
