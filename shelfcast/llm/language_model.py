@@ -3,14 +3,14 @@
 P(word | history) = P(its class | the classes before it) * P(word | its class). Transitions are
 interpolated by Witten and Bell's rule, and emissions are smoothed additively.
 
-Every count covers all training texts. Classes are learned for "units": each of the commonest words
-is one, and every other word, seen or not, belongs to the unit of its ending. So every word has a
-class while the class tables have a fixed size. The vocabulary has no bound and stays a table: words
-with a proven share of the tokens are broadcast, and the counts of all others are joined in.
+Every count covers all training texts. Classes are learned for "units": each word that is seen often
+enough to tell its class is one, however many there are, and every other word, seen or not, belongs
+to the unit of its ending. So rare words teach the model where unknown ones go. Words with a unit or
+a proven share of the tokens are broadcast, and the counts of all others are joined in.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,7 @@ from shelfcast.llm.words import Words
 from shelfcast.sources.scratch import materialize
 
 _ENDING_BYTES = 3
+_SHARD_TOKENS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,23 @@ class ModelShape:
     Attributes:
         order: the classes of an n-gram. The transitions have ``classes ** order`` cells.
         classes: including that of the end of a text.
-        word_units, ending_units: the commonest words, and the groups of all others by ending.
+        word_units: how many of the commonest words are units; by default all with ``min_count``.
+        ending_units: the groups of all other words, by ending.
         passes: of exchange clustering.
         smoothing: added to the count of every word, and of one unknown word per ending.
-        broadcast_words: words with at least one in this many tokens are broadcast, so there are at
-            most this many. Above ``word_units`` it only decides how a count reaches a text.
+        broadcast_words: words with at least one in this many tokens are broadcast even if they are
+            no units. For those it only decides how a count reaches a text.
+        min_count: how often a word must be seen for its own neighbours to decide its class.
     """
 
     order: int = 3
     classes: int = 32
-    word_units: int = 2048
+    word_units: int | None = None
     ending_units: int = 1024
     passes: int = 10
     smoothing: float = 0.1
     broadcast_words: int = 1 << 22
+    min_count: int = 5
 
 
 class _Lexicon(NamedTuple):
@@ -192,15 +196,23 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     smaller word. Without any text, all transitions are equally likely.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = materialize_and_release(_count_words(texts, shape))
-    n_units = 1 + shape.word_units + shape.ending_units
+    # Until the words with units are known, the endings are numbered as if there were none.
+    vocabulary = materialize_and_release(_count_words(texts, replace(shape, word_units=0)))
     totals = vocabulary.groupBy("unit").agg(F.sum("count"), F.count("*"))
-    tokens, types = _dense(totals, n_units)
+    tokens, types = _dense(totals, 1 + shape.ending_units)
 
-    common = vocabulary.where(F.col("count") >= int(tokens.sum()) / shape.broadcast_words)
-    common = common.where("unit > 0").toArrow()
+    least = int(tokens.sum()) / shape.broadcast_words
+    if shape.word_units is None:
+        least = min(least, shape.min_count)
+    common = vocabulary.where(F.col("count") >= least).where("unit > 0").toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    counts, units = common["count"].to_numpy(), common["unit"].to_numpy().copy()
+    counts = common["count"].to_numpy()
+    if shape.word_units is None:
+        shape = replace(shape, word_units=int((counts >= shape.min_count).sum()))
+
+    n_units = 1 + shape.word_units + shape.ending_units
+    units = common["unit"].to_numpy() + shape.word_units
+    tokens, types = (np.insert(sums, 1, np.zeros(shape.word_units)) for sums in (tokens, types))
     own = np.arange(min(shape.word_units, len(common)))
     for amounts, moving in ((tokens, counts[own]), (types, 1)):
         np.subtract.at(amounts, units[own], moving)
@@ -213,9 +225,10 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     bigrams = _count_grams(texts, shape, lexicon, np.arange(n_units), n_units, 2).selectExpr(
         f"int(gram DIV {n_units}) AS left", f"int(gram % {n_units}) AS right", "count"
     )
-    classes = exchange_classes(bigrams, n_units, shape.classes, shape.passes)
+    n_shards = 1 + int(tokens.sum()) // _SHARD_TOKENS
+    classes = exchange_classes(bigrams, n_units, shape.classes, shape.passes, n_shards)
     class_grams = _count_grams(texts, shape, lexicon, classes, shape.classes, shape.order)
-    [gram_counts] = _dense(class_grams, shape.classes**shape.order)
+    [gram_counts] = _dense(class_grams.groupBy("gram").sum("count"), shape.classes**shape.order)
 
     unknown_words = np.arange(n_units) > shape.word_units
     sizes = np.bincount(classes, tokens + shape.smoothing * (types + unknown_words), shape.classes)
@@ -264,7 +277,7 @@ def _count_grams(
     base: int,
     order: int,
 ) -> DataFrame:
-    """The ``count`` of each ``gram``, with each word as its unit's entry of ``symbols``."""
+    """Each ``gram``'s ``count`` per chunk of text; a word is its unit's entry of ``symbols``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokenized(batches, shape):
@@ -272,8 +285,7 @@ def _count_grams(
             grams, counts = np.unique(tokens.grams(symbols[units], base, order), return_counts=True)
             yield pa.record_batch({"gram": grams, "count": counts})
 
-    counted = texts.mapInArrow(count, "gram long, count long")
-    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "gram long, count long")
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], shape: ModelShape) -> Iterator[_Tokens]:

@@ -1,21 +1,27 @@
 """Exchange clustering: the word classes under which a corpus's class bigrams are likeliest.
 
 After Martin, Liermann and Ney, "Algorithms for Bigram and Trigram Word Clustering" (1998). In each
-pass Spark sums the bigram table by the neighbours' current classes. That leaves a table of fixed
-size, words by classes, from which some of the words move to their best class. Moving only some
-keeps them from chasing each other (Uszkoreit and Brants, 2008).
+pass some of the words move to their best class. Moving only some keeps them from chasing each other
+(Uszkoreit and Brants, 2008). The bigrams are stored in shards that hold all neighbours of their
+words, so tasks work out the moves, and only those and the class bigrams are collected.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfcast.llm import arrays
 from shelfcast.llm.corpus import materialize_and_release
 
+# A task deals out this many bigrams at a time.
+_PACKED_ROWS = 1 << 19
+_SIDES = ("after", "before")
+_SIDE_TYPE = "struct<words: binary, lengths: binary, neighbours: binary, counts: binary>"
+
 
 class Contexts(NamedTuple):
     """Per word, how often each class follows and precedes it, and how often it follows itself."""
@@ -24,41 +30,29 @@ class Contexts(NamedTuple):
     before: np.ndarray
     itself: np.ndarray
 
-    def class_bigrams(self, classes: np.ndarray) -> np.ndarray:
-        """How often each class follows each."""
-        counts = np.zeros((self.after.shape[1],) * 2)
-        np.add.at(counts, classes, self.after)
-        np.add.at(counts, (classes, classes), self.itself)
-        return counts
-
 
-def exchange_classes(bigrams: DataFrame, n_words: int, n_classes: int, passes: int) -> np.ndarray:
+def exchange_classes(
+    bigrams: DataFrame, n_words: int, n_classes: int, passes: int, n_shards: int = 1
+) -> np.ndarray:
     """The class of each word, from the ``count`` of each ``left`` and ``right`` word number.
 
+    The counts of a repeated pair add up. ``n_shards`` divides the work and changes no result.
     Words are numbered by falling frequency. Word 0 is the border between texts and is alone in
     class 0. A pass that lowers the likelihood is undone, and later ones move fewer words at once.
     """
-    ends = bigrams.selectExpr(
-        "stack(2, left, right, right, -1 - left) AS (word, neighbour)", "count"
-    )
-    neighbours = materialize_and_release(
-        ends.repartition("word")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("neighbour", "count")).alias("neighbours"))
-    )
-
-    classes, one_in = np.minimum(np.arange(n_words), n_classes - 1), 2
-    contexts = _contexts(neighbours, classes, n_classes)
+    shards = materialize_and_release(_sharded(bigrams, n_shards))
+    classes = np.minimum(np.arange(n_words), n_classes - 1).astype(np.min_scalar_type(n_classes))
+    counts, one_in = _class_bigrams(shards, classes, n_classes), 2
     for turn in range(passes):
-        moved = _with_moves(classes, contexts, range(1 + turn % one_in, n_words, one_in))
+        moved = _with_moves(shards, classes, counts, turn, one_in)
         if (moved == classes).all():
             continue
-        tried = _contexts(neighbours, moved, n_classes)
-        if likelihood(tried.class_bigrams(moved)) > likelihood(contexts.class_bigrams(classes)):
-            classes, contexts = moved, tried
+        tried = _class_bigrams(shards, moved, n_classes)
+        if likelihood(tried) > likelihood(counts):
+            classes, counts = moved, tried
         else:
             one_in += 2
-    return classes
+    return classes.astype(np.int64)
 
 
 def likelihood(class_bigrams: np.ndarray) -> float:
@@ -66,53 +60,150 @@ def likelihood(class_bigrams: np.ndarray) -> float:
     return _n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(axis=1)).sum()
 
 
-def _contexts(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> Contexts:
-    width = 2 * n_classes + 2
+def _sharded(bigrams: DataFrame, n_shards: int) -> DataFrame:
+    """A row per shard, with the packed neighbours ``after`` and ``before`` each of its words."""
+
+    # A key is the side, the word and its neighbour, in 1, 31 and 31 bits.
+    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        left, right, counts = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        keys = np.concatenate([left << 31 | right, 1 << 62 | right << 31 | left])
+        shard = (np.concatenate([left, right]) % n_shards).astype(np.min_scalar_type(n_shards))
+        order, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
+        offsets = arrays.offsets_of(sizes[sizes > 0])
+        return pa.record_batch(
+            {
+                "shard": np.flatnonzero(sizes),
+                "keys": arrays.byte_strings(keys[order], offsets),
+                "counts": arrays.byte_strings(np.tile(counts, 2)[order], offsets),
+            }
+        )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _PACKED_ROWS:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = counts = np.zeros(0, np.int64)
+        for batch in batches:
+            keys = np.append(keys, arrays.text_bytes(batch["keys"])[0].view(np.int64))
+            counts = np.append(counts, arrays.text_bytes(batch["counts"])[0].view(np.int64))
+            order = np.argsort(keys)
+            starts = np.flatnonzero(arrays.run_starts(keys[order]))
+            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+        halves = pairwise([0, np.searchsorted(keys, 1 << 62), len(keys)])
+        sides = [_packed_side(keys[start:stop], counts[start:stop]) for start, stop in halves]
+        yield pa.record_batch(sides, names=_SIDES)
+
+    return (
+        bigrams.selectExpr("bigint(left)", "bigint(right)", "bigint(count)")
+        .mapInArrow(deal, "shard long, keys binary, counts binary")
+        .groupBy("shard")
+        .applyInArrow(merge, ", ".join(f"{side} {_SIDE_TYPE}" for side in _SIDES))
+    )
+
 
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_side(keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
+    words = (keys >> 31 & 0x7FFFFFFF).astype(np.int32)
+    starts = np.flatnonzero(arrays.run_starts(words))
+    fields = {
+        "words": words[starts],
+        "lengths": np.diff(starts, append=len(words)).astype(np.int32),
+        "neighbours": (keys & 0x7FFFFFFF).astype(np.int32),
+        "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))),
+    }
+    packed = {name: [values.tobytes()] for name, values in fields.items()}
+    return pa.record_batch(packed).to_struct_array()
+
+
+def _unpacked_side(side: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    """The sorted words, how many neighbours each has, those neighbours, and their counts."""
+    *numbers, counts = (field.as_buffer() for field in side.values())
+    words, lengths, neighbours = (np.frombuffer(field, np.int32) for field in numbers)
+    width = len(counts) // len(neighbours) if len(neighbours) else 1
+    return words, lengths, neighbours, np.frombuffer(counts, f"u{width}")
+
+
+def _class_bigrams(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class follows each."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_classes**2)
+        for batch in batches:
+            for words, lengths, neighbours, counts in map(_unpacked_side, batch["after"]):
+                rows = np.repeat(classes[words].astype(np.int64) * n_classes, lengths)
+                sums += np.bincount(rows + classes[neighbours], counts, len(sums))
+        yield pa.record_batch({"cell": np.arange(len(sums)), "count": sums})
+
+    sums = shards.select("after").mapInArrow(add_up, "cell long, count double")
+    cells, counts = sums.groupBy("cell").sum("count").toArrow().columns
+    table = np.zeros((n_classes, n_classes))
+    table.flat[cells.to_numpy()] = counts.to_numpy()
+    return table
+
+
+def _with_moves(
+    shards: DataFrame, classes: np.ndarray, bigrams: np.ndarray, turn: int, one_in: int
+) -> np.ndarray:
+    """``classes`` with each word of this ``turn`` in the class that is best if it alone moves."""
+    width = len(bigrams) + 1
+
+    # The last column counts the word itself as its neighbour.
+    def by_class(side: tuple[np.ndarray, ...], movers: np.ndarray) -> np.ndarray:
+        words, lengths, neighbours, counts = side
+        places = arrays.look_up(words, movers)
+        moving = places >= 0
+        rows, wanted = np.repeat(places[moving], lengths[moving]), np.repeat(moving, lengths)
+        others = neighbours[wanted]
+        cells = rows * width + np.where(others == movers[rows], width - 1, classes[others])
+        return np.bincount(cells, counts[wanted], len(movers) * width).reshape(-1, width)
+
+    def find_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = []
-            for word, row in zip(batch["word"].to_numpy(), batch["neighbours"]):
-                neighbour, count = (field.to_numpy() for field in row.values.flatten())
-                precedes, other = neighbour < 0, np.maximum(neighbour, -1 - neighbour)
-                cell = 2 * np.where(other == word, n_classes, classes[other]) + precedes
-                sums.append(np.bincount(cell, count, width))
-            yield pa.record_batch({"word": batch["word"], "sums": sums})
-
-    rows = neighbours.mapInArrow(by_class, "word int, sums array<double>").toArrow()
-    table = np.zeros((len(classes), width))
-    sums = rows["sums"].combine_chunks().flatten().to_numpy()
-    table[rows["word"].to_numpy()] = sums.reshape(-1, width)
-    return Contexts(after=table[:, 0:-2:2], before=table[:, 1:-2:2], itself=table[:, -2])
-
-
-def _with_moves(classes: np.ndarray, contexts: Contexts, words: range) -> np.ndarray:
-    """``classes`` with each of ``words`` in the class that would be best if it alone moved."""
-    bigrams, moved = contexts.class_bigrams(classes), classes.copy()
-    for word in words:
-        own = Contexts(*(counts[word] for counts in contexts))
-        if own.after.any():
-            gains = _gains(bigrams, own, classes[word])
-            best = 1 + gains[1:].argmax()
-            if gains[best] > gains[classes[word]] + 1e-6:
-                moved[word] = best
+            for sides in zip(*(map(_unpacked_side, batch[side]) for side in _SIDES)):
+                words = sides[0][0]
+                movers = words[(words > 0) & ((words - 1) % one_in == turn % one_in)]
+                after, before = (by_class(side, movers) for side in sides)
+                contexts = Contexts(after[:, :-1], before[:, :-1], itself=after[:, -1])
+                gains, each = _gains(bigrams, contexts, classes[movers]), np.arange(len(movers))
+                best = 1 + gains[:, 1:].argmax(axis=1)
+                better = gains[each, best] > gains[each, classes[movers]] + 1e-6
+                yield pa.record_batch({"word": movers[better], "best": best[better]})
+
+    moves, moved = shards.mapInArrow(find_moves, "word int, best long").toArrow(), classes.copy()
+    moved[moves["word"].to_numpy()] = moves["best"].to_numpy()
     return moved
 
 
-def _gains(bigrams: np.ndarray, word: Contexts, home: int) -> np.ndarray:
-    """The likelihood that a word adds to each class, once taken out of its class ``home``."""
-    rest = bigrams.copy()
-    rest[home] -= word.after
-    rest[:, home] -= word.before
-    rest[home, home] -= word.itself
-    plain, within, sizes = _n_log_n(rest), rest.diagonal(), rest.sum(axis=1)
+def _gains(bigrams: np.ndarray, words: Contexts, homes: np.ndarray) -> np.ndarray:
+    """The likelihood that each word adds to each class, once taken out of its own in ``homes``."""
+    after, before, itself = words.after, words.before, words.itself[:, None]
+
+    def along_rows(table: np.ndarray, outward: np.ndarray, inward: np.ndarray) -> np.ndarray:
+        gains = np.zeros(outward.shape)
+        for other in range(len(table)):
+            met = np.flatnonzero(outward[:, other])
+            added, is_home = outward[met, other], homes[met] == other
+            rest = table[:, other] - inward[met] * is_home[:, None]
+            rest[np.arange(len(met)), homes[met]] -= added + words.itself[met] * is_home
+            gains[met] += _n_log_n(rest + added[:, None]) - _n_log_n(rest)
+        return gains
+
+    at_home = homes[:, None] == np.arange(len(bigrams))
+    tokens = after.sum(axis=1, keepdims=True) + itself
+    within = bigrams.diagonal() - at_home * (after + before + itself)
+    sizes = bigrams.sum(axis=1) - at_home * tokens
 
-    rows = (_n_log_n(rest + word.after) - plain).sum(axis=1)
-    columns = (_n_log_n(rest + word.before[:, None]) - plain).sum(axis=0)
+    rows, columns = along_rows(bigrams, after, before), along_rows(bigrams.T, before, after)
     # A class's own cell lies in both its row and its column, and takes all additions at once.
-    at_once = _n_log_n(within + word.after + word.before + word.itself) + _n_log_n(within)
-    one_by_one = _n_log_n(within + word.after) + _n_log_n(within + word.before)
-    growth = _n_log_n(sizes + word.after.sum() + word.itself) - _n_log_n(sizes)
+    at_once = _n_log_n(within + after + before + itself) + _n_log_n(within)
+    one_by_one = _n_log_n(within + after) + _n_log_n(within + before)
+    growth = _n_log_n(sizes + tokens) - _n_log_n(sizes)
     return rows + columns + at_once - one_by_one - 2 * growth
 
 

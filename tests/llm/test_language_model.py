@@ -11,7 +11,7 @@ import pytest
 
 from shelfcast.llm import queries
 from shelfcast.llm.language_model import ModelShape, fit_class_model
-from shelfcast.llm.word_classes import exchange_classes
+from shelfcast.llm.word_classes import exchange_classes, likelihood
 from shelfcast.session import small_frame
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -91,3 +91,32 @@ def test_exchange_recovers_the_classes_of_a_made_up_grammar(spark):
     table = small_frame(spark, rows, "left int, right int, count long")
     classes = exchange_classes(table, n_words=31, n_classes=4, passes=8)
     assert sorted(sorted(set(classes[list(group)])) for group in groups) == [[1], [2], [3]]
+
+
+def test_thousands_of_words_with_one_ending_are_each_placed_by_their_own_neighbours(spark):
+    texts = [f"{'the' if n % 3 else 'we'} {n:04}ing" for n in range(2400)]
+    model = fit_class_model(documents(spark, enumerate(texts * 5)), ModelShape(classes=5, passes=4))
+    probes = ["the 2399ing", "we 2397ing", "we 2399ing", "the 2397ing"]
+    scored = model.score(documents(spark, enumerate(probes))).collect()
+    scores = [row.score for row in sorted(scored)]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+    assert model.shape.word_units == 2402
+
+
+@pytest.mark.parametrize("n_shards", [1, 6])
+def test_a_pass_makes_the_moves_that_are_likeliest_one_by_one(spark, n_shards):
+    chance = random.Random(3)
+    text = np.array([0, *chance.choices(range(20), k=300), 0])
+    start = np.minimum(np.arange(20), 4)
+
+    def after_move(word, to) -> float:
+        classes, counts = np.where(text == word, to, start[text]), np.zeros((5, 5))
+        np.add.at(counts, (classes[:-1], classes[1:]), 1)
+        return likelihood(counts)
+
+    expected = start.copy()
+    for word in range(1, 20, 2):
+        expected[word] = 1 + np.argmax([after_move(word, to) for to in range(1, 5)])
+    rows = [(int(left), int(right), 1) for left, right in zip(text, text[1:])]
+    table = small_frame(spark, rows, "left int, right int, count long")
+    assert list(exchange_classes(table, 20, 5, passes=1, n_shards=n_shards)) == list(expected)
