@@ -1,12 +1,15 @@
 """DataFrame steps that the operators share: their input, its row keys, and training samples."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import overridden
 from shelfcast.sources.scratch import materialize
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+SMALL_BATCH_BYTES = 1 << 20
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -55,6 +58,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     )
 
 
+def small_batches(
+    spark: SparkSession, rows: int = 64, size: int = SMALL_BATCH_BYTES
+) -> AbstractContextManager[None]:
+    """Within the block, tasks read ``rows`` at a time and hand Python about ``size`` bytes at once.
+
+    Spark's batches of thousands of long rows would lie on the heap, beside it and in the worker.
+    """
+    settings = {
+        "spark.sql.parquet.columnarReaderBatchSize": str(rows),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(size),
+    }
+    return overridden(spark, settings)
+
+
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared files, and have Spark free the shuffles behind them at once.
 

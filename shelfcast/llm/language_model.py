@@ -9,7 +9,7 @@ to the unit of its ending. So rare words teach the model where unknown ones go.
 a proven share of the tokens are broadcast, and the counts of all others are joined in.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.corpus import materialize_and_release, whole_text
-from shelfcast.llm.word_classes import exchange_classes
+from shelfcast.llm.corpus import materialize_and_release, small_batches, whole_text
+from shelfcast.llm.word_classes import Batches, exchange_classes
 from shelfcast.llm.words import Words
 from shelfcast.sources.scratch import materialize
 
@@ -127,11 +127,13 @@ class ClassModel:
         probability by smoothed word counts alone), ``score`` (that by this model) and
         ``perplexity``. A null or empty text is just its end. Other input columns are ignored.
         """
-        scored = materialize(
-            docs.select("doc_id", self._score_without_rare_words()(whole_text()).alias("scored"))
-            .select("doc_id", "scored.*")
-            .withColumn("row", F.monotonically_increasing_id())
-        )
+        scores = self._score_without_rare_words()(whole_text())
+        with small_batches(docs.sparkSession):
+            scored = materialize(
+                docs.select("doc_id", scores.alias("scored"))
+                .select("doc_id", "scored.*")
+                .withColumn("row", F.monotonically_increasing_id())
+            )
         rare = (
             scored.select("row", F.explode("rare").alias("word"))
             .join(self.vocabulary, "word")
@@ -197,7 +199,8 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     """
     texts = docs.select(whole_text().alias("text"))
     # Until the words with units are known, the endings are numbered as if there were none.
-    vocabulary = materialize_and_release(_count_words(texts, replace(shape, word_units=0)))
+    with small_batches(docs.sparkSession, size=arrays.CHUNK_BYTES):
+        vocabulary = materialize_and_release(_count_words(texts, replace(shape, word_units=0)))
     totals = vocabulary.groupBy("unit").agg(F.sum("count"), F.count("*"))
     tokens, types = _dense(totals, 1 + shape.ending_units)
 
@@ -222,13 +225,19 @@ def fit_class_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassM
     order = np.argsort(hashes)
     lexicon = docs.sparkSession.sparkContext.broadcast((hashes[order], counts[order], units[order]))
 
-    bigrams = _count_grams(texts, shape, lexicon, np.arange(n_units), n_units, 2).selectExpr(
-        f"int(gram DIV {n_units}) AS left", f"int(gram % {n_units}) AS right", "count"
-    )
+    count_pairs = _gram_counter(shape, lexicon, np.arange(n_units), n_units, 2)
+
+    def bigrams(batches: Batches) -> Batches:
+        for pairs in count_pairs(batches):
+            left, right = np.divmod(pairs["gram"].to_numpy(), n_units)
+            yield pa.record_batch({"left": left, "right": right, "count": pairs["count"]})
+
     n_shards = 1 + int(tokens.sum()) // _SHARD_TOKENS
-    classes = exchange_classes(bigrams, n_units, shape.classes, shape.passes, n_shards)
-    class_grams = _count_grams(texts, shape, lexicon, classes, shape.classes, shape.order)
-    [gram_counts] = _dense(class_grams.groupBy("gram").sum("count"), shape.classes**shape.order)
+    classes = exchange_classes(texts, n_units, shape.classes, shape.passes, n_shards, bigrams)
+    count_grams = _gram_counter(shape, lexicon, classes, shape.classes, shape.order)
+    class_grams = texts.mapInArrow(count_grams, "gram long, count long")
+    with small_batches(docs.sparkSession):
+        [gram_counts] = _dense(class_grams.groupBy("gram").sum("count"), shape.classes**shape.order)
 
     unknown_words = np.arange(n_units) > shape.word_units
     sizes = np.bincount(classes, tokens + shape.smoothing * (types + unknown_words), shape.classes)
@@ -269,15 +278,10 @@ def _count_words(texts: DataFrame, shape: ModelShape) -> DataFrame:
     return counted.groupBy("word", "unit").agg(F.sum("count").alias("count"))
 
 
-def _count_grams(
-    texts: DataFrame,
-    shape: ModelShape,
-    lexicon: Broadcast,
-    symbols: np.ndarray,
-    base: int,
-    order: int,
-) -> DataFrame:
-    """Each ``gram``'s ``count`` per chunk of text; a word is its unit's entry of ``symbols``."""
+def _gram_counter(
+    shape: ModelShape, lexicon: Broadcast, symbols: np.ndarray, base: int, order: int
+) -> Callable[[Batches], Batches]:
+    """Counts each ``gram`` per chunk of text; a word is its unit's entry of ``symbols``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokenized(batches, shape):
@@ -285,7 +289,7 @@ def _count_grams(
             grams, counts = np.unique(tokens.grams(symbols[units], base, order), return_counts=True)
             yield pa.record_batch({"gram": grams, "count": counts})
 
-    return texts.mapInArrow(count, "gram long, count long")
+    return count
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], shape: ModelShape) -> Iterator[_Tokens]:

@@ -6,7 +6,7 @@ pass some of the words move to their best class. Moving only some keeps them fro
 words, so tasks work out the moves, and only those and the class bigrams are collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.llm import arrays
-from shelfcast.llm.corpus import materialize_and_release
+from shelfcast.llm.corpus import materialize_and_release, small_batches
 
 # A task deals out this many bigrams at a time.
-_PACKED_ROWS = 1 << 19
+_PACKED_ROWS = 1 << 18
 _SIDES = ("after", "before")
 _SIDE_TYPE = "struct<words: binary, lengths: binary, neighbours: binary, counts: binary>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Contexts(NamedTuple):
     """Per word, how often each class follows and precedes it, and how often it follows itself."""
@@ -32,15 +34,29 @@ class Contexts(NamedTuple):
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_words: int, n_classes: int, passes: int, n_shards: int = 1
+    bigrams: DataFrame,
+    n_words: int,
+    n_classes: int,
+    passes: int,
+    n_shards: int = 1,
+    derive: Callable[[Batches], Batches] = iter,
 ) -> np.ndarray:
     """The class of each word, from the ``count`` of each ``left`` and ``right`` word number.
 
     The counts of a repeated pair add up. ``n_shards`` divides the work and changes no result.
     Words are numbered by falling frequency. Word 0 is the border between texts and is alone in
     class 0. A pass that lowers the likelihood is undone, and later ones move fewer words at once.
+
+    ``derive`` makes those three columns from the batches of any other rows. It runs in the Python
+    worker that deals the pairs out; a step of its own would take a second worker for every core.
     """
-    shards = materialize_and_release(_sharded(bigrams, n_shards))
+    with small_batches(bigrams.sparkSession):
+        shards = materialize_and_release(_sharded(bigrams, n_shards, derive))
+    with small_batches(bigrams.sparkSession, rows=1):
+        return _exchange(shards, n_words, n_classes, passes)
+
+
+def _exchange(shards: DataFrame, n_words: int, n_classes: int, passes: int) -> np.ndarray:
     classes = np.minimum(np.arange(n_words), n_classes - 1).astype(np.min_scalar_type(n_classes))
     counts, one_in = _class_bigrams(shards, classes, n_classes), 2
     for turn in range(passes):
@@ -60,54 +76,63 @@ def likelihood(class_bigrams: np.ndarray) -> float:
     return _n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(axis=1)).sum()
 
 
-def _sharded(bigrams: DataFrame, n_shards: int) -> DataFrame:
+def _sharded(bigrams: DataFrame, n_shards: int, derive: Callable[[Batches], Batches]) -> DataFrame:
     """A row per shard, with the packed neighbours ``after`` and ``before`` each of its words."""
 
     # A key is the side, the word and its neighbour, in 1, 31 and 31 bits.
-    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        left, right, counts = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        keys = np.concatenate([left << 31 | right, 1 << 62 | right << 31 | left])
-        shard = (np.concatenate([left, right]) % n_shards).astype(np.min_scalar_type(n_shards))
+    def pack(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        shard = ((keys >> 31 & 0x7FFFFFFF) % n_shards).astype(np.min_scalar_type(n_shards))
         order, sizes = np.argsort(shard, kind="stable"), np.bincount(shard)
         offsets = arrays.offsets_of(sizes[sizes > 0])
         return pa.record_batch(
             {
                 "shard": np.flatnonzero(sizes),
                 "keys": arrays.byte_strings(keys[order], offsets),
-                "counts": arrays.byte_strings(np.tile(counts, 2)[order], offsets),
+                "counts": arrays.byte_strings(counts[order], offsets),
             }
         )
 
+    def both_sides(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = _summed(*map(np.concatenate, zip(*held)))
+        yield pack(pairs, counts)
+        yield pack(1 << 62 | (pairs & 0x7FFFFFFF) << 31 | pairs >> 31, counts)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _PACKED_ROWS:
-                yield pack(held)
+        for batch in derive(batches):
+            columns = batch.select(["left", "right", "count"]).columns
+            left, right, counts = (np.asarray(column, np.int64) for column in columns)
+            held.append((left << 31 | right, counts))
+            if sum(len(pairs) for pairs, _ in held) >= _PACKED_ROWS:
+                yield from both_sides(held)
                 held = []
         if held:
-            yield pack(held)
+            yield from both_sides(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.zeros(0, np.int64)
         for batch in batches:
             keys = np.append(keys, arrays.text_bytes(batch["keys"])[0].view(np.int64))
             counts = np.append(counts, arrays.text_bytes(batch["counts"])[0].view(np.int64))
-            order = np.argsort(keys)
-            starts = np.flatnonzero(arrays.run_starts(keys[order]))
-            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+            keys, counts = _summed(keys, counts)
         halves = pairwise([0, np.searchsorted(keys, 1 << 62), len(keys)])
         sides = [_packed_side(keys[start:stop], counts[start:stop]) for start, stop in halves]
         yield pa.record_batch(sides, names=_SIDES)
 
     return (
-        bigrams.selectExpr("bigint(left)", "bigint(right)", "bigint(count)")
-        .mapInArrow(deal, "shard long, keys binary, counts binary")
+        bigrams.mapInArrow(deal, "shard long, keys binary, counts binary")
         .groupBy("shard")
         .applyInArrow(merge, ", ".join(f"{side} {_SIDE_TYPE}" for side in _SIDES))
     )
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the total count of each."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(arrays.run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 def _packed_side(keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
     words = (keys >> 31 & 0x7FFFFFFF).astype(np.int32)
     starts = np.flatnonzero(arrays.run_starts(words))

@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, word_classes
 from shelfcast.llm.language_model import ModelShape, fit_class_model
 from shelfcast.llm.word_classes import exchange_classes, likelihood
 from shelfcast.session import small_frame
@@ -120,3 +120,12 @@ def test_a_pass_makes_the_moves_that_are_likeliest_one_by_one(spark, n_shards):
     rows = [(int(left), int(right), 1) for left, right in zip(text, text[1:])]
     table = small_frame(spark, rows, "left int, right int, count long")
     assert list(exchange_classes(table, 20, 5, passes=1, n_shards=n_shards)) == list(expected)
+
+
+def test_counting_and_dealing_bigrams_share_one_python_worker(spark, monkeypatch, capsys):
+    write = word_classes.materialize_and_release
+    monkeypatch.setattr(
+        word_classes, "materialize_and_release", lambda rows: rows.explain() or write(rows)
+    )
+    fit_class_model(documents(spark, [(1, "a b a c a b"), (2, "b a")]), SMALL)
+    assert capsys.readouterr().out.count("MapInArrow") == 1
