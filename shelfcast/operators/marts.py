@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import day_of
+from shelfcast.functions.calendar import day_of, month_of
 from shelfcast.functions.cleaning import clean_country
 from shelfcast.functions.numbers import strict_cast
 from shelfcast.operators.joins import keep_keys
@@ -20,6 +20,7 @@ _INVOICE_COUNTS = {
     "transaction_count": "sum(if(is_return, 0, invoices))",
     "return_count": "sum(if(is_return, invoices, 0))",
 }
+_MONTH = "_month"
 
 
 def line_figures(staged: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def line_figures(staged: DataFrame) -> DataFrame:
     return stock_items(staged).selectExpr(
         "stock_code",
         "cast(invoice_date AS date) AS sale_date",
+        *_dealt_by(staged),
         "country",
         "invoice",
         "is_return",
@@ -45,9 +47,8 @@ def total_by_day(figures: DataFrame) -> DataFrame:
     """
     measures = _SUMS | _INVOICE_COUNTS if "invoices" in figures.columns else _SUMS
     fields = [field for field in DAILY_SALES.fields if field.name in measures]
-    return figures.groupBy(*GRAIN).agg(
-        *(strict_cast(measures[field.name], field.dataType, field.name) for field in fields)
-    )
+    totals = (strict_cast(measures[field.name], field.dataType, field.name) for field in fields)
+    return figures.groupBy(*GRAIN, *_dealt_by(figures)).agg(*totals).drop(_MONTH)
 
 
 def daily_sales(staged: DataFrame) -> DataFrame:
@@ -59,13 +60,29 @@ def daily_sales(staged: DataFrame) -> DataFrame:
     """
     per_invoice = (
         line_figures(staged)
-        .groupBy(*GRAIN, "invoice", "is_return")
+        .groupBy(*GRAIN, *_dealt_by(staged), "invoice", "is_return")
         .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
         .withColumn("invoices", F.lit(1))
     )
     return total_by_day(per_invoice)
 
 
+def by_product_month(staged: DataFrame) -> DataFrame:
+    """The product lines, dated by day and dealt so that ``daily_sales`` shuffles nothing more.
+
+    A fact row has few lines, so summing first shrinks little, and this one shuffle is less than
+    half of those two. Rows of one product that stay together also compress well, here and when the
+    fact is shuffled for its features. The price is that one task sums a product's month.
+    """
+    by_day = stock_items(staged).withColumn("invoice_date", day_of("invoice_date"))
+    return by_day.withColumn(_MONTH, month_of("invoice_date")).repartition("stock_code", _MONTH)
+
+
+def _dealt_by(rows: DataFrame) -> list[str]:
+    """The column of ``by_product_month``, if any. Grouping by it keeps rows in their tasks."""
+    return [name for name in rows.columns if name == _MONTH]
+
+
 def daily_totals(staged: DataFrame) -> DataFrame:
     """The fact without its two invoice counts, which takes one shuffle less."""
     return total_by_day(line_figures(staged))

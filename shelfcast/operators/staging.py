@@ -1,13 +1,16 @@
 """From raw invoice lines to staged ones."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cleaning
+from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.functions.calendar import day_of
 from shelfcast.schemas import BUSINESS_COLUMNS
+from shelfcast.sources.scratch import materialize_bounded
 
 
 def complete_lines(raw: DataFrame) -> DataFrame:
@@ -38,19 +41,32 @@ def stage_lines(raw: DataFrame, fee_codes: tuple[str, ...] = cleaning.FEE_CODES)
     return clean_lines(complete_lines(raw).dropDuplicates(), fee_codes)
 
 
+def screen_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may agree with another in ``columns``, and those that surely do not.
+
+    Finding out shuffles a few bytes per row. ``rows`` are read once for that and once for each
+    part, so they should come from stored files.
+    """
+    repeated = rows.groupBy(fingerprint(columns)).count().where("count > 1")
+    return screen(rows, columns, materialize_bounded(bloom_filter(repeated)))
+
+
+def stage_stored_lines(raw: DataFrame) -> DataFrame:
+    """``stage_lines`` for rows that are cheap to read again: only likely repeats are shuffled."""
+    suspects, singles = screen_repeats(complete_lines(raw), BUSINESS_COLUMNS)
+    return clean_lines(singles).unionByName(stage_lines(suspects))
+
+
 def unseen_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
     """The distinct ``lines`` that are not among the ``earlier`` ones, nulls matching.
 
-    One aggregation over both does the work of two deduplications and a join.
+    One aggregation over both does the work of two deduplications and a join. Lines that surely
+    occur only once need not pass through it.
     """
-    return (
-        lines.withColumn("seen", F.lit(False))
-        .unionByName(earlier.withColumn("seen", F.lit(True)))
-        .groupBy(*lines.columns)
-        .agg(F.bool_or("seen").alias("seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
+    new, old = lines.withColumn("seen", F.lit(False)), earlier.withColumn("seen", F.lit(True))
+    suspects, singles = screen_repeats(new.unionByName(old), lines.columns)
+    distinct = suspects.groupBy(*lines.columns).agg(F.bool_or("seen").alias("seen"))
+    return singles.unionByName(distinct).where("NOT seen").drop("seen")
 
 
 def invoice_days(lines: DataFrame) -> list[date]:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from shelfcast.errors import EmptyInputError
 from shelfcast.functions.calendar import audit_time
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import daily_sales, product_dimension
-from shelfcast.operators.staging import stage_lines
+from shelfcast.operators.marts import by_product_month, daily_sales, product_dimension
+from shelfcast.operators.staging import stage_stored_lines
 from shelfcast.plans.verify import enforce_contracts
 from shelfcast.session import side_by_side
 from shelfcast.sources.table import Progress, Table
@@ -58,8 +58,8 @@ def build_staging(warehouse: Warehouse) -> int:
     raw, staging = warehouse.raw, warehouse.staging
     source = raw.version()
     staging.create()
-    staged = stage_lines(raw.read(source)).withColumn("staged_at", audit_time())
-    kept = staging.replace(staging.gathered(staged), {raw.name: source.number})
+    staged = stage_stored_lines(raw.read(source)).withColumn("staged_at", audit_time())
+    kept = staging.replace(staged, {raw.name: source.number})
     loaded = raw.read(source).count()
     log.info("%s: %d raw rows, %d staged, %d dropped", staging.name, loaded, kept, loaded - kept)
     return kept
@@ -82,7 +82,7 @@ def publish_marts(
     products.create()
     drafts = side_by_side(
         warehouse.spark,
-        lambda: fact.draft(daily_sales(staged)),
+        lambda: fact.draft(daily_sales(by_product_month(staged))),
         lambda: products.draft(product_dimension(staged)),
     )
     sizes = {}

@@ -1,5 +1,6 @@
 """Session defaults and small helpers that every job shares."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -23,6 +24,17 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
+# Upper bounds in bytes. A line takes twenty times as much memory as Parquet, so with Spark's
+# defaults of 128 and 64 MB a task's sorts and hash tables grow to gigabytes and spill.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 12 << 20,
+    "spark.sql.files.openCostInBytes": 128 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MIN_FIRST_PARTITIONS = 512
+_CODEC = "spark.sql.parquet.compression.codec"
+
 # Per session and setting: the caller's own value, then that of each open block, oldest first.
 _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _overrides_lock = Lock()
@@ -71,6 +83,30 @@ def _overridden_setting(spark: SparkSession, key: str, value: str) -> Iterator[N
                 spark.conf.set(key, newest)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, more input makes more tasks instead of larger ones.
+
+    Shuffles start with many partitions, which Spark merges by size. Smaller sizes and more
+    partitions that the session asks for are kept. Files get Zstandard unless it names a codec.
+    """
+    conf = spark.conf
+    sizes = {key: min(most, _bytes(conf.get(key, str(most)))) for key, most in _TASK_BYTES.items()}
+    partitions = int(conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark))
+    settings = sizes | {
+        _FIRST_PARTITIONS: max(partitions, _MIN_FIRST_PARTITIONS),
+        _CODEC: conf.get(_CODEC, "zstd"),
+    }
+    with overridden(spark, {key: str(value) for key, value in settings.items()}):
+        yield
+
+
+def _bytes(size: str) -> int:
+    """A size setting, such as ``64MB``, in bytes."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses after a shuffle, before it merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ConstraintError, Violation
 from shelfcast.schemas import NO_MONTH, STORED_DAY, STORED_MONTH, TableSpec
+from shelfcast.session import bounded_tasks
 
 
 def write_checked(rows: DataFrame, spec: TableSpec, path: str) -> int:
@@ -26,7 +27,8 @@ def write_checked(rows: DataFrame, spec: TableSpec, path: str) -> int:
     tally = Observation()
     observed = rows.observe(tally, F.expr("count(*) AS rows"), F.expr(f"array({counters}) AS bad"))
     casts = [f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema]
-    _write(observed.selectExpr(*casts), spec, path)
+    with bounded_tasks(rows.sparkSession):
+        _write(observed.selectExpr(*casts), spec, path)
 
     figures = tally.get
     violations = [Violation(*rule, count) for rule, count in zip(conditions, figures["bad"])]

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
+from shelfcast.session import bounded_tasks
 from shelfcast.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,3 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_block_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bounded(rows: DataFrame) -> DataFrame:
+    """``materialize`` in ``bounded_tasks``, for a result that is made from many short rows."""
+    with bounded_tasks(rows.sparkSession):
+        return materialize(rows)
