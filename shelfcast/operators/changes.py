@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import TableSpec
+from shelfcast.session import overridden
+from shelfcast.sources.scratch import materialize_bounded
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
+_KEEP_PARTITIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def compare_states(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of ``after``, each with its ``action`` and its ``changed_columns`` in table order.
@@ -30,6 +34,16 @@ def compare_states(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
     )
 
 
+def materialize_comparison(compared: DataFrame) -> DataFrame:
+    """Compute a comparison of two states that are both partitioned by a part of their key.
+
+    They are not shuffled again by the whole key. Rows that travel product by product also compress
+    better than rows in no order.
+    """
+    with overridden(compared.sparkSession, _KEEP_PARTITIONS):
+        return materialize_bounded(compared)
+
+
 def fates(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys of ``before``, each with its ``action`` and its values in ``after``, or nulls."""
     values = F.struct(*(name for name in spec.columns if name not in spec.key))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.operators.ranking import in_ranges
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_bounded
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -19,8 +20,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``keys`` in all of its columns."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns.
+
+    Most others are dropped before the join, even if the keys are too many to broadcast.
+    """
+    on, keys = keys.columns, materialize_bounded(keys.distinct())
+    # Equal values of different types have different hashes.
+    if rows.select(*on).dtypes == keys.dtypes:
+        rows, _ = screen(rows, on, materialize_bounded(bloom_filter(keys.select(fingerprint(on)))))
+    return rows.join(keys, on, "left_semi").select(*rows.columns)
 
 
 def join_as_of(

@@ -10,11 +10,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.functions.calendar import audit_time
-from shelfcast.operators.changes import UNCHANGED, compare_states
+from shelfcast.operators.changes import UNCHANGED, compare_states, materialize_comparison
 from shelfcast.operators.features import product_features
 from shelfcast.operators.joins import keep_keys
 from shelfcast.operators.marts import (
+    by_product_month,
     daily_sales,
     lines_of_same_days,
     merge_dimensions,
@@ -29,7 +31,7 @@ from shelfcast.operators.staging import (
 )
 from shelfcast.plans import build
 from shelfcast.session import side_by_side
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_bounded
 from shelfcast.sources.table import Progress, Table, Version
 from shelfcast.sources.warehouse import Warehouse
 
@@ -117,14 +119,14 @@ def upsert_daily_sales(fact: Table, affected: DataFrame, progress: Progress | No
     Adding to the stored figures would not do: revenue is rounded once, and an invoice may have
     lines in several loads. Returns the number of rows written.
     """
-    written = fact.upsert(daily_sales(affected), progress)
+    written = fact.upsert(daily_sales(by_product_month(affected)), progress)
     log.info("%s: %d rows upserted", fact.name, written)
     return written
 
 
 def upsert_products(products: Table, new_lines: DataFrame, progress: Progress | None = None) -> int:
     """Merge ``new_lines`` into the stored rows of their products. No old line is read."""
-    new = materialize(product_dimension(new_lines))
+    new = materialize_bounded(product_dimension(new_lines))
     stored = products.read(working_columns=True).join(new, "stock_code", "left_semi")
     written = products.upsert(merge_dimensions(stored, new), progress)
     log.info("%s: %d rows upserted", products.name, written)
@@ -139,14 +141,17 @@ def upsert_features(warehouse: Warehouse, new_lines: DataFrame) -> DataFrame:
     ``action`` and ``changed_columns``.
     """
     features = warehouse.features
-    touched = materialize(stock_items(new_lines).select("stock_code").distinct())
+    touched = materialize_bounded(stock_items(new_lines).select("stock_code").distinct())
     sources = {mart: mart.version() for mart in (warehouse.daily_sales, warehouse.products)}
     fact, products = (mart.read(at) for mart, at in sources.items())
 
-    recomputed = product_features(fact.join(touched, "stock_code", "left_semi"), products)
-    stored = features.read().join(touched, "stock_code", "left_semi")
-    compared = compare_states(stored, recomputed, features.spec)
-    changes = materialize(compared.where(F.col("action") != UNCHANGED))
+    # The join to the dimension drops the other products that the filter lets through.
+    code = ["stock_code"]
+    bloom = materialize_bounded(bloom_filter(touched.select(fingerprint(code))))
+    (days, _), (stored, _) = screen(fact, code, bloom), screen(features.read(), code, bloom)
+    recomputed = product_features(days, products.join(touched, code, "left_semi"))
+    compared = compare_states(stored.repartition(*code), recomputed, features.spec)
+    changes = materialize_comparison(compared.where(F.col("action") != UNCHANGED))
 
     written = features.upsert(changes, {mart.name: at.number for mart, at in sources.items()})
     log.info("%s: %d rows added or restated", features.name, written)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.errors import ConcurrentWriteError
+from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.functions.calendar import day_of, month_of
 from shelfcast.schemas import NO_MONTH, STORED_DAY, STORED_MONTH, TableSpec
 from shelfcast.session import small_frame
@@ -98,7 +99,9 @@ class Table:
         version = version or self.version()
         rows = self._scan(version.folders)
         if version.upserts:
-            untouched = rows.join(self._scan(version.upserts), list(self.spec.key), "left_anti")
+            key, upserts = list(self.spec.key), self._scan(version.upserts)
+            suspects, others = screen(rows, key, bloom_filter(upserts.select(fingerprint(key))))
+            untouched = others.unionByName(suspects.join(upserts, key, "left_anti"))
             rows = untouched.unionByName(self._newest(version.upserts))
         for column, notes in version.column_notes.items():
             rows = rows.withMetadata(column, notes)

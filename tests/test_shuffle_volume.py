@@ -69,3 +69,18 @@ def test_a_build_shuffles_no_whole_line_that_occurs_once(spark, warehouse, write
     assert re.search(SCREENED, staging) and "REBALANCE" not in staging
     assert warehouse.daily_sales.read().first().transaction_count == 2
     assert_lean(writes)
+
+
+def test_rows_of_other_keys_are_dropped_before_a_join(spark, writes):
+    rows, keys = spark.range(100), spark.range(3)
+    assert materialize(keep_keys(rows, keys)).count() == 3
+    assert re.search(f"LeftSemi.*{SCREENED}", list(writes)[-1], re.DOTALL)
+    assert keep_keys(rows, keys.selectExpr("int(id) AS id")).count() == 3
+
+
+def test_rows_without_an_upsert_are_read_without_a_shuffle(spark, warehouse, writes):
+    fact = warehouse.daily_sales
+    fact.replace(fact_frame(spark, [fact_row(0, 1), fact_row(1, 2)]))
+    fact.upsert(fact_frame(spark, [fact_row(1, 3), fact_row(2, 4)]))
+    assert sorted(row.total_quantity for row in materialize(fact.read()).collect()) == [1, 3, 4]
+    assert re.search(SCREENED, list(writes)[-1].split("Exchange hashpartitioning")[0])
