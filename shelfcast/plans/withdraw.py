@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.functions.calendar import audit_time, month_of
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import daily_sales, product_dimension
-from shelfcast.operators.staging import stage_lines
+from shelfcast.operators.marts import by_product_month, daily_sales, product_dimension
+from shelfcast.operators.staging import stage_stored_lines
 from shelfcast.plans import build
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_bounded
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def withdraw_files(warehouse: Warehouse, names: Collection[str] | DataFrame) ->
         names = small_frame(warehouse.spark, ((name,) for name in names), "source_file string")
     warehouse.create()
     raw, names, were_current = warehouse.raw, materialize(names), _all_current(warehouse)
-    removed = materialize(
+    removed = materialize_bounded(
         raw.read()
         .join(names, "source_file", "left_semi")
         .groupBy(month_of("invoice_date").alias("month"), "stock_code")
@@ -59,19 +60,20 @@ def _all_current(warehouse: Warehouse) -> bool:
 def _correct(warehouse: Warehouse, months: list[date], codes: DataFrame) -> None:
     """Recompute the lines and fact rows of ``months``, and the whole history of the ``codes``."""
     raw, staging, fact, products, features = warehouse.layers
-    codes = materialize(codes.distinct())
+    # Recomputing a few more products gives the same rows, so no exact join has to shuffle a table.
+    bloom = materialize_bounded(bloom_filter(codes.select(fingerprint(["stock_code"]))))
 
     def touched(table: Table) -> DataFrame:
-        return table.read().join(codes, "stock_code", "left_semi")
+        return screen(table.read(), ["stock_code"], bloom)[0]
 
     def untouched(table: Table) -> DataFrame:
-        return table.read(working_columns=True).join(codes, "stock_code", "left_anti")
+        return screen(table.read(working_columns=True), ["stock_code"], bloom)[1]
 
-    staged = stage_lines(raw.read_months(months)).withColumn("staged_at", audit_time())
+    staged = stage_stored_lines(raw.read_months(months)).withColumn("staged_at", audit_time())
     staging.replace_months(months, staged, _versions(raw))
 
     other_months = fact.read().where(~month_of("sale_date").isin(months))
-    days = other_months.unionByName(daily_sales(staging.read_months(months)))
+    days = other_months.unionByName(daily_sales(by_product_month(staging.read_months(months))))
     dimension = untouched(products).unionByName(product_dimension(touched(staging)))
     _replace_marts(warehouse, days, dimension)
 
@@ -83,7 +85,8 @@ def _rebuild(warehouse: Warehouse) -> None:
     """A full build that, unlike the usual one, may leave layers empty."""
     _, staging, fact, products, features = warehouse.layers
     build.build_staging(warehouse)
-    _replace_marts(warehouse, daily_sales(staging.read()), product_dimension(staging.read()))
+    staged = staging.read()
+    _replace_marts(warehouse, daily_sales(by_product_month(staged)), product_dimension(staged))
     features.replace(product_features(fact.read(), products.read()), _versions(fact, products))
 
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.changes import compare_states, fates
+from shelfcast.operators.changes import compare_states, fates, materialize_comparison
 from shelfcast.operators.features import product_features
 from shelfcast.operators.marts import lines_of_same_days
 from shelfcast.operators.staging import stage_lines
@@ -16,7 +16,12 @@ from shelfcast.plans import build, refresh
 from shelfcast.plans.ingest import LoadMode, load, validate_text_rows
 from shelfcast.plans.run import run_everything
 from shelfcast.plans.withdraw import withdraw_files
-from shelfcast.queries.inputs import Layers, landing_folder, layers, warehouse_with_features
+from shelfcast.queries.inputs import (
+    Layers,
+    landing_folder,
+    layers,
+    warehouse_with_features,
+)
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources.dataset import read_raw_lines, read_table, warehouse_over
 from shelfcast.sources.scratch import scratch_folder
@@ -178,7 +183,8 @@ def withdraw_source_files(
     first_load = F.min("loaded_at").alias("loaded_at")
     first_loads = warehouse.raw.read().groupBy("source_file").agg(first_load)
     withdraw_files(warehouse, _loaded_between(first_loads, start, end).select("source_file"))
-    return fates(before, features.read(), features.spec)
+    states = (rows.repartition("stock_code") for rows in (before, features.read()))
+    return materialize_comparison(fates(*states, features.spec))
 
 
 def _affected_by(increment: Layers, raw: DataFrame) -> DataFrame:

@@ -84,3 +84,11 @@ def test_rows_without_an_upsert_are_read_without_a_shuffle(spark, warehouse, wri
     fact.upsert(fact_frame(spark, [fact_row(1, 3), fact_row(2, 4)]))
     assert sorted(row.total_quantity for row in materialize(fact.read()).collect()) == [1, 3, 4]
     assert re.search(SCREENED, list(writes)[-1].split("Exchange hashpartitioning")[0])
+
+
+def test_a_withdrawal_shuffles_no_table_to_pick_its_products(spark, warehouse, writes):
+    warehouse.raw.append(raw_frame(spark, [line(), line(stock_code="B2", source_file="bad.csv")]))
+    build.build_all(warehouse)
+    assert withdraw_files(warehouse, ["bad.csv"]) == 1
+    assert [row.stock_code for row in warehouse.features.read().collect()] == ["A1"]
+    assert not re.search(r"Join \[stock_code.*Left(Semi|Anti)", "".join(writes))
