@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import daily_sales, daily_totals, product_dimension
-from shelfcast.operators.staging import clean_lines, complete_lines, stage_lines
+from shelfcast.operators.marts import by_product_month, daily_sales, daily_totals, product_dimension
+from shelfcast.operators.staging import clean_lines, complete_lines, stage_lines, stage_stored_lines
 from shelfcast.plans.build import build_features, publish_marts
 from shelfcast.sources.dataset import read_raw_lines, read_table
 from shelfcast.sources.deliveries import land_deliveries
@@ -52,6 +52,20 @@ class Layers:
         return product_features(self.fact)
 
 
+class ScreenedLayers(Layers):
+    """The same layers for a third of the shuffling, after a first pass that looks for repeats."""
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        """The staging rows."""
+        return stage_stored_lines(self.raw)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The daily sales fact."""
+        return daily_sales(by_product_month(self.staged))
+
+
 class StoredLayers(Layers):
     """The published layers of a built warehouse, so that a job does not compute them again."""
 
@@ -63,12 +77,12 @@ class StoredLayers(Layers):
         self.features = warehouse.features.read()
 
 
-def layers(spark: SparkSession, data_dir: str) -> Layers:
+def layers(spark: SparkSession, data_dir: str, *, screened: bool = False) -> Layers:
     """The layers of a dataset folder, or of a built warehouse if that is what the folder holds."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.features.exists():
         return StoredLayers(warehouse)
-    return Layers(read_raw_lines(spark, data_dir))
+    return (ScreenedLayers if screened else Layers)(read_raw_lines(spark, data_dir))
 
 
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -195,5 +195,5 @@ def _with_features(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _with_past_predictors(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    train.publish_leak_free_features(warehouse, layers(spark, data_dir).features)
+    train.publish_leak_free_features(warehouse, layers(spark, data_dir, screened=True).features)
     return warehouse

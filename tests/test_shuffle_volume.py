@@ -92,3 +92,8 @@ def test_a_withdrawal_shuffles_no_table_to_pick_its_products(spark, warehouse, w
     assert withdraw_files(warehouse, ["bad.csv"]) == 1
     assert [row.stock_code for row in warehouse.features.read().collect()] == ["A1"]
     assert not re.search(r"Join \[stock_code.*Left(Semi|Anti)", "".join(writes))
+
+
+def test_past_predictors_are_built_lean(spark, odd_data, writes):
+    modelling.leak_free_features(spark, odd_data.path)
+    assert_lean(writes)
