@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import BlockedByContractsError
 from shelfcast.quality.contracts import BLOCKING_POLICIES, CONTRACTS, Suite, check_tables
 from shelfcast.quality.registry import REGISTRY, current_revision, validate_revisions
+from shelfcast.session import bounded_tasks
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,8 @@ def run_contracts(warehouse: Warehouse, suite: Suite = CONTRACTS) -> list[Row]:
 
 def report_results(results: DataFrame) -> list[Row]:
     """Evaluate the result of ``check_tables``, one row per check, and log it."""
-    rows = sorted(results.collect(), key=lambda row: row.check_no)
+    with bounded_tasks(results.sparkSession):
+        rows = sorted(results.collect(), key=lambda row: row.check_no)
     for row in rows:
         level, verdict = (logging.INFO, "PASS") if row.passed else (logging.WARNING, "FAIL")
         log.log(level, "%s %s %s: %s", verdict, row.table_name, row.check_name, row.message)

@@ -97,3 +97,10 @@ def test_a_withdrawal_shuffles_no_table_to_pick_its_products(spark, warehouse, w
 def test_past_predictors_are_built_lean(spark, odd_data, writes):
     modelling.leak_free_features(spark, odd_data.path)
     assert_lean(writes)
+
+
+def test_contracts_run_in_bounded_tasks(spark, monkeypatch):
+    results, sizes = spark.range(0), []
+    monkeypatch.setattr(results, "collect", lambda: sizes.append(spark.conf.get(SCAN_BYTES)) or [])
+    verify.report_results(results)
+    assert sizes == [BOUND]
