@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators.joins import keep_keys
 from shelfcast.operators.staging import complete_lines, invoice_days, unseen_lines
 from shelfcast.schemas import BUSINESS_COLUMNS, RAW, TableSpec
+from shelfcast.session import bounded_tasks
 from shelfcast.sources.table import Progress, Table, Version
 from shelfcast.streaming.sink import has_taken, start_stream
 
@@ -43,4 +44,5 @@ def start_line_stream(
         seen.append(new, progress)
 
     table.create()
-    return start_stream(complete_lines(lines), seen, take, interval)
+    with bounded_tasks(lines.sparkSession):
+        return start_stream(complete_lines(lines), seen, take, interval)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.calendar import audit_time, week_of
 from shelfcast.functions.numbers import sum_where
 from shelfcast.operators.marts import (
+    by_product_month,
     daily_sales,
     line_figures,
     lines_of_same_days,
@@ -129,7 +130,8 @@ def stream_sliding_demand(
 def changed_days(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The fact rows that the ``new`` lines touch, from those and the ``earlier`` ones."""
     added = clean_lines(new)
-    return daily_sales(added.unionByName(clean_lines(lines_of_same_days(earlier, added))))
+    affected = added.unionByName(clean_lines(lines_of_same_days(earlier, added)))
+    return daily_sales(by_product_month(affected))
 
 
 def sliding_demand(staged: DataFrame, window_weeks: int = 4) -> DataFrame:

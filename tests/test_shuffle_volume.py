@@ -104,3 +104,10 @@ def test_contracts_run_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(results, "collect", lambda: sizes.append(spark.conf.get(SCAN_BYTES)) or [])
     verify.report_results(results)
     assert sizes == [BOUND]
+
+
+def test_the_days_of_a_stream_batch_are_summed_lean(spark, writes):
+    new, earlier = (complete_lines(raw_frame(spark, [line(quantity=n)])) for n in (1, 2))
+    [row] = materialize(changed_days(new, earlier)).collect()
+    assert (row.total_quantity, row.transaction_count) == (3, 1)
+    assert not re.search(BY_INVOICE, "".join(writes))
