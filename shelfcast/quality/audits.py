@@ -9,8 +9,9 @@ from shelfcast.functions.calendar import day_of, days_between, month_of
 from shelfcast.functions.cleaning import is_complete, is_return
 from shelfcast.functions.numbers import sum_where
 from shelfcast.operators.pairs import count_pairs
-from shelfcast.operators.staging import earliest_copies
+from shelfcast.operators.staging import earliest_copies, screen_repeats
 from shelfcast.schemas import BUSINESS_COLUMNS, LOAD, MONEY_TOTAL
+from shelfcast.session import bounded_tasks
 from shelfcast.sources.scratch import materialize
 
 MAX_AGE_DAYS = 14
@@ -174,14 +175,18 @@ def product_join_faults(fact: DataFrame, products: DataFrame) -> DataFrame:
 def file_overlaps(raw: DataFrame) -> DataFrame:
     """The pairs of source files that share lines, with the distinct lines of each and of both.
 
-    Lines are never paired: a million lines that the same ten files hold cost 45 rows.
+    Lines are never paired: a million lines that the same ten files hold cost 45 rows. A line that
+    surely occurs only once is counted for its file without being shuffled.
     """
     line = F.struct(*BUSINESS_COLUMNS).alias("group")
-    members = materialize(raw.select(line, F.col("source_file").alias("item")).distinct())
-    sizes = materialize(members.groupBy("item").count())
+    lines = raw.select(*BUSINESS_COLUMNS, F.col("source_file").alias("item"))
+    suspects, singles = screen_repeats(lines, BUSINESS_COLUMNS)
+    with bounded_tasks(raw.sparkSession):
+        members = materialize(suspects.select(line, "item").distinct())
+        files = members.select("item").unionByName(singles.select("item"))
+        sizes, pairs = materialize(files.groupBy("item").count()), count_pairs(members)
     return (
-        count_pairs(members)
-        .toDF("file_a", "file_b", "shared_lines")
+        pairs.toDF("file_a", "file_b", "shared_lines")
         .join(sizes.toDF("file_a", "lines_a"), "file_a")
         .join(sizes.toDF("file_b", "lines_b"), "file_b")
         .select("file_a", "file_b", "shared_lines", "lines_a", "lines_b")

@@ -111,3 +111,10 @@ def test_the_days_of_a_stream_batch_are_summed_lean(spark, writes):
     [row] = materialize(changed_days(new, earlier)).collect()
     assert (row.total_quantity, row.transaction_count) == (3, 1)
     assert not re.search(BY_INVOICE, "".join(writes))
+
+
+def test_overlaps_count_single_lines_without_shuffling_them(spark, writes):
+    lines = [line(), line(), line(quantity=2), line(source_file="year.csv")]
+    assert file_overlaps(raw_frame(spark, lines)).collect() == [("week.csv", "year.csv", 1, 2, 1)]
+    assert re.search(SCREENED, "".join(writes))
+    assert_lean(writes)
