@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import SERIES
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_bounded
 
 ACTIVITY_DAYS = 91
 
@@ -24,7 +24,7 @@ def trade_chances(fact: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy(*SERIES).orderBy(F.unix_date("sale_date"))
     recent_trades = F.count("*").over(series.rangeBetween(1 - ACTIVITY_DAYS, 0))
-    spells = materialize(
+    spells = materialize_bounded(
         fact.select(
             *SERIES,
             "sale_date",

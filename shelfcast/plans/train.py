@@ -19,7 +19,7 @@ from shelfcast.operators.features import LEAK_FREE_FEATURES, leak_free_features,
 from shelfcast.plans.build import require_rows
 from shelfcast.schemas import DOUBLE, FEATURES, GRAIN, INT, SERIES, TableSpec, required
 from shelfcast.sources.filesystem import Location
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_bounded
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def forecast_next_day(warehouse: Warehouse, output: str | None = None) -> DataFr
     same feature code as the history, which keeps training and serving from drifting apart.
     """
     fact = require_rows(warehouse.daily_sales.read(), warehouse.daily_sales.name)
-    days = materialize(leak_free_features(product_features(with_next_day(fact))))
+    days = materialize_bounded(leak_free_features(product_features(with_next_day(fact))))
     is_coming = F.col(TARGET).isNull()
     model = LinearModel.fit(days.where(~is_coming), PAST_PREDICTORS)
     folder = output or warehouse.new_model_folder("next_day")

@@ -106,7 +106,7 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each series' expected demand on the coming day, idle days included."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.daily_sales.replace(layers(spark, data_dir).fact)
+    warehouse.daily_sales.replace(layers(spark, data_dir, screened=True).fact)
     return train.forecast_next_day(warehouse)
 
 

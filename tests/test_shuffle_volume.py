@@ -118,3 +118,8 @@ def test_overlaps_count_single_lines_without_shuffling_them(spark, writes):
     assert file_overlaps(raw_frame(spark, lines)).collect() == [("week.csv", "year.csv", 1, 2, 1)]
     assert re.search(SCREENED, "".join(writes))
     assert_lean(writes)
+
+
+def test_the_next_day_is_forecast_lean(spark, odd_data, writes):
+    modelling.next_day_forecast(spark, odd_data.path)
+    assert_lean(writes)
