@@ -18,6 +18,7 @@ from shelfcast.plans.run import run_everything
 from shelfcast.plans.withdraw import withdraw_files
 from shelfcast.queries.inputs import (
     Layers,
+    ScreenedLayers,
     landing_folder,
     layers,
     warehouse_with_features,
@@ -216,7 +217,7 @@ def _summarize(table: Table, first: str, last: str) -> DataFrame:
 
 def _divide(spark: SparkSession, data_dir: str, cut: date) -> tuple[Layers, Layers]:
     raw = read_raw_lines(spark, data_dir)
-    return Layers(_loaded_between(raw, None, cut)), Layers(_loaded_between(raw, cut, None))
+    return ScreenedLayers(_loaded_between(raw, None, cut)), Layers(_loaded_between(raw, cut, None))
 
 
 def _loaded_between(raw: DataFrame, start: date | None, end: date | None) -> DataFrame:

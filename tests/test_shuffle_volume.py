@@ -123,3 +123,8 @@ def test_overlaps_count_single_lines_without_shuffling_them(spark, writes):
 def test_the_next_day_is_forecast_lean(spark, odd_data, writes):
     modelling.next_day_forecast(spark, odd_data.path)
     assert_lean(writes)
+
+
+def test_changed_features_are_refreshed_lean(spark, odd_data, writes):
+    building.refresh_changed_features(spark, odd_data.path)
+    assert_lean(writes)
