@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.design import PAST_PREDICTORS, TARGET, number_sql
 from shelfcast.models.split import SEED
+from shelfcast.session import bounded_tasks, overridden
 
 _RECENT_LEVEL = "log1p(greatest(mean_prev_7, 0))"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def fit_boosted_trees(
@@ -42,4 +44,8 @@ def fit_boosted_trees(
         SQLTransformer(statement=f"SELECT *, {in_units} FROM __THIS__"),
     ]
     lift = F.expr(f"log1p(greatest({TARGET}, 0)) - {_RECENT_LEVEL}")
-    return Pipeline(stages=stages).fit(train.withColumn("_lift", lift))
+    # MLlib draws its candidate splits by partition, so small files stay cut as the session has it.
+    spark = train.sparkSession
+    own_cuts = {_OPEN_COST: spark.conf.get(_OPEN_COST)}
+    with bounded_tasks(spark), overridden(spark, own_cuts):
+        return Pipeline(stages=stages).fit(train.withColumn("_lift", lift))

@@ -128,3 +128,8 @@ def test_the_next_day_is_forecast_lean(spark, odd_data, writes):
 def test_changed_features_are_refreshed_lean(spark, odd_data, writes):
     building.refresh_changed_features(spark, odd_data.path)
     assert_lean(writes)
+
+
+def test_trees_are_fitted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Pipeline, "fit", lambda pipeline, rows: spark.conf.get(SCAN_BYTES))
+    assert fit_boosted_trees(spark.sql("SELECT 1 AS total_quantity, 1D AS mean_prev_7")) == BOUND
