@@ -88,7 +88,7 @@ def layers(spark: SparkSession, data_dir: str, *, screened: bool = False) -> Lay
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse in which the dataset's marts and features are published."""
     warehouse = Warehouse.temporary(spark)
-    publish_marts(warehouse, layers(spark, data_dir).staged)
+    publish_marts(warehouse, layers(spark, data_dir, screened=True).staged)
     build_features(warehouse)
     return warehouse
 

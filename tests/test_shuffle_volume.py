@@ -133,3 +133,9 @@ def test_changed_features_are_refreshed_lean(spark, odd_data, writes):
 def test_trees_are_fitted_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(Pipeline, "fit", lambda pipeline, rows: spark.conf.get(SCAN_BYTES))
     assert fit_boosted_trees(spark.sql("SELECT 1 AS total_quantity, 1D AS mean_prev_7")) == BOUND
+
+
+def test_the_feature_table_is_built_from_screened_lines(spark, odd_data, writes):
+    building.build_features(spark, odd_data.path)
+    assert re.search(SCREENED, "".join(writes))
+    assert_lean(writes)
