@@ -20,7 +20,7 @@ from shelfcast.queries.inputs import layers, warehouse_with_features
 from shelfcast.schemas import DAILY_SALES, FEATURES, GRAIN, PRODUCTS, STAGING
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources.dataset import read_table, warehouse_over
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_bounded
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -69,9 +69,11 @@ def gated_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the invariants beyond the contracts, on the current layers and on the archive."""
-    source = layers(spark, data_dir)
+    source = layers(spark, data_dir, screened=True)
     fact, products = side_by_side(
-        spark, lambda: materialize(source.fact), lambda: materialize(source.products)
+        spark,
+        lambda: materialize_bounded(source.fact),
+        lambda: materialize_bounded(source.products),
     )
     current = {
         DAILY_SALES.name: fact,
@@ -84,7 +86,7 @@ def extended_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, tables in (("current", current), ("archive", _archive(spark, data_dir)))
     )
-    return first.unionByName(second)
+    return materialize_bounded(first.unionByName(second))
 
 
 def custom_raw_contracts(

@@ -139,3 +139,9 @@ def test_the_feature_table_is_built_from_screened_lines(spark, odd_data, writes)
     building.build_features(spark, odd_data.path)
     assert re.search(SCREENED, "".join(writes))
     assert_lean(writes)
+
+
+def test_invariants_are_checked_lean(spark, odd_data, writes):
+    checking.extended_invariants(spark, odd_data.path)
+    assert "check_name" in list(writes)[-1]
+    assert_lean(writes)
