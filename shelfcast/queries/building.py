@@ -25,7 +25,7 @@ from shelfcast.queries.inputs import (
 )
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources.dataset import read_raw_lines, read_table, warehouse_over
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize_bounded, scratch_folder
 from shelfcast.sources.table import Table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -143,7 +143,8 @@ def upsert_daily_sales(
     fact.replace(history.fact)
     before = fact.read()
     refresh.upsert_daily_sales(fact, _affected_by(increment, read_raw_lines(spark, data_dir)))
-    return compare_states(before, fact.read(), fact.spec).drop("changed_columns")
+    compared = compare_states(before, fact.read(), fact.spec)
+    return materialize_bounded(compared.drop("changed_columns"))
 
 
 def upsert_product_dimension(

@@ -145,3 +145,9 @@ def test_invariants_are_checked_lean(spark, odd_data, writes):
     checking.extended_invariants(spark, odd_data.path)
     assert "check_name" in list(writes)[-1]
     assert_lean(writes)
+
+
+def test_an_upserted_fact_is_compared_lean(spark, odd_data, writes):
+    building.upsert_daily_sales(spark, odd_data.path)
+    assert "AS action" in list(writes)[-1]
+    assert_lean(writes)
