@@ -11,11 +11,14 @@ from shelfcast.models.design import as_numbers
 from shelfcast.models.linear import moments_of
 from shelfcast.models.split import RANDOM, TIME_BASED, TRAIN, Split
 from shelfcast.operators.ranking import running_totals
-from shelfcast.session import side_by_side, small_frame
+from shelfcast.session import bounded_tasks, side_by_side, small_frame
 from shelfcast.sources.scratch import materialize
 
 MIN_DATES = 7
 
+# The ranks of a column with at most this many distinct values are broadcast.
+_BROADCAST_RANKS = 1 << 19
+
 # The warnings of an evaluation, worded as its readers expect them.
 SHORT_HISTORY_WARNING = (
     "Warning: only %d distinct sale date(s). "
@@ -57,11 +60,12 @@ def history_profile(features: DataFrame, *, per_country: bool = False) -> DataFr
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's correlation of every two of ``columns``, over all rows."""
     numbers = as_numbers(rows, columns).select(*columns)
-    values, ranks = side_by_side(
-        rows.sparkSession,
-        lambda: moments_of(numbers, columns),
-        lambda: moments_of(_as_ranks(numbers), columns),
-    )
+    with bounded_tasks(rows.sparkSession):
+        values, ranks = side_by_side(
+            rows.sparkSession,
+            lambda: moments_of(numbers, columns),
+            lambda: moments_of(materialize(_as_ranks(numbers)), columns),
+        )
     pairs = (
         (columns[a], columns[b], values.count, values.correlation(a, b), ranks.correlation(a, b))
         for a, b in combinations(range(len(columns)), 2)
@@ -104,7 +108,8 @@ def _one_row_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _as_ranks(numbers: DataFrame) -> DataFrame:
     """Replace each value by its exact rank in its column, equal values sharing their mean rank.
 
-    Only the distinct values are sorted. Their ranks are then joined back column by column.
+    Only the distinct values are sorted. Their ranks are then joined back column by column, without
+    a shuffle where they are few. Such a column, a count for example, would fill only a few tasks.
     """
     columns = numbers.columns
     histogram = _one_row_per_value(numbers, columns).groupBy("position", "value").count()
@@ -113,7 +118,10 @@ def _as_ranks(numbers: DataFrame) -> DataFrame:
     )
     rank = f"so_far - position * {totals['so_far'] // len(columns)}L - (count - 1) / 2"
     ranks = materialize(cumulative.selectExpr("position", "value", f"{rank} AS rank"))
+    distinct = dict(ranks.groupBy("position").count().collect())
     for position, name in enumerate(columns):
         lookup = ranks.where(F.col("position") == position).select("value", "rank")
+        if distinct.get(position, 0) <= _BROADCAST_RANKS:
+            lookup = F.broadcast(lookup)
         numbers = numbers.join(lookup.toDF(name, f"_rank_{position}"), name)
     return numbers.selectExpr(*(f"_rank_{at} AS `{name}`" for at, name in enumerate(columns)))

@@ -15,7 +15,7 @@ from shelfcast.plans import train
 from shelfcast.queries.inputs import layers
 from shelfcast.schemas import GRAIN
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_bounded
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -180,7 +180,7 @@ def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_split(spark: SparkSession, data_dir: str) -> Split:
-    return split_by_time(materialize(layers(spark, data_dir).features))
+    return split_by_time(materialize_bounded(layers(spark, data_dir, screened=True).features))
 
 
 def _leak_free_split(spark: SparkSession, data_dir: str) -> Split:

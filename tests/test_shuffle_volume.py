@@ -151,3 +151,10 @@ def test_an_upserted_fact_is_compared_lean(spark, odd_data, writes):
     building.upsert_daily_sales(spark, odd_data.path)
     assert "AS action" in list(writes)[-1]
     assert_lean(writes)
+
+
+def test_few_distinct_values_are_ranked_without_shuffling_the_rows(spark, writes):
+    rows = spark.range(90).selectExpr("id % 3 AS a", "-pow(id % 3, 3) AS b")
+    assert correlations(rows, ["a", "b"]).first().spearman == pytest.approx(-1)
+    assert list(writes)[-1].count("BroadcastHashJoin") == 2
+    assert_lean(writes)
