@@ -43,3 +43,8 @@ def screen(
     )
     found = F.expr(f"(coalesce(_bits, 0) & ({_MASK})) = ({_MASK})")
     return probed.where(found).select(*rows.columns), probed.where(~found).select(*rows.columns)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns, and a few others."""
+    return screen(rows, keys.columns, bloom_filter(keys.select(fingerprint(keys.columns))))[0]

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import day_of, month_of
+from shelfcast.functions.bloom import likely_matches
+from shelfcast.functions.calendar import day_of
 from shelfcast.functions.cleaning import clean_country
 from shelfcast.functions.numbers import strict_cast
 from shelfcast.operators.joins import keep_keys
 from shelfcast.operators.staging import invoice_days, stock_items
-from shelfcast.schemas import DAILY_SALES, GRAIN
+from shelfcast.schemas import DAILY_SALES, GRAIN, SERIES
+from shelfcast.sources.scratch import materialize_bounded
 
 _SUMS = {
     "total_quantity": "sum(if(is_return, 0, units))",
@@ -20,7 +22,6 @@ _INVOICE_COUNTS = {
     "transaction_count": "sum(if(is_return, 0, invoices))",
     "return_count": "sum(if(is_return, invoices, 0))",
 }
-_MONTH = "_month"
 
 
 def line_figures(staged: DataFrame) -> DataFrame:
@@ -31,7 +32,6 @@ def line_figures(staged: DataFrame) -> DataFrame:
     return stock_items(staged).selectExpr(
         "stock_code",
         "cast(invoice_date AS date) AS sale_date",
-        *_dealt_by(staged),
         "country",
         "invoice",
         "is_return",
@@ -48,7 +48,7 @@ def total_by_day(figures: DataFrame) -> DataFrame:
     measures = _SUMS | _INVOICE_COUNTS if "invoices" in figures.columns else _SUMS
     fields = [field for field in DAILY_SALES.fields if field.name in measures]
     totals = (strict_cast(measures[field.name], field.dataType, field.name) for field in fields)
-    return figures.groupBy(*GRAIN, *_dealt_by(figures)).agg(*totals).drop(_MONTH)
+    return figures.groupBy(*GRAIN).agg(*totals)
 
 
 def daily_sales(staged: DataFrame) -> DataFrame:
@@ -60,27 +60,33 @@ def daily_sales(staged: DataFrame) -> DataFrame:
     """
     per_invoice = (
         line_figures(staged)
-        .groupBy(*GRAIN, *_dealt_by(staged), "invoice", "is_return")
+        .groupBy(*GRAIN, "invoice", "is_return")
         .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
         .withColumn("invoices", F.lit(1))
     )
     return total_by_day(per_invoice)
 
 
-def by_product_month(staged: DataFrame) -> DataFrame:
-    """The product lines, dated by day and dealt so that ``daily_sales`` shuffles nothing more.
+def sorted_daily_sales(staged: DataFrame) -> DataFrame:
+    """``daily_sales`` in order of series and day, for lines that are cheap to read twice.
 
-    A fact row has few lines, so summing first shrinks little, and this one shuffle is less than
-    half of those two. Rows of one product that stay together also compress well, here and when the
-    fact is shuffled for its features. The price is that one task sums a product's month.
+    A fact row has few lines, so summing first shrinks little, and one shuffle of the bare lines is
+    less than half of those two. It deals ranges, which split a best seller by its days and keep
+    other products whole. Whatever later groups the fact by product thus finds its rows together,
+    and they compress equally well however many products there are.
     """
-    by_day = stock_items(staged).withColumn("invoice_date", day_of("invoice_date"))
-    return by_day.withColumn(_MONTH, month_of("invoice_date")).repartition("stock_code", _MONTH)
-
-
-def _dealt_by(rows: DataFrame) -> list[str]:
-    """The column of ``by_product_month``, if any. Grouping by it keeps rows in their tasks."""
-    return [name for name in rows.columns if name == _MONTH]
+    # A shuffled row holds its numbers and then its texts, so this puts the price next to its code.
+    lines = stock_items(staged).select(
+        "stock_code",
+        "invoice",
+        "country",
+        "is_return",
+        day_of("invoice_date").alias("invoice_date"),
+        "quantity",
+        "price",
+    )
+    fact = daily_sales(lines.repartitionByRange(*SERIES, "invoice_date"))
+    return fact.sortWithinPartitions(*SERIES, "sale_date")
 
 
 def daily_totals(staged: DataFrame) -> DataFrame:
@@ -115,6 +121,25 @@ def product_dimension(staged: DataFrame) -> DataFrame:
     return summarize_products(sightings, first="first_at", last="last_at", described="last_at")
 
 
+def dimension_beside_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """``product_dimension`` for lines that are cheap to read again and whose ``fact`` is stored.
+
+    With many products a task meets each only a few times, so nearly every line would be shuffled
+    with its description. Here the fact gives days and countries, and only the lines of a product's
+    last day are asked for the description. If they have none, all of its lines are.
+    """
+    days = fact.selectExpr(
+        *SERIES, "cast(sale_date AS timestamp_ntz) AS day", "string(NULL) AS description"
+    )
+    spans = materialize_bounded(summarize_products(days, first="day", last="day", described="day"))
+    lines = staged.withColumn("last_seen", day_of("invoice_date"))
+    last_lines = likely_matches(lines, spans.select("stock_code", "last_seen"))
+    latest = materialize_bounded(product_dimension(last_lines))
+    undescribed = latest.where(~day_of("described_at").eqNullSafe(F.col("last_seen")))
+    earlier = product_dimension(likely_matches(staged, undescribed.select("stock_code")))
+    return merge_dimensions(spans, latest.unionByName(earlier))
+
+
 def merge_dimensions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The dimension of two sets of lines, from the dimension of each. Overlap does no harm."""
     sightings = stored.unionByName(new).withColumn("country", F.explode("countries"))

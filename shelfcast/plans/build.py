@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from shelfcast.errors import EmptyInputError
 from shelfcast.functions.calendar import audit_time
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import by_product_month, daily_sales, product_dimension
+from shelfcast.operators.marts import dimension_beside_fact, sorted_daily_sales
 from shelfcast.operators.staging import stage_stored_lines
 from shelfcast.plans.verify import enforce_contracts
 from shelfcast.session import side_by_side
-from shelfcast.sources.table import Progress, Table
+from shelfcast.sources.table import Progress, Table, Version
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,11 +80,9 @@ def publish_marts(
     fact, products = warehouse.daily_sales, warehouse.products
     fact.create()
     products.create()
-    drafts = side_by_side(
-        warehouse.spark,
-        lambda: fact.draft(daily_sales(by_product_month(staged))),
-        lambda: products.draft(product_dimension(staged)),
-    )
+    days = fact.draft(sorted_daily_sales(staged))
+    dimension = dimension_beside_fact(staged, fact.read(Version(folders=days.folders)))
+    drafts = days, products.draft(dimension)
     sizes = {}
     for mart, draft in zip((fact, products), drafts, strict=True):
         sizes[mart.name] = mart.replace(draft, progress)

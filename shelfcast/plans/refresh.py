@@ -16,11 +16,10 @@ from shelfcast.operators.changes import UNCHANGED, compare_states, materialize_c
 from shelfcast.operators.features import product_features
 from shelfcast.operators.joins import keep_keys
 from shelfcast.operators.marts import (
-    by_product_month,
-    daily_sales,
     lines_of_same_days,
     merge_dimensions,
     product_dimension,
+    sorted_daily_sales,
 )
 from shelfcast.operators.staging import (
     clean_lines,
@@ -119,7 +118,7 @@ def upsert_daily_sales(fact: Table, affected: DataFrame, progress: Progress | No
     Adding to the stored figures would not do: revenue is rounded once, and an invoice may have
     lines in several loads. Returns the number of rows written.
     """
-    written = fact.upsert(daily_sales(by_product_month(affected)), progress)
+    written = fact.upsert(sorted_daily_sales(affected), progress)
     log.info("%s: %d rows upserted", fact.name, written)
     return written
 

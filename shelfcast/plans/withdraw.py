@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.bloom import bloom_filter, fingerprint, screen
 from shelfcast.functions.calendar import audit_time, month_of
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import by_product_month, daily_sales, product_dimension
+from shelfcast.operators.marts import product_dimension, sorted_daily_sales
 from shelfcast.operators.staging import stage_stored_lines
 from shelfcast.plans import build
 from shelfcast.session import side_by_side, small_frame
@@ -73,7 +73,7 @@ def _correct(warehouse: Warehouse, months: list[date], codes: DataFrame) -> None
     staging.replace_months(months, staged, _versions(raw))
 
     other_months = fact.read().where(~month_of("sale_date").isin(months))
-    days = other_months.unionByName(daily_sales(by_product_month(staging.read_months(months))))
+    days = other_months.unionByName(sorted_daily_sales(staging.read_months(months)))
     dimension = untouched(products).unionByName(product_dimension(touched(staging)))
     _replace_marts(warehouse, days, dimension)
 
@@ -86,7 +86,7 @@ def _rebuild(warehouse: Warehouse) -> None:
     _, staging, fact, products, features = warehouse.layers
     build.build_staging(warehouse)
     staged = staging.read()
-    _replace_marts(warehouse, daily_sales(by_product_month(staged)), product_dimension(staged))
+    _replace_marts(warehouse, sorted_daily_sales(staged), product_dimension(staged))
     features.replace(product_features(fact.read(), products.read()), _versions(fact, products))
 
 

@@ -5,7 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.features import product_features
-from shelfcast.operators.marts import by_product_month, daily_sales, daily_totals, product_dimension
+from shelfcast.operators.marts import (
+    daily_sales,
+    daily_totals,
+    product_dimension,
+    sorted_daily_sales,
+)
 from shelfcast.operators.staging import clean_lines, complete_lines, stage_lines, stage_stored_lines
 from shelfcast.plans.build import build_features, publish_marts
 from shelfcast.sources.dataset import read_raw_lines, read_table
@@ -63,7 +68,7 @@ class ScreenedLayers(Layers):
     @cached_property
     def fact(self) -> DataFrame:
         """The daily sales fact."""
-        return daily_sales(by_product_month(self.staged))
+        return sorted_daily_sales(self.staged)
 
 
 class StoredLayers(Layers):

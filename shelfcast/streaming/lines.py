@@ -13,10 +13,9 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.calendar import audit_time, week_of
 from shelfcast.functions.numbers import sum_where
 from shelfcast.operators.marts import (
-    by_product_month,
-    daily_sales,
     line_figures,
     lines_of_same_days,
+    sorted_daily_sales,
     summarize_products,
 )
 from shelfcast.operators.staging import clean_lines, complete_lines, stock_items
@@ -131,7 +130,7 @@ def changed_days(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The fact rows that the ``new`` lines touch, from those and the ``earlier`` ones."""
     added = clean_lines(new)
     affected = added.unionByName(clean_lines(lines_of_same_days(earlier, added)))
-    return daily_sales(by_product_month(affected))
+    return sorted_daily_sales(affected)
 
 
 def sliding_demand(staged: DataFrame, window_weeks: int = 4) -> DataFrame:
