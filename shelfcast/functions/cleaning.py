@@ -1,5 +1,8 @@
 """The rules that turn a raw invoice line into a staged one."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,9 +38,9 @@ def is_stock_item(stock_code: Column, fee_codes: tuple[str, ...] = FEE_CODES) ->
 def clean_description(description: Column) -> Column:
     """Trim outer spaces, then turn each run of ASCII white space into one space."""
     text = F.trim(description)
-    # Nearly all descriptions are tidy, and finding that out costs half as much as rewriting them.
-    is_tidy = text.rlike(r"\A[^\t-\r]*+\z") & ~text.contains("  ")
-    return F.when(is_tidy, text).otherwise(F.regexp_replace(text, r"\s+", " "))
+    # Nearly all descriptions are tidy, and plain searches tell that sooner than a pattern does.
+    is_untidy = reduce(or_, map(text.contains, ["  ", *"\t\n\v\f\r"]))
+    return F.when(is_untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
 
 
 def clean_country(country: Column) -> Column:
@@ -48,6 +51,9 @@ def clean_country(country: Column) -> Column:
 def clean_customer_id(customer_id: Column) -> Column:
     """Read an id that spreadsheets write as ``123.0``. Blank is null; other text fails the job."""
     text = F.trim(customer_id)
+    # An id that reads the same when it is written back needs no pattern.
+    whole = F.substring_index(text, ".", 1).try_cast("int")
+    usual = F.when(F.concat(whole.cast("string"), F.lit(".0")) == text, whole)
     number = F.regexp_extract(text, r"\A([+-]?[0-9]+)(?:\.0)?\z", 1).try_cast("int")
     failure = F.raise_error(F.concat(F.lit("customer_id is not a 32-bit whole number: "), text))
-    return F.when(text != "", F.coalesce(number, failure))
+    return F.when(text != "", F.coalesce(usual, number, failure))

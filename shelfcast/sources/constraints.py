@@ -45,7 +45,10 @@ def _write(rows: DataFrame, spec: TableSpec, path: str) -> None:
     if not spec.dated_by:
         rows.write.parquet(path)
         return
-    month = F.coalesce(F.trunc(STORED_DAY, "month").cast("string"), F.lit(NO_MONTH))
+    month = F.trunc(STORED_DAY, "month")
+    # A date names the same folder as its text does, and is not formatted anew for every row.
+    if spec.schema[spec.dated_by].nullable:
+        month = F.coalesce(month.cast("string"), F.lit(NO_MONTH))
     ordered = rows.withColumn(STORED_MONTH, month).sortWithinPartitions(STORED_MONTH, STORED_DAY)
     ordered.write.partitionBy(STORED_MONTH).parquet(path)
 
