@@ -74,6 +74,11 @@ def invoice_days(lines: DataFrame) -> list[date]:
     return [day for (day,) in lines.select(day_of("invoice_date")).distinct().collect()]
 
 
+def on_days_of(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """The complete ``lines`` that were invoiced on a day on which one of the ``others`` was."""
+    return lines.where(day_of("invoice_date").isin(invoice_days(others)))
+
+
 def stock_items(staged: DataFrame) -> DataFrame:
     """The staged lines that concern products rather than fees."""
     return staged.where("is_stock_item")

@@ -11,7 +11,7 @@ from shelfcast.schemas import (
     TableSpec,
 )
 from shelfcast.sources.dataset import read_raw_lines, read_table
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize_bounded, scratch_folder
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import lines, serving
 from shelfcast.streaming.replay import LineStream, replay_deliveries, replay_lines
@@ -33,7 +33,7 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sales fact up to date from a stream of raw lines."""
-    return _replay(spark, data_dir, lines.stream_daily_sales, DAILY_SALES)
+    return materialize_bounded(_replay(spark, data_dir, lines.stream_daily_sales, DAILY_SALES))
 
 
 def stream_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

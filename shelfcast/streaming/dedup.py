@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.joins import keep_keys
-from shelfcast.operators.staging import complete_lines, invoice_days, unseen_lines
+from shelfcast.operators.staging import complete_lines, invoice_days, on_days_of, unseen_lines
 from shelfcast.schemas import BUSINESS_COLUMNS, RAW, TableSpec
 from shelfcast.session import bounded_tasks
 from shelfcast.sources.table import Progress, Table, Version
@@ -38,7 +38,8 @@ def start_line_stream(
 
     def take(batch: DataFrame, progress: Progress) -> None:
         earlier = seen.read_around(invoice_days(batch))
-        new = seen.draft(unseen_lines(batch, keep_keys(earlier, batch.select("invoice"))))
+        late_invoices = on_days_of(batch, earlier).select("invoice")
+        new = seen.draft(unseen_lines(batch, keep_keys(earlier, late_invoices)))
         if not has_taken(table, progress):
             write(seen.read(Version(folders=new.folders)), earlier, progress)
         seen.append(new, progress)

@@ -18,7 +18,7 @@ from shelfcast.operators.marts import (
     sorted_daily_sales,
     summarize_products,
 )
-from shelfcast.operators.staging import clean_lines, complete_lines, stock_items
+from shelfcast.operators.staging import clean_lines, complete_lines, on_days_of, stock_items
 from shelfcast.quality.audits import load_quality
 from shelfcast.schemas import (
     BIGINT,
@@ -127,10 +127,13 @@ def stream_sliding_demand(
 
 
 def changed_days(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The fact rows that the ``new`` lines touch, from those and the ``earlier`` ones."""
+    """The fact rows that the ``new`` lines touch, from those and the ``earlier`` ones.
+
+    Most lines open a day, so that there is nothing earlier to look up for them.
+    """
     added = clean_lines(new)
-    affected = added.unionByName(clean_lines(lines_of_same_days(earlier, added)))
-    return sorted_daily_sales(affected)
+    restated = lines_of_same_days(earlier, on_days_of(added, earlier))
+    return sorted_daily_sales(added.unionByName(clean_lines(restated)))
 
 
 def sliding_demand(staged: DataFrame, window_weeks: int = 4) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.operators.joins import keep_keys
 from shelfcast.plans.publish import stored_tables
 from shelfcast.queries.inputs import Layers
 from shelfcast.session import overridden
@@ -125,6 +126,22 @@ def test_an_invoice_over_several_batches_counts_and_rounds_once(spark, warehouse
     assert_same_rows(warehouse.daily_sales.read(), Layers(raw_frame(spark, lines)).fact)
 
 
+def test_only_late_lines_are_looked_up_among_earlier_ones(spark, warehouse, feed, monkeypatch):
+    looked_up = []
+
+    def counted(rows, keys):
+        looked_up.append(keys.count())
+        return keep_keys(rows, keys)
+
+    for module in ("streaming.dedup", "operators.marts"):
+        monkeypatch.setattr(f"shelfcast.{module}.keep_keys", counted)
+    on_time = [line(invoice=str(n), invoice_date=str(day(100 + n))) for n in range(20)]
+    lines = [line(), line(quantity=2), *on_time]
+    feed(line_streams.stream_daily_sales, lines[:1], lines)
+    assert looked_up == [0, 0, 2, 1]
+    assert_same_rows(warehouse.daily_sales.read(), Layers(raw_frame(spark, lines)).fact)
+
+
 def test_late_lines_restate_the_served_rows(spark, warehouse, feed):
     first = [line(invoice_date=str(day(2 * n)), quantity=n) for n in range(1, 11)]
     late = [
