@@ -15,6 +15,7 @@ from shelfcast.plans import build, verify
 from shelfcast.plans.withdraw import withdraw_files
 from shelfcast.quality.audits import file_overlaps
 from shelfcast.queries import building, checking, modelling
+from shelfcast.queries.inputs import ScreenedLayers
 from shelfcast.session import bounded_tasks, overridden
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.lines import changed_days
@@ -158,3 +159,9 @@ def test_few_distinct_values_are_ranked_without_shuffling_the_rows(spark, writes
     assert correlations(rows, ["a", "b"]).first().spearman == pytest.approx(-1)
     assert list(writes)[-1].count("BroadcastHashJoin") == 2
     assert_lean(writes)
+
+
+def test_unstored_features_shuffle_the_fact_in_order(spark, writes):
+    materialize(ScreenedLayers(raw_frame(spark, [line(), line(stock_code="B2")])).features)
+    in_order = r"Exchange hashpartitioning\(stock_code#\d+, \d+\).*\n.*Sort \[stock_code"
+    assert re.search(in_order, list(writes)[-1])
