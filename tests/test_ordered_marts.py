@@ -1,12 +1,19 @@
 """The marts as a build makes them: the fact in ranges, and the dimension from few of the lines."""
 
+from collections import defaultdict
+from itertools import chain
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import marts
 from shelfcast.operators.staging import stage_lines
 from shelfcast.plans import build
+from shelfcast.schemas import SERIES
+from shelfcast.session import overridden
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day, line, raw_frame
+from tests.support.settings import AS_IF_LARGE
 
 
 @pytest.fixture
@@ -40,3 +47,18 @@ def test_descriptions_come_from_the_last_day_unless_it_has_none(spark, warehouse
     assert summarized == [3, 4]
     stored = warehouse.products.read(working_columns=True)
     assert_same_rows(stored, marts.product_dimension(stage_lines(raw)))
+
+
+def test_a_build_stores_the_fact_in_ranges_that_split_a_best_seller(spark, warehouse):
+    busy = [line(invoice_date=str(day(n % 20)), quantity=n) for n in range(200)]
+    warehouse.raw.append(raw_frame(spark, [*busy, *(line(stock_code=f"Z{n}") for n in range(9))]))
+    with overridden(spark, AS_IF_LARGE):
+        build.build_all(warehouse)
+
+    files = defaultdict(list)
+    keys = warehouse.daily_sales.read().select(F.input_file_name(), *SERIES, "sale_date")
+    for file, *key in keys.collect():
+        files[file].append(key)
+    stored = list(chain.from_iterable(sorted(files.values())))
+    assert len(stored) == 29 and stored == sorted(stored)
+    assert sum(first[0] == "A1" for first, *_ in files.values()) > 1
