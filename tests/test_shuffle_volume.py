@@ -165,3 +165,11 @@ def test_unstored_features_shuffle_the_fact_in_order(spark, writes):
     materialize(ScreenedLayers(raw_frame(spark, [line(), line(stock_code="B2")])).features)
     in_order = r"Exchange hashpartitioning\(stock_code#\d+, \d+\).*\n.*Sort \[stock_code"
     assert re.search(in_order, list(writes)[-1])
+
+
+def test_the_catalog_is_built_from_screened_descriptions(spark, odd_data, writes):
+    building.layer_catalog(spark, odd_data.path)
+    by_description = r"Exchange hashpartitioning\(stock_code#\d+, country#\d+, description"
+    plans = [plan for plan in writes if re.search(by_description, plan)]
+    assert plans and all(re.search(SCREENED, plan) for plan in plans)
+    assert_lean(writes)
