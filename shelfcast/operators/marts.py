@@ -1,6 +1,6 @@
 """From staged lines to the daily sales fact and the product dimension."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.bloom import likely_matches
@@ -85,8 +85,28 @@ def sorted_daily_sales(staged: DataFrame) -> DataFrame:
         "quantity",
         "price",
     )
-    fact = daily_sales(lines.repartitionByRange(*SERIES, "invoice_date"))
-    return fact.sortWithinPartitions(*SERIES, "sale_date")
+    figures = line_figures(lines.repartitionByRange(*SERIES, "invoice_date"))
+    return _total_in_order(figures).sortWithinPartitions(*SERIES, "sale_date")
+
+
+def _total_in_order(figures: DataFrame) -> DataFrame:
+    """The fact from ``line_figures``, summed day by day along one sort.
+
+    Grouping by invoice and then by day keeps four hash tables in a task, each with an entry for
+    most lines. They spill at a fraction of the lines that a sort can hold.
+    """
+    by_invoice = Window.partitionBy(*GRAIN).orderBy("is_return", "invoice")
+    day = by_invoice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measures = _SUMS | _INVOICE_COUNTS
+    fields = [field for field in DAILY_SALES.fields if field.name in measures]
+    positions = {"line_no": F.row_number(), "invoice_start": F.rank()}
+    return (
+        figures.withColumns({name: place.over(by_invoice) for name, place in positions.items()})
+        .withColumn("invoices", F.expr("int(line_no = invoice_start)"))
+        .withColumns({name: F.expr(total).over(day) for name, total in measures.items()})
+        .where("line_no = 1")
+        .select(*GRAIN, *(strict_cast(field.name, field.dataType, field.name) for field in fields))
+    )
 
 
 def daily_totals(staged: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfcast.operators.staging import stage_lines
 from shelfcast.plans import build
 from shelfcast.schemas import SERIES
 from shelfcast.session import overridden
+from shelfcast.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.rows import day, line, raw_frame
 from tests.support.settings import AS_IF_LARGE
@@ -62,3 +63,20 @@ def test_a_build_stores_the_fact_in_ranges_that_split_a_best_seller(spark, wareh
     stored = list(chain.from_iterable(sorted(files.values())))
     assert len(stored) == 29 and stored == sorted(stored)
     assert sum(first[0] == "A1" for first, *_ in files.values()) > 1
+
+
+def test_the_ordered_fact_is_summed_without_hash_tables(spark, capsys):
+    lines = [
+        *(line(invoice=invoice, quantity=n) for invoice in ("1", "D2", "C3") for n in (-1, 2, 5)),
+        line(invoice="1", country="Sudland"),
+        line(invoice="C3", stock_code="B2"),
+        line(invoice="1", invoice_date=str(day(40))),
+        line(stock_code="POST"),
+    ]
+    staged = materialize(stage_lines(raw_frame(spark, lines)))
+    fact = marts.sorted_daily_sales(staged)
+    fact.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" not in plan and plan.count("Exchange") == 1
+    assert fact.dtypes == marts.daily_sales(staged).dtypes
+    assert_same_rows(fact, marts.daily_sales(staged))
