@@ -146,18 +146,22 @@ def dimension_beside_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
     With many products a task meets each only a few times, so nearly every line would be shuffled
     with its description. Here the fact gives days and countries, and only the lines of a product's
-    last day are asked for the description. If they have none, all of its lines are.
+    last day are asked for the description. If they have none, all of its lines are. The lists of
+    countries are most of a product's bytes, so they are gathered last and shuffled once.
     """
-    days = fact.selectExpr(
-        *SERIES, "cast(sale_date AS timestamp_ntz) AS day", "string(NULL) AS description"
-    )
-    spans = materialize_bounded(summarize_products(days, first="day", last="day", described="day"))
+    last_days = fact.groupBy("stock_code").agg(F.max("sale_date").alias("last_seen"))
     lines = staged.withColumn("last_seen", day_of("invoice_date"))
-    last_lines = likely_matches(lines, spans.select("stock_code", "last_seen"))
+    last_lines = likely_matches(lines, materialize_bounded(last_days))
     latest = materialize_bounded(product_dimension(last_lines))
     undescribed = latest.where(~day_of("described_at").eqNullSafe(F.col("last_seen")))
     earlier = product_dimension(likely_matches(staged, undescribed.select("stock_code")))
-    return merge_dimensions(spans, latest.unionByName(earlier))
+    days = fact.selectExpr(
+        "stock_code",
+        "sale_date AS first_seen",
+        "sale_date AS last_seen",
+        "array(country) AS countries",
+    )
+    return merge_dimensions(latest.unionByName(days, allowMissingColumns=True), earlier)
 
 
 def merge_dimensions(stored: DataFrame, new: DataFrame) -> DataFrame:

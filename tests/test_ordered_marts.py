@@ -80,3 +80,18 @@ def test_the_ordered_fact_is_summed_without_hash_tables(spark, capsys):
     assert "HashAggregate" not in plan and plan.count("Exchange") == 1
     assert fact.dtypes == marts.daily_sales(staged).dtypes
     assert_same_rows(fact, marts.daily_sales(staged))
+
+
+def test_lists_of_countries_are_gathered_only_for_the_finished_dimension(spark, monkeypatch):
+    lines = [line(invoice_date=str(day(n)), country=f"Land {n}") for n in range(5)]
+    staged, stored = stage_lines(raw_frame(spark, lines)), []
+
+    def recorded(rows):
+        rows = materialize(rows)
+        stored.extend(row.asDict() for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(marts, "materialize_bounded", recorded)
+    dimension = marts.dimension_beside_fact(staged, marts.daily_sales(staged))
+    assert {country for row in stored for country in row.get("countries", ())} == {"Land 4"}
+    assert_same_rows(dimension, marts.product_dimension(staged))
