@@ -1,8 +1,8 @@
 """A Bloom filter of bounded size, which spares the shuffle for rows that cannot have a match.
 
-It is a table of at most ``2 ** 20`` words of 64 bits, so it can be broadcast however many keys it
-holds. It never misses one of them. Of other keys it lets a few in a hundred through at ten million
-keys, and nearly all at a hundred million: that costs shuffling, but changes no result.
+It is a table of at most ``2 ** 20`` words of 256 bits, so it can be broadcast however many keys it
+holds. It never misses one of them. Of other keys it lets one in a thousand through at ten million
+keys, and a third at a hundred million: that costs shuffling, but changes no result.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,11 @@ _BITS_PER_KEY = 4
 
 # A fingerprint is the number of a word, followed by six bits for each place that it sets there.
 _WORD = f"shiftright(_fingerprint, {6 * _BITS_PER_KEY})"
-_MASK = " | ".join(
-    f"shiftleft(1L, int(shiftright(_fingerprint, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
-)
+# Each place has a column of 64 bits to itself. In a shared one, a dozen keys set half of the bits.
+_MASKS = {
+    f"_bits{n}": f"shiftleft(1L, int(shiftright(_fingerprint, {6 * n}) & 63))"
+    for n in range(_BITS_PER_KEY)
+}
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -29,7 +31,7 @@ def fingerprint(columns: Sequence[str]) -> Column:
 def bloom_filter(fingerprints: DataFrame) -> DataFrame:
     """The filter that holds each ``fingerprint`` of these rows."""
     words = fingerprints.groupBy(F.expr(f"{_WORD} AS _word"))
-    return words.agg(F.expr(f"bit_or({_MASK}) AS _bits"))
+    return words.agg(*(F.expr(f"bit_or({mask}) AS {bits}") for bits, mask in _MASKS.items()))
 
 
 def screen(
@@ -41,7 +43,8 @@ def screen(
         .withColumn("_word", F.expr(_WORD))
         .join(F.broadcast(bloom), "_word", "left")
     )
-    found = F.expr(f"(coalesce(_bits, 0) & ({_MASK})) = ({_MASK})")
+    is_set = (f"(coalesce({bits}, 0) & {mask}) != 0" for bits, mask in _MASKS.items())
+    found = F.expr(" AND ".join(is_set))
     return probed.where(found).select(*rows.columns), probed.where(~found).select(*rows.columns)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrameWriter
 
+from shelfcast.functions import bloom
 from shelfcast.models.boosting import fit_boosted_trees
 from shelfcast.models.diagnostics import correlations
 from shelfcast.operators.joins import keep_keys
@@ -55,6 +56,15 @@ def test_only_repeated_rows_are_suspected(spark):
     assert (suspects.count(), singles.where("key >= 100").count()) == (100, 19_900)
 
 
+def test_many_repeats_cast_little_suspicion_on_single_rows(spark, monkeypatch):
+    # 3,000 repeated keys crowd a filter of 256 words as twelve million do one of full size.
+    monkeypatch.setattr(bloom, "_WORD_BITS", 8)
+    rows = spark.range(26_000).selectExpr("if(id < 6000, id DIV 2, id) AS key")
+    suspects, _ = screen_repeats(rows, ["key"])
+    assert suspects.where("key < 3000").count() == 6000
+    assert suspects.where("key >= 3000").count() < 100
+
+
 @pytest.mark.parametrize(("own", "used"), [("1g", BOUND), ("64KB", "65536"), ("500b", "500")])
 def test_bounded_tasks_keep_a_smaller_size_of_the_session(spark, own, used):
     with overridden(spark, {SCAN_BYTES: own}):
